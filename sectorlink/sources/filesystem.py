@@ -1,0 +1,57 @@
+"""The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path resolved by the session's Hadoop configuration, as Spark's own readers resolve it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def uri(self) -> str:
+        """Return the absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        """Tell whether a file or folder is there."""
+        return self._files.exists(self._path)
+
+    def is_folder(self) -> bool:
+        """Tell whether a folder is there."""
+        return self._files.isDirectory(self._path)
+
+    def names(self) -> list[str]:
+        """List the entries of a folder in name order. A missing folder has none."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def create_folder(self) -> None:
+        """Create the folder and its parents, unless they are there."""
+        self._files.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        """Read a small UTF-8 file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small UTF-8 file, which appears under its name only once it is whole."""
+        draft = self._path.suffix(".draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._path):
+            raise OSError(f"Could not create {self.uri()}")
+
+    def remove_on_exit(self) -> None:
+        """Have a working folder that this run created removed when the application ends."""
+        self._files.deleteOnExit(self._path)
