@@ -7,6 +7,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sectorlink.functions.logic import any_of
+
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680"
@@ -21,7 +23,7 @@ SPELLED_LETTERS = {
 }
 
 _SENTENCE_BREAK = r"(?<=[.!?]\s)(?=\p{Lu})"
-_BEFORE_FIRST_LETTER = r"^[^\p{L}\p{Nd}]*"
+_THROUGH_FIRST_LETTER = r"^[^\p{IsAlphabetic}\p{Nd}]*+.?"
 _NOT_A_WORD = "[^a-z0-9]+"
 
 _DECOMPOSABLE = range(0xC0, 0x2FA1E)
@@ -62,17 +64,17 @@ def sentence_case(text: Column | str) -> Column:
     A new sentence starts at a capital that follows ``.``, ``!`` or ``?`` and one white-space
     character, so an abbreviation followed by a small letter does not end one.
     """
-    return F.array_join(F.transform(F.split(text, _SENTENCE_BREAK), _capitalize), "")
+    first, rest = F.substring(text, 1, 1), F.substr(text, F.lit(2))
+    # Most texts are one sentence that opens with a letter, and need no regular expression.
+    may_break = any_of(F.contains(text, F.lit(stop)) for stop in ".!?")
+    is_simple = F.rlike(first, F.lit(r"\p{L}")) & ~may_break
+    by_sentence = F.array_join(F.transform(F.split(text, _SENTENCE_BREAK), _capitalize), "")
+    return F.when(is_simple, F.concat(F.upper(first), F.lower(rest))).otherwise(by_sentence)
 
 
 def _capitalize(sentence: Column) -> Column:
-    opening = F.regexp_extract(sentence, _BEFORE_FIRST_LETTER, 0)
-    skipped = F.length(opening)
-    return F.concat(
-        F.lower(opening),
-        F.upper(F.substr(sentence, skipped + 1, F.lit(1))),
-        F.lower(F.substr(sentence, skipped + 2)),
-    )
+    opening = F.regexp_extract(sentence, _THROUGH_FIRST_LETTER, 0)
+    return F.concat(F.upper(opening), F.lower(F.substr(sentence, F.length(opening) + 1)))
 
 
 def strip_accents(text: Column | str) -> Column:
@@ -110,14 +112,17 @@ def _base_letter_table() -> tuple[str, str]:
     """Pair every precomposed character with its base, since Spark has no Unicode normalisation."""
     composed = filter(unicodedata.decomposition, map(chr, _DECOMPOSABLE))
     pairs = ((letter, _without_marks(letter)) for letter in composed)
-    table = {letter: base for letter, base in pairs if len(base) == 1 and base != letter}
+    bases = {letter: base for letter, base in pairs if len(base) == 1 and base != letter}
+    short = {letter: spelling for letter, spelling in SPELLED_LETTERS.items() if len(spelling) == 1}
+    table = short | {letter: short.get(base, base) for letter, base in bases.items()}
     return "".join(table), "".join(table.values())
 
 
 def _to_base_letters(text: Column | str) -> Column:
-    plain = remove_pattern(F.translate(text, *_base_letter_table()), r"\p{M}+")
+    plain = remove_pattern(F.translate(text, *_base_letter_table()), r"\p{M}")
     for letter, spelling in SPELLED_LETTERS.items():
-        plain = F.replace(plain, F.lit(letter), F.lit(spelling))
+        if len(spelling) > 1:
+            plain = F.replace(plain, F.lit(letter), F.lit(spelling))
     return plain
 
 
@@ -134,8 +139,8 @@ def _decompose_hangul(text: Column | str) -> Column:
         return F.when(is_syllable, F.concat(lead, vowel, tail)).otherwise(character)
 
     has_syllable = F.rlike(text, F.lit(f"[{chr(_HANGUL[0])}-{chr(_HANGUL[-1])}]"))
-    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    return F.coalesce(F.when(has_syllable, F.array_join(F.transform(characters, letters), "")), text)
+    decomposed = F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), letters)
+    return F.coalesce(F.when(has_syllable, F.array_join(decomposed, "")), text)
 
 
 def _letter_at(alphabet: str, index: Column) -> Column:

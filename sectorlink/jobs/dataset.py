@@ -12,7 +12,7 @@ from sectorlink.workspace import new_folder
 
 
 class Dataset:
-    """The tables under one folder. Every attribute is a lazy plan; no rows are kept."""
+    """The tables under one folder, and what jobs derive from them, each planned on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark

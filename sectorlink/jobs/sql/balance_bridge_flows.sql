@@ -5,7 +5,8 @@ WITH RECURSIVE fitted AS (
         value * exports / sum(value) OVER (PARTITION BY edition_id, isic) AS value,
         sweep + 1 AS sweep)
     FROM (
-        SELECT * REPLACE (value * payroll / sum(value) OVER (PARTITION BY edition_id, cnae) AS value)
+        SELECT * REPLACE (
+            value * payroll / sum(value) OVER (PARTITION BY edition_id, cnae) AS value)
         FROM fitted WHERE sweep < 10)
 )
 SELECT edition_id, isic, cnae, value AS export_cents FROM fitted WHERE sweep = 10

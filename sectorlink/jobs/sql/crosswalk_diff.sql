@@ -7,7 +7,8 @@ WITH links AS (
     WHERE edition_id IN (SELECT edition_id FROM links)
         AND predecessor_id IN (SELECT edition_id FROM links)
 ), later AS (
-    SELECT r.*, l.* EXCLUDE (edition_id) FROM revisions r JOIN links l ON l.edition_id = r.edition_id
+    SELECT r.*, l.* EXCLUDE (edition_id)
+    FROM revisions r JOIN links l ON l.edition_id = r.edition_id
 ), earlier AS (
     SELECT r.*, l.* EXCLUDE (edition_id)
     FROM revisions r JOIN links l ON l.edition_id = r.predecessor_id

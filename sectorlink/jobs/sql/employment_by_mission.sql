@@ -9,7 +9,8 @@ WITH declared AS (
         ON m.edition_id = d.edition_id AND starts_with(own, prefix)
     WHERE missao IS NOT NULL GROUP BY ALL
 )
-SELECT ref_year, missao, count(*) FILTER (main) AS n_main, count(*) FILTER (NOT main) AS n_secondary,
+SELECT ref_year, missao,
+    count(*) FILTER (main) AS n_main, count(*) FILTER (NOT main) AS n_secondary,
     coalesce(sum(employees) FILTER (main), 0)::BIGINT AS employees_main,
     coalesce(sum(employees) FILTER (NOT main), 0)::BIGINT AS employees_secondary
 FROM reached JOIN register USING (filing_id) GROUP BY ALL

@@ -8,8 +8,8 @@ WITH orphans AS (
     FROM listed_codes
 )
 SELECT edition_id, cnae, row_number() OVER (
-        PARTITION BY edition_id, cnae ORDER BY similarity DESC, candidate_cnae)::INTEGER AS match_rank,
-    candidate_cnae, similarity
+        PARTITION BY edition_id, cnae ORDER BY similarity DESC, candidate_cnae
+    )::INTEGER AS match_rank, candidate_cnae, similarity
 FROM (
     SELECT o.edition_id, o.cnae, c.cnae AS candidate_cnae, len(list_intersect(o.words, c.words))
         / nullif(len(list_distinct(o.words || c.words)), 0) AS similarity

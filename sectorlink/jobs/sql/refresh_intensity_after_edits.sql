@@ -9,7 +9,8 @@ WITH corrected AS (
 ), sides AS (
     SELECT edition_id, cnae_grupo, ocde_class AS earlier, NULL AS later FROM intensity_by_group
     UNION ALL
-    SELECT g.edition_id, cnae_grupo, NULL, coalesce(own.ocde_class, parent.ocde_class, regra_atipica)
+    SELECT g.edition_id, cnae_grupo, NULL,
+        coalesce(own.ocde_class, parent.ocde_class, regra_atipica)
     FROM labelled_groups g
     LEFT JOIN edges own ON own.edition_id = g.edition_id AND own.cnae = cnae_grupo
     LEFT JOIN edges parent ON parent.edition_id = g.edition_id AND parent.typical

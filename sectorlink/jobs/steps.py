@@ -271,7 +271,9 @@ def classify_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     products = data.sheet("products").drop("ncm_descr")
     ratings = data.sheet("classes").drop("row_no").dropna().distinct()
     steps = {
-        f"by_{level}": rules.Lookup(ratings, {"edition_id": "edition_id", level: "isic"}, "ocde_class")
+        f"by_{level}": rules.Lookup(
+            ratings, {"edition_id": "edition_id", level: "isic"}, "ocde_class"
+        )
         for level in levels
     }
     expanded = hierarchy.expand_code_ancestors(products, "isic", levels)
@@ -281,6 +283,8 @@ def classify_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach accounts activities and international codes to each mission's codes, by exact code."""
     data = Dataset(spark, data_dir)
-    spine = data.sheet("missions").select(*SHEET_ROW, "missao", codes.clean_code("cnae").alias("cnae"))
+    spine = data.sheet("missions").select(
+        *SHEET_ROW, "missao", codes.clean_code("cnae").alias("cnae")
+    )
     mappings = [table.select(*CODE, target.value) for target, table in data.mappings().items()]
     return joins.assemble_crosswalk(spine, mappings, CODE)

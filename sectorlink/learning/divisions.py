@@ -35,7 +35,9 @@ def _learn_and_predict(examples: DataFrame, rows: DataFrame, folder: str) -> Dat
     else:
         classifier = TextClassifier.fit(examples)
         predict = partial(table.replace, classifier.predict(rows, PREDICTED))
-        run_together(spark, [predict, partial(save_model, spark, classifier.model, f"{folder}/model")])
+        run_together(
+            spark, [predict, partial(save_model, spark, classifier.model, f"{folder}/model")]
+        )
     return table.read()
 
 
@@ -100,7 +102,9 @@ def learn_product_divisions(products: DataFrame, folder: str) -> DataFrame:
         .withColumn("tokens", tokens("ncm_descr"))
     )
     labelled = listings.dropna()
-    examples = with_group_totals(labelled.where("not held_out"), ["ncm_descr"], n_all=F.sum("n_rows"))
+    examples = with_group_totals(
+        labelled.where("not held_out"), ["ncm_descr"], n_all=F.sum("n_rows")
+    )
     weighed = examples.select("tokens", "label", (F.col("n_rows") / F.col("n_all")).alias("weight"))
     descriptions = listings.select("ncm_descr", "tokens").distinct()
     predictions = _learn_and_predict(materialize(weighed), descriptions, folder)

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from sectorlink.functions.text import clean_cell, slugify_name
 
 
+def quoted(name: str) -> str:
+    """Quote a column name, so that Spark takes any dots and spaces in it literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     """Raise unless the table has all these columns, as spelled."""
     columns = df.columns
@@ -67,7 +72,7 @@ def relocate(df: DataFrame, names: Sequence[str], before: str) -> DataFrame:
     anchor = df.columns.index(before)
     ahead = [name for name in df.columns[:anchor] if name not in names]
     behind = [name for name in df.columns[anchor:] if name not in names]
-    return df.select(*map(_quoted, [*ahead, *names, *behind]))
+    return df.select(*map(quoted, [*ahead, *names, *behind]))
 
 
 def derive_columns(df: DataFrame, **expressions: Column) -> DataFrame:
@@ -80,7 +85,7 @@ def derive_columns(df: DataFrame, **expressions: Column) -> DataFrame:
 def map_text_columns(df: DataFrame, transform: Callable[[Column], Column]) -> DataFrame:
     """Apply one expression to every string column. Other columns pass through."""
     names = [name for name, kind in df.dtypes if kind == "string"]
-    return df.withColumns({name: transform(_quoted(name)) for name in names})
+    return df.withColumns({name: transform(F.col(quoted(name))) for name in names})
 
 
 def trim_cells(df: DataFrame) -> DataFrame:
@@ -94,7 +99,3 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     for table in others:
         stacked = stacked.unionByName(table, allowMissingColumns=True)
     return stacked
-
-
-def _quoted(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 from sectorlink.operators.columns import stack
 from sectorlink.operators.groups import with_group_totals
 from sectorlink.operators.joins import left_join
-from sectorlink.workspace import materialize, materialize_counting
+from sectorlink.workspace import materialize
 
 # Doubling the stride this often passes the end of any chain, unless it is a cycle.
 _MAX_DOUBLINGS = 48
 
 
-def find_roots(
-    nodes: DataFrame, node: str, parent: str, scope: Sequence[str] = ()
-) -> DataFrame:
+def find_roots(nodes: DataFrame, node: str, parent: str, scope: Sequence[str] = ()) -> DataFrame:
     """Walk up from every node of a forest: the scope, the node, its ``root`` and ``n_steps``.
 
     ``nodes`` has one row per scope and node. A walk ends at a node whose parent is null or has no
@@ -38,9 +36,9 @@ def find_roots(
     )
     ended = []
     for _ in range(_MAX_DOUBLINGS):
-        walks, n_open = materialize_counting(walks, F.col("_open"))
+        walks = materialize(walks)
         targets = stack([*ended, walks])
-        if n_open == 0:
+        if walks.where("_open").isEmpty():
             return targets.drop("_open")
         ended.append(walks.where("not _open"))
         onward = targets.toDF(*scope, node, "_root", "_n_steps", "_still_open")
@@ -95,8 +93,9 @@ def _contract_to_stars(links: DataFrame, scope: Sequence[str]) -> DataFrame:
             F.col("_least").alias("low"),
             (moved | ~is_least).alias("_moved"),
         )
-        distinct = small.groupBy(*scope, "high", "low").agg(F.max(moved).alias("_moved"))
-        links, n_moved = materialize_counting(distinct, moved)
-        links = links.drop("_moved")
-        if n_moved == 0:
+        rewired = materialize(
+            small.groupBy(*scope, "high", "low").agg(F.max(moved).alias("_moved"))
+        )
+        links = rewired.drop("_moved")
+        if rewired.where(moved).isEmpty():
             return links

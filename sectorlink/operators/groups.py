@@ -50,13 +50,14 @@ def latest_per_key(
 ) -> DataFrame:
     """Keep, per key, the row that is greatest in the ``order`` columns, nulls included.
 
-    Rows that tie in ``order`` must be copies. Each task reduces its own rows first, and columns
-    are picked one by one so that those nobody reads are pruned down to the scan.
+    This is one aggregation, which each task applies to its own rows first. It works on a stream,
+    and can compute further ``aggregates`` of the key's rows on the way.
     """
-    rank = F.struct(*order)
-    picked = [F.max_by(name, rank).alias(name) for name in df.columns if name not in keys]
+    columns = df.columns
+    row = F.struct(*order, *(name for name in columns if name not in (*keys, *order)))
     further = [value.alias(name) for name, value in aggregates.items()]
-    return df.groupBy(*keys).agg(*picked, *further)
+    latest = df.groupBy(*keys).agg(F.max(row).alias("_row"), *further)
+    return latest.select(*(n if n in keys else f"_row.{n}" for n in columns), *aggregates)
 
 
 def top_per_key(

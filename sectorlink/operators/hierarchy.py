@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sectorlink.functions.codes import ancestor, at_level, prefix_lengths
 from sectorlink.functions.text import trim_whitespace
-from sectorlink.operators.joins import equi_join
+from sectorlink.operators.joins import equi_join, lookup
 
 
 def tag_code_level(df: DataFrame, code: str, levels: Mapping[str, int]) -> DataFrame:
@@ -44,15 +44,20 @@ def explode_prefixes(df: DataFrame, code: str, out: str = "prefix") -> DataFrame
 
 
 def prefix_join(
-    records: DataFrame, entries: DataFrame, code: str, scope: Sequence[str], how: str = "inner"
+    records: DataFrame, entries: DataFrame, code: str, scope: Sequence[str], keep_all: bool = False
 ) -> DataFrame:
     """Pair each record with the entries of its ``scope`` whose code is a prefix of its own.
 
     Both sides name their code alike, and the entry's code comes back as ``prefix``. With
-    ``how="left"``, prefixes that meet no entry stay too, so that no record is lost.
+    ``keep_all``, a record whose whole code has no entry also gets one row with nulls.
     """
-    keys = {**{name: name for name in scope}, "prefix": code}
-    return equi_join(explode_prefixes(records, code), entries, keys, how, nulls_match=False)
+    keys = {**{name: name for name in scope}, "_sought": code}
+    prefixes = explode_prefixes(records, code, "_sought")
+    offers = entries.withColumn("prefix", F.col(code))
+    if not keep_all:
+        return equi_join(prefixes, offers, keys, nulls_match=False).drop("_sought")
+    is_whole = F.isnull("_sought") | F.equal_null("_sought", code)
+    return lookup(prefixes, offers, keys).where(is_whole | F.isnotnull("prefix")).drop("_sought")
 
 
 def inherit_nearest(
@@ -68,10 +73,17 @@ def inherit_nearest(
     ``origins`` is a column of ``entries``, inherited on its own from the longest prefix where it is
     not null; the value names a new column for that prefix. Both are null without such an ancestor.
     """
-    matches = prefix_join(records, entries.select(*scope, code, *origins), code, scope, "left")
-    nearest = []
-    for value, origin in origins.items():
-        # Among the prefixes of one code, the greatest is the longest.
-        offering = F.when(F.isnotnull(value), F.col("prefix"))
-        nearest += [F.max(offering).alias(origin), F.max_by(value, offering).alias(value)]
-    return matches.groupBy(*records.columns).agg(*nearest)
+    offers = entries.select(*scope, code, *origins)
+    matches = prefix_join(records, offers, code, scope, keep_all=True)
+    # Among the prefixes of one code, the greatest is the longest.
+    nearest = [
+        F.max(F.when(F.isnotnull(value), F.struct("prefix", value))).alias(value)
+        for value in origins
+    ]
+    names = [name for value, origin in origins.items() for name in (origin, value)]
+    return (
+        matches.groupBy(*records.columns)
+        .agg(*nearest)
+        .select(*records.columns, *(f"{value}.*" for value in origins))
+        .toDF(*records.columns, *names)
+    )

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorlink.functions.logic import all_of
+from sectorlink.operators.columns import quoted
 
 # Names shared by both sides, or a mapping from left names to right names.
 JoinKeys = Sequence[str] | Mapping[str, str]
@@ -33,14 +33,14 @@ def equi_join(
     if not pairs:
         raise ValueError("A join needs at least one key column")
     if not nulls_match:
-        right = right.where(all_of(map(F.isnotnull, pairs.values())))
+        right = right.where(" and ".join(f"{quoted(name)} is not null" for name in pairs.values()))
     # Distinct names keep the condition unambiguous when both sides derive from one table.
     renamed = {name: f"_right_{name}" for name in pairs.values()}
-    tests = [F.equal_null(own, renamed[other]) for own, other in pairs.items()]
-    if condition is not None:
-        tests.append(condition)
-    joined = left.join(right.withColumnsRenamed(renamed), all_of(tests), how)
-    return joined.drop(*renamed.values())
+    equal = F.expr(
+        " and ".join(f"{quoted(own)} <=> {quoted(renamed[other])}" for own, other in pairs.items())
+    )
+    matches = equal if condition is None else equal & condition
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def left_join(

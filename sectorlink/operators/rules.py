@@ -3,13 +3,15 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorlink.functions.aggregates import total
-from sectorlink.functions.logic import case_when, in_set
+from sectorlink.functions.logic import case_when
 from sectorlink.operators.joins import left_join
 
+_RULE_LISTING = pa.schema({"rule_list": "string", "rule_no": "int32", "rule_label": "string"})
+
 
 class Rule(NamedTuple):
     """Give ``label`` to rows whose ``column`` is one of ``codes``, compared as text."""
@@ -19,8 +21,8 @@ class Rule(NamedTuple):
     label: str
 
     def matches(self) -> Column:
-        """Tell whether a row satisfies the rule. A missing code never does."""
-        return in_set(F.col(self.column), self.codes)
+        """Tell whether a row satisfies the rule. A missing code gives null, so it never does."""
+        return F.col(self.column).isin(*map(str, self.codes))
 
 
 class Lookup(NamedTuple):
@@ -44,7 +46,9 @@ def label_by_rules(df: DataFrame, rule_lists: RuleLists) -> DataFrame:
     return df.withColumns({name: first_match(rules) for name, rules in rule_lists.items()})
 
 
-def annotate_codes(df: DataFrame, code: str, codes: Sequence[str], note: str, out: str) -> DataFrame:
+def annotate_codes(
+    df: DataFrame, code: str, codes: Sequence[str], note: str, out: str
+) -> DataFrame:
     """Attach a note to the listed codes, and ``""`` to all others, missing ones included."""
     return df.withColumn(out, first_match([Rule(code, codes, note)], default=""))
 
@@ -69,19 +73,24 @@ def classify_with_fallback(
 def count_rule_usage(df: DataFrame, rule_lists: RuleLists) -> DataFrame:
     """Count the rows that each rule matches and those it wins, with a row for unused rules too."""
     tested = sorted({rule.column for rules in rule_lists.values() for rule in rules})
-    winners, reports = {}, []
-    for name, rules in rule_lists.items():
-        numbered = [(rule.matches(), number) for number, rule in enumerate(rules, 1)]
-        winners[f"_winner_{name}"] = case_when(numbered)
-        reports += [
-            F.struct(
-                F.lit(name).alias("rule_list"),
-                F.lit(number).alias("rule_no"),
-                F.lit(rule.label).alias("rule_label"),
-                total(F.when(matches, F.col("count"))).alias("n_matched"),
-                total(F.when(F.col(f"_winner_{name}") == number, F.col("count"))).alias("n_won"),
-            )
-            for rule, (matches, number) in zip(rules, numbered, strict=True)
-        ]
-    codes = df.groupBy(*tested).count().withColumns(winners)
-    return codes.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    tests = [F.array(*(rule.matches() for rule in rules)) for rules in rule_lists.values()]
+    by_list = F.map_from_arrays(F.lit(list(rule_lists)), F.array(*tests))
+    wins = F.array_position("outcomes", True) == F.col("rule_no")
+    usage = (
+        df.groupBy(*tested)
+        .count()
+        .select("count", F.explode(by_list).alias("rule_list", "outcomes"))
+        .select("*", F.posexplode("outcomes").alias("index", "matched"))
+        .where("matched")
+        .withColumn("rule_no", F.col("index") + 1)
+        .groupBy("rule_list", "rule_no")
+        .agg(F.sum("count").alias("n_matched"), F.sum(F.when(wins, F.col("count"))).alias("n_won"))
+    )
+    listed = [
+        (name, number, rule.label)
+        for name, rules in rule_lists.items()
+        for number, rule in enumerate(rules, 1)
+    ]
+    listing = pa.table(list(zip(*listed, strict=True)), schema=_RULE_LISTING)
+    every_rule = df.sparkSession.createDataFrame(listing)
+    return every_rule.join(usage, ["rule_list", "rule_no"], "left").fillna(0)

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorlink.operators.columns import stack
 from sectorlink.operators.groups import top_per_key
 from sectorlink.operators.joins import equi_join
 from sectorlink.workspace import materialize
 
-# Keeps a product such as 0.1 * 30 from being rounded up past the whole number it stands for.
+# Keeps a product such as 0.1 * 30 from being taken for more than the whole number it stands for.
 _TOLERANCE = 1e-9
 
 
@@ -23,23 +22,26 @@ def best_matches(
     from ``threshold``, which is above 0. The result has the block, ``id``, ``match_rank``,
     ``candidate_id`` and ``similarity``; ties go to the lower candidate id.
 
-    Two reductions keep the work small without losing a match. Texts that differ only in words the
-    other side never uses score alike, so they are compared once, however many there are. And two
-    sets can reach the threshold only if they share one of their rarest words (the prefix filter of
-    Chaudhuri et al., 2006), so common words bring no pairs together.
+    Two reductions keep the work small without losing a match. Equal queries score alike, and so do
+    candidates that differ only in words that no query has; each such profile is compared once,
+    however many texts share it. And two sets can reach the threshold only if they share one of
+    their rarest words (the prefix filter of Chaudhuri et al., 2006), so common words bring no
+    pairs together.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    profile = [*block, "size", "shared"]
-    sides = [queries.withColumn("asks", F.lit(True)), candidates.withColumn("asks", F.lit(False))]
-    profiles = materialize(_profiles(stack(sides), block, threshold))
-    asking = profiles.where("asks").drop("asks")
-    # Candidates with one profile tie against every query, so only the first few can be ranked.
-    offered = top_per_key(profiles.where("not asks"), profile, ["id"], limit, "_place")
+    queries = materialize(queries)
+    vocabulary = _word_uses(queries, block).groupBy(*block, "word").count()
+    asking = _profiles(queries, vocabulary, block, threshold)
+    offered = _profiles(candidates, vocabulary, block, threshold)
 
+    profile = [*block, "size", "shared"]
     rare_word = F.explode(F.slice("shared", 1, _prefix_length(threshold))).alias("word")
     left = asking.select(*profile).distinct().select("*", rare_word)
-    right = offered.select(*block, rare_word, F.struct("id", "size", "shared").alias("other"))
+    # Candidates with one profile tie against every query, so only the first few can be ranked.
+    right = top_per_key(offered, profile, ["id"], limit, "_place").select(
+        *block, rare_word, F.struct("id", "size", "shared").alias("other")
+    )
     common = F.array_intersect("shared", "other.shared")
     similarity = F.size(common) / (F.col("size") + F.col("other.size") - F.size(common))
     # A pair meets once per rare word it shares, and is kept at the rarest of them.
@@ -54,22 +56,23 @@ def best_matches(
     )
 
 
-def _profiles(texts: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
-    """Reduce each text to its ``size`` and its ``shared`` words, rarest first.
+def _word_uses(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    sets = texts.withColumn("words", F.array_distinct("words")).withColumn("size", F.size("words"))
+    # The outer form stops Spark from computing the words again only to filter out empty lists.
+    return sets.select(*block, "id", "size", F.explode_outer("words").alias("word"))
 
-    Shared words are those that both sides of the block use. A text with too few of them to reach
-    the threshold is left out.
+
+def _profiles(
+    texts: DataFrame, vocabulary: DataFrame, block: Sequence[str], threshold: float
+) -> DataFrame:
+    """Reduce each text to its ``size`` and the words ``shared`` with any query, rarest first.
+
+    A text with too few of them to reach the threshold is left out.
     """
-    sets = materialize(texts.withColumn("words", F.array_distinct("words")))
-    uses = sets.select(
-        *block, "asks", "id", F.size("words").alias("size"), F.explode("words").alias("word")
-    )
-    n_pairs = F.count_if("asks").cast("double") * F.count_if(~F.col("asks"))
-    vocabulary = uses.groupBy(*block, "word").agg(n_pairs.alias("n_pairs")).where("n_pairs > 0")
-    by_rarity = F.sort_array(F.collect_list(F.struct("n_pairs", "word")))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))
     return (
-        equi_join(uses, vocabulary, [*block, "word"])
-        .groupBy(*block, "asks", "id", "size")
+        equi_join(_word_uses(texts, block), vocabulary, [*block, "word"], nulls_match=False)
+        .groupBy(*block, "id", "size")
         .agg(by_rarity["word"].alias("shared"))
         .where(_prefix_length(threshold) > 0)
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorlink.functions.aggregates import sole_value, sorted_set
+from sectorlink.functions.aggregates import sole_value
 from sectorlink.functions.logic import case_when
 from sectorlink.operators.cardinality import flag_unambiguous, one_to_one_edges, with_cardinality
 from sectorlink.operators.hierarchy import inherit_nearest
@@ -111,7 +111,7 @@ def classify_groups(
     A group takes the class of any rated edge to it, else that of a one-to-one edge to its
     division, else that of the exceptions. Several edges to a group give it several rows.
     """
-    edges = rated_edges(classes, bridge).select(*EDGE, "ocde_class")
+    edges = materialize(rated_edges(classes, bridge).select(*EDGE, "ocde_class"))
     typical = one_to_one_edges(edges, "isic", "cnae", EDITION)
     groups = manufacturing_groups(wide)
     evidence = _fallback(groups, edges, typical, exceptions)
@@ -131,7 +131,7 @@ def classify_groups_strictly(
     Unlike in the published method, a row typed twice does not make an edge ambiguous.
     """
     edges = rated_edges(classes, bridge).select(*EDGE, "ocde_class").dropna().distinct()
-    typical = one_to_one_edges(edges, "isic", "cnae", EDITION)
+    typical = one_to_one_edges(materialize(edges), "isic", "cnae", EDITION)
     groups = (
         manufacturing_groups(wide)
         .where(F.isnotnull(GROUP))

@@ -7,7 +7,7 @@ from sectorlink.functions.codes import ancestor, clean_code, prefix_lengths
 from sectorlink.functions.logic import case_when
 from sectorlink.functions.numbers import negative_to_null
 from sectorlink.operators.columns import stack
-from sectorlink.operators.groups import latest_per_key
+from sectorlink.operators.groups import latest_per_key, top_per_key
 from sectorlink.operators.hierarchy import expand_code_ancestors
 from sectorlink.operators.joins import equi_join, left_join, lookup
 from sectorlink.operators.rules import RuleLists, label_by_rules
@@ -50,8 +50,13 @@ def clean_filings(filings: DataFrame) -> DataFrame:
 
 
 def current_register(filings: DataFrame) -> DataFrame:
-    """Keep the last filing of each establishment and year. It wins as a whole, nulls included."""
-    return clean_filings(latest_per_key(filings, UNIT_YEAR, FILING_ORDER))
+    """Keep the last filing of each establishment and year. It wins as a whole, nulls included.
+
+    Each task keeps only its own last filing per key before the shuffle, and columns that the
+    caller does not use are never read.
+    """
+    last = top_per_key(filings, UNIT_YEAR, [F.desc(name) for name in FILING_ORDER], 1, "_place")
+    return clean_filings(last.drop("_place"))
 
 
 class StoredRegister:
@@ -129,7 +134,9 @@ def validate_codes(records: DataFrame, taxonomy: DataFrame, editions: DataFrame)
     known = editions.select(*EDITION, "predecessor_id", F.lit(True).alias("on_file"))
     codes = left_join(records.select(*CODE).distinct(), known, EDITION)
     probes = F.concat(
-        F.transform(prefix_lengths(cnae), lambda n: _probe("prefix", "edition_id", F.left(cnae, n))),
+        F.transform(
+            prefix_lengths(cnae), lambda n: _probe("prefix", "edition_id", F.left(cnae, n))
+        ),
         F.array(_probe("zero", "edition_id", F.concat(F.lit("0"), cnae))),
         F.array(_probe("old", "predecessor_id", cnae)),
     )
@@ -152,5 +159,7 @@ def validate_codes(records: DataFrame, taxonomy: DataFrame, editions: DataFrame)
         "unknown",
     )
     usable = F.when(status == "lost_zero", with_zero).when(F.col("on_file"), nearest)
-    checked = hits.groupBy(*CODE, "on_file").agg(status.alias("status"), usable.alias("usable_cnae"))
+    checked = hits.groupBy(*CODE, "on_file").agg(
+        status.alias("status"), usable.alias("usable_cnae")
+    )
     return left_join(records, checked.drop("on_file"), CODE)

@@ -31,11 +31,8 @@ def clean_taxonomy(raw_long: DataFrame) -> DataFrame:
 
     A section letter leaves the code ``""``, which differs from a missing code.
     """
-    return raw_long.select(
-        *SHEET_ROW,
-        digits_only(clean_cell("cnae")).alias("cnae"),
-        sentence_case(clean_cell("descr_cnae")).alias("cnae_descr"),
-    )
+    cleaned = {"cnae": digits_only("cnae"), "cnae_descr": sentence_case("descr_cnae")}
+    return trim_cells(raw_long).withColumns(cleaned).select(*SHEET_ROW, *cleaned)
 
 
 def listed_codes(rows: DataFrame) -> DataFrame:
@@ -108,18 +105,14 @@ def clean_bridge(data_rows: DataFrame) -> DataFrame:
 
     Rows without an international code and rows for whole sections are not edges.
     """
-    edges = data_rows.select(
-        *SHEET_ROW,
-        clean_code("cnae").alias("cnae"),
-        sentence_case(clean_cell("cnae_descr")).alias("cnae_descr"),
-        clean_cell("isic").alias("isic"),
-        sentence_case(clean_cell("isic_descr")).alias("isic_descr"),
-        clean_cell("isic_obs").alias("isic_obs"),
-    )
+    descriptions = ["cnae_descr", "isic_descr"]
+    cells = {name: clean_cell(name) for name in ["isic", "isic_obs", *descriptions]}
     national = ["cnae", *NATIONAL_LEVELS, "cnae_descr"]
     international = ["isic", *INTERNATIONAL_LEVELS, "isic_descr", "isic_obs"]
     return (
-        edges.where(~is_section("isic"))
+        data_rows.withColumns({**cells, "cnae": clean_code("cnae")})
+        .where(~is_section("isic"))
+        .withColumns({name: sentence_case(name) for name in descriptions})
         .transform(expand_code_ancestors, "cnae", NATIONAL_LEVELS)
         .transform(expand_code_ancestors, "isic", INTERNATIONAL_LEVELS)
         .select(*SHEET_ROW, *national, *international)

@@ -75,7 +75,7 @@ def by_mission(lines: DataFrame, missions: DataFrame) -> DataFrame:
     covered = missions.select(*EDITION, F.col("hs").alias("ncm"), "missao").dropna().distinct()
     products = sum_lines(lines, *PRODUCT, "trade_year", "flow")
     return (
-        prefix_join(products, covered, "ncm", EDITION, "left")
+        prefix_join(products, covered, "ncm", EDITION, keep_all=True)
         .groupBy(*products.columns)
         .agg(F.collect_set("missao").alias("missions"))
         .withColumn("missao", F.explode_outer("missions"))

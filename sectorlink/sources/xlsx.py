@@ -26,6 +26,7 @@ DAMAGE = (
 
 # Spreadsheet programs need a part to stay under 2 GiB, so a sheet ends early past this size.
 _MAX_SHEET_BYTES = 1 << 30
+_BLOCK_BYTES = 1 << 14
 
 _ESCAPED = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _TO_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
@@ -76,10 +77,10 @@ def read_rows(payload: bytes) -> Iterator[tuple[int, list[tuple[int, str]]]]:
         space = first_tab.tag.removesuffix("sheet")
         shared = []
         if "sharedStrings" in links:
-            items = _elements(archive, links["sharedStrings"], space + "si")
+            items = _children(archive, links["sharedStrings"], space + "sst")
             shared = [_joined_runs(item, space) for item in items]
         row_no = 0
-        for row in _elements(archive, links[attributes["id"]], space + "row"):
+        for row in _children(archive, links[attributes["id"]], f"*/{space}sheetData"):
             row_no = _next_position(row_no, int(row.get("r", row_no + 1)), MAX_ROWS)
             col_no, cells = 0, []
             for cell in row.findall(space + "c"):
@@ -104,7 +105,7 @@ def build_workbook(
         for name, content in _FIXED_PARTS.items():
             with archive.open(name, "w") as part:
                 part.write((_PROLOG + content).encode())
-        with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
+        with io.BufferedWriter(archive.open("xl/worksheets/sheet1.xml", "w")) as sheet:
             size = sheet.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             for row_no, row in enumerate(islice(chain([header], rows), max_rows), 1):
                 cells = "".join(
@@ -130,12 +131,19 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of one element of a part, holding only a block of its XML at a time."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while block := stream.read(_BLOCK_BYTES):
+            parser.feed(block)
+            for container in document.findall(parent):
+                yield from container[:-1]
+                del container[:-1]
+    parser.close()
+    yield from document.findall(parent)[0]
 
 
 def _next_position(previous: int, position: int, limit: int) -> int:
@@ -147,7 +155,8 @@ def _next_position(previous: int, position: int, limit: int) -> int:
 def _cell_text(cell: ElementTree.Element, space: str, shared: Sequence[str]) -> str:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(_joined_runs(item, space) for item in cell.findall(space + "is"))
+        item = cell.find(space + "is")
+        return "" if item is None else _joined_runs(item, space)
     stored = (cell.findtext(space + "v") or "").strip()
     if not stored:
         return ""
@@ -161,8 +170,10 @@ def _cell_text(cell: ElementTree.Element, space: str, shared: Sequence[str]) ->
 
 
 def _joined_runs(item: ElementTree.Element, space: str) -> str:
-    runs = [item, *item.findall(space + "r")]
-    return _unescape("".join([run.findtext(space + "t", "") for run in runs]))
+    text = item.findtext(space + "t", "")
+    for run in item.findall(space + "r"):
+        text += run.findtext(space + "t", "")
+    return _unescape(text)
 
 
 def _unescape(text: str) -> str:
