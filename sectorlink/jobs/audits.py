@@ -14,6 +14,7 @@ from sectorlink.plans.intensity import profile_edges
 from sectorlink.plans.rule_data import ALL_RULES, NATIONAL_LEVELS
 from sectorlink.plans.sheets import PRODUCT, distinct_edges
 from sectorlink.plans.trade import describe_lines
+from sectorlink.workspace import materialize
 
 
 def crosswalk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def crosswalk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapping_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every distinct edge of the bridge as one-to-one or ambiguous."""
-    return profile_edges(distinct_edges(Dataset(spark, data_dir).sheet("bridge")))
+    return profile_edges(materialize(distinct_edges(Dataset(spark, data_dir).sheet("bridge"))))
 
 
 def bridge_components(spark: SparkSession, data_dir: str) -> DataFrame:

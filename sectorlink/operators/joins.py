@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorlink.operators.columns import quoted
+from sectorlink.operators.columns import quoted, stack
+from sectorlink.workspace import materialize
 
 # Names shared by both sides, or a mapping from left names to right names.
 JoinKeys = Sequence[str] | Mapping[str, str]
@@ -65,6 +66,17 @@ def lookup(records: DataFrame, mapping: DataFrame, on: JoinKeys) -> DataFrame:
     return left_join(records, mapping, on, nulls_match=False)
 
 
+def left_join_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Give the rows of ``left_join`` where the right side is the large or the skewed one.
+
+    In an outer join Spark can neither broadcast the left side nor split a hot key of the right. So
+    the matches come from an inner join, which allows both, and the unmatched rows are added.
+    """
+    matched = materialize(equi_join(right, left, on))
+    unmatched = equi_join(left, matched.select(*on).distinct(), on, "anti")
+    return stack([unmatched, matched])
+
+
 def assemble_crosswalk(
     spine: DataFrame, mappings: Sequence[DataFrame], on: Sequence[str]
 ) -> DataFrame:

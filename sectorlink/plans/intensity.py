@@ -9,7 +9,7 @@ from sectorlink.functions.aggregates import sole_value
 from sectorlink.functions.logic import case_when
 from sectorlink.operators.cardinality import flag_unambiguous, one_to_one_edges, with_cardinality
 from sectorlink.operators.hierarchy import inherit_nearest
-from sectorlink.operators.joins import left_join, lookup
+from sectorlink.operators.joins import left_join, left_join_to_many, lookup
 from sectorlink.operators.ordering import number_rows
 from sectorlink.operators.rules import (
     Lookup,
@@ -29,7 +29,6 @@ from sectorlink.plans.rule_data import (
     TYPICAL,
 )
 from sectorlink.plans.sheets import EDGE, EDITION, ISIC_CODE, PRODUCT, SHEET_ROW
-from sectorlink.workspace import materialize
 
 EDITION_GROUP = ["edition_id", GROUP]
 
@@ -55,12 +54,12 @@ def name_sectors(wide: DataFrame, aliases: RuleLists = ALIAS_RULES) -> DataFrame
 def rated_edges(classes: DataFrame, bridge: DataFrame) -> DataFrame:
     """Pair each rating with the national codes of its international code, or with a null one."""
     edges = bridge.select(*EDGE, F.col("row_no").alias("bridge_row_no"))
-    return left_join(classes.select(*SHEET_ROW, "isic", "ocde_class"), edges, ISIC_CODE)
+    return left_join_to_many(classes.select(*SHEET_ROW, "isic", "ocde_class"), edges, ISIC_CODE)
 
 
 def profile_edges(edges: DataFrame) -> DataFrame:
     """Add each edge's partner counts, its cardinality and whether it is typical (one-to-one)."""
-    profiled = with_cardinality(materialize(edges), "isic", "cnae", EDITION).withColumnsRenamed(
+    profiled = with_cardinality(edges, "isic", "cnae", EDITION).withColumnsRenamed(
         {
             "n_targets": "n_cnae_por_isic",
             "n_sources": "n_isic_por_cnae",
@@ -111,7 +110,7 @@ def classify_groups(
     A group takes the class of any rated edge to it, else that of a one-to-one edge to its
     division, else that of the exceptions. Several edges to a group give it several rows.
     """
-    edges = materialize(rated_edges(classes, bridge).select(*EDGE, "ocde_class"))
+    edges = rated_edges(classes, bridge).select(*EDGE, "ocde_class")
     typical = one_to_one_edges(edges, "isic", "cnae", EDITION)
     groups = manufacturing_groups(wide)
     evidence = _fallback(groups, edges, typical, exceptions)
@@ -131,7 +130,7 @@ def classify_groups_strictly(
     Unlike in the published method, a row typed twice does not make an edge ambiguous.
     """
     edges = rated_edges(classes, bridge).select(*EDGE, "ocde_class").dropna().distinct()
-    typical = one_to_one_edges(materialize(edges), "isic", "cnae", EDITION)
+    typical = one_to_one_edges(edges, "isic", "cnae", EDITION)
     groups = (
         manufacturing_groups(wide)
         .where(F.isnotnull(GROUP))

@@ -1,15 +1,17 @@
 """Regional CSV files: Latin-1 text, ``;`` between fields and LF or CRLF between records.
 
-Spark's CSV source reads paths only and cannot number records, match each file's own header or
-report a damaged file. These readers do so for a table of file bytes, in built-in functions.
+``read_regional_csv`` sets up Spark's CSV source for them. That source reads paths only, and cannot
+number records, follow each file's own header or report a damaged file. The other readers do so for
+a table of file bytes, in built-in functions.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlink.functions.text import clean_cell, clean_field
+from sectorlink.operators.columns import map_text_columns, rename_with
 
 ENCODING = "ISO-8859-1"
 
@@ -20,6 +22,14 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^;\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:;{_FIELD})*+"
 
 
+def read_regional_csv(spark: SparkSession, path: str, encoding: str = ENCODING) -> DataFrame:
+    """Stream files of any size that share one header, as text columns with lower-case names."""
+    table = spark.read.csv(
+        str(path), sep=";", header=True, encoding=encoding, escape='"', multiLine=True
+    )
+    return map_text_columns(rename_with(table, str.lower), clean_field)
+
+
 def csv_rows(files: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """Turn a table of files into sheet rows, one per record. Empty lines are not records."""
     carried = files.drop("payload").columns

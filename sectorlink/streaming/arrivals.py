@@ -61,9 +61,11 @@ def catch_up(
     """Hand everything that has arrived since the last run to ``store_batch``, then stop.
 
     Progress is kept under ``folder``. After a failure the last batch is handed over again with the
-    same number, so ``store_batch`` must be safe to repeat.
+    same number, so ``store_batch`` must be safe to repeat. If nothing has ever arrived, it gets one
+    empty batch, so that its table exists.
     """
-    settings = stream.sparkSession.conf
+    spark = stream.sparkSession
+    settings = spark.conf
     defaults = {key: value for key, value in _STATE_ON_DISK.items() if not settings.get(key, None)}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_batch)
     for key, value in defaults.items():
@@ -75,3 +77,5 @@ def catch_up(
         for key in defaults:
             settings.unset(key)
     query.awaitTermination()
+    if not SharedPath(spark, f"{folder}/progress/commits").names():
+        store_batch(spark.createDataFrame([], stream.schema), -1)

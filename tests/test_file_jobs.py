@@ -60,11 +60,11 @@ def test_data_rows_lie_between_header_and_footers(result, workbooks):
 
 
 def test_headers_get_plain_names(result, workbooks):
-    expected = [
-        (file.id, col_no, text, slug(text), [*map(slug, file.header.values())].count(slug(text)) > 1)
-        for file in workbooks
-        for col_no, text in file.header.items()
-    ]
+    expected = []
+    for file in workbooks:
+        uses = Counter(map(slug, file.header.values()))
+        for col_no, text in file.header.items():
+            expected.append((file.id, col_no, text, slug(text), uses[slug(text)] > 1))
     assert_same_rows(result("normalize_headers"), expected)
 
 

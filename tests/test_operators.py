@@ -39,6 +39,8 @@ def test_left_join_keeps_every_row_and_every_match(spark, pick, nulls_match):
     ]
     sides = frame(spark, "k string, a int", left), frame(spark, "k string, b int", right)
     assert_same_rows(joins.left_join(*sides, nulls_match=nulls_match), expected)
+    if nulls_match:
+        assert_same_rows(joins.left_join_to_many(*sides, ["k"]), expected)
 
 
 def test_left_join_refuses_what_would_be_ambiguous(spark):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sectorlink.functions.text import WHITE_SPACE
 from sectorlink.plans.export import export_register, read_exported_register
 from sectorlink.sources import workbooks, xlsx
-from sectorlink.sources.delimited import csv_table
+from sectorlink.sources.delimited import csv_table, read_regional_csv
 from sectorlink.sources.files import read_files
 from tests.file_model import workbook_grid
 from tests.support import assert_same_rows, frame, rows, workbook, workbook_from_xml
@@ -78,6 +78,7 @@ def test_workbooks_and_csv_files_are_read_from_a_folder(spark, tmp_path):
     assert rows(cells.select("row_no", "col_no", "cell_text")) == [(1, 2, "x")]
     records = csv_table(read_files(spark, tmp_path, "*.csv"), ["a", "b", "absent"])
     assert rows(records.drop("path", "modified_at")) == [(1, "01", long_text, None)]
+    assert rows(read_regional_csv(spark, tmp_path / "c.csv")["a", "b"]) == [("01", long_text)]
 
 
 def test_an_export_splits_at_the_row_limit_and_a_rerun_holds_only_its_own_files(spark, tmp_path):
