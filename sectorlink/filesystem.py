@@ -29,6 +29,11 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> tuple[int, int]:
+        """Count the files at or under the path, and their bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def create_folder(self) -> None:
         """Create the folder and its parents, unless they are there."""
         self._files.mkdirs(self._path)

@@ -27,6 +27,8 @@ _THROUGH_FIRST_LETTER = r"^[^\p{IsAlphabetic}\p{Nd}]*+.?"
 _NOT_A_WORD = "[^a-z0-9]+"
 
 _DECOMPOSABLE = range(0xC0, 0x2FA1E)
+
+# Korean syllables and the letters they are composed of. The space stands for "no final letter".
 _HANGUL = range(0xAC00, 0xD7A4)
 _HANGUL_LEADS = "".join(map(chr, range(0x1100, 0x1113)))
 _HANGUL_VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
@@ -65,7 +67,7 @@ def sentence_case(text: Column | str) -> Column:
     character, so an abbreviation followed by a small letter does not end one.
     """
     first, rest = F.substring(text, 1, 1), F.substr(text, F.lit(2))
-    # Most texts are one sentence that opens with a letter, and need no regular expression.
+    # Most texts are one sentence that opens with a letter, and need not be split.
     may_break = any_of(F.contains(text, F.lit(stop)) for stop in ".!?")
     is_simple = F.rlike(first, F.lit(r"\p{L}")) & ~may_break
     by_sentence = F.array_join(F.transform(F.split(text, _SENTENCE_BREAK), _capitalize), "")

@@ -3,6 +3,8 @@
 Their input folder holds either the table ``uploads`` or loose files; see ``read_uploads``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from sectorlink.plans.register import classify_register
 from sectorlink.plans.release import release_workbooks
 from sectorlink.plans.uploads import read_uploads, workbook_uploads
 from sectorlink.sources.workbooks import workbook_cells, workbook_table
+from sectorlink.workspace import run_together
 
 
 def release_from_files(
@@ -42,8 +45,10 @@ def land_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Let each latest sound file replace its edition's stored sheet, and count the stored rows."""
     data = Dataset(spark, data_dir)
     store = uploads.SheetStore(spark, output_folder(spark, output_dir, "sheets"))
-    store.start_from({kind: data.table(f"raw_{kind}") for kind in LAYOUTS})
-    store.land(uploads.Delivery(read_uploads(spark, data_dir)))
+    copy = partial(store.start_from, {kind: data.table(f"raw_{kind}") for kind in LAYOUTS})
+    decode = partial(uploads.Delivery, read_uploads(spark, data_dir))
+    _, delivery = run_together(spark, [copy, decode])
+    store.land(delivery)
     return store.inventory()
 
 

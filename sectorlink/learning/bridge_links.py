@@ -2,17 +2,19 @@
 
 Five clues speak for a link. To learn how far each can be trusted, the links of some covered codes
 are hidden and sought like the missing ones: a logistic regression is fitted on half of those codes
-and scored on the other half.
+and scored on the other half. Editions repeat each other, which makes a link hidden in one of them
+easy to find. So some codes are hidden in all editions, and their accuracy is reported apart.
 """
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorlink.functions.logic import case_when
+from sectorlink.functions.codes import digits_only
+from sectorlink.functions.logic import if_else
 from sectorlink.functions.text import words
-from sectorlink.learning.classifier import HELD_OUT_PERCENT, is_held_out, save_model
+from sectorlink.learning.classifier import is_held_out, save_model
 from sectorlink.operators.columns import stack
 from sectorlink.operators.groups import top_per_key, with_group_totals
 from sectorlink.operators.joins import equi_join, left_join
@@ -23,6 +25,7 @@ from sectorlink.sources.store import StoredTable
 from sectorlink.workspace import materialize
 
 PROPOSALS_PER_CODE = 3
+HIDDEN_PERCENT = 10
 MIN_TITLE_SIMILARITY = 0.3
 
 # Each clue is a number from 0 to 1.
@@ -42,35 +45,36 @@ def propose_links(
 ) -> DataFrame:
     """Rank counterparts for each listed division, group and class that its bridge does not cover.
 
-    Each proposal comes with its ``probability`` and its clues, for a person to confirm. The model
-    and its held-out ``accuracy`` are stored under ``folder``.
+    Each proposal comes with its ``probability`` and its clues, for a person to confirm; a code
+    without any clue gets none. The model and its held-out ``accuracy`` are stored under ``folder``.
     """
     links = materialize(
         bridge.where(F.length("cnae").isin(_LINKED_WIDTHS))
         .groupBy(*EDGE)
         .agg(*(F.min_by(text, "row_no").alias(text) for text in ("cnae_descr", "isic_descr")))
     )
-    hidden = is_held_out(*CODE)
-    role = case_when(
-        [
-            (F.isnull("covered"), "missing"),
-            (is_held_out(*CODE, percent=HELD_OUT_PERCENT // 2), "scoring"),
-            (hidden, "fitting"),
-        ]
-    )
+    hidden_everywhere = is_held_out("cnae", percent=HIDDEN_PERCENT)
+    hidden = hidden_everywhere | is_held_out(*CODE, percent=HIDDEN_PERCENT)
+    half = if_else(is_held_out(F.lit("scoring"), "cnae", percent=50), "scoring", "fitting")
+    role = F.when(F.isnull("covered"), "missing").when(hidden, half)
     codes = listed_codes(taxonomy).where(F.length("cnae").isin(_LINKED_WIDTHS))
     covered = links.select(*CODE, F.lit(True).alias("covered")).distinct()
     sought = materialize(
         left_join(codes, covered).select(*codes.columns, role.alias("role")).dropna(subset="role")
     )
     truth = links.select(*EDGE, F.lit(1.0).alias("label"))
-    candidates = left_join(gather_clues(sought, links.where(~hidden)), truth).fillna(0.0, "label")
+    well_formed = links.where(digits_only("isic") == F.col("isic"))
+    clues = gather_clues(sought, well_formed.where(~hidden), materialize(_titles(well_formed)))
+    candidates = left_join(clues, truth).fillna(0.0, "label")
 
     order = [F.desc("probability"), "isic"]
     scored = _score(materialize(candidates), f"{folder}/model")
     ranked = top_per_key(scored, CODE, order, limit, "proposal_rank")
-    accuracy = ranked.where("role = 'scoring' and proposal_rank = 1").agg(
-        F.count("*").alias("n_held_out"), F.avg("label").alias("accuracy")
+    accuracy = (
+        left_join(sought.where("role = 'scoring'"), ranked.where("proposal_rank = 1"))
+        .fillna(0.0, "label")
+        .groupBy(hidden_everywhere.alias("hidden_everywhere"))
+        .agg(F.count("*").alias("n_held_out"), F.avg("label").alias("accuracy"))
     )
     StoredTable(taxonomy.sparkSession, f"{folder}/accuracy").replace(accuracy)
     missing = ranked.where("role = 'missing'")
@@ -92,23 +96,28 @@ def _score(candidates: DataFrame, model_folder: str) -> DataFrame:
     return model.transform(featured).select(*candidates.columns, probability)
 
 
-def gather_clues(sought: DataFrame, known: DataFrame) -> DataFrame:
-    """List every international code that some clue offers for a sought code, with all its clues."""
-    digits = F.substring("cnae", 1, CLASS_WIDTH - 1)
+def _titles(links: DataFrame) -> DataFrame:
+    """List the international codes that any bridge names, each with its commonest ``title``."""
+    commonest = F.max(F.struct(F.isnotnull("isic_descr"), "count", "isic_descr"))["isic_descr"]
+    return links.groupBy("isic", "isic_descr").count().groupBy("isic").agg(commonest.alias("title"))
+
+
+def gather_clues(sought: DataFrame, known: DataFrame, titles: DataFrame) -> DataFrame:
+    """List every international code that some clue offers for a sought code, with all its clues.
+
+    Only codes in ``titles`` are offered: the digits of a renumbered class may name no real code.
+    """
+    sought = sought.withColumn("digits", F.substring("cnae", 1, CLASS_WIDTH - 1))
+    alike = titles.select("isic", F.col("isic").alias("digits"), F.lit(1.0).alias("same_digits"))
     offers = [
         equi_join(sought, _link_shares(known, "cnae", "same_code"), ["cnae"]),
         equi_join(sought, _link_shares(known, "cnae_descr", "same_wording"), ["cnae_descr"]),
-        _similar_titles(sought.withColumn("level", F.length(digits)), known),
-        sought.withColumns({"isic": digits, "same_digits": F.lit(1.0)}),
+        _similar_titles(sought, titles),
+        equi_join(sought, alike, ["digits"]),
+        _under_linked_parents(sought, known, titles),
     ]
-    strongest = [F.max(clue).alias(clue) for clue in CLUES[:-1]]
-    parents = {
-        "parent": F.left(digits, F.length(digits) - 1),
-        "isic_parent": F.left("isic", F.length("isic") - 1),
-    }
-    candidates = stack(offers).groupBy(*EDGE, "role").agg(*strongest).withColumns(parents)
-    linked = known.select(*CODE, "isic", F.lit(1.0)).toDF(*EDITION, *parents, "parents_linked")
-    return left_join(candidates, linked).drop(*parents).fillna(0.0, CLUES)
+    strongest = [F.max(clue).alias(clue) for clue in CLUES]
+    return stack(offers).groupBy(*EDGE, "role").agg(*strongest).fillna(0.0, CLUES)
 
 
 def _link_shares(known: DataFrame, key: str, clue: str) -> DataFrame:
@@ -117,22 +126,22 @@ def _link_shares(known: DataFrame, key: str, clue: str) -> DataFrame:
     return shares.select(key, "isic", (F.col("count") / F.col("n_links")).alias(clue))
 
 
-def _similar_titles(sought: DataFrame, known: DataFrame) -> DataFrame:
-    """Match descriptions to the commonest title of each international code of their level."""
-    titles = (
-        known.where(F.isnotnull("isic_descr"))
-        .groupBy("isic", "isic_descr")
-        .count()
-        .groupBy(F.length("isic").alias("level"), F.col("isic").alias("id"))
-        .agg(words(F.max(F.struct("count", "isic_descr"))["isic_descr"]).alias("words"))
-    )
-    wordings = sought.select("level", F.col("cnae_descr").alias("id")).distinct()
-    matches = best_matches(
-        wordings.withColumn("words", words("id")),
-        titles,
-        ["level"],
-        MIN_TITLE_SIMILARITY,
-        PROPOSALS_PER_CODE,
-    )
+def _similar_titles(sought: DataFrame, titles: DataFrame) -> DataFrame:
+    sought = sought.withColumn("level", F.length("digits"))
+    wordings = sought.select("level", "cnae_descr").distinct().select("*", words("cnae_descr"))
+    titled = titles.select(F.length("isic"), "isic", words("title"))
+    sides = [side.toDF("level", "id", "words") for side in (wordings, titled)]
+    matches = best_matches(*sides, ["level"], MIN_TITLE_SIMILARITY, PROPOSALS_PER_CODE)
     offered = matches.drop("match_rank").toDF("level", "cnae_descr", "isic", "title_similarity")
     return equi_join(sought, offered, ["level", "cnae_descr"])
+
+
+def _under_linked_parents(sought: DataFrame, known: DataFrame, titles: DataFrame) -> DataFrame:
+    def parent(code: str) -> Column:
+        return F.left(code, F.length(code) - 1)
+
+    parent_links = known.select(*EDGE).toDF(*EDITION, "isic_parent", "parent")
+    children = titles.select("isic", parent("isic").alias("isic_parent"))
+    below = sought.withColumn("parent", parent("digits"))
+    linked = equi_join(below, parent_links, [*EDITION, "parent"])
+    return equi_join(linked, children, ["isic_parent"]).withColumn("parents_linked", F.lit(1.0))

@@ -3,13 +3,15 @@
 Every pass is written to the shared folder, so plans stay short and a lost executor costs one pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorlink.operators.columns import stack
-from sectorlink.operators.groups import with_group_totals
+from sectorlink.operators.groups import TASK_ROWS, by_group_size, with_group_totals
 from sectorlink.operators.joins import left_join
 from sectorlink.workspace import materialize
 
@@ -53,20 +55,47 @@ def find_roots(nodes: DataFrame, node: str, parent: str, scope: Sequence[str] =
 
 
 def connected_blocks(
-    edges: DataFrame, source: str, target: str, scope: Sequence[str], out: str
+    edges: DataFrame, source: str, target: str, scope: Sequence[str], task_rows: int = TASK_ROWS
 ) -> DataFrame:
-    """Label each edge of a mapping with the least target that it is connected to.
+    """Append each distinct edge's ``block``, and the block's ``n_targets`` and ``n_sources``.
 
-    Edges are connected if they share a source or a target, or through a chain of such edges.
-    Sources and targets are different codes even where their text is equal, and neither is null.
+    Edges are in one block if they share a source or a target, or through a chain of such edges,
+    and a block is named by its least target. Sources and targets are different codes even where
+    their text is equal, and neither is null.
     """
-    edges = materialize(with_group_totals(edges, [*scope, source], _least=F.min(target)))
-    links = edges.where(F.col(target) != F.col("_least")).select(
-        *scope, F.col(target).alias("high"), F.col("_least").alias("low")
-    )
-    stars = _contract_to_stars(links, scope).toDF(*scope, target, out)
-    labelled = left_join(edges.drop("_least"), stars, [*scope, target])
-    return labelled.withColumn(out, F.coalesce(out, target))
+    columns = edges.columns
+    edges = materialize(edges)
+    edges = with_group_totals(edges, [*scope, source], _least=F.min(target))
+    is_least = F.col(target) == F.col("_least")
+    links = edges.where(~is_least).select(*scope, target, "_least").toDF(*scope, "high", "low")
+    methods = partial(_union_find, scope=scope), partial(_contract_to_stars, scope=scope)
+    stars = by_group_size(links, scope, *methods, task_rows).toDF(*scope, target, "block")
+    labelled = materialize(left_join(edges, stars).withColumn("block", F.coalesce("block", target)))
+    sizes = {"n_targets": F.count_distinct(target), "n_sources": F.count_if(is_least)}
+    counted = with_group_totals(labelled, [*scope, "block"], **sizes)
+    return counted.select(*columns, "block", *sizes)
+
+
+def _union_find(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Point each node at the least node of its component, for scopes that fit in one task."""
+
+    def solve(group: pd.DataFrame) -> pd.DataFrame:
+        parents = {}
+
+        def root(node: Hashable) -> Hashable:
+            while node in parents:
+                parents[node] = parents.get(parents[node], parents[node])
+                node = parents[node]
+            return node
+
+        for ends in zip(group["high"], group["low"], strict=True):
+            low, high = sorted(map(root, ends))
+            if low != high:
+                parents[high] = low
+        # Each link joins two components at most, so the group has rows enough for the result.
+        return group.head(len(parents)).assign(high=list(parents), low=list(map(root, parents)))
+
+    return links.groupBy(*scope).applyInPandas(solve, links.schema)
 
 
 def _contract_to_stars(links: DataFrame, scope: Sequence[str]) -> DataFrame:

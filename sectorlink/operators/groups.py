@@ -1,15 +1,19 @@
 """Per-group results that never send a whole group to one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorlink.operators.joins import left_join
+from sectorlink.operators.joins import equi_join, left_join
+from sectorlink.workspace import materialize
 
 # How many of the commonest keys are broadcast. No other key can exceed 1/10,000 of the rows.
 HOT_KEYS = 10_000
 
+# The largest group that an iterative method may handle within one task.
+TASK_ROWS = 100_000
+
 
 def with_group_totals(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Append aggregates of each row's group. Missing keys form one group. Reads ``df`` twice."""
@@ -45,6 +49,25 @@ def _unsalted(size: str) -> Column:
     return F.least(F.col(size), F.lit(-1)).cast("int")
 
 
+def by_group_size(
+    df: DataFrame,
+    keys: Sequence[str],
+    in_one_task: Callable[[DataFrame], DataFrame],
+    distributed: Callable[[DataFrame], DataFrame],
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """Apply a cheap method to groups of up to ``task_rows`` rows, and a scalable one to the rest.
+
+    Both methods must give the same result. The second runs only if some group needs it.
+    """
+    rows = materialize(df)
+    large = rows.groupBy(*keys).count().where(F.col("count") > task_rows).drop("count")
+    if large.isEmpty():
+        return in_one_task(rows)
+    small_groups, large_groups = (equi_join(rows, large, keys, how) for how in ("anti", "semi"))
+    return in_one_task(small_groups).unionByName(distributed(large_groups))
+
+
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:

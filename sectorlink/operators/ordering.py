@@ -34,5 +34,8 @@ def number_rows(
     sizes = ranges.groupBy(*keys).agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
     last_place = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range"))
     shifts = sizes.select(*keys, (last_place - F.col("_last")).alias("_shift"))
+    if not within:
+        # One row per range, so no more than there are shuffle partitions.
+        shifts = F.broadcast(shifts)
     place = F.col("_serial") + F.col("_shift")
     return left_join(ranges, shifts, keys).select(*df.columns, place.alias(out))

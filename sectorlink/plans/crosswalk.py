@@ -71,7 +71,8 @@ def crosswalk_mappings(
 def link_codes(taxonomy: DataFrame, mappings: Mappings) -> DataFrame:
     """Build the long crosswalk: every taxonomy row with each mix of its exact matches.
 
-    Nothing is inherited from a parent, and a missing code matches a missing code.
+    Nothing is inherited from a parent, and a missing code matches a missing code. The three joins
+    share one partitioning, by edition and code, so even missing codes spread over the editions.
     """
     return assemble_crosswalk(taxonomy, list(mappings.values()), CODE)
 

@@ -178,10 +178,14 @@ def classify_subclasses(
 
 def product_industries(products: DataFrame) -> DataFrame:
     """Reduce the product list to one row per product, with its international class if only one."""
+    listed = F.collect_set("isic")
     return (
         products.where(F.isnotnull("ncm"))
         .groupBy(*PRODUCT)
-        .agg(F.count_distinct("isic").alias("n_isic"), sole_value("isic").alias("isic"))
+        .agg(
+            F.size(listed).cast("long").alias("n_isic"),
+            F.when(F.size(listed) == 1, listed[0]).alias("isic"),
+        )
     )
 
 

@@ -11,7 +11,6 @@ from sectorlink.functions.logic import all_of, case_when
 from sectorlink.functions.text import words
 from sectorlink.operators.columns import stack
 from sectorlink.operators.graphs import connected_blocks
-from sectorlink.operators.groups import with_group_totals
 from sectorlink.operators.hierarchy import inherit_nearest
 from sectorlink.operators.joins import equi_join, left_join
 from sectorlink.operators.similarity import best_matches
@@ -143,13 +142,8 @@ def compare_bridge_levels(bridge: DataFrame) -> DataFrame:
 
 def find_bridge_blocks(bridge: DataFrame) -> DataFrame:
     """Group the edges into the smallest blocks that both classifications cover exactly."""
-    edges = distinct_edges(bridge).select(*EDGE)
-    return with_group_totals(
-        connected_blocks(edges, "isic", "cnae", EDITION, "block_cnae"),
-        [*EDITION, "block_cnae"],
-        n_cnae=F.count_distinct("cnae"),
-        n_isic=F.count_distinct("isic"),
-    )
+    blocks = connected_blocks(distinct_edges(bridge).select(*EDGE), "isic", "cnae", EDITION)
+    return blocks.toDF(*EDGE, "block_cnae", "n_cnae", "n_isic")
 
 
 def find_rule_conflicts(evidence: DataFrame, register: DataFrame) -> DataFrame:

@@ -79,15 +79,14 @@ class StoredRegister:
         columns = [*UNIT_YEAR, "filed_at", *REGISTER_COLUMNS]
         batch = clean_filings(filings).select(*columns)
         new_ids = batch.select(*UNIT_YEAR, "filing_id").distinct()
-        stored = [self.current.read()] if self.current.exists() else []
+        touched = batch.select(*UNIT_YEAR).distinct()
+        if self.current.exists():
+            batch = stack([batch, equi_join(self.current.read(), touched, UNIT_YEAR, "semi")])
         if self.ledger.exists():
-            seen = self.ledger.read()
-            new_ids = equi_join(new_ids, seen.select("filing_id"), ["filing_id"], "anti")
+            seen = equi_join(self.ledger.read(), touched, UNIT_YEAR, "semi")
+            new_ids = equi_join(new_ids, seen, new_ids.columns, "anti")
             # Ledger rows have no time, so they are counted but never win.
-            stored.append(seen)
-        if stored:
-            touched = batch.select(*UNIT_YEAR).distinct()
-            batch = stack([batch, equi_join(stack(stored), touched, UNIT_YEAR, "semi")])
+            batch = stack([batch, seen])
         merged = latest_per_key(
             batch.select(*columns), UNIT_YEAR, FILING_ORDER, n_filings=F.count_distinct("filing_id")
         )

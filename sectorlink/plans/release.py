@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from sectorlink.functions.logic import any_of
 from sectorlink.operators.columns import stack
-from sectorlink.operators.ordering import number_rows
 from sectorlink.plans.crosswalk import crosswalk_mappings, link_codes
 from sectorlink.plans.intensity import classify_groups
 from sectorlink.plans.layouts import NEEDED_KINDS
@@ -127,15 +126,17 @@ def release_workbooks(uploads: DataFrame, folder: str) -> DataFrame:
 
 
 def _write_output(table: DataFrame, name: str, editions: DataFrame, folder: str) -> DataFrame:
-    """Write one output's workbooks and list the files. Rows that have a ``row_no`` follow it."""
-    order = table.drop(*EDITION).columns
+    """Write one output's workbooks and list the files. Rows that have a ``row_no`` follow it.
+
+    An edition's rows derive from single workbooks, which keeps each of its outputs to one task.
+    """
     stem = F.concat_ws("/", "edition_id", F.lit(name)).alias("stem")
     files = write_named_workbooks(
-        number_rows(table, order, "position", EDITION).select("*", stem),
+        table.select("*", stem),
         editions.select(stem),
         f"{folder}/workbooks",
-        table.drop(*SHEET_ROW).columns,
-        F.col("position"),
+        columns=table.drop(*SHEET_ROW).columns,
+        order=table.drop(*EDITION).columns,
     )
     return StoredTable(table.sparkSession, f"{folder}/written_files/{name}").replace(files).read()
 

@@ -64,7 +64,7 @@ def sum_exports(lines: DataFrame, *keys: str) -> DataFrame:
 
 
 class StoredTradeLines:
-    """Loaded customs lines, partitioned by status and year.
+    """Loaded customs lines, partitioned by status and, if accepted, by year.
 
     The rejected partitions are the quarantine, so one commit stores a load and its rejects.
     """
@@ -76,16 +76,20 @@ class StoredTradeLines:
 
     def load(self, lines: DataFrame, product_classes: DataFrame) -> None:
         """Validate, classify and store the lines that are not stored yet."""
-        fresh = describe_lines(lines).select(*self._OWN, "value_cents", "trade_year").distinct()
+        fresh = describe_lines(lines).select(*self._OWN, "value_cents").distinct()
         if self.table.exists():
-            fresh = equi_join(fresh, self.table.read().select("line_id"), ["line_id"], "anti")
+            # Narrowing the stored ids first lets a small load pass without shuffling the table.
+            offered = lines.select("line_id").distinct()
+            seen = equi_join(self.table.read().select("line_id"), offered, ["line_id"], "semi")
+            fresh = equi_join(fresh, seen, ["line_id"], "anti")
         status = (
             F.when(~_has_valid_flow(), "bad_flow")
             .when(_has_valid_value(), ACCEPTED)
             .otherwise("bad_value")
         )
+        place = {"status": status, "trade_year": F.when(status == ACCEPTED, F.year("trade_date"))}
         classes = product_classes.select(*PRODUCT, "isic", "ocde_class")
-        self.table.append(lookup(fresh, classes, PRODUCT).withColumn("status", status))
+        self.table.append(lookup(fresh, classes, PRODUCT).withColumns(place))
 
     def read(self) -> DataFrame:
         """Scan all stored lines with their status."""

@@ -224,8 +224,9 @@ def allocate_exports(
     )
     edges = distinct_edges(bridge).select(*EDGE)
     cells = equi_join(equi_join(edges, payroll, CODE), exports, ISIC_CODE)
-    margins = Margin(CODE, "payroll_cents"), Margin(ISIC_CODE, "exports")
-    return fit_margins(cells, *margins, sweeps, "export_cents").select(*EDGE, "export_cents")
+    margins = Margin("cnae", "payroll_cents"), Margin("isic", "exports")
+    fitted = fit_margins(cells, EDITION, margins, sweeps, "export_cents")
+    return fitted.select(*EDGE, "export_cents")
 
 
 def sketch_traders(lines: DataFrame, industries: DataFrame) -> DataFrame:

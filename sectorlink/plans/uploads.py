@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorlink.filesystem import SharedPath
 from sectorlink.functions.logic import case_when
 from sectorlink.functions.numbers import parse_decimal_comma
 from sectorlink.functions.text import slugify
@@ -15,14 +16,7 @@ from sectorlink.operators.joins import equi_join
 from sectorlink.plans.layouts import CSV_KIND, LAYOUTS, PRODUCTS, by_kind, footer_rows, skip_rows
 from sectorlink.plans.sheets import EDITION, SHEET_ROW
 from sectorlink.sources.delimited import csv_header, csv_rows, csv_table, is_readable
-from sectorlink.sources.files import (
-    data_rows,
-    is_header,
-    read_files,
-    spread_over_cores,
-    with_header,
-)
-from sectorlink.sources.filesystem import SharedPath
+from sectorlink.sources.files import data_rows, is_header, read_files, spread_if_small, with_header
 from sectorlink.sources.store import KeyedTable
 from sectorlink.sources.tables import read_table, table_path
 from sectorlink.sources.workbooks import workbook_rows
@@ -41,8 +35,9 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     Loose files lie at ``<edition>/<kind>.<suffix>`` or ``<edition>/<kind>/<any name>``, and count
     as received when they were last modified. A file elsewhere has no kind, so it is rejected.
     """
-    if SharedPath(spark, table_path(folder, "uploads")).exists():
-        return read_table(spark, folder, "uploads")
+    table = table_path(folder, "uploads")
+    if SharedPath(spark, table).exists():
+        return spread_if_small(read_table(spark, folder, "uploads"), table, "upload_id")
     return read_files(spark, folder).select(
         F.xxhash64("path").alias("upload_id"),
         F.regexp_extract("path", _DELIVERY_PATH, 1).try_cast("long").alias("edition_id"),
@@ -55,8 +50,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_uploads(uploads: DataFrame, *columns: str) -> DataFrame:
     """Keep the uploads that should be workbooks, with their id, these columns and the bytes."""
-    files = uploads.where(F.col("file_kind") != CSV_KIND).select("upload_id", *columns, "payload")
-    return spread_over_cores(files, "upload_id")
+    return uploads.where(F.col("file_kind") != CSV_KIND).select("upload_id", *columns, "payload")
 
 
 def _csv_uploads(uploads: DataFrame, *columns: str) -> DataFrame:

@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Editions repeat each other and compress very well, so file sizes understate a broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    # Sketches of a few thousand groups fit in memory; beyond this many Spark sorts all rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

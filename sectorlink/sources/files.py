@@ -14,10 +14,15 @@ neighbour and the end of its file, headers, blank rows and footers are found wit
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sectorlink.filesystem import SharedPath
+
 SHEET_ROW_SCHEMA = (
     "last_row_no bigint, row_no bigint, previous_row_no bigint, cells map<int,string>"
 )
 
+_SMALL_BYTES = 32 << 20
+_BYTES_PER_TASK = 100 << 10
+
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Read the files under a folder, at any depth: ``path``, ``modified_at`` and ``payload``."""
@@ -27,12 +32,12 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
 
 
-def spread_over_cores(df: DataFrame, key: str) -> DataFrame:
-    """Repartition a table that lies in too few files to keep the cluster busy with costly rows."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or len(df.inputFiles()) >= cores:
-        return df
-    return df.repartition(cores, key)
+def spread_if_small(files: DataFrame, path: str, key: str) -> DataFrame:
+    """Share out a few megabytes of files, which Spark would leave to one or two tasks to decode."""
+    spark = files.sparkSession
+    _, n_bytes = SharedPath(spark, path).size()
+    n_tasks = min(n_bytes // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return files.repartition(n_tasks, key) if n_tasks > 1 and n_bytes < _SMALL_BYTES else files
 
 
 def is_header(skip_rows: Column | int) -> Column:

@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sectorlink.filesystem import SharedPath
+from sectorlink.operators.columns import quoted, stack
 from sectorlink.operators.joins import left_join
-from sectorlink.sources.filesystem import SharedPath
 
 # A keyed table is rewritten in one piece when this many upserts lie on top of its full batch.
 COMPACT_AFTER = 32
 
 _BATCH = "stored_batch"
 _CLEARED = "stored_as_cleared"
+_BOOKKEEPING = (_BATCH, _CLEARED)
 _MARKER = "_COMMITTED"
 _LABEL = r"[A-Za-z0-9_-]*"
 _FOLDER_NAME = re.compile(rf"{_BATCH}=(\d+)\.(full|change)\.({_LABEL})\.\w+")
@@ -87,7 +89,13 @@ class BatchFolders:
 
 
 class StoredTable(BatchFolders):
-    """A Parquet table that is replaced or appended to, one whole batch at a time."""
+    """A Parquet table that is replaced or appended to, one whole batch at a time.
+
+    The marker of a batch holds the schema, since a batch without rows may have no files, and the
+    keys of a ``KeyedTable``. So any stored table can be read by its path alone.
+    """
+
+    keys: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, path)
@@ -102,21 +110,25 @@ class StoredTable(BatchFolders):
         return self._write(rows, False, label)
 
     def read(self) -> DataFrame:
-        """Scan the table as it is now."""
-        return self._scan(self.current_folders()).drop(_BATCH)
+        """Scan the table as it is now. Where there are upserts, only their keys are aggregated."""
+        folders = self.current_folders()
+        note = json.loads(SharedPath(self.spark, f"{folders[0]}/{_MARKER}").read_text())
+        schema, keys = StructType.fromJson(note["schema"]).add(_BATCH, "string"), note["keys"]
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*folders)
+        if keys and len(folders) > 1:
+            upserts = reader.parquet(*folders[:-1])
+            newest = upserts.groupBy(*keys).agg(F.max(_BATCH).alias("_newest"))
+            is_current = F.coalesce("_newest", _BATCH) == F.col(_BATCH)
+            rows = left_join(rows, newest, keys).where(is_current & F.isnull(_CLEARED))
+        return rows.select(*(quoted(name) for name in schema.names if name not in _BOOKKEEPING))
 
     def _write(self, rows: DataFrame, full: bool, label: str) -> Self:
-        with self.new_batch(full, label, note=rows.schema.json()) as folder:
+        note = json.dumps({"schema": rows.schema.jsonValue(), "keys": self.keys})
+        with self.new_batch(full, label, note) as folder:
             rows.write.partitionBy(*self.partition_by).parquet(folder)
         return self
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        # The marker holds the schema, because a partitioned batch without rows has no files.
-        note = SharedPath(self.spark, f"{folders[0]}/{_MARKER}").read_text()
-        schema = StructType.fromJson(json.loads(note)).add(_BATCH, "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
-
 
 class KeyedTable(StoredTable):
     """A stored table in which a later batch supersedes all earlier rows with the same key.
@@ -135,21 +147,12 @@ class KeyedTable(StoredTable):
             return self.replace(rows, label)
         change = rows.withColumn(_CLEARED, F.lit(None).cast("boolean"))
         if cleared is not None:
-            marks = cleared.select(*self.keys, F.lit(True).alias(_CLEARED))
-            change = change.unionByName(marks, allowMissingColumns=True)
-        self.append(change, label)
+            change = stack([change, cleared.select(*self.keys, F.lit(True).alias(_CLEARED))])
+        self._write(change, False, label)
         if len(self.current_folders()) > COMPACT_AFTER:
             self.replace(self.read(), label)
         return self
 
-    def read(self) -> DataFrame:
-        """Scan the table as it is now. Only the keys of upserts are aggregated."""
-        folders = self.current_folders()
-        rows = self._scan(folders)
-        if len(folders) > 1:
-            upserts = self._scan(folders[:-1])
-            newest = upserts.groupBy(*self.keys).agg(F.max(_BATCH).alias("_newest"))
-            rows = left_join(rows, newest, self.keys).where(
-                (F.coalesce("_newest", _BATCH) == F.col(_BATCH)) & F.isnull(_CLEARED)
-            )
-        return rows.drop(_BATCH, _CLEARED, "_newest")
+    def append(self, rows: DataFrame, label: str = "") -> Self:
+        """Add ``rows``, which supersede the stored rows of their keys."""
+        return self.upsert(rows, label=label)

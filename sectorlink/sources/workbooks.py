@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sectorlink.filesystem import SharedPath
 from sectorlink.operators.columns import stack
 from sectorlink.sources import workbook_tasks, xlsx
 from sectorlink.sources.files import (
@@ -17,7 +18,6 @@ from sectorlink.sources.files import (
     read_files,
     with_header,
 )
-from sectorlink.sources.filesystem import SharedPath
 
 # The two modules travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -95,22 +95,18 @@ def write_named_workbooks(
     stems: DataFrame,
     folder: str,
     columns: Sequence[str],
-    position: Column,
+    order: Sequence[str],
     max_rows: int = xlsx.MAX_ROWS,
 ) -> DataFrame:
     """Plan one workbook ``<stem>.xlsx`` for each ``stem`` of ``stems``, even one without rows.
 
-    ``rows`` names its workbook in ``stem``, and ``position`` numbers each workbook's rows from 1.
-    Rows beyond the limit of the format go to ``<stem>-2.xlsx`` and so on, written by other tasks.
-    The result is as for ``write_workbooks``.
+    ``rows`` names its workbook in ``stem``. A workbook is one file, so one task streams its rows,
+    in ``order``; any beyond the limit of the format go on in ``<stem>.2.xlsx``. For a table that
+    needs many workbooks use ``write_workbooks``, whose result has the same form.
     """
-    part = F.ceil(position / (max_rows - 1))
-    stem = F.concat_ws("-", "stem", F.when(part > 1, part))
-    data = rows.select(stem.alias("_stem"), position.alias("_position"), *columns)
-    records = stack([data, stems.select(F.col("stem").alias("_stem"))])
-    ordered = records.repartition("_stem").sortWithinPartitions("_stem", "_position")
-    is_data = F.isnotnull("_position").alias("_is_data")
-    return _encode(ordered.select("_stem", is_data, *columns), folder, columns, max_rows)
+    records = stack([rows.withColumn("_is_data", F.lit(True)), stems])
+    ordered = records.repartition("stem").sortWithinPartitions("stem", *order)
+    return _encode(ordered.select("stem", "_is_data", *columns), folder, columns, max_rows)
 
 
 def read_listed_files(listing: DataFrame, folder: str, pattern: str = "*.xlsx") -> DataFrame:

@@ -6,10 +6,11 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlink.sources.filesystem import SharedPath
+from sectorlink.filesystem import SharedPath
 from sectorlink.sources.store import StoredTable
 from sectorlink.sources.tables import SCHEMAS, read_table, table_path
 
+FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
 # No row is ever too late, so state is never dropped and has to be kept on disk.
@@ -26,7 +27,7 @@ class Inbox(NamedTuple):
 
     folder: str
     table: str
-    files_per_batch: int = 1_000
+    files_per_batch: int = FILES_PER_BATCH
 
     @classmethod
     def replaying(
@@ -37,13 +38,15 @@ class Inbox(NamedTuple):
         A table that is a folder of files is its own inbox. A single file is split once, under
         ``staging``, into deliveries that keep rows with the same ``arrival`` time together.
         """
-        folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
+        folder = table_path(data_dir, table)
         if not SharedPath(spark, folder).is_folder():
             staged = StoredTable(spark, staging, partition_by=["delivery"])
             if not staged.exists():
-                staged.replace(rows.withColumn("delivery", F.pmod(F.hash(arrival), REPLAY_BATCHES)))
-            (folder,), rows = staged.current_folders(), staged.read()
-        return cls(folder, table, max(1, len(rows.inputFiles()) // REPLAY_BATCHES))
+                delivery = F.pmod(F.hash(arrival), REPLAY_BATCHES)
+                staged.replace(read_table(spark, data_dir, table).withColumn("delivery", delivery))
+            (folder,) = staged.current_folders()
+        n_files, _ = SharedPath(spark, folder).size()
+        return cls(folder, table, min(max(n_files // REPLAY_BATCHES, 1), FILES_PER_BATCH))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Stream the rows of the files, oldest file first, with the table's declared schema."""

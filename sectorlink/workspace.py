@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorlink.sources.filesystem import SharedPath
+from sectorlink.filesystem import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

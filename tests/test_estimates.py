@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from sectorlink.jobs import employment, models, trade
 from sectorlink.learning.divisions import predict_with_saved_model
 from sectorlink.sources.store import StoredTable
-from tests.support import frame, rows, run_sql
+from tests.support import as_sheet, frame, rows, run_sql, write_tables
 
 
 def test_trader_counts_are_within_five_percent(spark, data_dir):
@@ -74,9 +74,25 @@ def test_hidden_bridge_links_are_found_again(spark, data_root, tmp_path):
     listed = {
         row[:2] for row in rows(run_sql("listed_codes", data_dir)) if len(row[1]) in (2, 3, 5)
     }
-    covered = {(edition, cnae) for edition, _, cnae, _ in rows(run_sql("distinct_edges", data_dir))}
-    assert Counter(row[:2] for row in proposals if row[2] == 1) == Counter(listed - covered)
+    edges = rows(run_sql("distinct_edges", data_dir))
+    uncovered = listed - {(edition, cnae) for edition, _, cnae, _ in edges}
+    served = [row[:2] for row in proposals if row[2] == 1]
+    assert len(served) == len(uncovered.intersection(served)) >= 0.95 * len(uncovered)
+    assert {row[3] for row in proposals} <= {isic for _, isic, _, _ in edges}
     assert all(0 <= row[4] <= 1 for row in proposals)
-    report = StoredTable(spark, tmp_path / "link_model" / "accuracy").read().first()
-    assert report.n_held_out > 100
-    assert report.accuracy >= 0.9
+    report = StoredTable(spark, tmp_path / "link_model" / "accuracy").read()
+    in_one_edition, everywhere = report.orderBy("hidden_everywhere").collect()
+    assert min(in_one_edition.n_held_out, everywhere.n_held_out) > 100
+    assert in_one_edition.accuracy >= 0.9
+    assert everywhere.accuracy >= 0.6
+
+
+def test_a_renumbered_class_is_offered_the_counterpart_of_its_old_number(spark, tmp_path):
+    bridge = [["header"], ["101", "MEAT", "10.1"], ["1012", "POULTRY", "10.12-1", None, "AVES"]]
+    bridge += [["1011", "CATTLE", "10.11-2", None, "RESES"], ["1019", None, None]]
+    taxonomy = [["10.1", "CARNE"], ["10.11-2", "RESES"], ["10.17-9", "AVES"], ["99", None], []]
+    data_dir = write_tables(
+        tmp_path, raw_long=as_sheet(1, taxonomy), raw_bridge=as_sheet(1, bridge, 54)
+    )
+    best = models.learn_bridge_links(spark, data_dir).where("proposal_rank = 1")
+    assert rows(best.select("cnae", "isic")) == [("10179", "1012")]

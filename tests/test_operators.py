@@ -144,7 +144,8 @@ def test_walks_end_at_a_root_or_a_gap(spark, pick):
     assert_same_rows(find_roots(nodes, "node", "up", ["scope"]), [(*k, *walk(*k)) for k in parents])
 
 
-def test_blocks_follow_long_chains_and_hubs(spark, pick):
+@pytest.mark.parametrize("task_rows", [30, 1_000])
+def test_blocks_follow_long_chains_and_hubs(spark, pick, task_rows):
     codes = random.Random(3).sample(range(100, 999), 40)
     edges = {(1, str(n), str(code)) for n in range(39) for code in codes[n : n + 2]}
     edges |= {(2, "hub", str(code)) for code in codes} | {(2, "100", "7"), (2, "7", "100")}
@@ -156,12 +157,17 @@ def test_blocks_follow_long_chains_and_hubs(spark, pick):
             least.setdefault((scope, "source", source), block)
             least.setdefault((scope, "target", target), block)
         blocks = {(s, a, b): min(least[s, "source", a], least[s, "target", b]) for s, a, b in edges}
+    n_sources = Counter((s, block) for s, block, _ in {(e[0], blocks[e], e[1]) for e in edges})
+    n_targets = Counter((s, block) for s, block, _ in {(e[0], blocks[e], e[2]) for e in edges})
     table = frame(spark, "scope int, a string, b string", edges)
-    labelled = connected_blocks(table, "a", "b", ["scope"], "block")
-    assert_same_rows(labelled, [(*edge, block) for edge, block in blocks.items()])
+    assert_same_rows(
+        connected_blocks(table, "a", "b", ["scope"], task_rows),
+        [(*e, name, n_targets[e[0], name], n_sources[e[0], name]) for e, name in blocks.items()],
+    )
 
 
-def test_fitting_equals_scaling_the_cells_in_turn(spark, pick):
+@pytest.mark.parametrize("task_rows", [1, 1_000])
+def test_fitting_equals_scaling_the_cells_in_turn(spark, pick, task_rows):
     cells = dict.fromkeys({(pick(range(8)), pick(range(12))) for _ in range(30)}, 1.0)
     targets = [[pick([1, 50, 10**15]) for _ in range(12)] for _ in range(2)]
     for side in [0, 1] * 7:
@@ -169,10 +175,11 @@ def test_fitting_equals_scaling_the_cells_in_turn(spark, pick):
         for cell, value in cells.items():
             sums[cell[side]] += value
         cells = {c: value * targets[side][c[side]] / sums[c[side]] for c, value in cells.items()}
-    records = [(a, b, targets[0][a], targets[1][b]) for a, b in cells]
-    table = frame(spark, "a int, b int, for_a bigint, for_b bigint", records)
-    fitted = fit_margins(table, Margin(["a"], "for_a"), Margin(["b"], "for_b"), 7, "value")
-    assert_same_rows(fitted.select("a", "b", "value"), [(*c, value) for c, value in cells.items()])
+    records = [(2, 0, 0, 5, 9), *((1, a, b, targets[0][a], targets[1][b]) for a, b in cells)]
+    table = frame(spark, "scope int, a int, b int, for_a bigint, for_b bigint", records)
+    margins = Margin("a", "for_a"), Margin("b", "for_b")
+    fitted = fit_margins(table, ["scope"], margins, 7, "value", task_rows).drop("for_a", "for_b")
+    assert_same_rows(fitted, [(2, 0, 0, 9.0), *((1, *c, value) for c, value in cells.items())])
 
 
 @pytest.mark.parametrize("threshold", [0.1, 0.5, 1.0])
@@ -182,6 +189,8 @@ def test_best_matches_equal_comparing_all_pairs(spark, pick, threshold):
         return [(n % 3, n, [pick(vocabulary) for _ in range(pick(range(8)))]) for n in range(count)]
 
     queries, candidates = texts(30), texts(300)
+    copies = enumerate(queries[:10] * 5, len(candidates))
+    candidates += [(block, n, words[::-1]) for n, (block, _, words) in copies]
     expected = []
     for block, query, own in queries:
         scores = [

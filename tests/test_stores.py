@@ -97,7 +97,7 @@ def test_refreshed_evidence_equals_a_full_rebuild(spark, odd_dir, tmp_path):
     valid = edits.valid_edits(data.table("bridge_edits"))
     decided = latest_per_key(valid, edits.EDITED_EDGE, edits.EDIT_ORDER)
     bridge = edits.apply_to_rows(data.sheet("bridge"), decided)
-    stored = KeyedTable(spark, tmp_path / "intensity_by_group", ["edition_id"]).read()
+    stored = StoredTable(spark, tmp_path / "intensity_by_group").read()
     assert_same_rows(stored, classify_groups(data.sheet("wide"), data.sheet("classes"), bridge))
 
 

@@ -10,7 +10,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
-from pyspark.sql import functions as F
 
 from sectorlink.functions.text import WHITE_SPACE
 from sectorlink.plans.export import export_register, read_exported_register
@@ -111,7 +110,7 @@ def test_an_export_splits_at_the_row_limit_and_a_rerun_holds_only_its_own_files(
 def test_named_workbooks_keep_their_order_and_continue_past_the_limit(spark, tmp_path):
     table = frame(spark, "stem string, n int", [("long", n) for n in (5, 3, 1, 4, 2)])
     stems = frame(spark, "stem string", [("long",), ("empty",)])
-    files = workbooks.write_named_workbooks(table, stems, tmp_path, ["n"], F.col("n"), max_rows=3)
+    files = workbooks.write_named_workbooks(table, stems, tmp_path, ["n"], ["n"], max_rows=3)
     written = {
         name: [row[1] for row in workbook_grid((tmp_path / name).read_bytes()).values()]
         for name, _ in rows(files)
@@ -119,8 +118,8 @@ def test_named_workbooks_keep_their_order_and_continue_past_the_limit(spark, tmp
     assert written == {
         "empty.xlsx": ["n"],
         "long.xlsx": ["n", "1", "2"],
-        "long-2.xlsx": ["n", "3", "4"],
-        "long-3.xlsx": ["n", "5"],
+        "long.2.xlsx": ["n", "3", "4"],
+        "long.3.xlsx": ["n", "5"],
     }
 
 
