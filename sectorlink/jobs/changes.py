@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorlink.jobs.dataset import Dataset, output_folder, publish
+from sectorlink.jobs.dataset import Dataset, output_folder, publish, publish_if_asked
 from sectorlink.plans import editions, edits
 from sectorlink.plans.crosswalk import distinct_links
 from sectorlink.plans.release import EVIDENCE
@@ -39,7 +39,8 @@ def refresh_intensity_after_edits(
     if not evidence.exists():
         evidence.replace(data.evidence)
     sheets = map(data.sheet, ["wide", "classes", "bridge"])
-    return edits.refresh_evidence(evidence, *sheets, data.table("bridge_edits"))
+    changed = edits.refresh_evidence(evidence, *sheets, data.table("bridge_edits"))
+    return publish_if_asked(changed, output_dir, "reclassified_groups")
 
 
 def edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:

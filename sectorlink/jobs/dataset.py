@@ -3,11 +3,12 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sectorlink.plans import crosswalk, intensity, register, release
 from sectorlink.plans.sheets import clean_stored_sheet
 from sectorlink.sources.store import StoredTable
-from sectorlink.sources.tables import read_table
+from sectorlink.sources.tables import SCHEMAS, read_table
 from sectorlink.workspace import new_folder
 
 
@@ -20,7 +21,10 @@ class Dataset:
         self._sheets: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        """Scan an input table as it is stored."""
+        """Scan an input table: plain Parquet, or a stored table such as ``land_uploads`` keeps."""
+        stored = StoredTable(self.spark, f"{self.data_dir}/{name}")
+        if stored.exists():
+            return stored.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
         return read_table(self.spark, self.data_dir, name)
 
     def sheet(self, kind: str) -> DataFrame:
@@ -79,3 +83,8 @@ def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Store a result as the table ``name``, in place of an earlier one, and scan what is stored."""
     spark = rows.sparkSession
     return StoredTable(spark, output_folder(spark, output_dir, name)).replace(rows).read()
+
+
+def publish_if_asked(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Store a job's result beside its other outputs, if the caller named a folder for them."""
+    return rows if output_dir is None else publish(rows, output_dir, name)

@@ -42,7 +42,10 @@ def validate_uploads(
 
 
 def land_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Let each latest sound file replace its edition's stored sheet, and count the stored rows."""
+    """Let each latest sound file replace its edition's stored sheet, and count the stored rows.
+
+    The store, ``<output_dir>/sheets``, can be the input folder of any job that needs only sheets.
+    """
     data = Dataset(spark, data_dir)
     store = uploads.SheetStore(spark, output_folder(spark, output_dir, "sheets"))
     copy = partial(store.start_from, {kind: data.table(f"raw_{kind}") for kind in LAYOUTS})

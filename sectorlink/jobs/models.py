@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorlink.jobs.dataset import Dataset, output_folder
+from sectorlink.jobs.dataset import Dataset, output_folder, publish_if_asked
 from sectorlink.learning import bridge_links, divisions
 
 
@@ -19,7 +19,8 @@ def predict_product_industry(
 ) -> DataFrame:
     """Predict each product's international division from its description."""
     folder = output_folder(spark, output_dir, "product_model")
-    return divisions.learn_product_divisions(Dataset(spark, data_dir).sheet("products"), folder)
+    placed = divisions.learn_product_divisions(Dataset(spark, data_dir).sheet("products"), folder)
+    return publish_if_asked(placed, output_dir, "placed_products")
 
 
 def learn_bridge_links(
@@ -28,4 +29,5 @@ def learn_bridge_links(
     """Propose international counterparts for the national codes that a bridge leaves out."""
     data = Dataset(spark, data_dir)
     folder = output_folder(spark, output_dir, "link_model")
-    return bridge_links.propose_links(data.sheet("long"), data.sheet("bridge"), folder)
+    proposals = bridge_links.propose_links(data.sheet("long"), data.sheet("bridge"), folder)
+    return publish_if_asked(proposals, output_dir, "proposed_links")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorlink.jobs.dataset import Dataset, publish
+from sectorlink.jobs.dataset import Dataset, publish, publish_if_asked
 from sectorlink.plans import sheets
 from sectorlink.plans.crosswalk import flatten_taxonomy
 
@@ -35,7 +35,8 @@ def accounts_mapping(
     Editions left out for their header are stored as the table ``accounts_header_problems``.
     """
     publish(accounts_header_problems(spark, data_dir), output_dir, "accounts_header_problems")
-    return Dataset(spark, data_dir).sheet("accounts")
+    mapping = Dataset(spark, data_dir).sheet("accounts")
+    return publish_if_asked(mapping, output_dir, "accounts_mapping")
 
 
 def industry_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlink.jobs.dataset import Dataset, output_folder, publish
+from sectorlink.jobs.dataset import Dataset, output_folder, publish, publish_if_asked
 from sectorlink.operators.groups import add_group_counts
 from sectorlink.operators.ordering import number_rows
 from sectorlink.plans import trade, trade_reports
@@ -93,4 +93,5 @@ def approx_traders_by_isic(
     """Estimate the traders of each division, per year and overall, from stored yearly sketches."""
     data = Dataset(spark, data_dir)
     sketches = trade_reports.sketch_traders(data.lines, data.industries)
-    return trade_reports.estimate_traders(publish(sketches, output_dir, "trader_sketches"))
+    counts = trade_reports.estimate_traders(publish(sketches, output_dir, "trader_sketches"))
+    return publish_if_asked(counts, output_dir, "trader_counts")

@@ -28,6 +28,10 @@ DAMAGE = (
 _MAX_SHEET_BYTES = 1 << 30
 _BLOCK_BYTES = 1 << 14
 
+# A small archive that inflates beyond both of these would only exhaust the memory of its task.
+_MAX_INFLATION = 500
+_HARMLESS_BYTES = 64 << 20
+
 _ESCAPED = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _TO_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
@@ -70,6 +74,9 @@ def read_rows(payload: bytes) -> Iterator[tuple[int, list[tuple[int, str]]]]:
     Reads the first sheet in tab order, and raises one of ``DAMAGE`` for an unsound file.
     """
     with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+        unpacked = sum(part.file_size for part in archive.infolist())
+        if unpacked > max(_MAX_INFLATION * len(payload), _HARMLESS_BYTES):
+            raise ValueError("The archive unpacks to far more than any workbook of its size")
         workbook = _links(archive, "")["officeDocument"]
         links = _links(archive, workbook)
         first_tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]

@@ -10,7 +10,6 @@ from sectorlink.plans import edits
 from sectorlink.plans.intensity import classify_groups
 from sectorlink.plans.layouts import LAYOUTS
 from sectorlink.plans.register import StoredRegister
-from sectorlink.plans.sheets import clean_stored_sheet
 from sectorlink.plans.trade import StoredTradeLines
 from sectorlink.plans.uploads import Delivery, SheetStore
 from sectorlink.sources import store
@@ -131,7 +130,7 @@ def test_landed_sheets_can_be_cleaned_and_landing_again_changes_nothing(spark, o
     stored.land(delivery)
 
     def cleaned(kind, *columns):
-        sheet = clean_stored_sheet(stored.tables[kind].read(), kind)
+        sheet = Dataset(spark, tmp_path).sheet(kind)
         return sorted(rows(sheet.where("edition_id = 1").select(*columns)))
 
     assert cleaned("accounts", "cnae", "scnt_ativ") == [("10", "1091"), ("85", "1091")]

@@ -52,6 +52,12 @@ def test_damage_raises_only_the_declared_errors():
             continue
 
 
+def test_an_archive_that_inflates_without_bound_counts_as_damaged():
+    # Made up for the test: a few kilobytes that unpack to 80 megabytes of padding.
+    with pytest.raises(xlsx.DAMAGE, match="unpacks"):
+        list(xlsx.read_rows(workbook_from_xml(" " * (80 << 20))))
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text() | st.lists(st.sampled_from(["_x0041", "_", "\r", "<&"])).map("".join)))
 def test_any_text_survives_writing_and_reading(texts):
