@@ -1,6 +1,7 @@
 """Expressions over hierarchical codes: digit strings whose prefixes are their ancestors."""
 
 from collections.abc import Mapping
+from string import ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def clean_code(code: Column | str) -> Column:
 
 def is_section(code: Column | str) -> Column:
     """Tell whether a code is one capital letter. Null stays null."""
-    return F.rlike(code, F.lit(r"\A[A-Z]\z"))
+    return F.find_in_set(code, F.lit(",".join(ascii_uppercase))) > 0
 
 
 def ancestor(code: Column | str, width: int) -> Column:

@@ -11,9 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 TOPICS = (
-    "files",
     "sheets",
     "crosswalks",
+    "files",
     "changes",
     "audits",
     "filings",

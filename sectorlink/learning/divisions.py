@@ -35,9 +35,8 @@ def _learn_and_predict(examples: DataFrame, rows: DataFrame, folder: str) -> Dat
     else:
         classifier = TextClassifier.fit(examples)
         predict = partial(table.replace, classifier.predict(rows, PREDICTED))
-        run_together(
-            spark, [predict, partial(save_model, spark, classifier.model, f"{folder}/model")]
-        )
+        save = partial(save_model, spark, classifier.model, f"{folder}/model")
+        run_together(spark, [predict, save])
     return table.read()
 
 

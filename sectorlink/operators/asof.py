@@ -32,7 +32,8 @@ def as_of_join(
         return (place - F.pmod(place, F.lit(slice_width))).alias("_slice")
 
     known_from = F.col(position) + 1
-    steps = facts.select(*keys, slice_of(known_from), known_from.alias("_from"), value)
+    keyed = facts.dropna(subset=list(keys))
+    steps = keyed.select(*keys, slice_of(known_from), known_from.alias("_from"), value)
     sliced = records.select("*", slice_of(F.col(position)))
     part = [*keys, "_slice"]
     best = F.max(value).alias(value)
@@ -50,5 +51,5 @@ def as_of_join(
     )
     at = F.col(position)
     covers = (at >= F.col("_from")) & (F.isnull("_to") | (at < F.col("_to")))
-    joined = equi_join(sliced, intervals, part, "left", nulls_match=False, condition=covers)
+    joined = equi_join(sliced, intervals, part, "left", condition=covers)
     return joined.drop("_slice", "_from", "_to")

@@ -6,7 +6,7 @@ Every pass is written to the shared folder, so plans stay short and a lost execu
 from collections.abc import Hashable, Sequence
 from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +79,7 @@ def connected_blocks(
 def _union_find(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Point each node at the least node of its component, for scopes that fit in one task."""
 
-    def solve(group: pd.DataFrame) -> pd.DataFrame:
+    def solve(group: pa.Table) -> pa.Table:
         parents = {}
 
         def root(node: Hashable) -> Hashable:
@@ -88,14 +88,15 @@ def _union_find(links: DataFrame, scope: Sequence[str]) -> DataFrame:
                 node = parents[node]
             return node
 
-        for ends in zip(group["high"], group["low"], strict=True):
+        for ends in zip(group["high"].to_pylist(), group["low"].to_pylist(), strict=True):
             low, high = sorted(map(root, ends))
             if low != high:
                 parents[high] = low
-        # Each link joins two components at most, so the group has rows enough for the result.
-        return group.head(len(parents)).assign(high=list(parents), low=list(map(root, parents)))
+        shared = {name: pa.repeat(group[name][0], len(parents)) for name in scope}
+        stars = {"high": list(parents), "low": list(map(root, parents))}
+        return pa.table(shared | stars, schema=group.schema)
 
-    return links.groupBy(*scope).applyInPandas(solve, links.schema)
+    return links.groupBy(*scope).applyInArrow(solve, links.schema)
 
 
 def _contract_to_stars(links: DataFrame, scope: Sequence[str]) -> DataFrame:

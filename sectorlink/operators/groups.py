@@ -1,4 +1,4 @@
-"""Per-group results that never send a whole group to one task."""
+"""Per-group results that never send a group of unchecked size to one task."""
 
 from collections.abc import Callable, Mapping, Sequence
 

@@ -100,9 +100,16 @@ class StoredBridge:
 
 
 def edge_history(bridge: DataFrame, edits: DataFrame) -> DataFrame:
-    """List every version of every edge, with the times of the edits that opened and closed it."""
-    events = stack([starting_edges(bridge), valid_edits(edits).distinct()])
-    return version_history(events, EDITED_EDGE, ["isic_obs"], "present", *EDIT_ORDER)
+    """List every version of every edge, with the times of the edits that opened and closed it.
+
+    Most edges are never edited. They have one open version and need no replay.
+    """
+    published, log = materialize(starting_edges(bridge)), valid_edits(edits).distinct()
+    edited = log.select(*EDITED_EDGE).distinct()
+    events = stack([equi_join(published, edited, EDITED_EDGE, "semi"), log])
+    replayed = version_history(events, EDITED_EDGE, ["isic_obs"], "present", *EDIT_ORDER)
+    untouched = equi_join(published, edited, EDITED_EDGE, "anti").select(*EDITED_EDGE, "isic_obs")
+    return stack([replayed, untouched.withColumn("version_no", F.lit(1))])
 
 
 def edges_at(history: DataFrame, instant: Column) -> DataFrame:

@@ -28,7 +28,7 @@ _CLEARED = "stored_as_cleared"
 _BOOKKEEPING = (_BATCH, _CLEARED)
 _MARKER = "_COMMITTED"
 _LABEL = r"[A-Za-z0-9_-]*"
-_FOLDER_NAME = re.compile(rf"{_BATCH}=(\d+)\.(full|change)\.({_LABEL})\.\w+")
+_FOLDER_NAME = re.compile(rf"{_BATCH}=(\d+)-(full|change)-[0-9a-f]+-?({_LABEL})")
 
 
 class Batch(NamedTuple):
@@ -83,7 +83,9 @@ class BatchFolders:
             raise ValueError(f"A label holds only letters, digits, '_' and '-', not {label!r}")
         number = next((batch.number for batch in self._newest_first()), 0) + 1
         kind = "full" if full else "change"
-        folder = f"{self.path}/{_BATCH}={number:010}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+        # The random part keeps this attempt apart from the leftovers of a failed one.
+        parts = filter(None, [f"{number:010}", kind, uuid.uuid4().hex[:8], label])
+        folder = f"{self.path}/{_BATCH}={'-'.join(parts)}"
         yield folder
         SharedPath(self.spark, f"{folder}/{_MARKER}").create_text(note)
 

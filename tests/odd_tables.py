@@ -11,21 +11,26 @@ from tests.support import as_sheet, workbook, write_tables
 
 BLANKS = [None, "", " \xa0"]
 GROUPS = ["101", "151", "154", "193", "201", "262", "304", "305", "851", "051", "10", "5"]
-NATIONAL = [
-    *GROUPS,
-    *["15", "20", "26", "30", "85", "05", "1", "10.1", "1011", "10.11-2", "10.12-0", "30.41-5"],
-    *["1011-2/01", "1011202", "3041-5/00", "8511-2/00", "0511-0/00", "511000", "1011201999"],
-    *["C", "B", "c", "n/d", "１０１"],
-]
-INTERNATIONAL = [
-    "10", "15", "20", "26", "30", "101", "303", "304", "1010", "1020", "3030", "1", "10*"
-]
+NATIONAL = GROUPS + """
+    15 20 26 30 85 05 1 10.1 1011 10.11-2 10.12-0 30.41-5 1011-2/01 1011202 3041-5/00 8511-2/00
+    0511-0/00 511000 1011201999 C B c n/d １０１
+""".split()
+INTERNATIONAL = "10 15 20 26 30 101 303 304 1010 1020 3030 1 10*".split()
 CLASSES = ["Alta", "Média Alta", "Média", "Média Baixa"]
 PRODUCTS = ["01012100", "02011000", "02012000", "88024010", "88024090", "1012100", "8802", "NA"]
 TEXTS = [
-    *["ABATE DE RESES", "Abate de aves", "abate, de AVES!", "ÓLEOS. GORDURAS", "(ÁB) C. DE"],
-    *["3D X", "Ab. cd?  Ef!\tGh", "Fabricação de aves", "🔧 Graßel & Łódź", "工坊", "--", "Reses"],
+    "ABATE DE RESES", "Abate de aves", "abate, de AVES!", "ÓLEOS. GORDURAS", "(ÁB) C. DE", "3D X",
+    "Ab. cd?  Ef!\tGh", "Fabricação de aves", "🔧 Graßel & Łódź", "工坊", "--", "Reses",
+]
+AMOUNTS = [None, -5, 0, 0, 1, 7, 30, 4_000]
+
+# Edition, predecessor and year of release. Edition 7 has only sheets, and edition 9 has none.
+REVISIONS = [
+    (1, None, 2010), (2, 1, 2012), (3, 2, 2014), (4, 3, 2016), (5, 4, 2016), (6, 99, None),
+    (9, 1, None),
 ]
+EDITIONS_IN_USE = [1, 1, 1, 2, 2, 3, 4, 7, 9, None]
+
 ACCOUNTS_HEADER = [
     "Ativ. divulg.",
     "Descr. ativ.\ndivulgação",
@@ -35,8 +40,8 @@ ACCOUNTS_HEADER = [
 HEADERS = {
     "long": ["CNAE", "Descr_Cnae"],
     "wide": [
-        *["cnae_secao", "cnae_divisao", "cnae_grupo", "cnae_grupo_descr"],
-        *["cnae_classe", "cnae_subclasse", "cnae_subclasse_descr"],
+        "cnae_secao", "cnae_divisao", "cnae_grupo", "cnae_grupo_descr",
+        "cnae_classe", "cnae_subclasse", "cnae_subclasse_descr",
     ],
     "classes": ["isic", "ocde_class"],
     "missions": ["cnae", "missao", "hs"],
@@ -89,40 +94,47 @@ class OddRows:
 
     def wide_row(self):
         group = self.pick(GROUPS)
-        choices = (
-            *("CCCCBc", [group[:2]] * 6 + ["16", "5"], [group], ["Grupo", "Grupo", "GRUPO"]),
-            *([group + "12"], [group + "1201", group + "1202", "3041500"], TEXTS),
-        )
-        return [self.cell(values) for values in choices]
-
-    def sheets(self):
-        """Draw one edition's sheets; accounts and bridge come with their titles and header."""
+        return [
+            self.cell("CCCCBc"),
+            self.cell([group[:2]] * 6 + ["16", "5"]),
+            self.cell([group]),
+            self.cell(["Grupo", "Grupo", "GRUPO"]),
+            self.cell([group + "12"]),
+            self.cell([group + "1201", group + "1202", "3041500"]),
+            self.cell(TEXTS),
+        ]
 
-        def draw(count, *columns):
-            return [[self.cell(values) for values in columns] for _ in range(count)]
+    def draw(self, count, *columns):
+        return [[self.cell(values) for values in columns] for _ in range(count)]
 
+    def accounts(self):
+        """Draw a sheet whose titles look like data and whose columns come in any order."""
         names = ["Ensino pública", "Ensino privada", "Ensino Privada", "Abate"]
-        activities = [[*row, self.code_list()] for row in draw(12, "12345", names, "CP")]
+        rows = [[*row, self.code_list()] for row in self.draw(12, "12345", names, "CP")]
         header = [*ACCOUNTS_HEADER[:3], self.pick([ACCOUNTS_HEADER[3]] * 5 + [None])]
+        blank, footer = [None, " "] * 2, ["Fonte"] * 4
         order = self.random.sample(range(4), 4)
-        accounts = [
-            *activities[:2], [None, " "] * 2, header, *activities[2:], [None] * 4, ["F"] * 4
-        ]
-        edges = draw(
-            self.pick([66, 75, 110]), [*INTERNATIONAL, "C"], TEXTS, NATIONAL, "*", TEXTS, "pq"
-        )
+        sheet = [*rows[:2], blank, header, *rows[2:], blank, footer]
+        return [[row[index] for index in order] for row in sheet]
+
+    def bridge(self):
+        """Draw a sheet whose preamble and header look like edges."""
+        columns = [*INTERNATIONAL, "C"], TEXTS, NATIONAL, "*", TEXTS, "pq"
+        rows = self.draw(self.pick([66, 75, 110]), *columns)
+        blank, header = [None, "\xa0"] * 3, ["10", "b", "10", "d", "e", "e"]
+        return [*rows[:53], blank, header, *rows[53:]]
+
+    def sheets(self):
+        industries = ["1010", "1020", "3030", "3040", "1", "NA"]
+        prefixes = ["02", "0201", "88024010", "0"]
         return {
-            "long": draw(35, NATIONAL, TEXTS),
+            "long": self.draw(35, NATIONAL, TEXTS),
             "wide": [self.wide_row() for _ in range(20)],
-            "accounts": [[row[index] for index in order] for row in accounts],
-            "bridge": [
-                *edges[:53], [None, "\xa0"] * 3, ["10", "b", "10", "d", "e", "e"], *edges[53:]
-            ],
-            "products": draw(11, PRODUCTS, "1", TEXTS, ["1010", "1020", "3030", "3040", "1", "NA"]),
-            "classes": draw(9, INTERNATIONAL, CLASSES),
-            "missions": draw(
-                9, NATIONAL, ["Missão 1", "Missão 2"], ["02", "0201", "88024010", "0"]
-            ),
+            "accounts": self.accounts(),
+            "bridge": self.bridge(),
+            "products": self.draw(11, PRODUCTS, "1", TEXTS, industries),
+            "classes": self.draw(9, INTERNATIONAL, CLASSES),
+            "missions": self.draw(9, NATIONAL, ["Missão 1", "Missão 2"], prefixes),
         }
 
     def files(self):
@@ -144,61 +156,70 @@ class OddRows:
                 yield kind, self.pick(damaged)
         yield "unheard_of", workbook([["a"], ["b"]])
 
-    def with_copies(self, records):
-        return records + self.random.choices(records, k=len(records) // 8)
+    def filing(self, number):
+        return {
+            "filing_id": number,
+            "establishment_id": self.pick(range(40)),
+            "edition_id": self.pick(EDITIONS_IN_USE),
+            "ref_year": self.pick(range(2019, 2024)),
+            "filed_at": self.instant([0, 1, 200, 900]),
+            "cnae": self.cell(NATIONAL),
+            "cnae_secundaria": self.code_list(),
+            "activity_text": self.cell(TEXTS),
+            "ownership": self.pick(["pública", "privada", "Privada", None]),
+            "state_code": self.pick(["E1", "E2", "", None]),
+            "employees": self.pick(AMOUNTS),
+            "payroll_cents": self.pick(AMOUNTS),
+        }
+
+    def trade_line(self, number):
+        return {
+            "line_id": number,
+            "establishment_id": self.pick([*range(44), None, None] + [1] * 20),
+            "edition_id": self.pick(EDITIONS_IN_USE),
+            "trade_date": self.instant([-400, 0, 1, 2, 200, 340, 370, 901, 3000]).date(),
+            "received_at": self.instant(range(99)),
+            "flow": self.pick(["export"] * 6 + ["import"] * 3 + ["Export", None]),
+            "co_ncm": self.cell(PRODUCTS + ["0302.11.00", "03021300"] * 2),
+            "country_code": self.pick(["P1", "P2", "", None]),
+            "value_cents": self.pick(AMOUNTS),
+        }
+
+    def edit(self, number):
+        return {
+            "edit_id": number,
+            "edition_id": self.pick([1, 1, 2, 3, 9]),
+            "edited_at": self.instant([0, 1, 50]),
+            "received_at": self.instant(range(99)),
+            "edit_kind": self.pick(["put"] * 5 + ["delete"] * 3 + ["PUT", None]),
+            "cnae": self.cell(NATIONAL[:8]),
+            "isic": self.cell([*INTERNATIONAL[4:8], "C"]),
+            "isic_obs": self.cell("pq"),
+        }
+
+    def with_copies(self, make_row, count):
+        records = [make_row(number) for number in range(count)]
+        return records + self.random.choices(records, k=count // 8)
 
 
 def write(folder, seed):
     """Write all input tables to a folder and return its path."""
     odd = OddRows(seed)
-    pick, cell = odd.pick, odd.cell
-    tables = {}
+    tables = {
+        "editions": [
+            (edition, "Instituto", predecessor, year and datetime.date(year, 1, 1))
+            for edition, predecessor, year in REVISIONS
+        ]
+    }
     for edition in range(1, 9):
         for kind, sheet in odd.sheets().items():
             numbered = as_sheet(edition, sheet + SOUND_ROWS.get(kind, []) * (edition % 2))
+            # The last edition's sheets end before their header.
             tables.setdefault(f"raw_{kind}", []).extend(numbered[: 2 if edition == 8 else None])
+    tables["filings"] = odd.with_copies(odd.filing, 400)
+    tables["trade_lines"] = odd.with_copies(odd.trade_line, 1_500)
+    tables["bridge_edits"] = odd.with_copies(odd.edit, 300)
 
-    revisions = [(None, 2010), (1, 2012), (2, 2014), (3, 2016), (4, 2016), (99, None), (1, None)]
-    tables["editions"] = [
-        (edition, "Instituto", predecessor, year and datetime.date(year, 1, 1))
-        for edition, (predecessor, year) in zip([1, 2, 3, 4, 5, 6, 9], revisions)
-    ]
-    editions = [1, 1, 1, 2, 2, 3, 4, 7, 9, None]
-    amounts = [None, -5, 0, 0, 1, 7, 30, 4_000]
-    tables["filings"] = odd.with_copies(
-        [
-            (
-                *(number, pick(range(40)), pick(editions), pick(range(2019, 2024))),
-                *(odd.instant([0, 1, 200, 900]), cell(NATIONAL), odd.code_list(), cell(TEXTS)),
-                *(pick(["pública", "privada", "Privada", None]), pick(["E1", "E2", "", None])),
-                *(pick(amounts), pick(amounts)),
-            )
-            for number in range(400)
-        ]
-    )
-    tables["trade_lines"] = odd.with_copies(
-        [
-            (
-                *(number, pick([*range(44), *[1] * 20, None, None]), pick(editions)),
-                odd.instant([-400, 0, 1, 2, 200, 340, 370, 901, 3000]).date(),
-                odd.instant(range(99)),
-                pick(["export"] * 6 + ["import"] * 3 + ["Export", None]),
-                cell([*PRODUCTS, *["0302.11.00", "03021300"] * 2]),
-                *(pick(["P1", "P2", "", None]), pick(amounts), 1),
-            )
-            for number in range(1_500)
-        ]
-    )
-    tables["bridge_edits"] = odd.with_copies(
-        [
-            (
-                *(number, pick([1, 1, 2, 3, 9]), odd.instant([0, 1, 50]), odd.instant(range(99))),
-                pick(["put"] * 5 + ["delete"] * 3 + ["PUT", None]),
-                *(cell(NATIONAL[:8]), cell([*INTERNATIONAL[4:8], "C"]), cell("pq")),
-            )
-            for number in range(300)
-        ]
-    )
     files = [(edition, *file) for edition in (1, 2, 21, 22, 23, 24) for file in odd.files()]
     files += [(n, "products", text.encode("latin-1")) for n, text in enumerate(PRODUCT_FILES, 1)]
     files += [(3, "products", None), (3, "long", workbook([HEADERS["long"]]))]

@@ -22,9 +22,17 @@ from tests.support import (
 
 NEEDED = ["accounts", "bridge", "classes", "long", "wide"]
 JOBS = [
-    *["release_from_files", "land_uploads", "stream_delivery_status", "validate_uploads"],
-    *["scan_workbooks", "scan_sheet_rows", "normalize_headers", "scan_regional_csv"],
-    *["scan_skip_preamble", "scan_declared_types", "scan_trim_cells"],
+    "release_from_files",
+    "land_uploads",
+    "stream_delivery_status",
+    "validate_uploads",
+    "scan_workbooks",
+    "scan_sheet_rows",
+    "normalize_headers",
+    "scan_regional_csv",
+    "scan_skip_preamble",
+    "scan_declared_types",
+    "scan_trim_cells",
 ]
 
 

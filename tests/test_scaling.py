@@ -70,10 +70,14 @@ def test_invalid_lines_are_filtered_in_the_scan(spark, odd_dir, capsys):
     assert plan.count("trade_lines.parquet") == 1
 
 
+def test_the_as_of_join_removes_copies_from_the_lines_only_once(spark, odd_dir, capsys, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    assert plan_of("trade_activity_as_of", spark, odd_dir, capsys).count("trade_lines.parquet") == 1
+
+
 @pytest.mark.parametrize(
-    "name", [
-        "normalize_descriptions", "scan_regional_csv", "product_intensity", "trade_activity_as_of"
-    ]
+    "name",
+    ["normalize_descriptions", "scan_regional_csv", "product_intensity", "trade_activity_as_of"],
 )
 def test_text_prefix_and_range_work_needs_no_python_and_no_nested_loop(
     name, spark, odd_dir, capsys
