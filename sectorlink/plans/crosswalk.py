@@ -106,7 +106,7 @@ def _value_lists(mappings: Mappings) -> DataFrame:
     """Give each mapped code one row, with a sorted list per target, null where it has no link."""
     lists = {target.values: sorted_set(_value_for(target)) for target in mappings}
     filled = [F.when(F.size(values) > 0, values).alias(name) for name, values in lists.items()]
-    return _pairs(mappings).where(F.col("cnae") != "").groupBy(*CODE).agg(*filled)
+    return _pairs(mappings).groupBy(*CODE).agg(*filled)
 
 
 def _inherited_columns(mappings: Mappings) -> list[Column]:

@@ -140,11 +140,13 @@ def location_quotients(register: DataFrame) -> DataFrame:
     """Compare each named sector's share of a state's jobs with its share of all states' jobs."""
     staffed = register.where(F.isnotnull("state_code") & (F.col("employees") > 0))
     group = F.substring("cnae", 1, GROUP_WIDTH).alias("cnae")
+    # Filtering on the label itself would be pushed down to clean each filing's code once per rule.
+    named_jobs = F.sum(F.when(F.isnotnull("alias_1"), F.col("employees")))
     sectors = (
         label_records(sum_register(staffed, *_STATE_YEAR, group), MAIN_ALIAS_RULES)
-        .where(F.isnotnull("alias_1"))
         .groupBy(*_STATE_YEAR, "alias_1")
-        .agg(F.sum("employees").alias("employees"))
+        .agg(named_jobs.alias("employees"))
+        .where(F.isnotnull("employees"))
     )
 
     # These windows hold one row per state and sector at most.

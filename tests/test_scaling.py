@@ -70,6 +70,11 @@ def test_invalid_lines_are_filtered_in_the_scan(spark, odd_dir, capsys):
     assert plan.count("trade_lines.parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["label_by_rules", "rule_usage", "sector_specialisation"])
+def test_a_code_is_cleaned_once_however_many_rules_test_it(name, spark, odd_dir, capsys):
+    assert plan_of(name, spark, odd_dir, capsys).count("regexp_replace") == 1
+
+
 def test_the_as_of_join_removes_copies_from_the_lines_only_once(spark, odd_dir, capsys, configure):
     configure({"spark.sql.adaptive.enabled": False})
     assert plan_of("trade_activity_as_of", spark, odd_dir, capsys).count("trade_lines.parquet") == 1
