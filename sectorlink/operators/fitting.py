@@ -1,14 +1,12 @@
 """Biproportional fitting of sparse tables to totals for their rows and their columns."""
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorlink.operators.groups import TASK_ROWS, by_group_size
 from sectorlink.operators.joins import left_join
 from sectorlink.workspace import materialize
 
@@ -24,50 +22,26 @@ class Margin(NamedTuple):
 
 
 def fit_margins(
-    cells: DataFrame,
-    scope: Sequence[str],
-    margins: tuple[Margin, Margin],
-    sweeps: int,
-    out: str,
-    task_rows: int = TASK_ROWS,
+    cells: DataFrame, scope: Sequence[str], margins: tuple[Margin, Margin], sweeps: int, out: str
 ) -> DataFrame:
     """Start every cell at 1, then scale to the first and the second of the ``margins`` in turn.
 
     Each ``scope`` is a table of its own, and each cell carries both of its targets, which are
     positive. After exactly ``sweeps`` sweeps the second margin holds, and the first as far as the
     pattern of cells allows.
-    """
-    arguments = {"scope": scope, "steps": [*margins] * sweeps, "out": out}
-    methods = partial(_scale_in_place, **arguments), partial(_scale_by_factors, **arguments)
-    return by_group_size(cells.withColumn(out, F.lit(1.0)), scope, *methods, task_rows)
-
-
-def _scale_in_place(
-    cells: DataFrame, scope: Sequence[str], steps: Sequence[Margin], out: str
-) -> DataFrame:
-    """Fit small tables with one shuffle: every step is a window within the same partitions."""
-    cells = cells.repartition(*scope)
-    for margin in steps:
-        line_sum = F.sum(out).over(Window.partitionBy(*scope, margin.line))
-        cells = cells.withColumn(out, F.col(out) / line_sum * F.col(margin.target))
-    return cells
-
-
-def _scale_by_factors(
-    cells: DataFrame, scope: Sequence[str], steps: Sequence[Margin], out: str
-) -> DataFrame:
-    """Fit tables of any size. Only one factor per line passes from step to step.
 
-    The sums behind a factor are aggregated within tasks, so a long line is never gathered.
+    Only one factor per line passes from step to step. The sums behind a factor are aggregated
+    within tasks, so a long line is never gathered.
     """
 
     def apply(rows: DataFrame, factors: DataFrame) -> DataFrame:
         scaled = left_join(rows, factors).withColumn(out, F.col(out) * F.col("_factor"))
         return scaled.drop("_factor")
 
-    for margins in batched(steps, _STEPS_PER_PLAN):
+    cells = cells.withColumn(out, F.lit(1.0))
+    for steps in batched([*margins] * sweeps, _STEPS_PER_PLAN):
         seed = by_one_side = materialize(cells)
-        for margin in margins:
+        for margin in steps:
             by_other_side = by_one_side
             factor = (F.max(margin.target) / F.sum(out)).alias("_factor")
             factors = by_other_side.groupBy(*scope, margin.line).agg(factor)

@@ -3,15 +3,13 @@
 Every pass is written to the shared folder, so plans stay short and a lost executor costs one pass.
 """
 
-from collections.abc import Hashable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorlink.operators.columns import stack
-from sectorlink.operators.groups import TASK_ROWS, by_group_size, with_group_totals
+from sectorlink.operators.groups import with_group_totals
 from sectorlink.operators.joins import left_join
 from sectorlink.workspace import materialize
 
@@ -54,9 +52,7 @@ def find_roots(nodes: DataFrame, node: str, parent: str, scope: Sequence[str] =
     raise ValueError(f"The column {parent} forms a cycle")
 
 
-def connected_blocks(
-    edges: DataFrame, source: str, target: str, scope: Sequence[str], task_rows: int = TASK_ROWS
-) -> DataFrame:
+def connected_blocks(edges: DataFrame, source: str, target: str, scope: Sequence[str]) -> DataFrame:
     """Append each distinct edge's ``block``, and the block's ``n_targets`` and ``n_sources``.
 
     Edges are in one block if they share a source or a target, or through a chain of such edges,
@@ -68,39 +64,15 @@ def connected_blocks(
     edges = with_group_totals(edges, [*scope, source], _least=F.min(target))
     is_least = F.col(target) == F.col("_least")
     links = edges.where(~is_least).select(*scope, target, "_least").toDF(*scope, "high", "low")
-    methods = partial(_union_find, scope=scope), partial(_contract_to_stars, scope=scope)
-    stars = by_group_size(links, scope, *methods, task_rows).toDF(*scope, target, "block")
+    stars = contract_to_stars(links, scope).toDF(*scope, target, "block")
     labelled = materialize(left_join(edges, stars).withColumn("block", F.coalesce("block", target)))
     sizes = {"n_targets": F.count_distinct(target), "n_sources": F.count_if(is_least)}
     counted = with_group_totals(labelled, [*scope, "block"], **sizes)
     return counted.select(*columns, "block", *sizes)
 
 
-def _union_find(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Point each node at the least node of its component, for scopes that fit in one task."""
-
-    def solve(group: pa.Table) -> pa.Table:
-        parents = {}
-
-        def root(node: Hashable) -> Hashable:
-            while node in parents:
-                parents[node] = parents.get(parents[node], parents[node])
-                node = parents[node]
-            return node
-
-        for ends in zip(group["high"].to_pylist(), group["low"].to_pylist(), strict=True):
-            low, high = sorted(map(root, ends))
-            if low != high:
-                parents[high] = low
-        shared = {name: pa.repeat(group[name][0], len(parents)) for name in scope}
-        stars = {"high": list(parents), "low": list(map(root, parents))}
-        return pa.table(shared | stars, schema=group.schema)
-
-    return links.groupBy(*scope).applyInArrow(solve, links.schema)
-
-
-def _contract_to_stars(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Rewire links until each node points at the least node of its component.
+def contract_to_stars(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Rewire links from ``high`` to ``low`` until each node points at the least of its component.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Minima are aggregated and joined back, so a hub is never gathered.

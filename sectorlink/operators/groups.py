@@ -1,6 +1,6 @@
 """Per-group results that never send a group of unchecked size to one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from sectorlink.workspace import materialize
 # How many of the commonest keys are broadcast. No other key can exceed 1/10,000 of the rows.
 HOT_KEYS = 10_000
 
-# The largest group that an iterative method may handle within one task.
-TASK_ROWS = 100_000
+# A key with fewer rows than this is not worth a place in that broadcast.
+_HOT_ROWS = 32
 
 
 def with_group_totals(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -21,27 +21,54 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], **aggregates: Column)
     return left_join(df, totals, keys)
 
 
+def join_totals(
+    df: DataFrame, totals: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``totals``, which has one row per key and tells in ``size`` how many rows that key has.
+
+    The sizes reveal the hot keys, so this does not depend on adaptive execution. Rows of the
+    commonest keys are answered by a bounded broadcast and skip the shuffle that serves the rest.
+    Both tables are read twice, so pass scans. ``how`` is inner or left, and missing keys match.
+    """
+    hot = _commonest(totals, keys, size, HOT_KEYS)
+    rest = equi_join(equi_join(df, hot, keys, "anti"), totals, keys, how)
+    return equi_join(df, hot, keys).unionByName(rest)
+
+
 def add_group_counts(
     df: DataFrame, counts: Mapping[str, Sequence[str]], hot_keys: int = HOT_KEYS
 ) -> DataFrame:
     """Append, for each name in ``counts``, the number of rows that share those key columns.
 
-    Missing keys form one group. The counts reveal the hot keys at no extra cost, so this does not
-    depend on adaptive execution: the ``hot_keys`` commonest are answered by a broadcast of that
-    many rows, and their rows are salted to pass evenly through the join that serves the rest.
+    Missing keys form one group. All counts come from one pass. The ``hot_keys`` commonest keys of
+    each are answered by a broadcast of that many rows, and a row that is answered in full is not
+    shuffled. The others are salted on their hot keys, to pass evenly through the remaining joins.
     """
-    counted = df
+    columns = list(dict.fromkeys(key for keys in counts.values() for key in keys))
+    key_sets = sorted({tuple(sorted(keys)) for keys in counts.values()})
+    left_out = F.array(*map(F.grouping, columns)).alias("_left_out")
+    tally = materialize(df.groupingSets(key_sets, *columns).agg(left_out, F.count("*").alias("_n")))
+    sizes, tagged = {}, df
+    for name, keys in counts.items():
+        own = F.col("_left_out") == F.lit([int(column not in keys) for column in columns])
+        sizes[name] = tally.where(own).select(*keys, "_n")
+        hot = _commonest(sizes[name], keys, "_n", hot_keys)
+        tagged = left_join(tagged, hot, keys).withColumnRenamed("_n", name)
+    answered = F.isnotnull(sum(map(F.col, counts)))
+    rest = tagged.where(~answered)
     for name, keys in counts.items():
-        sizes = df.groupBy(*keys).agg(F.count("*").alias(name))
-        hot = sizes.orderBy(F.desc(name), *keys).limit(hot_keys).withColumnRenamed(name, "_hot")
-        salt = F.when(F.isnull("_hot"), -1).otherwise(F.spark_partition_id())
-        salted = left_join(counted, F.broadcast(hot), keys).withColumn("_salt", salt)
-        counted = (
-            left_join(salted, sizes.withColumn("_salt", _unsalted(name)), [*keys, "_salt"])
-            .withColumn(name, F.coalesce("_hot", name))
-            .drop("_hot", "_salt")
+        salted = rest.withColumn("_salt", F.nvl2(name, F.spark_partition_id(), F.lit(-1)))
+        rest = (
+            left_join(salted, sizes[name].withColumn("_salt", _unsalted("_n")), [*keys, "_salt"])
+            .withColumn(name, F.coalesce(name, "_n"))
+            .drop("_n", "_salt")
         )
-    return counted
+    return tagged.where(answered).unionByName(rest)
+
+
+def _commonest(totals: DataFrame, keys: Sequence[str], size: str, limit: int) -> DataFrame:
+    common = totals.where(F.col(size) >= _HOT_ROWS)
+    return F.broadcast(common.orderBy(F.desc(size), *keys).limit(limit))
 
 
 def _unsalted(size: str) -> Column:
@@ -49,25 +76,6 @@ def _unsalted(size: str) -> Column:
     return F.least(F.col(size), F.lit(-1)).cast("int")
 
 
-def by_group_size(
-    df: DataFrame,
-    keys: Sequence[str],
-    in_one_task: Callable[[DataFrame], DataFrame],
-    distributed: Callable[[DataFrame], DataFrame],
-    task_rows: int = TASK_ROWS,
-) -> DataFrame:
-    """Apply a cheap method to groups of up to ``task_rows`` rows, and a scalable one to the rest.
-
-    Both methods must give the same result. The second runs only if some group needs it.
-    """
-    rows = materialize(df)
-    large = rows.groupBy(*keys).count().where(F.col("count") > task_rows).drop("count")
-    if large.isEmpty():
-        return in_one_task(rows)
-    small_groups, large_groups = (equi_join(rows, large, keys, how) for how in ("anti", "semi"))
-    return in_one_task(small_groups).unionByName(distributed(large_groups))
-
-
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:

@@ -1,16 +1,13 @@
 """What runs on the executors to read and write workbooks, one Arrow batch at a time."""
 
-import posixpath
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, chain, groupby
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from sectorlink.sources import xlsx
+from sectorlink.sources.task_files import put_file
 
 _ROWS_PER_BATCH = 10_000
 _SHEET_ROW = pa.struct(
@@ -68,7 +65,6 @@ def encode_files(
     batches: Iterable[pa.RecordBatch], folder_uri: str, header: Sequence[str], max_rows: int
 ) -> Iterator[pa.RecordBatch]:
     """Write runs of (file stem, is data, *values) to workbooks, and list the files written."""
-    filesystem, folder = _open_folder(folder_uri)
     records = chain.from_iterable(
         zip(*(column.to_pylist() for column in batch.columns), strict=True) for batch in batches
     )
@@ -76,7 +72,7 @@ def encode_files(
         rows = (record[2:] for record in run if record[1])
         for number, (content, n_rows) in enumerate(_fill_workbooks(header, rows, max_rows), 1):
             name = f"{stem}.xlsx" if number == 1 else f"{stem}.{number}.xlsx"
-            _put_file(filesystem, f"{folder}/{name}", content)
+            put_file(folder_uri, name, content)
             yield pa.record_batch({"file": [name], "n_rows": [n_rows]})
 
 
@@ -86,20 +82,3 @@ def _fill_workbooks(
     yield xlsx.build_workbook(header, rows, max_rows)
     for first in rows:
         yield xlsx.build_workbook(header, chain([first], rows), max_rows)
-
-
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, location = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + location.lstrip("/")
-    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(location, '/:@=')}")
-
-
-def _put_file(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
-    """Write under a hidden name and rename, so that a lost task leaves no partial workbook."""
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    filesystem.create_dir(folder)
-    with filesystem.open_output_stream(draft) as stream:
-        stream.write(content)
-    filesystem.move(draft, path)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from sectorlink.filesystem import SharedPath
 from sectorlink.operators.columns import stack
-from sectorlink.sources import workbook_tasks, xlsx
+from sectorlink.sources import task_files, workbook_tasks, xlsx
 from sectorlink.sources.files import (
     SHEET_ROW_SCHEMA,
     column_number,
@@ -19,8 +19,9 @@ from sectorlink.sources.files import (
     with_header,
 )
 
-# The two modules travel with the tasks, so executors need not have this package installed.
+# These modules travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
+cloudpickle.register_pickle_by_value(task_files)
 cloudpickle.register_pickle_by_value(workbook_tasks)
 
 

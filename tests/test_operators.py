@@ -144,8 +144,7 @@ def test_walks_end_at_a_root_or_a_gap(spark, pick):
     assert_same_rows(find_roots(nodes, "node", "up", ["scope"]), [(*k, *walk(*k)) for k in parents])
 
 
-@pytest.mark.parametrize("task_rows", [30, 1_000])
-def test_blocks_follow_long_chains_and_hubs(spark, pick, task_rows):
+def test_blocks_follow_long_chains_and_hubs(spark, pick):
     codes = random.Random(3).sample(range(100, 999), 40)
     edges = {(1, str(n), str(code)) for n in range(39) for code in codes[n : n + 2]}
     edges |= {(2, "hub", str(code)) for code in codes} | {(2, "100", "7"), (2, "7", "100")}
@@ -161,13 +160,12 @@ def test_blocks_follow_long_chains_and_hubs(spark, pick, task_rows):
     n_targets = Counter((s, block) for s, block, _ in {(e[0], blocks[e], e[2]) for e in edges})
     table = frame(spark, "scope int, a string, b string", edges)
     assert_same_rows(
-        connected_blocks(table, "a", "b", ["scope"], task_rows),
+        connected_blocks(table, "a", "b", ["scope"]),
         [(*e, name, n_targets[e[0], name], n_sources[e[0], name]) for e, name in blocks.items()],
     )
 
 
-@pytest.mark.parametrize("task_rows", [1, 1_000])
-def test_fitting_equals_scaling_the_cells_in_turn(spark, pick, task_rows):
+def test_fitting_equals_scaling_the_cells_in_turn(spark, pick):
     cells = dict.fromkeys({(pick(range(8)), pick(range(12))) for _ in range(30)}, 1.0)
     targets = [[pick([1, 50, 10**15]) for _ in range(12)] for _ in range(2)]
     for side in [0, 1] * 7:
@@ -178,7 +176,7 @@ def test_fitting_equals_scaling_the_cells_in_turn(spark, pick, task_rows):
     records = [(2, 0, 0, 5, 9), *((1, a, b, targets[0][a], targets[1][b]) for a, b in cells)]
     table = frame(spark, "scope int, a int, b int, for_a bigint, for_b bigint", records)
     margins = Margin("a", "for_a"), Margin("b", "for_b")
-    fitted = fit_margins(table, ["scope"], margins, 7, "value", task_rows).drop("for_a", "for_b")
+    fitted = fit_margins(table, ["scope"], margins, 7, "value").drop("for_a", "for_b")
     assert_same_rows(fitted, [(2, 0, 0, 9.0), *((1, *c, value) for c, value in cells.items())])
 
 
