@@ -4,6 +4,7 @@ Each language has a Zstandard dictionary that is simply text in that language. A
 most with the dictionary of its own language, in which it finds the most and the longest matches.
 """
 
+import string
 from collections import defaultdict
 from collections.abc import Mapping
 
@@ -25,6 +26,9 @@ MAX_MODEL_CHARS = 64 << 20
 
 # A lead of this many bytes makes a language e times as likely as another.
 _BYTES_PER_NAT = 2.0
+_SHORTEST_MATCH = 4
+_AS_SPACE = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
+_NOT_LETTERS = (string.digits + string.punctuation).encode()
 
 _VERDICT = pa.struct(
     {
@@ -59,11 +63,12 @@ def build_dictionaries(
     chosen = defaultdict(list)
     for language, _, excerpt, _ in sorted(sample.collect()):
         chosen[language].append(excerpt)
-    return {name: " ".join(dict.fromkeys(parts)).encode() for name, parts in chosen.items()}
+    contents = [" ".join(dict.fromkeys(parts)) for parts in chosen.values()]
+    return dict(zip(chosen, _plain(pa.array(contents, pa.string())), strict=True))
 
 
 def language_of(
-    text: Column | str, dictionaries: Mapping[str, bytes], min_margin: float = 0.02, level: int = 3
+    text: Column | str, dictionaries: Mapping[str, bytes], min_margin: float = 0.02, level: int = 5
 ) -> Column:
     """Compress each whole text with every dictionary, and give a struct with the outcome.
 
@@ -85,7 +90,7 @@ def language_of(
         readable = has_letter.to_numpy(False) & bool(compressors)
         best, (score, margin) = np.full(len(texts), -1), np.zeros((2, len(texts)))
         if readable.any():
-            contents = utf8(texts.filter(readable))
+            contents = _plain(texts.filter(readable))
             sizes = np.array([[len(c.compress(one)) for one in contents] for c in compressors])
             best[readable], score[readable], margin[readable] = _compare(sizes)
         accepted = np.where(margin >= min_margin, best, -1)
@@ -95,10 +100,18 @@ def language_of(
     return per_text(identify, _VERDICT)(text)
 
 
+def _plain(texts: pa.Array) -> list[bytes]:
+    """Drop the case, the digits and the punctuation, which say little about a language."""
+    return [text.translate(_AS_SPACE, _NOT_LETTERS) for text in utf8(pc.utf8_lower(texts))]
+
+
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        level, dict_size=len(content), min_match=_SHORTEST_MATCH
+    )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level)
-    return zstandard.ZstdCompressor(level, dictionary, write_content_size=False)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 def _compare(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

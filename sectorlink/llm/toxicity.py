@@ -21,13 +21,14 @@ from sectorlink.llm.segments import ExtremeValues, Segment, maximal_segments
 from sectorlink.llm.shingles import shingle_sets
 from sectorlink.llm.tasks import checkpoint, per_text
 from sectorlink.llm.words import Words, text_chunks, utf8
+from sectorlink.operators.columns import stack
 from sectorlink.operators.groups import top_per_key
 
 # A token that the lexicon lacks is looked up by its first bytes, which covers its inflections.
-STEM_BYTES = 4, 6
+STEM_BYTES = 4, 5, 6
 
 # What every token costs, so that a passage ends where the evidence thins out.
-TOKEN_COST = 0.25
+TOKEN_COST = 1.5
 
 # A passage is significant if a clean text of the same length has fewer such passages on average.
 MAX_EXPECTED = 0.1
@@ -35,11 +36,12 @@ MAX_EXPECTED = 0.1
 # The lexicon is broadcast, so a sample that gives more entries than this is refused.
 MAX_LEXICON = 2_000_000
 
-_PRIOR_DOCUMENTS = 4.0
+_PRIOR_DOCUMENTS = 1.0
 # The likelihood-ratio statistic from which a token counts as evidence: about p = 0.0001.
 _MIN_STATISTIC = 15.0
 _FOLDS = 4
 _CELLS = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
+_FEATURES = [*(f"stem_{n_bytes}" for n_bytes in STEM_BYTES), "token"]
 _SKETCH_WORDS = 5
 _TAG_BITS = 16
 
@@ -193,24 +195,25 @@ def _sketch(texts: pa.Array) -> pa.Array:
 def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         tokens = _tokens(chunk["text"])
+        features, owners = list(_features(tokens)), tokens.owners()
+        _, once_per_text = np.unique(features[-1] + owners, return_index=True)
+        _, examples, entries = np.unique(features[-1][once_per_text], True, True)
         cells = 2 * chunk["fold"].to_numpy() + chunk["toxic"].to_numpy(False)
-        for features in _features(tokens):
-            distinct, entries = np.unique(features, return_inverse=True)
-            pairs = np.sort(entries * len(chunk) + tokens.owners())
-            entries, owners = np.divmod(pairs[is_new(pairs)], len(chunk))
-            size = len(distinct)
-            counts = np.bincount(cells[owners] * size + entries, minlength=2 * _FOLDS * size)
-            yield pa.record_batch([distinct, *counts.reshape(2 * _FOLDS, size)], ["hash", *_CELLS])
+        slots = cells[owners[once_per_text]] * len(examples) + entries
+        counts = np.bincount(slots, minlength=len(_CELLS) * len(examples))
+        distinct = [hashes[once_per_text[examples]] for hashes in features]
+        yield pa.record_batch([*distinct, *np.split(counts, len(_CELLS))], [*_FEATURES, *_CELLS])
 
 
 def _document_frequencies(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Count the texts that hold each feature, by fold and class.
+    """Count the texts that hold each token, by fold and class.
 
-    Only features that lean to one class are collected, with the totals over all features.
+    Only features that lean to one class are collected, with the totals over all tokens. A stem
+    speaks for the tokens that are no evidence themselves, so it sums the counts of those alone.
     """
-    schema = ", ".join(f"{name} bigint" for name in ["hash", *_CELLS])
+    schema = ", ".join(f"{name} bigint" for name in [*_FEATURES, *_CELLS])
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _CELLS]
-    counts = checkpoint(sample.mapInArrow(_count_documents, schema).groupBy("hash").agg(*sums))
+    counts = checkpoint(sample.mapInArrow(_count_documents, schema).groupBy(*_FEATURES).agg(*sums))
     totals = np.reshape(counts.select(*sums).first(), (_FOLDS, 2))
     shares = (totals.sum(axis=0) + 1) / (totals.sum() + 2)
     by_class = [sum(map(F.col, _CELLS[toxic::2])) for toxic in range(2)]
@@ -218,7 +221,13 @@ def _document_frequencies(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np
         F.coalesce(n * F.log(n / sum(by_class) / share), F.lit(0.0))
         for n, share in zip(by_class, shares.tolist(), strict=True)
     )
-    leaning = counts.where(statistic >= _MIN_STATISTIC / 2)
+    levels = []
+    for kind, name in reversed(list(enumerate(_FEATURES))):
+        # The lower bar admits what is evidence only when some fold is left out.
+        leans = counts.where(statistic >= _MIN_STATISTIC / 2)
+        levels.append(leans.select(F.col(name).alias("hash"), *_CELLS))
+        counts = counts.where(statistic < _MIN_STATISTIC).groupBy(*_FEATURES[:kind]).agg(*sums)
+    leaning = checkpoint(stack(levels))
     if leaning.count() > MAX_LEXICON:
         raise ValueError("The lexicon is too large to broadcast; lower max_labelled")
     table = leaning.toArrow().sort_by("hash")
