@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ from sectorlink.filesystem import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_TEMPORARY: ContextVar[list[SharedPath]] = ContextVar("temporary_tables")
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -34,6 +39,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a new shared folder, which is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    SharedPath(spark, folder).create_folder()
+    SharedPath(spark, folder).remove_on_exit()
+    return folder
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a new shared folder and return a scan of it.
 
@@ -44,9 +57,31 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     folder = new_folder(spark, "intermediate")
     df.write.partitionBy(*partition_by).parquet(folder)
     SharedPath(spark, folder).remove_on_exit()
+    _TEMPORARY.get([]).append(SharedPath(spark, folder))
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that this thread materializes within the block as soon as it ends.
+
+    The block gets a function that materializes a result to outlast it.
+    """
+    keep, made = partial(copy_context().run, materialize), []
+    token = _TEMPORARY.set(made)
+    try:
+        yield keep
+    finally:
+        _TEMPORARY.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several independent tables at the same time."""
+    return run_together(tables[0].sparkSession, [partial(materialize, df) for df in tables])
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
