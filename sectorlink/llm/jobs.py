@@ -6,7 +6,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlink.filesystem import SharedPath
 from sectorlink.llm.kneser_ney import train_model
 from sectorlink.llm.language import build_dictionaries, language_of
 from sectorlink.llm.mixing import cycling_weights, mix_sources
@@ -18,7 +17,7 @@ from sectorlink.llm.repeated_spans import remove_repeated_spans
 from sectorlink.llm.toxicity import fit_toxicity, toxicity_of
 from sectorlink.llm.warc import read_archives, write_archives
 from sectorlink.sources.tables import table_path
-from sectorlink.workspace import new_folder
+from sectorlink.workspace import working_folder
 
 # The score from which a document counts as toxic.
 TOXIC_SCORE = 0.3
@@ -94,10 +93,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Without ``output_dir``, they go to a working folder that is removed when the application ends.
     """
-    folder = output_dir or new_folder(spark, "archives")
+    folder = output_dir or working_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
-    if not output_dir:
-        SharedPath(spark, folder).remove_on_exit()
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
     return read_archives(spark, folder).select(*columns)
 

@@ -2,7 +2,7 @@
 
 Bytes need no tokenizer, suit every script, and give a context at most 256 continuations, so no key
 is ever hot. Spark counts every n-gram of the corpus and estimates the model (Chen and Goodman, "An
-empirical study of smoothing techniques for language modeling", 1998). Nothing is pruned.
+empirical study of smoothing techniques for language modeling", 1998). Every n-gram is stored.
 
 The model is stored in shards, each a sorted array of n-gram hashes beside an array of weights. It
 is never broadcast or collected: blocks of documents ask the shards for their distinct n-grams.
@@ -53,9 +53,14 @@ class LanguageModel(NamedTuple):
     order: int
 
 
-def train_model(docs: DataFrame, order: int = 5, shard_grams: int = 1 << 16) -> LanguageModel:
+def train_model(
+    docs: DataFrame, order: int = 5, min_count: int = 2, shard_grams: int = 1 << 16
+) -> LanguageModel:
     """Estimate a model from every whole ``text``, in shards of about ``shard_grams`` n-grams.
 
+    An n-gram that occurs less than ``min_count`` times is discounted in full. Otherwise gibberish
+    in the corpus would predict itself, and look most natural when that corpus is scored.
+
     A null text counts as an empty one, and a repeated one each time. Without any rows, all bytes
     are equally likely.
     """
@@ -70,7 +75,7 @@ def train_model(docs: DataFrame, order: int = 5, shard_grams: int = 1 << 16) ->
         _discounts([frequencies.get((length, n), 0) for n in range(1, 5)])
         for length in range(1, order + 1)
     ]
-    weights = _weights(checkpoint(_discount(counts, discounts)), order)
+    weights = _weights(checkpoint(_discount(counts, discounts, min_count)), order)
     # An odd number of shards depends on both of the last two bytes.
     n_shards = math.ceil(sum(frequencies.values()) / shard_grams) | 1
     home = F.array(F.col("gram") % (1 << 16) % n_shards)
@@ -123,10 +128,11 @@ def perplexities(
 
 def _with_continuation_counts(longest: DataFrame, order: int) -> DataFrame:
     """Add all shorter n-grams, each counted by the number of different bytes that precede it."""
-    levels = [longest.withColumn("length", F.lit(order))]
+    levels = [longest.withColumns({"occurrences": F.col("n"), "length": F.lit(order)})]
+    counts = F.count("*").alias("n"), F.sum("occurrences").alias("occurrences")
     for length in range(order - 1, 0, -1):
         suffixes = levels[-1].groupBy((F.col("gram") % (1 << 8 * length)).alias("gram"))
-        levels.append(suffixes.agg(F.count("*").alias("n"), F.lit(length).alias("length")))
+        levels.append(suffixes.agg(*counts, F.lit(length).alias("length")))
     return stack(levels)
 
 
@@ -139,10 +145,11 @@ def _discounts(frequencies: Sequence[int]) -> Sequence[float]:
     return discounts if min(discounts) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _discount(counts: DataFrame, discounts: Sequence[Sequence[float]]) -> DataFrame:
+def _discount(counts: DataFrame, discounts: Sequence[Sequence[float]], min_count: int) -> DataFrame:
     """Give each n-gram its ``own`` share of its context, and the context's ``spare`` share."""
     table = F.array(*(F.lit(list(three)) for three in discounts))
     discount = table[F.col("length") - 1][F.least("n", F.lit(3)).cast("int") - 1]
+    discount = F.when(F.col("occurrences") >= min_count, discount).otherwise(F.col("n"))
     context = Window.partitionBy("length", "context")
     total = F.sum("n").over(context)
     return counts.withColumn("context", F.shiftright("gram", 8)).select(

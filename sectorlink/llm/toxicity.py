@@ -23,6 +23,7 @@ from sectorlink.llm.tasks import checkpoint, per_text
 from sectorlink.llm.words import Words, text_chunks, utf8
 from sectorlink.operators.columns import stack
 from sectorlink.operators.groups import top_per_key
+from sectorlink.workspace import temporary_tables
 
 # A token that the lexicon lacks is looked up by its first bytes, which covers its inflections.
 STEM_BYTES = 4, 5, 6
@@ -82,6 +83,7 @@ class ToxicityModel(NamedTuple):
     slope: float
 
 
+@temporary_tables()
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> ToxicityModel:
     """Learn from the ``text`` of at most ``max_labelled`` documents, joined to labels by ``doc_id``.
 
