@@ -27,6 +27,7 @@ MAX_MODEL_CHARS = 64 << 20
 # A lead of this many bytes makes a language e times as likely as another.
 _BYTES_PER_NAT = 2.0
 _SHORTEST_MATCH = 4
+_PIECE_BYTES = 4 << 10
 _AS_SPACE = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _NOT_LETTERS = (string.digits + string.punctuation).encode()
 
@@ -91,7 +92,7 @@ def language_of(
         best, (score, margin) = np.full(len(texts), -1), np.zeros((2, len(texts)))
         if readable.any():
             contents = _plain(texts.filter(readable))
-            sizes = np.array([[len(c.compress(one)) for one in contents] for c in compressors])
+            sizes = np.array([[_compressed_size(one, c) for one in contents] for c in compressors])
             best[readable], score[readable], margin[readable] = _compare(sizes)
         accepted = np.where(margin >= min_margin, best, -1)
         columns = [names[accepted], names[best], score, margin]
@@ -114,6 +115,12 @@ def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
+def _compressed_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    """Compress piece by piece, or a long text would soon match itself instead of the dictionary."""
+    starts = range(0, len(text), _PIECE_BYTES)
+    return sum(len(compressor.compress(text[start : start + _PIECE_BYTES])) for start in starts)
+
+
 def _compare(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Give the best row, its score and its margin for each column of compressed sizes."""
     smallest, second, *_ = (*np.sort(sizes, axis=0), np.inf)
