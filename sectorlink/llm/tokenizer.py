@@ -1,37 +1,45 @@
 """Tokenizing many texts, with each distinct word tokenized once where the tokenizer allows it."""
 
+from array import array
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 from sectorlink.llm.arrays import offsets_of, ranges, run_sums
 
-_CACHED_WORDS = 600_000
-_SPACING_PROBE = " One two,\tthree\n\n4  five's\x0bsix\x0c(seven)\r\n"
+_CACHED_PARTS = 700_000
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_MARKS = '.,;:!?")]#*$%&|'
+_PROBE = f" One two,\tthree!?\n\n4  five's\x0bsix\x0c(seven)\r\n{_LETTERS}{_MARKS} " + " ".join(
+    f"{letter}e{mark}" for letter in _LETTERS for mark in _MARKS
+)
+
+# The ids of several texts in a row, and how many each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class BatchTokenizer:
     """A tokenizer of the ``tokenizers`` library, built on first use from its broadcast file.
 
-    If it drops white space, a text's ids are those of its words in a row. Words then come from a
-    bounded cache, which is many times faster. Any other tokenizer gets the whole texts.
+    If it drops white space and sets punctuation apart, as a probe shows, then a text's ids are
+    those of its words in a row. Words then come from a bounded cache, which is many times faster.
+    Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: Broadcast):
         self._definition = definition
         self._cache: dict[str, bytes] = {}
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Give the ids of all texts in a row, each followed by ``end_id``, and their counts."""
-        if self._drops_white_space:
-            ids, counts = self._encode_by_word(texts)
-        else:
-            ids, counts = _flatten(self._encode_each(texts.to_pylist()))
-        return np.insert(ids, np.cumsum(counts), end_id), counts + 1
+    def encode(self, texts: pa.Array, end_id: int) -> Encoded:
+        """Tokenize texts that are not null, and append ``end_id`` to each."""
+        ids, counts = self._by_word(texts) if self._splits_words else self._whole(texts)
+        return np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -41,33 +49,64 @@ class BatchTokenizer:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        return whole == b"".join(words)
+    def _splits_words(self) -> bool:
+        if self._tokenizer.normalizer is None or self._tokenizer.pre_tokenizer is None:
+            return False
+        probe = pa.array([_PROBE])
+        return np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
+
+    @cached_property
+    def _encode_letters(self) -> Callable[[str], bytes]:
+        """Skip normalizing and splitting, which for Latin letters come to respelling each one."""
+        normalize, model = self._tokenizer.normalizer.normalize_str, self._tokenizer.model
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        spelling = {ord(c): "".join(part for part, _ in split(normalize(c))) for c in _LETTERS}
+
+        def encode(letters: str) -> bytes:
+            tokens = model.tokenize(letters.translate(spelling))
+            return array("I", [token.id for token in tokens]).tobytes()
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+        return encode
 
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_text(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _whole(self, texts: pa.Array) -> Encoded:
+        return _flatten([self._encode_text(text) for text in texts.to_pylist()])
+
+    def _by_word(self, texts: pa.Array) -> Encoded:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids, counts = _flatten(self._look_up(words.dictionary.to_numpy(False).tolist()))
-        entries = words.indices.to_numpy()
-        word_counts = counts[entries]
-        in_text_order = ids[ranges(offsets_of(counts)[entries], word_counts)]
-        return in_text_order, run_sums(word_counts, split.offsets.to_numpy())
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._cache.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, self._encode_each([words[i] for i in missing]), strict=True):
-            found[index] = ids
-            if len(self._cache) < _CACHED_WORDS:
-                self._cache[words[index]] = ids
+        return _compose(self._words(words.dictionary), words.indices, split.offsets)
+
+    def _words(self, words: pa.Array) -> Encoded:
+        """Encode each word as two parts: its letters and closing marks, or nothing and itself."""
+        letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        is_plain = pc.equal(pc.binary_join_element_wise(letters, marks, ""), words)
+        heads = pc.if_else(is_plain, letters, "").dictionary_encode()
+        tails = pc.if_else(is_plain, marks, words).dictionary_encode()
+        parts = self._look_up(heads.dictionary, self._encode_letters)
+        pairs = np.column_stack([heads.indices, tails.indices.to_numpy() + len(parts)])
+        parts += self._look_up(tails.dictionary, self._encode_text)
+        return _compose(_flatten(parts), pairs.ravel(), np.arange(0, pairs.size + 1, 2))
+
+    def _look_up(self, parts: pa.Array, encode: Callable[[str], bytes]) -> list[bytes]:
+        wanted = parts.to_numpy(False).tolist()
+        found = list(map(self._cache.get, wanted))
+        for index in [index for index, ids in enumerate(found) if ids is None]:
+            found[index] = encode(wanted[index])
+            if len(self._cache) < _CACHED_PARTS:
+                self._cache[wanted[index]] = found[index]
         return found
 
 
-def _flatten(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _flatten(encoded: list[bytes]) -> Encoded:
     counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    return np.frombuffer(b"".join(encoded), "<u4"), counts
+    return np.frombuffer(b"".join(encoded), np.uint32), counts
+
+
+def _compose(parts: Encoded, entries: ArrayLike, offsets: ArrayLike) -> Encoded:
+    """Encode texts that are made of the numbered ``parts``: those in a run of ``entries`` each."""
+    (ids, counts), entries = parts, np.asarray(entries)
+    in_order = ids[ranges(offsets_of(counts)[entries], counts[entries])]
+    return in_order, run_sums(counts[entries], np.asarray(offsets))
