@@ -4,6 +4,7 @@ Five clues speak for a link. To learn how far each can be trusted, the links of
 are hidden and sought like the missing ones: a logistic regression is fitted on half of those codes
 and scored on the other half. Editions repeat each other, which makes a link hidden in one of them
 easy to find. So some codes are hidden in all editions, and their accuracy is reported apart.
+The real proposals draw on all links.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -22,7 +23,7 @@ from sectorlink.operators.similarity import best_matches
 from sectorlink.plans.rule_data import CLASS_WIDTH, DIVISION_WIDTH, GROUP_WIDTH
 from sectorlink.plans.sheets import CODE, EDGE, EDITION, listed_codes
 from sectorlink.sources.store import StoredTable
-from sectorlink.workspace import materialize
+from sectorlink.workspace import materialize, materialize_together
 
 PROPOSALS_PER_CODE = 3
 HIDDEN_PERCENT = 10
@@ -64,7 +65,10 @@ def propose_links(
     )
     truth = links.select(*EDGE, F.lit(1.0).alias("label"))
     well_formed = links.where(digits_only("isic") == F.col("isic"))
-    clues = gather_clues(sought, well_formed.where(~hidden), materialize(_titles(well_formed)))
+    titles, is_missing = materialize(_titles(well_formed)), F.col("role") == "missing"
+    for_real = gather_clues(sought.where(is_missing), well_formed, titles, limit)
+    for_trial = gather_clues(sought.where(~is_missing), well_formed.where(~hidden), titles, limit)
+    clues = stack(materialize_together(for_real, for_trial))
     candidates = left_join(clues, truth).fillna(0.0, "label")
 
     order = [F.desc("probability"), "isic"]
@@ -102,17 +106,18 @@ def _titles(links: DataFrame) -> DataFrame:
     return links.groupBy("isic", "isic_descr").count().groupBy("isic").agg(commonest.alias("title"))
 
 
-def gather_clues(sought: DataFrame, known: DataFrame, titles: DataFrame) -> DataFrame:
+def gather_clues(sought: DataFrame, known: DataFrame, titles: DataFrame, limit: int) -> DataFrame:
     """List every international code that some clue offers for a sought code, with all its clues.
 
     Only codes in ``titles`` are offered: the digits of a renumbered class may name no real code.
+    Of those with similar titles, the best ``limit`` are.
     """
     sought = sought.withColumn("digits", F.substring("cnae", 1, CLASS_WIDTH - 1))
     alike = titles.select("isic", F.col("isic").alias("digits"), F.lit(1.0).alias("same_digits"))
     offers = [
         equi_join(sought, _link_shares(known, "cnae", "same_code"), ["cnae"]),
         equi_join(sought, _link_shares(known, "cnae_descr", "same_wording"), ["cnae_descr"]),
-        _similar_titles(sought, titles),
+        _similar_titles(sought, titles, limit),
         equi_join(sought, alike, ["digits"]),
         _under_linked_parents(sought, known, titles),
     ]
@@ -126,12 +131,12 @@ def _link_shares(known: DataFrame, key: str, clue: str) -> DataFrame:
     return shares.select(key, "isic", (F.col("count") / F.col("n_links")).alias(clue))
 
 
-def _similar_titles(sought: DataFrame, titles: DataFrame) -> DataFrame:
+def _similar_titles(sought: DataFrame, titles: DataFrame, limit: int) -> DataFrame:
     sought = sought.withColumn("level", F.length("digits"))
     wordings = sought.select("level", "cnae_descr").distinct().select("*", words("cnae_descr"))
     titled = titles.select(F.length("isic"), "isic", words("title"))
     sides = [side.toDF("level", "id", "words") for side in (wordings, titled)]
-    matches = best_matches(*sides, ["level"], MIN_TITLE_SIMILARITY, PROPOSALS_PER_CODE)
+    matches = best_matches(*sides, ["level"], MIN_TITLE_SIMILARITY, limit)
     offered = matches.drop("match_rank").toDF("level", "cnae_descr", "isic", "title_similarity")
     return equi_join(sought, offered, ["level", "cnae_descr"])
 

@@ -4,7 +4,7 @@ from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from sectorlink.sources.store import BatchFolders
 
 HELD_OUT_PERCENT = 20
 
-# Bounds the model, which every task holds, at half a megabyte per label.
-VOCABULARY_SIZE = 2**16
+# Words are hashed to this many features. The model, which every task holds, has them per label.
+FEATURE_WIDTH = 2**15
 
 # Opens every token list, so that a text without a known word gets the commonest label.
 _ANY_TEXT = "*"
@@ -53,13 +53,14 @@ class TextClassifier:
         self.model = model
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> Self:
-        """Learn from one or more rows of ``tokens``, a string ``label`` and a ``weight``."""
+    def fit(cls, examples: DataFrame, width: int = FEATURE_WIDTH) -> Self:
+        """Learn from one or more rows of ``tokens``, a string ``label`` and a ``weight``.
+
+        Every word counts, however many there are: each is hashed to one of ``width`` features.
+        """
         stages = [
             StringIndexer(inputCol="label", outputCol="_label"),
-            CountVectorizer(
-                inputCol="tokens", outputCol="_features", binary=True, vocabSize=VOCABULARY_SIZE
-            ),
+            HashingTF(inputCol="tokens", outputCol="_features", binary=True, numFeatures=width),
             NaiveBayes(
                 featuresCol="_features",
                 labelCol="_label",
