@@ -2,14 +2,18 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorlink.jobs import all_jobs
 from sectorlink.jobs.dataset import publish
+from sectorlink.plans.layouts import LAYOUTS, NEEDED_KINDS
+from sectorlink.plans.workbook_release import release_flat_folder
 from sectorlink.session import build_session
 
+_OPTIONS = "label", "instant", "further_columns"
+
 
 def run_job(
     spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, output_dir: str, **options
@@ -26,23 +30,48 @@ def run_job(
 def main(arguments: Sequence[str] | None = None) -> None:
     """List the jobs, or run one and show the first rows of its result."""
     jobs = all_jobs()
+    parser = _parser(jobs)
+    given = parser.parse_args(arguments)
+    options = {name: value for name in _OPTIONS if (value := getattr(given, name, None))}
+    if given.command == "list":
+        for name, job in jobs.items():
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    elif given.command == "release":
+        patterns = {kind: pattern for kind in LAYOUTS if (pattern := getattr(given, kind))}
+        inputs = given.input, given.edition, patterns
+        counts = release_flat_folder(build_session(given.master), *inputs, given.output, **options)
+        counts.show(truncate=False)
+    else:
+        job = jobs[given.job]
+        for name in options.keys() - inspect.signature(job).parameters.keys():
+            parser.error(f"{given.job} takes no {name}")
+        run_job(build_session(given.master), job, given.input, given.output, **options).show()
+
+
+def _parser(jobs: Iterable[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sectorlink", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="say what each job does")
+
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=jobs, metavar="job", help="a name that 'list' shows")
     run.add_argument("input", help="the folder of input tables or delivered files")
-    run.add_argument("output", help="the folder to store results in")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     run.add_argument("--label", help="the name of the release, for release_with_restart")
-    given = parser.parse_args(arguments)
+    run.add_argument("--instant", help="the time in ISO 8601 form, for crosswalk_as_of")
 
-    if given.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-        return
-    job = jobs[given.job]
-    options = {} if given.label is None else {"label": given.label}
-    if options and "label" not in inspect.signature(job).parameters:
-        parser.error(f"{given.job} takes no label")
-    run_job(build_session(given.master), job, given.input, given.output, **options).show()
+    release = commands.add_parser("release", help="release one edition from a flat folder of files")
+    release.add_argument("input", help="the folder of input files, under any names")
+    release.add_argument("--edition", type=int, default=1, help="the number of the edition")
+    for kind in LAYOUTS:
+        meaning = f"the name of the {kind} file, in which * stands for any text"
+        release.add_argument(f"--{kind}", required=kind in NEEDED_KINDS, help=meaning)
+
+    for command in (run, release):
+        command.add_argument("output", help="the folder to store results in")
+        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument(
+            "--further-columns",
+            action="store_true",
+            help="release the wide and the mission sheets with all their columns",
+        )
+    return parser

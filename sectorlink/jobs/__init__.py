@@ -1,7 +1,7 @@
 """Runnable jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
 
 A job that stores tables also takes ``output_dir``. Without it, it writes to a new folder under
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``, which is removed when the application ends.
 """
 
 import importlib

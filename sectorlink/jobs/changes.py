@@ -1,13 +1,15 @@
 """Jobs that follow changes: corrections to the bridge, and one edition after another."""
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorlink.jobs.dataset import Dataset, output_folder, publish, publish_if_asked
+from sectorlink.jobs.dataset import Dataset, output_folder, publish
 from sectorlink.plans import editions, edits
 from sectorlink.plans.crosswalk import distinct_links
-from sectorlink.plans.release import EVIDENCE
-from sectorlink.plans.sheets import EDITION
-from sectorlink.sources.store import KeyedTable
+from sectorlink.plans.release import build_crosswalk, with_stored_mappings
+from sectorlink.workspace import materialize
 
 
 def merge_bridge_edits(
@@ -33,14 +35,32 @@ def bridge_edge_history(
 def refresh_intensity_after_edits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored rule evidence in line with the edits, and list the reclassified groups."""
+    """Bring the stored rule evidence in line with the edits, and list the reclassified groups.
+
+    Edits of earlier runs with the same output folder stay in force, and stay in the list.
+    """
     data = Dataset(spark, data_dir)
-    evidence = KeyedTable(spark, output_folder(spark, output_dir, EVIDENCE), EDITION)
-    if not evidence.exists():
-        evidence.replace(data.evidence)
-    sheets = map(data.sheet, ["wide", "classes", "bridge"])
-    changed = edits.refresh_evidence(evidence, *sheets, data.table("bridge_edits"))
-    return publish_if_asked(changed, output_dir, "reclassified_groups")
+    stored = edits.StoredEvidence(spark, partial(output_folder, spark, output_dir))
+    stored.refresh(data.sheet, data.table("bridge_edits"))
+    return stored.report.read()
+
+
+def crosswalk_as_of(
+    spark: SparkSession, data_dir: str, instant: str = "2023-01-01T00:00:00Z"
+) -> DataFrame:
+    """Reproduce the long crosswalk, classes included, with the bridge as it stood at an instant.
+
+    The instant is in ISO 8601 form, and in UTC unless it says otherwise.
+    """
+    data, given = Dataset(spark, data_dir), datetime.fromisoformat(instant)
+    moment = given.replace(tzinfo=given.tzinfo or UTC)
+    published = materialize(data.sheet("bridge"))
+    bridge = edits.bridge_as_of(published, data.table("bridge_edits"), moment)
+
+    def sheet(kind: str) -> DataFrame:
+        return bridge if kind == "bridge" else data.sheet(kind)
+
+    return build_crosswalk(with_stored_mappings(sheet)).drop("row_no")
 
 
 def edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:

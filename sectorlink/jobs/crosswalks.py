@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from sectorlink.jobs.dataset import Dataset, output_folder, publish
 from sectorlink.plans import crosswalk, intensity, release
 from sectorlink.plans.employment import weigh_bridge
+from sectorlink.plans.layouts import NEEDED_KINDS
 from sectorlink.plans.sheets import listed_codes
 
 
 def crosswalk_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every national code with its accounts activities, international codes and class."""
-    data = Dataset(spark, data_dir)
-    rows = release.build_crosswalk(data.sheet, data.evidence).drop("row_no")
-    return publish(rows, output_dir, release.LONG)
+    sheet = release.with_stored_mappings(Dataset(spark, data_dir).sheet)
+    return publish(release.build_crosswalk(sheet).drop("row_no"), output_dir, release.LONG)
 
 
 def crosswalk_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,17 +28,23 @@ def intensity_by_group(
 
 
 def release_with_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str = "first"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    label: str | None = None,
+    n_parts: int = 2,
 ) -> DataFrame:
     """Publish the three outputs in a run that stops and resumes, and count the stored rows.
 
     The first run stops after one table. The second knows only what is stored, as after a crash,
-    and does the rest. Running again changes nothing until the release gets a new ``label``.
+    and does the rest. Running again changes nothing until the release gets a new ``label``, which
+    by default follows the input files. A failure costs one of the ``n_parts`` parts of one table.
     """
     data = Dataset(spark, data_dir)
+    label = label or data.fingerprint(f"raw_{kind}" for kind in NEEDED_KINDS)
     folder = output_folder(spark, output_dir, "release")
-    release.TableRelease(spark, folder).publish(data.sheet, label, max_tables=1)
-    resumed = release.TableRelease(spark, folder)
+    release.TableRelease(spark, folder, n_parts).publish(data.sheet, label, max_tables=1)
+    resumed = release.TableRelease(spark, folder, n_parts)
     resumed.publish(data.sheet, label)
     return resumed.inventory()
 
@@ -50,14 +56,13 @@ def sector_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intensity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry R&D-intensity classes over the bridge, and mark the edges that are one-to-one."""
-    data = Dataset(spark, data_dir)
-    return intensity.list_rated_edges(data.sheet("classes"), data.sheet("bridge"))
+    return intensity.list_rated_edges(Dataset(spark, data_dir).rated_edges)
 
 
 def intensity_by_group_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each manufacturing group exactly once, trusting only one-to-one edges."""
     data = Dataset(spark, data_dir)
-    return intensity.classify_groups_strictly(*map(data.sheet, ["wide", "classes", "bridge"]))
+    return intensity.classify_groups_strictly(data.sheet("wide"), data.rated_edges)
 
 
 def product_intensity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """What the jobs share: the input folder with the tables derived from it, and output locations."""
 
+from collections.abc import Iterable
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sectorlink.plans import crosswalk, intensity, register, release
-from sectorlink.plans.sheets import clean_stored_sheet
+from sectorlink.plans.sheets import CODE, clean_stored_sheet
+from sectorlink.sources.files import read_file_versions
 from sectorlink.sources.store import StoredTable
 from sectorlink.sources.tables import SCHEMAS, read_table
-from sectorlink.workspace import new_folder
+from sectorlink.workspace import materialize, working_folder
 
 
 class Dataset:
@@ -27,6 +31,12 @@ class Dataset:
             return stored.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
         return read_table(self.spark, self.data_dir, name)
 
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """Digest the names, times and sizes of the files of some tables."""
+        paths = [unquote(path) for name in names for path in self.table(name).inputFiles()]
+        files = read_file_versions(self.spark, *paths)
+        return files.select(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0] or "empty"
+
     def sheet(self, kind: str) -> DataFrame:
         """Give the cleaned sheets of one kind, for all editions."""
         if kind not in self._sheets:
@@ -41,8 +51,12 @@ class Dataset:
     @cached_property
     def unnamed_evidence(self) -> DataFrame:
         """The evidence without sector names, for jobs that do not mind how often a row repeats."""
-        sheets = map(self.sheet, ["wide", "classes", "bridge"])
-        return intensity.classify_groups(*sheets, aliases={})
+        return release.build_evidence(self.sheet, aliases={})
+
+    @cached_property
+    def rated_edges(self) -> DataFrame:
+        """Each rating with the national codes that the bridge carries it to, computed once."""
+        return materialize(intensity.rated_edges(self.sheet("classes"), self.sheet("bridge")))
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -58,6 +72,11 @@ class Dataset:
         """The current filing of each establishment and year."""
         return register.current_register(self.table("filings"))
 
+    @cached_property
+    def filed_codes(self) -> DataFrame:
+        """The edition and the cleaned main code of every filing, current or not."""
+        return register.clean_filings(self.table("filings")).select(*CODE)
+
     @cached_property
     def lines(self) -> DataFrame:
         """The customs lines as received."""
@@ -75,8 +94,8 @@ class Dataset:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Return ``<output_dir>/<name>``, or a new shared folder if no output folder is given."""
-    return new_folder(spark, name) if output_dir is None else f"{output_dir}/{name}"
+    """Return ``<output_dir>/<name>``, or a working folder if no output folder is given."""
+    return f"{working_folder(spark, name) if output_dir is None else output_dir}/{name}"
 
 
 def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:

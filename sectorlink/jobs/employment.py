@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorlink.jobs.dataset import Dataset
 from sectorlink.plans import employment
+from sectorlink.workspace import materialize
 
 
 def employment_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def payroll_by_accounts_activity(spark: SparkSession, data_dir: str) -> DataFram
 def employment_by_mission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the establishments and jobs that each mission reaches by main or secondary activity."""
     data = Dataset(spark, data_dir)
-    return employment.by_mission(data.register, data.sheet("missions"))
+    codes = materialize(employment.activity_codes(data.register))
+    return employment.by_mission(codes, data.sheet("missions"))
 
 
 def sector_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:

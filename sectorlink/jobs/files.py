@@ -6,28 +6,27 @@ Their input folder holds either the table ``uploads`` or loose files; see ``read
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sectorlink.jobs.dataset import Dataset, output_folder, publish
 from sectorlink.plans import export, uploads
-from sectorlink.plans.layouts import BRIDGE, LAYOUTS, MISSIONS
+from sectorlink.plans.layouts import LAYOUTS
 from sectorlink.plans.register import classify_register
-from sectorlink.plans.release import release_workbooks
 from sectorlink.plans.uploads import read_uploads, workbook_uploads
+from sectorlink.plans.workbook_release import release_workbooks
 from sectorlink.sources.workbooks import workbook_cells, workbook_table
 from sectorlink.workspace import run_together
 
 
 def release_from_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, further_columns: bool = False
 ) -> DataFrame:
     """Turn each edition's delivered files into its three output workbooks.
 
     Returns the rows of the long workbooks as written. A damaged or incomplete delivery is reported
-    and holds back only its own edition.
+    and holds back only its own edition. ``further_columns`` carries on those that no layout names.
     """
     folder = output_folder(spark, output_dir, "workbook_release")
-    return release_workbooks(read_uploads(spark, data_dir), folder)
+    return release_workbooks(read_uploads(spark, data_dir), folder, further_columns)
 
 
 def validate_uploads(
@@ -75,30 +74,20 @@ def scan_regional_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.read_product_files(read_uploads(spark, data_dir))
 
 
-def _workbooks_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return workbook_uploads(read_uploads(spark, data_dir).where(F.col("file_kind") == kind))
-
-
-def _as_text(names: list[str]) -> str:
-    return ", ".join(f"{name} string" for name in names)
-
-
 def scan_skip_preamble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every delivered bridge from below its long preamble, with columns by position."""
-    files = _workbooks_of_kind(spark, data_dir, "bridge")
-    return workbook_table(files, _as_text(BRIDGE.columns), BRIDGE.skip_rows)
+    return uploads.read_by_layout(read_uploads(spark, data_dir), "bridge")
 
 
 def scan_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every delivered rating sheet as text, so that a code typed as a number stays a code."""
-    files = _workbooks_of_kind(spark, data_dir, "classes")
+    files = workbook_uploads(read_uploads(spark, data_dir).where("file_kind = 'classes'"))
     return workbook_table(files, "isic string, ocde_class string", by_name_within="upload_id")
 
 
 def scan_trim_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every delivered mission sheet with its cells trimmed and blank ones as null."""
-    files = _workbooks_of_kind(spark, data_dir, "missions")
-    return workbook_table(files, _as_text(MISSIONS.columns))
+    return uploads.read_by_layout(read_uploads(spark, data_dir), "missions")
 
 
 def sink_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,11 @@ from sectorlink.functions.logic import in_set
 from sectorlink.functions.text import clean_cell, sentence_case, slugify, strip_accents
 from sectorlink.jobs.dataset import Dataset, output_folder, publish
 from sectorlink.operators import hierarchy
+from sectorlink.operators.joins import left_join
 from sectorlink.operators.rules import RuleLists
 from sectorlink.plans import register
 from sectorlink.plans.crosswalk import harmonize
+from sectorlink.plans.editions import latest_codes
 from sectorlink.plans.register import UNIT_YEAR
 from sectorlink.plans.rule_data import ALL_RULES, LEVEL_NAMES, NATIONAL_LEVELS, SPLIT_BY_OWNERSHIP
 from sectorlink.plans.sheets import CODE
@@ -44,10 +46,20 @@ def harmonize_filings(
 ) -> DataFrame:
     """Publish the register recoded into accounts activities and international codes."""
     data = Dataset(spark, data_dir)
-    recoded = harmonize(data.register.select(*UNIT_YEAR, *CODE), data.mappings())
+    recoded = harmonize(data.register.select(*UNIT_YEAR, *CODE), data.filed_codes, data.mappings())
     return publish(recoded, output_dir, "harmonized_register")
 
 
+def recode_to_latest_edition(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the register in each publisher's latest numbering, for unbroken time series."""
+    data = Dataset(spark, data_dir)
+    latest = latest_codes(data.filed_codes, data.sheet("long"), data.table("editions"))
+    recoded = left_join(data.register.select(*UNIT_YEAR, *CODE), latest, CODE)
+    return publish(recoded, output_dir, "recoded_register")
+
+
 def validate_activity_codes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

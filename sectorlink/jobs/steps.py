@@ -13,31 +13,30 @@ from sectorlink.plans import rule_data
 from sectorlink.plans.layouts import ACCOUNTS, BRIDGE
 from sectorlink.plans.register import UNIT_YEAR
 from sectorlink.plans.sheets import CODE, EDITION, ISIC_CODE, PRODUCT, SHEET_ROW, cut_bridge
-from sectorlink.sources.tables import read_table
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the product, flow and value of each customs line; no other column is read."""
-    lines = read_table(spark, data_dir, "trade_lines")
+    lines = Dataset(spark, data_dir).table("trade_lines")
     return lines.select("co_ncm", "flow", "value_cents", "line_id")
 
 
 def select_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the product list's two codes, as typed, under the names that the crosswalk uses."""
-    return read_table(spark, data_dir, "raw_products").select(
+    return Dataset(spark, data_dir).table("raw_products").select(
         *SHEET_ROW, F.col("co_ncm").alias("ncm"), F.col("co_isic_classe").alias("isic")
     )
 
 
 def drop_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the filer's own words from the filings, for sharing them."""
-    return columns.drop_columns(read_table(spark, data_dir, "filings"), "activity_text")
+    return columns.drop_columns(Dataset(spark, data_dir).table("filings"), "activity_text")
 
 
 def drop_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the column of marks, which has no fixed name, from the stored bridge sheets."""
     position = [*SHEET_ROW, *BRIDGE.columns].index("mark") + 1
-    return columns.drop_by_position(read_table(spark, data_dir, "raw_bridge"), position)
+    return columns.drop_by_position(Dataset(spark, data_dir).table("raw_bridge"), position)
 
 
 def select_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,30 +48,30 @@ def select_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the columns of the mission sheets English names."""
     names = {"cnae": "industry_code", "missao": "mission", "hs": "product_prefix"}
-    return columns.rename_columns(read_table(spark, data_dir, "raw_missions"), names)
+    return columns.rename_columns(Dataset(spark, data_dir).table("raw_missions"), names)
 
 
 def rename_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the columns of the bridge's data rows by position, leaving the cells as typed."""
-    return cut_bridge(read_table(spark, data_dir, "raw_bridge"))
+    return cut_bridge(Dataset(spark, data_dir).table("raw_bridge"))
 
 
 def rename_by_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shorten the column names of the wide classification by their common prefix."""
-    wide = read_table(spark, data_dir, "raw_wide")
+    wide = Dataset(spark, data_dir).table("raw_wide")
     return columns.rename_with(wide, lambda name: name.removeprefix("cnae_"))
 
 
 def relocate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead each row of the wide classification with its subclass."""
-    wide = read_table(spark, data_dir, "raw_wide")
+    wide = Dataset(spark, data_dir).table("raw_wide")
     return columns.relocate(wide, columns.columns_with_prefix(wide, "cnae_subclasse"), "cnae_secao")
 
 
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each line's product code, and derive its heading and chapter from the cleaned code."""
     return columns.derive_columns(
-        read_table(spark, data_dir, "trade_lines").select("line_id", "co_ncm"),
+        Dataset(spark, data_dir).table("trade_lines").select("line_id", "co_ncm"),
         co_ncm=codes.clean_code("co_ncm"),
         heading=codes.ancestor("co_ncm", 4),
         chapter=codes.ancestor("co_ncm", 2),
@@ -81,7 +80,7 @@ def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim every cell of the stored bridge sheets, and turn blank ones into null."""
-    return columns.map_text_columns(read_table(spark, data_dir, "raw_bridge"), text.clean_cell)
+    return columns.map_text_columns(Dataset(spark, data_dir).table("raw_bridge"), text.clean_cell)
 
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +91,12 @@ def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_not_regex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the section rows, and the rows without a code, from the hierarchy as typed."""
-    rows = read_table(spark, data_dir, "raw_long")
+    rows = Dataset(spark, data_dir).table("raw_long")
     return rows.where(~codes.is_section(text.clean_cell("cnae")))
 
 
 def _declared_codes(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
-    filings = read_table(spark, data_dir, "filings")
+    filings = Dataset(spark, data_dir).table("filings")
     return filings.select("filing_id", codes.clean_code("cnae").alias("cnae"), *others)
 
 
@@ -115,19 +114,20 @@ def in_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_and(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the filings that report staff but no payroll; null where that cannot be told."""
     unpaid = (F.col("employees") > 0) & (F.col("payroll_cents") == 0)
-    return read_table(spark, data_dir, "filings").select("filing_id", unpaid.alias("unpaid_staff"))
+    filings = Dataset(spark, data_dir).table("filings")
+    return filings.select("filing_id", unpaid.alias("unpaid_staff"))
 
 
 def left_join_using(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each customs line the publisher of the edition that it is coded under."""
-    lines = read_table(spark, data_dir, "trade_lines").select("line_id", *EDITION)
-    publishers = read_table(spark, data_dir, "editions").select(*EDITION, "publisher")
+    lines = Dataset(spark, data_dir).table("trade_lines").select("line_id", *EDITION)
+    publishers = Dataset(spark, data_dir).table("editions").select(*EDITION, "publisher")
     return joins.left_join(lines, publishers, EDITION)
 
 
 def left_join_mapped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each edition the release date of the edition that it revises."""
-    editions = read_table(spark, data_dir, "editions")
+    editions = Dataset(spark, data_dir).table("editions")
     dates = editions.select(*EDITION, F.col("released_on").alias("predecessor_released_on"))
     return joins.left_join(editions, dates, {"predecessor_id": "edition_id"})
 
@@ -142,23 +142,24 @@ def left_join_many_to_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each listed product with every national code that its international class maps to."""
     data = Dataset(spark, data_dir)
     products = data.sheet("products").select(*PRODUCT, "isic")
-    return joins.left_join(products, data.sheet("bridge").select(*ISIC_CODE, "cnae"), ISIC_CODE)
+    edges = data.sheet("bridge").select(*ISIC_CODE, "cnae")
+    return joins.assemble_crosswalk(products, [edges], ISIC_CODE)
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the exact copies from the customs lines."""
-    return read_table(spark, data_dir, "trade_lines").distinct()
+    return Dataset(spark, data_dir).table("trade_lines").distinct()
 
 
 def drop_footer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the footers from each edition's stored accounts sheet."""
-    rows = read_table(spark, data_dir, "raw_accounts")
+    rows = Dataset(spark, data_dir).table("raw_accounts")
     return sheets.drop_footer_rows(rows, EDITION, ACCOUNTS.footer_rows)
 
 
 def remove_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the punctuation from each filing's main code and the stars from its other codes."""
-    return read_table(spark, data_dir, "filings").select(
+    return Dataset(spark, data_dir).table("filings").select(
         "filing_id",
         codes.digits_only("cnae").alias("cnae"),
         text.remove_pattern("cnae_secundaria", r"\*").alias("cnae_secundaria"),
@@ -174,12 +175,12 @@ def sentence_case(spark: SparkSession, data_dir: str) -> DataFrame:
 def trim_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip spaces, tabs, line breaks and no-break spaces from around each filer's own words."""
     trimmed = text.trim_whitespace("activity_text").alias("activity_text")
-    return read_table(spark, data_dir, "filings").select("filing_id", trimmed)
+    return Dataset(spark, data_dir).table("filings").select("filing_id", trimmed)
 
 
 def char_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each filer's own words in characters, whatever their bytes."""
-    filings = read_table(spark, data_dir, "filings")
+    filings = Dataset(spark, data_dir).table("filings")
     return filings.select("filing_id", F.length("activity_text").alias("n_chars"))
 
 
@@ -209,7 +210,7 @@ def slugify(spark: SparkSession, data_dir: str) -> DataFrame:
 def if_else(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call each filing's unit an employer or not, and leave that open where staff is unknown."""
     kind = logic.if_else(F.col("employees") > 0, "employer", "no_staff").alias("unit_kind")
-    return read_table(spark, data_dir, "filings").select("filing_id", kind)
+    return Dataset(spark, data_dir).table("filings").select("filing_id", kind)
 
 
 def case_when(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +218,7 @@ def case_when(spark: SparkSession, data_dir: str) -> DataFrame:
     bands = {"large": 250, "medium": 50, "small": 10, "micro": 0}
     reached = ((F.col("employees") >= least, name) for name, least in bands.items())
     band = logic.case_when(reached, "unknown").alias("size_band")
-    return read_table(spark, data_dir, "filings").select("filing_id", band)
+    return Dataset(spark, data_dir).table("filings").select("filing_id", band)
 
 
 def coalesce(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +229,7 @@ def coalesce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn empty activity codes into null, leaving every other code as it was typed."""
-    filings = read_table(spark, data_dir, "filings")
+    filings = Dataset(spark, data_dir).table("filings")
     return filings.select("filing_id", text.empty_to_null("cnae").alias("cnae"))
 
 

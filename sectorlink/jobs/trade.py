@@ -1,5 +1,7 @@
 """Jobs that load customs lines and report trade."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ from sectorlink.operators.groups import add_group_counts
 from sectorlink.operators.ordering import number_rows
 from sectorlink.plans import trade, trade_reports
 from sectorlink.plans.employment import weigh_bridge
+from sectorlink.plans.restatement import DECIDING_KINDS, RestatedLines
+from sectorlink.plans.sheets import EDITION
+from sectorlink.plans.uploads import Delivery, SheetStore, read_uploads
+from sectorlink.workspace import run_together
 
 
 def load_trade_lines(
@@ -20,6 +26,25 @@ def load_trade_lines(
     return stored.read()
 
 
+def restate_trade_after_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Reclassify stored lines by corrected product lists and ratings, and report what moves."""
+    data = Dataset(spark, data_dir)
+    folder = output_folder(spark, output_dir, "restated_trade")
+    lines = RestatedLines(spark, f"{folder}/lines")
+    sheets = SheetStore(spark, f"{folder}/sheets", DECIDING_KINDS)
+    corrections = read_uploads(spark, data_dir).where(F.col("file_kind").isin(DECIDING_KINDS))
+    preparations = [
+        partial(Delivery, corrections),
+        partial(lines.start_from, data.lines, data.product_classes),
+        partial(sheets.start_from, {kind: data.table(f"raw_{kind}") for kind in DECIDING_KINDS}),
+    ]
+    delivery, *_ = run_together(spark, preparations)
+    lines.restate(sheets, sheets.land(delivery).select(*EDITION))
+    return lines.movements()
+
+
 def add_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append to every customs line how many lines share its product and how many its trader."""
     lines = Dataset(spark, data_dir).lines.select("line_id", "co_ncm", "establishment_id")

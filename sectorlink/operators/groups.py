@@ -5,13 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorlink.operators.joins import equi_join, left_join
+from sectorlink.operators.joins import HOT_KEYS, equi_join, left_join
 from sectorlink.workspace import materialize
 
-# How many of the commonest keys are broadcast. No other key can exceed 1/10,000 of the rows.
-HOT_KEYS = 10_000
-
-# A key with fewer rows than this is not worth a place in that broadcast.
+# A key with fewer rows than this is not worth a place in a broadcast of the commonest.
 _HOT_ROWS = 32
 
 

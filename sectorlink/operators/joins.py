@@ -1,25 +1,31 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Mappings grow with the data, so nothing here asks for a broadcast: Spark chooses one only when a
+Mappings grow with the data, so nothing here asks to broadcast one: Spark chooses that only when a
 side is under its size threshold. Beyond it, adaptive execution splits a hot key over many tasks,
 but only if both sides come straight out of a shuffle. A side that was just aggregated on the join
 key does not, and the hot key then stays in one task. Null-safe keys are partitioned differently
 from grouping keys, so comparing with them always gives the shape that can be split.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorlink.operators.columns import quoted, stack
-from sectorlink.workspace import materialize
 
 # Names shared by both sides, or a mapping from left names to right names.
 JoinKeys = Sequence[str] | Mapping[str, str]
 
 SALTS = 64
 
+# How many of the commonest keys are broadcast. No other key can exceed 1/10,000 of the rows.
+HOT_KEYS = 10_000
+
+# How many result rows of one key a task is meant to produce.
+TASK_ROWS = 100_000
+
 
 def equi_join(
     left: DataFrame,
@@ -70,20 +76,52 @@ def left_join_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     """Give the rows of ``left_join`` where the right side is the large or the skewed one.
 
     In an outer join Spark can neither broadcast the left side nor split a hot key of the right. So
-    the matches come from an inner join, which allows both, and the unmatched rows are added.
+    the matches come from an inner join, which allows both, and the unmatched rows are added. Both
+    sides are read twice.
     """
-    matched = materialize(equi_join(right, left, on))
-    unmatched = equi_join(left, matched.select(*on).distinct(), on, "anti")
-    return stack([unmatched, matched])
+    unmatched = equi_join(left, right.select(*on).distinct(), on, "anti")
+    return stack([unmatched, equi_join(right, left, on)])
 
 
 def assemble_crosswalk(
-    spine: DataFrame, mappings: Sequence[DataFrame], on: Sequence[str]
+    spine: DataFrame, mappings: Sequence[DataFrame], on: Sequence[str], task_rows: int = TASK_ROWS
 ) -> DataFrame:
-    """Attach several mappings by exact key. Each spine row gives one row per mix of matches."""
-    for mapping in mappings:
-        spine = left_join(spine, mapping, on)
-    return spine
+    """Attach several mappings by exact key. Each spine row gives one row per mix of matches.
+
+    Matches multiply, so a key can be hot in the result without being so in any input, where
+    adaptive execution would notice. Hence the key columns are counted first. The ``HOT_KEYS`` keys
+    with the most result rows are cut into cells of about ``task_rows`` of them: the table with most
+    rows for the key is dealt over its cells, and the other tables are copied to each. All joins
+    share one partitioning, by key and cell.
+    """
+    tables = [spine, *mappings]
+    hot = F.broadcast(_keys_to_cut(tables, on, task_rows))
+    n_cells, dealt_side = F.coalesce("_n_cells", F.lit(1)), F.col("_dealt_side")
+
+    def in_cells(side: int) -> DataFrame:
+        own = F.array(F.pmod(F.hash(*map(quoted, tables[side].columns)), n_cells))
+        cells = F.when(dealt_side == side, own).otherwise(F.sequence(F.lit(0), n_cells - 1))
+        return left_join(tables[side], hot, on).withColumn("_cell", F.explode(cells))
+
+    joined = in_cells(0)
+    for side in range(1, len(tables)):
+        mapping = in_cells(side).drop("_n_cells", "_dealt_side").withColumn("_found", F.lit(True))
+        # A cell that was dealt no row does not make its key an unmatched one.
+        is_real = F.isnotnull("_found") | ~dealt_side.eqNullSafe(side)
+        joined = left_join(joined, mapping, [*on, "_cell"]).where(is_real).drop("_found")
+    return joined.drop("_n_cells", "_dealt_side", "_cell")
+
+
+def _keys_to_cut(tables: Sequence[DataFrame], on: Sequence[str], task_rows: int) -> DataFrame:
+    keys = stack(table.select(*on, F.lit(side).alias("_side")) for side, table in enumerate(tables))
+    sizes = [F.count_if(F.col("_side") == side) for side in range(len(tables))]
+    n_joined = math.prod((F.greatest(size, F.lit(1.0)) for size in sizes[1:]), start=sizes[0])
+    largest = F.array_max(F.array(*sizes))
+    counted = keys.groupBy(*on).agg(
+        F.least(F.ceil(n_joined / task_rows), largest).cast("int").alias("_n_cells"),
+        (F.array_position(F.array(*sizes), largest) - 1).alias("_dealt_side"),
+    )
+    return counted.where("_n_cells > 1").orderBy(F.desc("_n_cells"), *on).limit(HOT_KEYS)
 
 
 def salted_join(

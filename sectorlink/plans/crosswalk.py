@@ -125,9 +125,12 @@ def inherit_mappings(codes: DataFrame, mappings: Mappings) -> DataFrame:
     return inherited.select(*CODE, *_inherited_columns(mappings))
 
 
-def harmonize(records: DataFrame, mappings: Mappings) -> DataFrame:
-    """Append the inherited mappings to coded records, without losing or repeating any."""
-    return left_join(records, inherit_mappings(records, mappings), CODE)
+def harmonize(records: DataFrame, codes: DataFrame, mappings: Mappings) -> DataFrame:
+    """Append the inherited mappings to coded records, without losing or repeating any.
+
+    ``codes`` holds at least the codes of the records, and is best a table that is cheap to scan.
+    """
+    return left_join(records, inherit_mappings(codes, mappings), CODE)
 
 
 def reverse_links(taxonomy: DataFrame, mappings: Mappings) -> DataFrame:

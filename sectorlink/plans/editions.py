@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorlink.functions.aggregates import sole_value
 from sectorlink.functions.logic import case_when
+from sectorlink.operators.columns import stack
 from sectorlink.operators.graphs import find_roots
+from sectorlink.operators.hierarchy import inherit_nearest
 from sectorlink.operators.joins import equi_join, left_join, salted_join
 from sectorlink.plans.sheets import CODE, EDITION, listed_codes
 from sectorlink.workspace import materialize
@@ -70,3 +73,54 @@ def trace_codes(taxonomy: DataFrame, editions: DataFrame) -> DataFrame:
     return left_join(roots, dates, {"root": "edition_id"}).select(
         *CODE, F.col("root").alias("since_edition_id"), "since_date", "n_steps"
     )
+
+
+def successors(editions: DataFrame) -> DataFrame:
+    """Give the greatest ``successor_id`` among each edition's later revisions by its publisher."""
+    revisions = editions.select(
+        F.col("edition_id").alias("successor_id"),
+        F.col("released_on").alias("revised_on"),
+        "predecessor_id",
+        "publisher",
+    )
+    keys = {"edition_id": "predecessor_id", "publisher": "publisher"}
+    later = equi_join(editions, revisions, keys, condition=F.expr("revised_on > released_on"))
+    return later.groupBy(*EDITION).agg(F.max("successor_id").alias("successor_id"))
+
+
+def next_codes(codes: DataFrame, listed: DataFrame, steps: DataFrame) -> DataFrame:
+    """Carry distinct codes one step on: the ``successor_id``, and the code there as ``next_cnae``.
+
+    A code stays if the successor lists it. Else it becomes the one added code of its length that
+    has its description, else its longest listed prefix, else null.
+    """
+    leaving = equi_join(codes, steps, EDITION)
+    offered = listed.select(F.col("edition_id").alias("successor_id"), "cnae", "cnae_descr")
+    upcoming = equi_join(offered, steps, ["successor_id"])
+    added = equi_join(upcoming, listed.select(*CODE), CODE, "anti")
+    wording = [*EDITION, "cnae_descr", F.length("cnae").alias("width")]
+    renumbered = added.dropna().groupBy(*wording).agg(sole_value("cnae").alias("new_number"))
+    known = offered.withColumn("is_listed", F.lit(True))
+    nearest = inherit_nearest(leaving, known, "cnae", ["successor_id"], {"is_listed": "prefix"})
+    described = left_join(nearest, listed, CODE).withColumn("width", F.length("cnae"))
+    kept = F.when(F.col("prefix") == F.col("cnae"), F.col("cnae"))
+    next_cnae = F.coalesce(kept, "new_number", "prefix").alias("next_cnae")
+    return left_join(described, renumbered).select(*CODE, "successor_id", next_cnae)
+
+
+def latest_codes(codes: DataFrame, taxonomy: DataFrame, editions: DataFrame) -> DataFrame:
+    """Carry ``codes`` in ``n_steps`` to their ``latest_edition_id`` and ``latest_cnae``.
+
+    After one step a code is listed or null. So these and the given codes are all the stations that
+    any walk can pass, and the walks are followed together, in logarithmically many passes.
+    """
+    steps = materialize(successors(editions))
+    revised = stack([steps.select(*EDITION), steps.select("successor_id").toDF(*EDITION)])
+    listed = materialize(listed_codes(equi_join(taxonomy, revised, EDITION, "semi")))
+    stations = materialize(stack([codes.select(*CODE), listed.select(*CODE), revised]).distinct())
+    onward = F.struct(F.col("successor_id").alias("edition_id"), F.col("next_cnae").alias("cnae"))
+    walks = left_join(stations, next_codes(stations, listed, steps), CODE).select(
+        F.struct(*CODE).alias("code"), F.when(F.isnotnull("successor_id"), onward).alias("next")
+    )
+    ends = find_roots(materialize(walks), "code", "next").select("code.*", "root.*", "n_steps")
+    return ends.toDF(*CODE, "latest_edition_id", "latest_cnae", "n_steps")

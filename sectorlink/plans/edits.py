@@ -1,5 +1,7 @@
 """Corrections to single bridge edges, which arrive late, repeated and out of order."""
 
+from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +13,13 @@ from sectorlink.functions.logic import case_when, in_set
 from sectorlink.functions.text import clean_cell
 from sectorlink.operators.columns import stack
 from sectorlink.operators.groups import latest_per_key
+from sectorlink.operators.hierarchy import expand_code_ancestors
 from sectorlink.operators.history import version_history
-from sectorlink.operators.joins import equi_join
-from sectorlink.plans.intensity import EDITION_GROUP, classify_groups
-from sectorlink.plans.rule_data import GROUP
-from sectorlink.plans.sheets import EDITION
+from sectorlink.operators.joins import equi_join, left_join
+from sectorlink.plans.intensity import EDITION_GROUP
+from sectorlink.plans.release import EVIDENCE, SheetSource, build_evidence
+from sectorlink.plans.rule_data import GROUP, INTERNATIONAL_LEVELS
+from sectorlink.plans.sheets import EDITION, ISIC_CODE
 from sectorlink.sources.store import KeyedTable
 from sectorlink.workspace import materialize, run_together
 
@@ -87,16 +91,17 @@ class StoredBridge:
     def merge(self, edits: DataFrame) -> None:
         """Merge one batch, rewriting only the edges it names, and set its invalid edits aside."""
         batch = valid_edits(edits)
-        touched = batch.select(*EDITED_EDGE).distinct()
-        stored = equi_join(self.states.read(), touched, EDITED_EDGE, "semi")
-        merged = latest_per_key(stack([stored, batch]), EDITED_EDGE, EDIT_ORDER)
+        if self.states.exists():
+            batch = stack([self.states.read_matching(batch.select(*EDITED_EDGE)), batch])
+        merged = latest_per_key(batch, EDITED_EDGE, EDIT_ORDER)
         writes = {self.states: merged, self.quarantine: invalid_edits(edits)}
         run_together(self.spark, [partial(table.upsert, rows) for table, rows in writes.items()])
 
-    def read(self) -> DataFrame:
-        """Scan the edges that exist, each with the edit that decided it, if any."""
+    def read(self, editions: DataFrame | None = None) -> DataFrame:
+        """Scan the edges of all or some editions, each with the edit that decided it, if any."""
+        states = self.states.read() if editions is None else self.states.read_matching(editions)
         last_edit = F.col("edit_id").alias("last_edit_id")
-        return self.states.read().where("present").select(*EDITED_EDGE, "isic_obs", last_edit)
+        return states.where("present").select(*EDITED_EDGE, "isic_obs", last_edit)
 
 
 def edge_history(bridge: DataFrame, edits: DataFrame) -> DataFrame:
@@ -121,27 +126,62 @@ def edges_at(history: DataFrame, instant: Column) -> DataFrame:
 def apply_to_rows(bridge: DataFrame, decided: DataFrame) -> DataFrame:
     """Replace all bridge rows of each decided edge by one row for a put, and by none otherwise."""
     untouched = equi_join(bridge, decided.select(*EDITED_EDGE), EDITED_EDGE, "anti")
-    return stack([untouched, decided.where("present").select(*EDITED_EDGE, "isic_obs")])
+    return stack([untouched, decided.where("present").drop("present", *EDIT_ORDER)])
 
 
-def refresh_evidence(
-    evidence: KeyedTable, wide: DataFrame, classes: DataFrame, bridge: DataFrame, edits: DataFrame
-) -> DataFrame:
-    """Reclassify the edited editions in the stored evidence, and list the groups that changed.
+def bridge_as_of(bridge: DataFrame, edits: DataFrame, instant: datetime) -> DataFrame:
+    """Give the bridge rows as the edits made up to ``instant`` leave them, whenever those arrived.
 
-    An edit changes the cardinality of its neighbours too, so whole editions are rebuilt.
+    A row from a put takes the description that its international code first has in the edition.
     """
-    decided = materialize(latest_per_key(valid_edits(edits), EDITED_EDGE, EDIT_ORDER))
-    editions = decided.select(*EDITION).distinct()
+    made = valid_edits(edits.where(F.col("edited_at") <= instant))
+    decided = latest_per_key(made, EDITED_EDGE, EDIT_ORDER)
+    titles = bridge.groupBy(*ISIC_CODE).agg(F.min_by("isic_descr", "row_no").alias("isic_descr"))
+    described = left_join(decided, titles, ISIC_CODE)
+    return apply_to_rows(bridge, expand_code_ancestors(described, "isic", INTERNATIONAL_LEVELS))
 
-    def edited(table: DataFrame) -> DataFrame:
-        return equi_join(table, editions, EDITION, "semi")
 
-    before = edited(evidence.read())
-    corrected = apply_to_rows(edited(bridge), decided)
-    after = materialize(classify_groups(edited(wide), edited(classes), corrected))
-    evidence.upsert(after)
+class StoredEvidence:
+    """The rule evidence under all edits received so far, and the groups that those reclassify."""
 
+    def __init__(self, spark: SparkSession, folder: Callable[[str], str]):
+        self.evidence = KeyedTable(spark, folder(EVIDENCE), EDITION)
+        self.report = KeyedTable(spark, folder("reclassified_groups"), EDITION)
+        self.edits = StoredBridge(spark, folder("applied_edits"))
+
+    def refresh(self, sheet: SheetSource, edits: DataFrame) -> None:
+        """Take in one batch of edits, which may repeat or precede those of earlier batches.
+
+        An edit changes the cardinality of its neighbours too, so whole editions are rebuilt, with
+        and without all their edits. Taking the batch in again repairs a run that stopped.
+        """
+        spark = edits.sparkSession
+        editions = materialize(valid_edits(edits).select(*EDITION).distinct())
+
+        def published(kind: str) -> DataFrame:
+            return equi_join(sheet(kind), editions, EDITION, "semi")
+
+        def edited(kind: str) -> DataFrame:
+            if kind != "bridge":
+                return published(kind)
+            return apply_to_rows(published(kind), self.edits.states.read_matching(editions))
+
+        def without_edits() -> DataFrame:
+            if self.evidence.exists():
+                return build_evidence(published)
+            return self.evidence.replace(build_evidence(sheet)).read_matching(editions)
+
+        def with_edits() -> DataFrame:
+            self.edits.merge(edits)
+            return materialize(build_evidence(edited))
+
+        before, after = run_together(spark, [without_edits, with_edits])
+        self.report.upsert(reclassified_groups(before, after), cleared=editions)
+        self.evidence.upsert(after, cleared=editions)
+
+
+def reclassified_groups(before: DataFrame, after: DataFrame) -> DataFrame:
+    """List the groups whose classes differ between two versions of the rule evidence."""
     sides = {"classes_before": before, "classes_after": after}
     return (
         stack(rows.withColumnRenamed("ocde_class", side) for side, rows in sides.items())

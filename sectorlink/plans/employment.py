@@ -11,8 +11,8 @@ from sectorlink.functions.aggregates import total
 from sectorlink.functions.codes import ancestor, digits_only, split_code_list
 from sectorlink.functions.logic import case_when, in_set
 from sectorlink.operators.groups import with_group_totals
-from sectorlink.operators.hierarchy import explode_prefixes, inherit_nearest, prefix_join
-from sectorlink.operators.joins import left_join
+from sectorlink.operators.hierarchy import explode_prefixes, inherit_nearest
+from sectorlink.operators.joins import equi_join, left_join
 from sectorlink.plans.crosswalk import mission_codes
 from sectorlink.plans.register import UNIT_YEAR, classify_records, label_records
 from sectorlink.plans.rule_data import (
@@ -116,14 +116,33 @@ def by_accounts_activity(register: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def by_mission(register: DataFrame, missions: DataFrame) -> DataFrame:
-    """Count the filings and jobs that each mission reaches, by main or only by secondary codes."""
+def activity_codes(register: DataFrame) -> DataFrame:
+    """Give each code of each filing a row. ``place`` is 0 for the main code."""
     main_first = F.concat_ws("+", F.coalesce("cnae", F.lit("")), "cnae_secundaria")
-    code = F.posexplode(split_code_list(main_first)).alias("place", "code")
-    filing = [*UNIT_YEAR, "employees"]
-    codes = register.select(*filing, *EDITION, code).withColumn("cnae", digits_only("code"))
+    code = F.posexplode(split_code_list(main_first)).alias("place", "cnae")
+    codes = register.select(*UNIT_YEAR, "employees", *EDITION, code)
+    return codes.withColumn("cnae", digits_only("cnae"))
+
+
+def mission_probes(codes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Cut each distinct code to those lengths, as ``prefix``, that its edition's missions have."""
+    lengths = entries.groupBy(*EDITION).agg(F.collect_set(F.length("cnae")).alias("lengths"))
+    fitting = F.filter("lengths", lambda length: length <= F.length("cnae"))
+    prefixes = F.transform(fitting, lambda length: F.left("cnae", length))
+    distinct = equi_join(codes.select(*CODE).distinct(), lengths, EDITION, nulls_match=False)
+    return distinct.select(*CODE, F.explode(prefixes).alias("prefix"))
+
+
+def by_mission(codes: DataFrame, missions: DataFrame) -> DataFrame:
+    """Count the filings and jobs that each mission reaches, by main or only by secondary codes.
+
+    The ``activity_codes`` are read twice: the distinct ones are resolved to missions first.
+    """
+    entries, filing = mission_codes(missions), [*UNIT_YEAR, "employees"]
+    by_prefix = {"edition_id": "edition_id", "prefix": "cnae"}
+    resolved = equi_join(mission_probes(codes, entries), entries, by_prefix)
     reached = (
-        prefix_join(codes, mission_codes(missions), "cnae", EDITION)
+        equi_join(codes, resolved.select(*CODE, "missao"), CODE)
         .groupBy(*filing, "missao")
         .agg((F.min("place") == 0).alias("by_main"))
     )

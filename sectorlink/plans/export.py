@@ -20,15 +20,18 @@ EXPORTED = {
 def export_register(classified: DataFrame, folder: str, max_rows: int = MAX_ROWS) -> str:
     """Write the register to workbooks in a subfolder per year, and return where they lie.
 
-    Every export gets a folder of its own, which becomes the current one only when it is complete,
-    so it never holds a file of an earlier export.
+    Every export gets a subfolder of its own, which becomes the current one once it is complete.
+    Earlier exports then move to ``<folder>_superseded``, where they are kept. Files that no export
+    wrote are left alone.
     """
     # Spreadsheet numbers keep only 15 digits, so ids are written as text.
     ids = {name: F.col(name).cast("string") for name, kind in EXPORTED.items() if kind == "bigint"}
-    with BatchFolders(classified.sparkSession, folder).new_batch() as version:
+    exports = BatchFolders(classified.sparkSession, folder)
+    with exports.new_batch() as version:
         rows, target = classified.withColumns(ids), f"{version}/workbooks"
         files = write_workbooks(rows, target, list(EXPORTED), "ref_year", max_rows)
         files.write.parquet(f"{version}/written_files")
+    exports.set_aside_superseded(f"{exports.path}_superseded")
     return target
 
 

@@ -70,10 +70,10 @@ def profile_edges(edges: DataFrame) -> DataFrame:
     return profiled.withColumn("status", status)
 
 
-def list_rated_edges(classes: DataFrame, bridge: DataFrame) -> DataFrame:
+def list_rated_edges(edges: DataFrame) -> DataFrame:
     """Profile the rated edges, repeats counted, and number them by international code as text."""
     order = [F.asc_nulls_last("isic"), "row_no", "bridge_row_no"]
-    profiled = profile_edges(rated_edges(classes, bridge))
+    profiled = profile_edges(edges)
     return number_rows(profiled, order, "sort_pos", EDITION).select(
         *EDITION,
         "sort_pos",
@@ -111,8 +111,17 @@ def classify_groups(
     division, else that of the exceptions. Several edges to a group give it several rows.
     """
     edges = rated_edges(classes, bridge).select(*EDGE, "ocde_class")
+    return classify_by_edges(manufacturing_groups(wide), edges, exceptions, aliases)
+
+
+def classify_by_edges(
+    groups: DataFrame,
+    edges: DataFrame,
+    exceptions: Sequence[Rule] = EXCEPTION_RULES,
+    aliases: RuleLists = ALIAS_RULES,
+) -> DataFrame:
+    """Do the work of ``classify_groups`` on groups and rated edges that the caller has stored."""
     typical = one_to_one_edges(edges, "isic", "cnae", EDITION)
-    groups = manufacturing_groups(wide)
     evidence = _fallback(groups, edges, typical, exceptions)
     if not aliases:
         return evidence
@@ -120,16 +129,13 @@ def classify_groups(
 
 
 def classify_groups_strictly(
-    wide: DataFrame,
-    classes: DataFrame,
-    bridge: DataFrame,
-    exceptions: Sequence[Rule] = EXCEPTION_RULES,
+    wide: DataFrame, edges: DataFrame, exceptions: Sequence[Rule] = EXCEPTION_RULES
 ) -> DataFrame:
     """Give each manufacturing group exactly one row, trusting only one-to-one edges.
 
     Unlike in the published method, a row typed twice does not make an edge ambiguous.
     """
-    edges = rated_edges(classes, bridge).select(*EDGE, "ocde_class").dropna().distinct()
+    edges = edges.select(*EDGE, "ocde_class").dropna().distinct()
     typical = one_to_one_edges(edges, "isic", "cnae", EDITION)
     groups = (
         manufacturing_groups(wide)

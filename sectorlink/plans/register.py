@@ -20,7 +20,7 @@ from sectorlink.plans.rule_data import (
     NATIONAL_LEVELS,
 )
 from sectorlink.plans.sheets import CODE, EDITION, listed_codes
-from sectorlink.sources.store import KeyedTable, StoredTable
+from sectorlink.sources.store import KeyedTable
 from sectorlink.workspace import run_together
 
 UNIT_YEAR = ["establishment_id", "ref_year"]
@@ -68,7 +68,7 @@ class StoredRegister:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.current = KeyedTable(spark, f"{folder}/current", UNIT_YEAR)
-        self.ledger = StoredTable(spark, f"{folder}/ledger")
+        self.ledger = KeyedTable(spark, f"{folder}/ledger", [*UNIT_YEAR, "filing_id"])
 
     def merge(self, filings: DataFrame) -> None:
         """Merge one batch, rewriting only the establishments and years that it touches.
@@ -79,11 +79,11 @@ class StoredRegister:
         columns = [*UNIT_YEAR, "filed_at", *REGISTER_COLUMNS]
         batch = clean_filings(filings).select(*columns)
         new_ids = batch.select(*UNIT_YEAR, "filing_id").distinct()
-        touched = batch.select(*UNIT_YEAR).distinct()
+        touched = batch.select(*UNIT_YEAR)
         if self.current.exists():
-            batch = stack([batch, equi_join(self.current.read(), touched, UNIT_YEAR, "semi")])
+            batch = stack([batch, self.current.read_matching(touched)])
         if self.ledger.exists():
-            seen = equi_join(self.ledger.read(), touched, UNIT_YEAR, "semi")
+            seen = self.ledger.read_matching(touched)
             new_ids = equi_join(new_ids, seen, new_ids.columns, "anti")
             # Ledger rows have no time, so they are counted but never win.
             batch = stack([batch, seen])

@@ -5,18 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from sectorlink.functions.logic import any_of
 from sectorlink.operators.columns import stack
+from sectorlink.operators.rules import RuleLists
 from sectorlink.plans.crosswalk import crosswalk_mappings, link_codes
-from sectorlink.plans.intensity import classify_groups
-from sectorlink.plans.layouts import NEEDED_KINDS
-from sectorlink.plans.sheets import CLEANERS, EDITION, SHEET_ROW
-from sectorlink.plans.uploads import OK, Delivery, named_data_rows, rejected_files
+from sectorlink.plans.intensity import classify_by_edges, manufacturing_groups, rated_edges
+from sectorlink.plans.rule_data import ALIAS_RULES, NATIONAL_LEVELS
+from sectorlink.plans.sheets import EDGE, EDITION
 from sectorlink.sources.store import StoredTable
-from sectorlink.sources.workbooks import read_listed_files, workbook_table, write_named_workbooks
-from sectorlink.workspace import materialize, run_together
+from sectorlink.workspace import materialize, materialize_together
 
 LONG = "crosswalk_long"
 WIDE = "crosswalk_wide"
@@ -26,13 +23,29 @@ EVIDENCE = "intensity_by_group"
 SheetSource = Callable[[str], DataFrame]
 
 
-def build_evidence(sheet: SheetSource) -> DataFrame:
-    """Classify the manufacturing groups of every edition."""
-    return classify_groups(sheet("wide"), sheet("classes"), sheet("bridge"))
+def build_evidence(sheet: SheetSource, aliases: RuleLists = ALIAS_RULES) -> DataFrame:
+    """Classify the manufacturing groups of every edition.
+
+    The rules read the groups and the rated edges several times, so both are stored first.
+    """
+    edges = rated_edges(sheet("classes"), sheet("bridge")).select(*EDGE, "ocde_class")
+    stored = materialize_together(manufacturing_groups(sheet("wide")), edges)
+    return classify_by_edges(*stored, aliases=aliases)
+
+
+def with_stored_mappings(sheet: SheetSource) -> SheetSource:
+    """Cut and clean the accounts sheets and the bridges once, for all that a crosswalk asks."""
+    bridge = sheet("bridge").drop("cnae_descr", *NATIONAL_LEVELS)
+    stored = dict(zip(["accounts", "bridge"], materialize_together(sheet("accounts"), bridge)))
+    return lambda kind: stored[kind] if kind in stored else sheet(kind)
 
 
-def build_crosswalk(sheet: SheetSource, evidence: DataFrame) -> DataFrame:
-    """Build the long crosswalk of every edition. ``row_no`` is the code's place in the taxonomy."""
+def build_crosswalk(sheet: SheetSource, evidence: DataFrame | None = None) -> DataFrame:
+    """Build the long crosswalk of every edition. ``row_no`` is the code's place in the taxonomy.
+
+    The keys of each mapping are counted before the join, so pass ``with_stored_mappings``.
+    """
+    evidence = materialize(build_evidence(sheet)) if evidence is None else evidence
     mappings = crosswalk_mappings(sheet("accounts"), sheet("bridge"), evidence)
     return link_codes(sheet("long"), mappings)
 
@@ -40,13 +53,15 @@ def build_crosswalk(sheet: SheetSource, evidence: DataFrame) -> DataFrame:
 class TableRelease:
     """The three outputs as stored tables, published by a run that can stop and resume.
 
-    A table is committed together with the label of its release, so the tables themselves record
-    which work is done. A new label publishes anew, and readers keep the old table until then.
+    Each table is built in ``n_parts`` parts, each of some of the editions, which are committed with
+    the label of their release. So the tables themselves record which work is done. A new label
+    publishes anew, and readers keep an old table until all parts of the new one are there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_parts: int = 2):
         names = EVIDENCE, WIDE, LONG
         self.tables = {name: StoredTable(spark, f"{folder}/{name}") for name in names}
+        self.n_parts = n_parts
 
     def pending(self, label: str) -> list[str]:
         """List the tables that the release with this label has not committed yet."""
@@ -54,16 +69,23 @@ class TableRelease:
 
     def publish(self, sheet: SheetSource, label: str, max_tables: int | None = None) -> list[str]:
         """Commit the pending tables, or stop after ``max_tables``. Return those written."""
-        builders = {
-            EVIDENCE: lambda: build_evidence(sheet),
-            WIDE: lambda: sheet("wide"),
-            LONG: lambda: build_crosswalk(sheet, self.tables[EVIDENCE].read()).drop("row_no"),
-        }
         names = self.pending(label)[:max_tables]
         for name in names:
-            self.tables[name].replace(builders[name](), label)
+            build = partial(self._build_part, name, sheet)
+            self.tables[name].replace_in_parts(build, self.n_parts, label)
         return names
 
+    def _build_part(self, name: str, sheet: SheetSource, number: int) -> DataFrame:
+        in_part = F.pmod(F.hash(*EDITION), F.lit(self.n_parts)) == number
+
+        def own(kind: str) -> DataFrame:
+            return sheet(kind).where(in_part)
+
+        if name == LONG:
+            evidence = self.tables[EVIDENCE].read().where(in_part)
+            return build_crosswalk(with_stored_mappings(own), evidence).drop("row_no")
+        return build_evidence(own) if name == EVIDENCE else own("wide")
+
     def inventory(self) -> DataFrame:
         """Count the stored rows, and those with a class, per edition and output."""
         rows = stack(
@@ -73,76 +95,3 @@ class TableRelease:
         return rows.groupBy(*EDITION, "output_name").agg(
             F.count("*").alias("n_rows"), F.count("ocde_class").alias("n_classified")
         )
-
-
-def delivery_status(inspected: DataFrame) -> DataFrame:
-    """Tell per edition which needed kinds lack a sound file, or since when none does.
-
-    This is one aggregation with a fixed-size state per edition, so it works on a stream as well.
-    """
-    sound = F.col("status") == OK
-    arrivals = {
-        kind: F.min(F.when(sound & (F.col("file_kind") == kind), F.col("received_at")))
-        for kind in NEEDED_KINDS
-    }
-    missing = F.array(*(F.when(first.isNull(), kind) for kind, first in arrivals.items()))
-    incomplete = any_of(first.isNull() for first in arrivals.values())
-    return inspected.groupBy(*EDITION).agg(
-        F.count("*").alias("n_files"),
-        F.count_if(~sound).alias("n_rejected"),
-        F.array_compact(missing).alias("missing_kinds"),
-        F.when(~incomplete, F.greatest(*arrivals.values())).alias("ready_at"),
-    )
-
-
-def release_workbooks(uploads: DataFrame, folder: str) -> DataFrame:
-    """Turn delivered files into three workbooks per complete edition, and read the long ones back.
-
-    Under ``folder``, the workbooks are ``workbooks/<edition>/<output>.xlsx``, written over those of
-    an earlier run. The tables ``rejected_files`` and ``incomplete_editions`` say what was left out.
-    """
-    spark = uploads.sparkSession
-    delivery = Delivery(uploads)
-    status = delivery_status(delivery.inspected)
-    complete = status.dropna(subset=[*EDITION, "ready_at"]).select(*EDITION)
-    rows = delivery.rows_by_kind(delivery.chosen.join(complete, EDITION), NEEDED_KINDS)
-    sheets = {
-        kind: CLEANERS[kind](named_data_rows(rows[kind], kind).drop("upload_id")) for kind in rows
-    }
-    evidence = materialize(build_evidence(sheets.get))
-    crosswalk = build_crosswalk(sheets.get, evidence)
-    outputs = {LONG: crosswalk, WIDE: sheets["wide"], EVIDENCE: evidence}
-    reports = {
-        "rejected_files": rejected_files(uploads.drop("payload"), delivery.inspected),
-        "incomplete_editions": status.where(F.isnull("ready_at")).drop("ready_at"),
-    }
-    writes = [partial(_write_output, outputs[name], name, complete, folder) for name in outputs]
-    writes += [
-        partial(StoredTable(spark, f"{folder}/{name}").replace, report)
-        for name, report in reports.items()
-    ]
-    long_files, *_ = run_together(spark, writes)
-    return _read_long_output(long_files, folder, crosswalk.drop(*SHEET_ROW).schema)
-
-
-def _write_output(table: DataFrame, name: str, editions: DataFrame, folder: str) -> DataFrame:
-    """Write one output's workbooks and list the files. Rows that have a ``row_no`` follow it.
-
-    An edition's rows derive from single workbooks, which keeps each of its outputs to one task.
-    """
-    stem = F.concat_ws("/", "edition_id", F.lit(name)).alias("stem")
-    files = write_named_workbooks(
-        table.select("*", stem),
-        editions.select(stem),
-        f"{folder}/workbooks",
-        columns=table.drop(*SHEET_ROW).columns,
-        order=table.drop(*EDITION).columns,
-    )
-    return StoredTable(table.sparkSession, f"{folder}/written_files/{name}").replace(files).read()
-
-
-def _read_long_output(listing: DataFrame, folder: str, schema: StructType) -> DataFrame:
-    files = read_listed_files(listing, f"{folder}/workbooks", f"{LONG}*.xlsx")
-    edition = F.substring_index("file", "/", 1).cast("long").alias("edition_id")
-    rows = workbook_table(files, schema).select(edition, *schema.names)
-    return rows.dropna(how="all", subset=schema.names)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlink.functions.codes import clean_code
-from sectorlink.functions.logic import in_set
+from sectorlink.functions.logic import any_of, in_set
 from sectorlink.operators.asof import as_of_join
 from sectorlink.operators.joins import equi_join, lookup
 from sectorlink.plans.sheets import PRODUCT
@@ -13,6 +13,9 @@ from sectorlink.sources.store import StoredTable
 FLOWS = ("export", "import")
 ACCEPTED = "accepted"
 
+LINE_COLUMNS = ["line_id", "edition_id", "establishment_id", "trade_date", "flow", "ncm"]
+CLASS_COLUMNS = ["isic", "ocde_class"]
+
 _MICROSECONDS_PER_DAY = 86_400_000_000
 _AS_OF_SLICE_DAYS = 512
 
@@ -63,37 +66,50 @@ def sum_exports(lines: DataFrame, *keys: str) -> DataFrame:
     return sum_lines(lines.where(F.col("flow") == "export"), *keys)
 
 
+def classify_lines(lines: DataFrame, product_classes: DataFrame) -> DataFrame:
+    """Append the international class and the R&D-intensity class of each line's product."""
+    return lookup(lines, product_classes.select(*PRODUCT, *CLASS_COLUMNS), PRODUCT)
+
+
 class StoredTradeLines:
     """Loaded customs lines, partitioned by status and, if accepted, by year.
 
     The rejected partitions are the quarantine, so one commit stores a load and its rejects.
     """
 
-    _OWN = ("line_id", "edition_id", "establishment_id", "trade_date", "flow", "ncm")
-
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(spark, folder, partition_by=["status", "trade_year"])
 
     def load(self, lines: DataFrame, product_classes: DataFrame) -> None:
         """Validate, classify and store the lines that are not stored yet."""
-        fresh = describe_lines(lines).select(*self._OWN, "value_cents").distinct()
-        if self.table.exists():
-            # Narrowing the stored ids first lets a small load pass without shuffling the table.
-            offered = lines.select("line_id").distinct()
-            seen = equi_join(self.table.read().select("line_id"), offered, ["line_id"], "semi")
-            fresh = equi_join(fresh, seen, ["line_id"], "anti")
         status = (
             F.when(~_has_valid_flow(), "bad_flow")
             .when(_has_valid_value(), ACCEPTED)
             .otherwise("bad_value")
         )
         place = {"status": status, "trade_year": F.when(status == ACCEPTED, F.year("trade_date"))}
-        classes = product_classes.select(*PRODUCT, "isic", "ocde_class")
-        self.table.append(lookup(fresh, classes, PRODUCT).withColumns(place))
+        fresh = describe_lines(lines).select(*LINE_COLUMNS, "value_cents").distinct()
+        if self.table.exists():
+            seen = self.stored_among(lines.withColumns(place))
+            fresh = equi_join(fresh, seen, ["line_id"], "anti")
+        classified = classify_lines(fresh, product_classes).withColumns(place)
+        self.table.append(classified.hint("rebalance", *place))
+
+    def stored_among(self, lines: DataFrame) -> DataFrame:
+        """Give the ids of those ``lines``, each with its status and year, that are stored already.
+
+        Copies agree in every column, so only the partitions of these lines are read. Narrowing the
+        stored ids to theirs lets a small load pass without shuffling the table.
+        """
+        status, year = map(F.col, self.table.partition_by)
+        places = lines.select(status, year).distinct().collect()
+        tests = [(status == name) & year.eqNullSafe(number) for name, number in places]
+        stored = self.table.read().where(any_of([F.lit(False), *tests])).select("line_id")
+        return equi_join(stored, lines.select("line_id").distinct(), ["line_id"], "semi")
 
     def read(self) -> DataFrame:
         """Scan all stored lines with their status."""
-        return self.table.read().select(*self._OWN, "isic", "ocde_class", "value_cents", "status")
+        return self.table.read().select(*LINE_COLUMNS, *CLASS_COLUMNS, "value_cents", "status")
 
     def accepted(self) -> DataFrame:
         """Scan the accepted lines. A filter on ``trade_year`` reads only that year's files."""

@@ -1,6 +1,7 @@
 """Delivered files: decoding them, checking them against their layouts and landing them."""
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,15 @@ from sectorlink.operators.joins import equi_join
 from sectorlink.plans.layouts import CSV_KIND, LAYOUTS, PRODUCTS, by_kind, footer_rows, skip_rows
 from sectorlink.plans.sheets import EDITION, SHEET_ROW
 from sectorlink.sources.delimited import csv_header, csv_rows, csv_table, is_readable
-from sectorlink.sources.files import data_rows, is_header, read_files, spread_if_small, with_header
+from sectorlink.sources.files import (
+    cells_by_header,
+    data_rows,
+    is_header,
+    read_files,
+    read_flat_folder,
+    spread_for_decoding,
+    with_header,
+)
 from sectorlink.sources.store import KeyedTable
 from sectorlink.sources.tables import read_table, table_path
 from sectorlink.sources.workbooks import workbook_rows
@@ -24,6 +33,7 @@ from sectorlink.workspace import materialize, run_together
 
 OK = "ok"
 SHEET = ["edition_id", "file_kind"]
+ARRIVAL_ORDER = ["received_at", "upload_id"]
 
 _UPLOAD_DETAILS = [*SHEET, "received_at"]
 _DELIVERY_PATH = r"/(\d+)/([a-z]+)[/.][^/]+$"
@@ -37,7 +47,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """
     table = table_path(folder, "uploads")
     if SharedPath(spark, table).exists():
-        return spread_if_small(read_table(spark, folder, "uploads"), table, "upload_id")
+        return spread_for_decoding(read_table(spark, folder, "uploads"), table, "upload_id")
     return read_files(spark, folder).select(
         F.xxhash64("path").alias("upload_id"),
         F.regexp_extract("path", _DELIVERY_PATH, 1).try_cast("long").alias("edition_id"),
@@ -48,6 +58,33 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_named_files(
+    spark: SparkSession, folder: str, edition: int | Column, patterns: Mapping[str, str]
+) -> DataFrame:
+    """Read a flat folder of files under their own names as a table of uploads.
+
+    ``patterns`` gives each kind a pattern for the whole file name, in which ``*`` is any text and
+    ``?`` any one character. The first that fits counts, and a file that fits none has no kind. For
+    many editions at once, ``folder`` can be a glob and ``edition`` an expression over ``path``.
+    """
+    if unknown := patterns.keys() - LAYOUTS.keys():
+        raise ValueError(f"The kinds of file are {list(LAYOUTS)}, not {sorted(unknown)}")
+    name = F.substring_index("path", "/", -1)
+    wildcards = {"*": "%", "?": "_"}
+    tests = (
+        (name.like(re.sub(r"[*?%_\\]", lambda c: wildcards.get(c[0], f"\\{c[0]}"), pattern)), kind)
+        for kind, pattern in patterns.items()
+    )
+    return read_flat_folder(spark, folder).select(
+        F.xxhash64("path").alias("upload_id"),
+        F.lit(edition).cast("long").alias("edition_id"),
+        case_when(tests).alias("file_kind"),
+        name.alias("file_name"),
+        F.col("modified_at").alias("received_at"),
+        "payload",
+    )
+
+
 def workbook_uploads(uploads: DataFrame, *columns: str) -> DataFrame:
     """Keep the uploads that should be workbooks, with their id, these columns and the bytes."""
     return uploads.where(F.col("file_kind") != CSV_KIND).select("upload_id", *columns, "payload")
@@ -62,8 +99,7 @@ def cut_tables(uploads: DataFrame) -> DataFrame:
     rows = workbook_rows(workbook_uploads(uploads, "file_kind"))
     titles = skip_rows()
     data = data_rows(with_header(rows, "upload_id", titles), titles, footer_rows())
-    cells = F.transform(F.map_keys("header"), lambda col_no: F.try_element_at("cells", col_no))
-    return data.select("upload_id", "file_kind", "row_no", cells.alias("cells"))
+    return data.select("upload_id", "file_kind", "row_no", cells_by_header().alias("cells"))
 
 
 def name_headers(uploads: DataFrame) -> DataFrame:
@@ -120,7 +156,7 @@ def inspect_files(rows: DataFrame) -> DataFrame:
     n_rows = F.greatest(last - row_no - footer_rows(), F.lit(0))
     return (
         rows.withColumn("skip_rows", skip_rows())
-        .where(row_no.isNull() | is_header(titles) | ((row_no == last) & (last <= titles)))
+        .where(_tells_status(titles))
         .withColumn("names", by_kind(lambda layout: layout.respell(F.map_values("cells"))))
         .withColumn("status", status)
         .select(
@@ -133,6 +169,21 @@ def inspect_files(rows: DataFrame) -> DataFrame:
     )
 
 
+def _tells_status(titles: Column) -> Column:
+    row_no, last = F.col("row_no"), F.col("last_row_no")
+    return row_no.isNull() | is_header(titles) | ((row_no == last) & (last <= titles))
+
+
+def read_by_layout(uploads: DataFrame, kind: str) -> DataFrame:
+    """Read the data rows of all workbooks of one kind, with the columns that each header shows."""
+    layout, header = LAYOUTS[kind], F.col("header")
+    rows = workbook_rows(workbook_uploads(uploads.where(F.col("file_kind") == kind)))
+    column_nos = layout.locate(header, layout.respell(F.map_values(header)))
+    located = with_header(rows, "upload_id", layout.skip_rows).withColumn("column_nos", column_nos)
+    data = data_rows(located, layout.skip_rows, layout.footer_rows)
+    return data.select("upload_id", "row_no", *_cells_as(layout.columns, F.col("column_nos")))
+
+
 def rejected_files(uploads: DataFrame, inspected: DataFrame) -> DataFrame:
     """List the uploads that failed inspection, as received, with the ``reason``."""
     failed = inspected.where(F.col("status") != OK)
@@ -140,20 +191,30 @@ def rejected_files(uploads: DataFrame, inspected: DataFrame) -> DataFrame:
 
 
 class Delivery:
-    """A set of uploads, decoded once, with the latest sound file chosen per edition and kind."""
+    """A set of uploads, decoded once, with one sound file chosen per edition and kind.
 
-    def __init__(self, uploads: DataFrame):
-        self.rows = materialize(decode_uploads(uploads))
-        self.inspected = materialize(inspect_files(self.rows))
+    The last in ``order`` is chosen. All files are inspected, but cells are kept only for ``kinds``.
+    """
+
+    def __init__(
+        self,
+        uploads: DataFrame,
+        kinds: Sequence[str] = tuple(LAYOUTS),
+        order: Sequence[str] = tuple(ARRIVAL_ORDER),
+    ):
+        wanted = F.col("file_kind").isin(*kinds) | _tells_status(skip_rows())
+        self._rows = materialize(decode_uploads(uploads).where(wanted), partition_by=["file_kind"])
+        self.inspected = materialize(inspect_files(self._rows))
         sound = self.inspected.where(F.col("status") == OK)
-        self.chosen = latest_per_key(sound, SHEET, ["received_at", "upload_id"])
+        if further := [name for name in order if name not in sound.columns]:
+            sound = sound.join(uploads.select("upload_id", *further), "upload_id")
+        self.chosen = latest_per_key(sound, SHEET, order)
 
-    def rows_by_kind(self, files: DataFrame, kinds: Iterable[str]) -> dict[str, DataFrame]:
-        """Split the sheet rows of some inspected files by kind, each with its ``column_nos``."""
-        picked = equi_join(self.rows, files.select("upload_id", "column_nos"), ["upload_id"])
-        wanted = picked.where(F.col("file_kind").isin(*kinds))
-        stored = materialize(wanted, partition_by=["file_kind"])
-        return {kind: stored.where(F.col("file_kind") == kind) for kind in kinds}
+    def rows_of(self, files: DataFrame, kind: str) -> DataFrame:
+        """Give the sheet rows of some inspected files of one kind, each with its ``column_nos``."""
+        of_kind = F.col("file_kind") == kind
+        located = files.where(of_kind).select("upload_id", "column_nos")
+        return equi_join(self._rows.where(of_kind), located, ["upload_id"])
 
 
 def _cells_as(names: Iterable[str], column_nos: Column) -> list[Column]:
@@ -180,11 +241,15 @@ def as_stored_sheet(rows: DataFrame, kind: str) -> DataFrame:
 
 
 class SheetStore:
-    """The seven tables of stored sheets. Each row names the upload it came from, if any."""
+    """The tables of stored sheets. Each row names the upload it came from, if any.
+
+    Beside them lies a ledger of when each landed file was received, even one without data rows.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, kinds: Sequence[str] = tuple(LAYOUTS)):
         self.spark = spark
-        self.tables = {kind: KeyedTable(spark, f"{folder}/raw_{kind}", EDITION) for kind in LAYOUTS}
+        self.tables = {kind: KeyedTable(spark, f"{folder}/raw_{kind}", EDITION) for kind in kinds}
+        self.ledger = KeyedTable(spark, f"{folder}/landed_files", SHEET)
 
     def start_from(self, sheets: Mapping[str, DataFrame]) -> None:
         """Copy in the sheets on file, except into tables that an earlier run has filled."""
@@ -196,15 +261,27 @@ class SheetStore:
 
         run_together(self.spark, [partial(copy, kind) for kind in sheets])
 
-    def land(self, delivery: Delivery) -> None:
-        """Let each chosen file replace its edition's whole sheet, even if it has no data rows."""
-        rows = delivery.rows_by_kind(delivery.chosen, self.tables)
+    def land(self, delivery: Delivery) -> DataFrame:
+        """Let each chosen file replace its edition's whole sheet, unless a later file has landed.
+
+        Return the files that did. The ledger is written first, and a file that it names is landed
+        again, so repeating a delivery repairs a run that stopped.
+        """
+        files = delivery.chosen.where(F.col("file_kind").isin(*self.tables))
+        if self.ledger.exists():
+            arrival = F.struct(*ARRIVAL_ORDER)
+            landed = self.ledger.read_matching(files.select(*SHEET))
+            landed = landed.select(*SHEET, arrival.alias("landed"))
+            files = equi_join(files, landed, SHEET, "anti", condition=F.col("landed") > arrival)
+        files = materialize(files)
+        self.ledger.upsert(files.select(*SHEET, *ARRIVAL_ORDER))
 
         def replace(kind: str) -> None:
-            first_rows = rows[kind].where(F.col("previous_row_no") == 0)
-            self.tables[kind].upsert(as_stored_sheet(rows[kind], kind), cleared=first_rows)
+            sheets = as_stored_sheet(delivery.rows_of(files, kind), kind)
+            self.tables[kind].upsert(sheets, cleared=files.where(F.col("file_kind") == kind))
 
         run_together(self.spark, [partial(replace, kind) for kind in self.tables])
+        return files
 
     def inventory(self) -> DataFrame:
         """Count the stored rows of each edition and kind."""

@@ -11,33 +11,63 @@ An empty or unreadable file has one row with a null ``row_no``. Since every row
 neighbour and the end of its file, headers, blank rows and footers are found without a shuffle.
 """
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorlink.filesystem import SharedPath
+from sectorlink.operators.columns import stack
 
 SHEET_ROW_SCHEMA = (
     "last_row_no bigint, row_no bigint, previous_row_no bigint, cells map<int,string>"
 )
 
-_SMALL_BYTES = 32 << 20
-_BYTES_PER_TASK = 100 << 10
+_MIN_TASK_BYTES = 100 << 10
+_MAX_TASK_BYTES = 16 << 20
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Read the files under a folder, at any depth: ``path``, ``modified_at`` and ``payload``."""
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(str(folder), format="binaryFile").select(
+    return _as_files(reader.load(str(folder), format="binaryFile"))
+
+
+def read_file_versions(spark: SparkSession, *paths: str) -> DataFrame:
+    """List the files at or under some paths, unread: ``path``, ``modified_at`` and ``length``."""
+    files = spark.read.options(recursiveFileLookup=True).load(list(paths), format="binaryFile")
+    return files.select("path", F.col("modificationTime").alias("modified_at"), "length")
+
+
+def read_flat_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files right in a folder, or in all that a glob matches, as ``read_files`` does.
+
+    Spark's reader skips files without a byte, so those are added from its listing.
+    """
+    found = _as_files(spark.read.load(str(folder), format="binaryFile"))
+    listed = pa.table({"path": pa.array(map(unquote, found.inputFiles()), pa.string())})
+    path = F.regexp_replace("path", "^file:/+", "file:/")
+    empty = spark.createDataFrame(listed).select(path.alias("path")).join(found, "path", "anti")
+    return found.unionByName(empty, allowMissingColumns=True)
+
+
+def _as_files(binary_files: DataFrame) -> DataFrame:
+    return binary_files.select(
         "path", F.col("modificationTime").alias("modified_at"), F.col("content").alias("payload")
     )
 
 
-def spread_if_small(files: DataFrame, path: str, key: str) -> DataFrame:
-    """Share out a few megabytes of files, which Spark would leave to one or two tasks to decode."""
+def spread_for_decoding(files: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal the files stored at ``path`` to all cores, in tasks of a few megabytes.
+
+    Decoding a byte takes some hundred times as long as shuffling it, so the splits of a scan would
+    make tasks that are too few and too long.
+    """
     spark = files.sparkSession
     _, n_bytes = SharedPath(spark, path).size()
-    n_tasks = min(n_bytes // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return files.repartition(n_tasks, key) if n_tasks > 1 and n_bytes < _SMALL_BYTES else files
+    busy_cores = min(n_bytes // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return files.repartition(max(busy_cores, n_bytes // _MAX_TASK_BYTES + 1), key)
 
 
 def is_header(skip_rows: Column | int) -> Column:
@@ -55,6 +85,26 @@ def with_header(rows: DataFrame, file: str, skip_rows: Column | int = 0) -> Data
     return rows.withColumn("header", header.over(so_far))
 
 
+def cells_by_header() -> Column:
+    """List the cell, or null, that a row has below each cell of its ``header``."""
+    return F.transform(F.map_keys("header"), lambda col_no: F.try_element_at("cells", col_no))
+
+
+def under_header(rows: DataFrame, file: str, skip_rows: Column | int = 0) -> DataFrame:
+    """Keep the header and the data rows of each file, with ``cells`` as one entry per header cell.
+
+    ``record_no`` is 0 for the header and counts on from there, blank rows included.
+    """
+    headed = with_header(rows, file, skip_rows)
+    kept = stack([headed.where(is_header(skip_rows)), data_rows(headed, skip_rows)])
+    columns = {
+        "record_no": F.col("row_no") - F.min("row_no").over(Window.partitionBy(file)),
+        "column_names": F.map_values("header"),
+        "cells": cells_by_header(),
+    }
+    return kept.withColumns(columns).drop("header", "row_no", "previous_row_no", "last_row_no")
+
+
 def data_rows(
     rows: DataFrame, skip_rows: Column | int = 0, footer_rows: Column | int = 0
 ) -> DataFrame:

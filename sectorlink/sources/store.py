@@ -8,24 +8,29 @@ the table it is updating. Each table takes one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sectorlink.filesystem import SharedPath
 from sectorlink.operators.columns import quoted, stack
-from sectorlink.operators.joins import left_join
+from sectorlink.operators.joins import equi_join, left_join
 
-# A keyed table is rewritten in one piece when this many upserts lie on top of its full batch.
+# A bucket of a keyed table is rewritten in one piece when it is spread over more batches than this.
 COMPACT_AFTER = 32
 
+# How many buckets a new keyed table gets. Aim at a few gigabytes each.
+BUCKETS_SETTING = "spark.sectorlink.store.buckets"
+DEFAULT_BUCKETS = 8
+
 _BATCH = "stored_batch"
+_BUCKET = "stored_bucket"
 _CLEARED = "stored_as_cleared"
-_BOOKKEEPING = (_BATCH, _CLEARED)
+_PART = "stored_part"
 _MARKER = "_COMMITTED"
 _LABEL = r"[A-Za-z0-9_-]*"
 _FOLDER_NAME = re.compile(rf"{_BATCH}=(\d+)-(full|change)-[0-9a-f]+-?({_LABEL})")
@@ -74,11 +79,21 @@ class BatchFolders:
 
     def superseded_folders(self) -> list[str]:
         """List the committed folders that new readers ignore, for a retention policy to expire."""
-        return [batch.folder for batch in self._newest_first()][len(self.current_folders()) :]
+        current = self.current_folders()
+        return [batch.folder for batch in self._newest_first() if batch.folder not in current]
+
+    def set_aside_superseded(self, folder: str) -> None:
+        """Move the superseded batches, and those of failed writes, into another folder."""
+        current = self.current_folders()
+        for name in SharedPath(self.spark, self.path).names():
+            if _FOLDER_NAME.fullmatch(name) and f"{self.path}/{name}" not in current:
+                SharedPath(self.spark, f"{self.path}/{name}").move_into(folder)
 
     @contextmanager
-    def new_batch(self, full: bool = True, label: str = "", note: str = "") -> Iterator[str]:
-        """Yield a new folder to write to, and commit it unless the block raises."""
+    def new_batch(
+        self, full: bool = True, label: str = "", note: dict | None = None
+    ) -> Iterator[str]:
+        """Yield a new folder to write to. Unless the block raises, commit it with ``note``."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label holds only letters, digits, '_' and '-', not {label!r}")
         number = next((batch.number for batch in self._newest_first()), 0) + 1
@@ -87,18 +102,16 @@ class BatchFolders:
         parts = filter(None, [f"{number:010}", kind, uuid.uuid4().hex[:8], label])
         folder = f"{self.path}/{_BATCH}={'-'.join(parts)}"
         yield folder
-        SharedPath(self.spark, f"{folder}/{_MARKER}").create_text(note)
+        SharedPath(self.spark, f"{folder}/{_MARKER}").create_text(json.dumps(note))
 
 
 class StoredTable(BatchFolders):
     """A Parquet table that is replaced or appended to, one whole batch at a time.
 
     The marker of a batch holds the schema, since a batch without rows may have no files, and the
-    keys of a ``KeyedTable``. So any stored table can be read by its path alone.
+    layout of a ``KeyedTable``. So any stored table can be read by its path alone.
     """
 
-    keys: Sequence[str] = ()
-
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, path)
         self.partition_by = list(partition_by)
@@ -111,23 +124,65 @@ class StoredTable(BatchFolders):
         """Add ``rows`` to the table."""
         return self._write(rows, False, label)
 
+    def replace_in_parts(self, build: Callable[[int], DataFrame], n_parts: int, label: str) -> Self:
+        """Make the parts that ``build`` gives by number the whole content of the table.
+
+        Each part is committed on its own, so a second attempt with the same ``label`` builds only
+        those that are missing. Readers see none of them until all are there.
+        """
+        names = [f"{_PART}={label}-{number}-of-{n_parts}" for number in range(n_parts)]
+        parts = [StoredTable(self.spark, f"{self.path}/{name}") for name in names]
+        for number, part in enumerate(parts):
+            if not part.exists():
+                part.replace(build(number), label)
+        with self.new_batch(True, label, {"parts": names}):
+            return self
+
     def read(self) -> DataFrame:
-        """Scan the table as it is now. Where there are upserts, only their keys are aggregated."""
-        folders = self.current_folders()
-        note = json.loads(SharedPath(self.spark, f"{folders[0]}/{_MARKER}").read_text())
-        schema, keys = StructType.fromJson(note["schema"]).add(_BATCH, "string"), note["keys"]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*folders)
-        if keys and len(folders) > 1:
-            upserts = reader.parquet(*folders[:-1])
-            newest = upserts.groupBy(*keys).agg(F.max(_BATCH).alias("_newest"))
+        """Scan the table as it is now."""
+        note = self._note()
+        if "parts" in note:
+            parts = (StoredTable(self.spark, f"{self.path}/{name}") for name in note["parts"])
+            return stack(part.read() for part in parts)
+        if "buckets" in note:
+            return self._read_buckets(note, range(len(note["buckets"])))
+        schema = StructType.fromJson(note["schema"])
+        return self._scan(schema, self.current_folders()).select(*map(quoted, schema.names))
+
+    def _note(self) -> dict:
+        newest = next(self._newest_first(), None)
+        if newest is None:
+            raise FileNotFoundError(f"Nothing has been committed to {self.path}")
+        return json.loads(SharedPath(self.spark, f"{newest.folder}/{_MARKER}").read_text())
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*schema]).add(_BATCH, "string"))
+        return reader.option("basePath", self.path).parquet(*folders)
+
+    def _read_buckets(self, note: dict, buckets: Sequence[int]) -> DataFrame:
+        """Scan buckets of a keyed table. Only the keys of upserts are aggregated."""
+        own, keys = StructType.fromJson(note["schema"]), note["keys"]
+        schema = StructType([*own]).add(_CLEARED, "boolean").add(_BUCKET, "integer")
+
+        def scan(batches: slice) -> DataFrame:
+            folders = [
+                f"{self.path}/{name}/{_BUCKET}={bucket}"
+                for bucket in buckets
+                for name in note["buckets"][bucket][batches]
+            ]
+            return self._scan(schema, folders).where(F.col(_BUCKET).isin(list(buckets)))
+
+        rows = scan(slice(None)).where(F.isnull(_CLEARED))
+        if any(len(note["buckets"][bucket]) > 1 for bucket in buckets):
+            newest = scan(slice(1, None)).groupBy(*keys).agg(F.max(_BATCH).alias("_newest"))
             is_current = F.coalesce("_newest", _BATCH) == F.col(_BATCH)
-            rows = left_join(rows, newest, keys).where(is_current & F.isnull(_CLEARED))
-        return rows.select(*(quoted(name) for name in schema.names if name not in _BOOKKEEPING))
+            rows = left_join(rows, newest, keys).where(is_current)
+        return rows.select(*map(quoted, own.names))
 
     def _write(self, rows: DataFrame, full: bool, label: str) -> Self:
-        note = json.dumps({"schema": rows.schema.jsonValue(), "keys": self.keys})
-        with self.new_batch(full, label, note) as folder:
+        if not full and self.exists() and self._note().keys() != {"schema"}:
+            raise ValueError(f"{self.path} is stored in buckets or parts, and takes no plain rows")
+        with self.new_batch(full, label, {"schema": rows.schema.jsonValue()}) as folder:
             rows.write.partitionBy(*self.partition_by).parquet(folder)
         return self
 
@@ -135,26 +190,66 @@ class StoredTable(BatchFolders):
 class KeyedTable(StoredTable):
     """A stored table in which a later batch supersedes all earlier rows with the same key.
 
-    A key may have one row (an establishment) or many (the sheet of an edition). An upsert writes
-    only the rows it is given, so its cost does not grow with the table.
+    A key may have one row (an establishment) or many (the sheet of an edition). Rows lie in
+    buckets, by a hash of their first key column, and the newest marker lists each bucket's batches.
+    An upsert writes only the rows it is given, and a merge reads and compacts only their buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self.keys = list(keys)
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """Scan the rows that equal a row of ``wanted``, which has at least the first key column."""
+        note = self._note()
+        buckets = wanted.select(self._bucket(len(note["buckets"]))).distinct().collect()
+        rows = self._read_buckets(note, [bucket for (bucket,) in buckets])
+        return equi_join(rows, wanted.distinct(), wanted.columns, "semi")
+
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None, label: str = "") -> Self:
         """Replace the rows of every key in ``rows``, and empty the other keys in ``cleared``."""
         if not self.exists():
             return self.replace(rows, label)
-        change = rows.withColumn(_CLEARED, F.lit(None).cast("boolean"))
-        if cleared is not None:
-            change = stack([change, cleared.select(*self.keys, F.lit(True).alias(_CLEARED))])
-        self._write(change, False, label)
-        if len(self.current_folders()) > COMPACT_AFTER:
-            self.replace(self.read(), label)
+        batches = self._commit(rows, cleared, self._note()["buckets"], label)
+        crowded = [bucket for bucket, names in enumerate(batches) if len(names) > COMPACT_AFTER]
+        if crowded:
+            others = [[] if bucket in crowded else names for bucket, names in enumerate(batches)]
+            self._commit(self._read_buckets(self._note(), crowded), None, others, label)
         return self
 
     def append(self, rows: DataFrame, label: str = "") -> Self:
         """Add ``rows``, which supersede the stored rows of their keys."""
         return self.upsert(rows, label=label)
+
+    def replace(self, rows: DataFrame, label: str = "") -> Self:
+        """Make ``rows`` the whole content, in as many buckets as ``BUCKETS_SETTING`` says."""
+        n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self._commit(rows, None, [[] for _ in range(n_buckets)], label)
+        return self
+
+    def current_folders(self) -> list[str]:
+        """List the newest batch and those that some bucket still reads, newest first."""
+        newest, *earlier = super().current_folders()
+        used = {f"{self.path}/{name}" for names in self._note()["buckets"] for name in names}
+        return [newest, *(folder for folder in earlier if folder in used)]
+
+    def _bucket(self, n_buckets: int) -> Column:
+        # Hashing the text keeps a number in its bucket whatever its integer type.
+        return F.pmod(F.hash(F.col(self.keys[0]).cast("string")), F.lit(n_buckets))
+
+    def _commit(
+        self, rows: DataFrame, cleared: DataFrame | None, batches: list[list[str]], label: str
+    ) -> list[list[str]]:
+        """Write a batch on top of each bucket's ``batches``, and return these with the new one."""
+        change = rows.withColumn(_CLEARED, F.lit(None).cast("boolean"))
+        if cleared is not None:
+            change = stack([change, cleared.select(*self.keys, F.lit(True).alias(_CLEARED))])
+        change = change.withColumn(_BUCKET, self._bucket(len(batches)))
+        note = {"schema": rows.schema.jsonValue(), "keys": self.keys, "buckets": batches}
+        with self.new_batch(not any(batches), label, note) as folder:
+            change.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(folder)
+            written = set(SharedPath(self.spark, folder).names())
+            for bucket, names in enumerate(batches):
+                if f"{_BUCKET}={bucket}" in written:
+                    names.append(folder.rpartition("/")[2])
+        return batches

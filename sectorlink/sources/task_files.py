@@ -19,6 +19,14 @@ def put_file(folder_uri: str, name: str, content: bytes) -> None:
     filesystem.move(draft, path)
 
 
+def move_file(folder_uri: str, name: str, new_name: str) -> None:
+    """Move a file within a folder, unless an earlier attempt has done so."""
+    filesystem, root = _open_folder(folder_uri)
+    if filesystem.get_file_info(f"{root}/{name}").is_file:
+        filesystem.create_dir(posixpath.dirname(f"{root}/{new_name}"))
+        filesystem.move(f"{root}/{name}", f"{root}/{new_name}")
+
+
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, location = uri.partition(":")
     if scheme == "file":

@@ -1,7 +1,7 @@
 """What runs on the executors to read and write workbooks, one Arrow batch at a time."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from sectorlink.sources import xlsx
 from sectorlink.sources.task_files import put_file
 
 _ROWS_PER_BATCH = 10_000
+_TEXT_PER_BATCH = 8 << 20
 _SHEET_ROW = pa.struct(
     [
         ("row_no", pa.int64()),
@@ -23,31 +24,47 @@ def decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the ``payload`` of each file by the rows of its first sheet."""
     for batch in batches:
         files = batch.drop_columns(["payload"])
-        pending, n_pending = [], 0
+        pending, load = [], 0.0
         for index, payload in enumerate(batch["payload"]):
-            chunks, last_row_no = _decode(payload.as_py())
-            for chunk in chunks or [pa.array([(None, None, None)], _SHEET_ROW)]:
+            chunks, last_row_no = _decode(payload.as_py() or b"")
+            for chunk in chunks:
                 pending.append((index, last_row_no, chunk))
-                n_pending += len(chunk)
-                if n_pending >= _ROWS_PER_BATCH:
+                load += max(len(chunk) / _ROWS_PER_BATCH, chunk.nbytes / _TEXT_PER_BATCH)
+                if load >= 1:
                     yield _assemble(files, pending)
-                    pending, n_pending = [], 0
+                    pending, load = [], 0.0
         if pending:
             yield _assemble(files, pending)
 
 
-def _decode(payload: bytes | None) -> tuple[list[pa.Array], int | None]:
-    """Hold a file's rows back until it has proved sound, since damage may show only at its end."""
-    chunks, last_row_no = [], 0
+def _decode(payload: bytes) -> tuple[Iterable[pa.Array], int | None]:
+    """Read a file to its end, where damage may show, and then stream its rows.
+
+    The first pass keeps one chunk of rows. Any further ones come from a second pass.
+    """
+    no_rows = pa.array([(None, None, None)], _SHEET_ROW)
     try:
-        for rows in batched(xlsx.read_rows(payload or b""), _ROWS_PER_BATCH):
-            numbers, cells = zip(*rows, strict=True)
-            previous = (last_row_no, *numbers[:-1])
-            chunks.append(pa.array(list(zip(numbers, previous, cells, strict=True)), _SHEET_ROW))
-            last_row_no = numbers[-1]
+        chunks = _chunks(payload)
+        first = last = next(chunks, no_rows)
+        for chunk in chunks:
+            last = chunk
     except xlsx.DAMAGE:
-        return [], None
-    return chunks, last_row_no
+        return [no_rows], None
+    further = () if last is first else islice(_chunks(payload), 1, None)
+    return chain([first], further), last[-1]["row_no"].as_py() or 0
+
+
+def _chunks(payload: bytes) -> Iterator[pa.Array]:
+    rows, n_characters, previous = [], 0, 0
+    for row_no, cells in xlsx.read_rows(payload):
+        rows.append((row_no, previous, cells))
+        n_characters += sum(len(text) for _, text in cells)
+        previous = row_no
+        if len(rows) == _ROWS_PER_BATCH or n_characters >= _TEXT_PER_BATCH:
+            yield pa.array(rows, _SHEET_ROW)
+            rows, n_characters = [], 0
+    if rows:
+        yield pa.array(rows, _SHEET_ROW)
 
 
 def _assemble(files: pa.RecordBatch, pending: Sequence[tuple]) -> pa.RecordBatch:
@@ -62,23 +79,31 @@ def _assemble(files: pa.RecordBatch, pending: Sequence[tuple]) -> pa.RecordBatch
 
 
 def encode_files(
-    batches: Iterable[pa.RecordBatch], folder_uri: str, header: Sequence[str], max_rows: int
+    batches: Iterable[pa.RecordBatch],
+    folder_uri: str,
+    header: Sequence[str] | None,
+    max_rows: int,
+    max_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Write runs of (file stem, is data, *values) to workbooks, and list the files written."""
+    """Write runs of (file stem, is data, *values) to workbooks, and list the files written.
+
+    Without a ``header``, the values come as one list, and a run's first row is its header.
+    """
     records = chain.from_iterable(
         zip(*(column.to_pylist() for column in batch.columns), strict=True) for batch in batches
     )
     for stem, run in groupby(records, key=lambda record: record[0]):
-        rows = (record[2:] for record in run if record[1])
-        for number, (content, n_rows) in enumerate(_fill_workbooks(header, rows, max_rows), 1):
+        rows = (record[2:] if header else record[2] for record in run if record[1])
+        workbooks = _fill_workbooks(header or next(rows), rows, max_rows, max_bytes)
+        for number, (content, n_rows) in enumerate(workbooks, 1):
             name = f"{stem}.xlsx" if number == 1 else f"{stem}.{number}.xlsx"
             put_file(folder_uri, name, content)
             yield pa.record_batch({"file": [name], "n_rows": [n_rows]})
 
 
 def _fill_workbooks(
-    header: Sequence[str], rows: Iterator[Sequence], max_rows: int
+    header: Sequence[str], rows: Iterator[Sequence], *limits: int
 ) -> Iterator[tuple[bytes, int]]:
-    yield xlsx.build_workbook(header, rows, max_rows)
+    yield xlsx.build_workbook(header, rows, *limits)
     for first in rows:
-        yield xlsx.build_workbook(header, chain([first], rows), max_rows)
+        yield xlsx.build_workbook(header, chain([first], rows), *limits)

@@ -18,6 +18,7 @@ from sectorlink.sources.files import (
     read_files,
     with_header,
 )
+from sectorlink.workspace import materialize
 
 # These modules travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -51,9 +52,9 @@ def workbook_table(
 ) -> DataFrame:
     """Read the data rows of workbooks into declared columns, after the file's own and ``row_no``.
 
-    Columns go by position. Given the column that identifies a file as ``by_name_within``, they are
-    found by header name instead, in any case and order. Types are never guessed, and a cell that
-    does not fit its declared type is null.
+    Columns go by position, from column A. Given the column that identifies a file as
+    ``by_name_within``, they are found by header name instead, in any case and order. Types are
+    never guessed, and a cell that does not fit its declared type is null.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = workbook_rows(files)
@@ -76,6 +77,7 @@ def write_workbooks(
     columns: Sequence[str],
     folder_by: str | None = None,
     max_rows: int = xlsx.MAX_ROWS,
+    max_bytes: int = xlsx.MAX_SHEET_BYTES,
 ) -> DataFrame:
     """Plan an export of any size without a shuffle: each task fills workbooks of its own.
 
@@ -88,7 +90,8 @@ def write_workbooks(
         value = F.url_encode(F.col(folder_by).cast("string"))
         stem = F.format_string(f"{folder_by}=%s/%s", value, stem)
     records = rows.select(stem.alias("_stem"), F.lit(True).alias("_is_data"), *columns)
-    return _encode(records.sortWithinPartitions("_stem", *columns), folder, columns, max_rows)
+    ordered = records.sortWithinPartitions("_stem", *columns)
+    return _encode(ordered, folder, columns, max_rows, max_bytes)
 
 
 def write_named_workbooks(
@@ -98,32 +101,50 @@ def write_named_workbooks(
     columns: Sequence[str],
     order: Sequence[str],
     max_rows: int = xlsx.MAX_ROWS,
+    max_bytes: int = xlsx.MAX_SHEET_BYTES,
 ) -> DataFrame:
     """Plan one workbook ``<stem>.xlsx`` for each ``stem`` of ``stems``, even one without rows.
 
     ``rows`` names its workbook in ``stem``. A workbook is one file, so one task streams its rows,
-    in ``order``; any beyond the limit of the format go on in ``<stem>.2.xlsx``. For a table that
-    needs many workbooks use ``write_workbooks``, whose result has the same form.
+    in ``order``; any beyond ``max_rows``, or ``max_bytes`` of XML, go on in ``<stem>.2.xlsx``. For
+    a table that needs many workbooks use ``write_workbooks``, whose result has the same form.
     """
     records = stack([rows.withColumn("_is_data", F.lit(True)), stems])
     ordered = records.repartition("stem").sortWithinPartitions("stem", *order)
-    return _encode(ordered.select("stem", "_is_data", *columns), folder, columns, max_rows)
+    ordered = ordered.select("stem", "_is_data", *columns)
+    return _encode(ordered, folder, columns, max_rows, max_bytes)
+
+
+def write_sheets(rows: DataFrame, folder: str) -> DataFrame:
+    """Plan one workbook per ``stem``, each with columns of its own, as ``write_named_workbooks``.
+
+    ``cells`` lists the values of a row, and the row with the least ``record_no`` is the header.
+    """
+    ordered = rows.repartition("stem").sortWithinPartitions("stem", "record_no")
+    records = ordered.select("stem", F.lit(True), "cells")
+    return _encode(records, folder, None, xlsx.MAX_ROWS, xlsx.MAX_SHEET_BYTES)
 
 
 def read_listed_files(listing: DataFrame, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Read back the files that a write listed, and no others that the folder holds."""
+    """Read back the files that a write listed, and no others that the folder holds.
+
+    The others are found first, by name alone. They are few, so the bytes need no shuffle.
+    """
     spark = listing.sparkSession
     after_folder = len(SharedPath(spark, folder).uri()) + len("/")
     name = F.substr("path", F.lit(after_folder + 1)).alias("file")
-    return read_files(spark, folder, pattern).select(name, "payload").join(listing, "file", "semi")
+    files = read_files(spark, folder, pattern).select(name, "payload")
+    others = materialize(files.select("file").join(listing, "file", "anti"))
+    return files.join(others, "file", "anti")
 
 
-def _encode(records: DataFrame, folder: str, header: Sequence[str], max_rows: int) -> DataFrame:
+def _encode(
+    records: DataFrame, folder: str, header: Sequence[str] | None, max_rows: int, max_bytes: int
+) -> DataFrame:
     if not 2 <= max_rows <= xlsx.MAX_ROWS:
         raise ValueError(f"A workbook holds from 2 to {xlsx.MAX_ROWS} rows, its header included")
     target = SharedPath(records.sparkSession, folder)
     target.create_folder()
-    task = partial(
-        workbook_tasks.encode_files, folder_uri=target.uri(), header=header, max_rows=max_rows
-    )
+    limits = {"max_rows": max_rows, "max_bytes": max_bytes}
+    task = partial(workbook_tasks.encode_files, folder_uri=target.uri(), header=header, **limits)
     return records.mapInArrow(task, "file string, n_rows bigint")

@@ -24,14 +24,10 @@ DAMAGE = (
     ArithmeticError, EOFError, LookupError, OSError, RuntimeError, ValueError,
 )
 
-# Spreadsheet programs need a part to stay under 2 GiB, so a sheet ends early past this size.
-_MAX_SHEET_BYTES = 1 << 30
+# Spreadsheet programs need a part to stay under 2 GiB, so by default a sheet ends past this size.
+MAX_SHEET_BYTES = 1 << 30
 _BLOCK_BYTES = 1 << 14
 
-# A small archive that inflates beyond both of these would only exhaust the memory of its task.
-_MAX_INFLATION = 500
-_HARMLESS_BYTES = 64 << 20
-
 _ESCAPED = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _TO_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
@@ -74,9 +70,6 @@ def read_rows(payload: bytes) -> Iterator[tuple[int, list[tuple[int, str]]]]:
     Reads the first sheet in tab order, and raises one of ``DAMAGE`` for an unsound file.
     """
     with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-        unpacked = sum(part.file_size for part in archive.infolist())
-        if unpacked > max(_MAX_INFLATION * len(payload), _HARMLESS_BYTES):
-            raise ValueError("The archive unpacks to far more than any workbook of its size")
         workbook = _links(archive, "")["officeDocument"]
         links = _links(archive, workbook)
         first_tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
@@ -100,7 +93,7 @@ def read_rows(payload: bytes) -> Iterator[tuple[int, list[tuple[int, str]]]]:
 
 
 def build_workbook(
-    header: Sequence[str], rows: Iterable[Sequence], max_rows: int
+    header: Sequence[str], rows: Iterable[Sequence], max_rows: int, max_bytes: int = MAX_SHEET_BYTES
 ) -> tuple[bytes, int]:
     """Take rows until the sheet is full, and return the file and the number of rows taken.
 
@@ -121,7 +114,7 @@ def build_workbook(
                     if value is not None and value != ""
                 )
                 size += sheet.write(f'<row r="{row_no}">{cells}</row>'.encode())
-                if size > _MAX_SHEET_BYTES:
+                if size > max_bytes:
                     break
             sheet.write(b"</sheetData></worksheet>")
     return file.getvalue(), row_no - 1

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlink.filesystem import SharedPath
+from sectorlink.sources.files import read_file_versions
 from sectorlink.sources.store import StoredTable
-from sectorlink.sources.tables import SCHEMAS, read_table, table_path
+from sectorlink.sources.tables import SCHEMAS, table_path
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
@@ -33,20 +34,25 @@ class Inbox(NamedTuple):
     def replaying(
         cls, spark: SparkSession, data_dir: str, table: str, arrival: str, staging: str
     ) -> Self:
-        """Make an inbox that feeds a stored table to a stream in a few batches.
+        """Make an inbox that feeds what is new in a stored table to a stream, in a few batches.
 
-        A table that is a folder of files is its own inbox. A single file is split once, under
-        ``staging``, into deliveries that keep rows with the same ``arrival`` time together.
+        A stream would miss a file that is rewritten under its old name. So the table's new and
+        changed files are staged under ``staging``, in deliveries that keep rows with the same
+        ``arrival`` time together. Rows that come again are copies, which every monitor ignores.
         """
-        folder = table_path(data_dir, table)
-        if not SharedPath(spark, folder).is_folder():
-            staged = StoredTable(spark, staging, partition_by=["delivery"])
-            if not staged.exists():
-                delivery = F.pmod(F.hash(arrival), REPLAY_BATCHES)
-                staged.replace(read_table(spark, data_dir, table).withColumn("delivery", delivery))
-            (folder,) = staged.current_folders()
-        n_files, _ = SharedPath(spark, folder).size()
-        return cls(folder, table, min(max(n_files // REPLAY_BATCHES, 1), FILES_PER_BATCH))
+        staged = StoredTable(spark, f"{staging}/rows", partition_by=["delivery"])
+        ledger = StoredTable(spark, f"{staging}/files")
+        files = read_file_versions(spark, table_path(data_dir, table))
+        if ledger.exists():
+            files = files.join(ledger.read(), files.columns, "anti")
+        # Spark keeps the listing of a table's files on the driver in any case.
+        paths = [path for (path,) in files.select("path").collect()]
+        if paths or not staged.exists():
+            rows = spark.read.schema(SCHEMAS[table]).parquet(*paths)
+            staged.append(rows.withColumn("delivery", F.pmod(F.hash(arrival), REPLAY_BATCHES)))
+            ledger.append(files)
+        n_files, _ = SharedPath(spark, staged.current_folders()[0]).size()
+        return cls(staged.path, table, min(max(n_files // REPLAY_BATCHES, 1), FILES_PER_BATCH))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Stream the rows of the files, oldest file first, with the table's declared schema."""

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from sectorlink.operators.cardinality import with_cardinality
 from sectorlink.operators.groups import latest_per_key
-from sectorlink.operators.joins import equi_join
 from sectorlink.plans.edits import StoredBridge
 from sectorlink.plans.register import FILING_ORDER, classify_records, clean_filings
-from sectorlink.plans.release import delivery_status
 from sectorlink.plans.sheets import CODE, EDGE, EDITION, PRODUCT
 from sectorlink.plans.trade import valid_lines
 from sectorlink.plans.trade_reports import with_division
 from sectorlink.plans.uploads import decode_uploads, inspect_files
+from sectorlink.plans.workbook_release import delivery_status
 from sectorlink.sources.store import KeyedTable, StoredTable
 from sectorlink.streaming.arrivals import Inbox, catch_up
 from sectorlink.workspace import materialize
@@ -96,9 +95,7 @@ def update_bridge_counts(
     def recount(edits: DataFrame, _: int) -> None:
         edges.merge(edits)
         editions = edits.select(*EDITION).distinct()
-        stale = edges.read()
-        if counts.exists():
-            stale = equi_join(stale, editions, EDITION, "semi")
+        stale = edges.read(editions if counts.exists() else None)
         counts.upsert(count_edges_by_cardinality(stale), cleared=editions)
 
     catch_up(inbox.read(spark), recount, folder)

@@ -81,13 +81,14 @@ def test_headers_get_plain_names(result, workbooks):
         ("scan_skip_preamble", "bridge", 6), ("scan_trim_cells", "missions", 3)
     ]
 )
-def test_declared_columns_by_position(result, workbooks, job, kind, width):
-    expected = [
-        (file.id, row_no, *map(file.grid.get(row_no, {}).get, range(1, width + 1)))
-        for file in workbooks
-        if file.kind == kind
-        for row_no in file.data
-    ]
+def test_columns_follow_the_cells_of_the_header(result, workbooks, job, kind, width):
+    expected, known = [], ["cnae", "missao", "hs"]
+    for file in (file for file in workbooks if file.kind == kind):
+        named = {text.lower(): col_no for col_no, text in reversed(file.header.items())}
+        col_nos = [*file.header, *[None] * width][:width]
+        if kind == "missions" and named.keys() >= set(known):
+            col_nos = [named[name] for name in known]
+        expected += [(file.id, n, *map(file.grid.get(n, {}).get, col_nos)) for n in file.data]
     assert_same_rows(result(job), expected)
 
 

@@ -17,5 +17,6 @@ def results(request, spark, data_dir):
 @pytest.mark.parametrize("name", [name for name in all_jobs() if has_expected_sql(name)])
 def test_job_returns_what_its_sql_states(name, results):
     actual, expected = results[name].result()
+    assert len(expected)
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)

@@ -11,6 +11,7 @@ from sectorlink import cli
 from sectorlink.jobs import crosswalks
 from sectorlink.jobs.dataset import Dataset
 from sectorlink.plans.release import TableRelease
+from sectorlink.plans.workbook_release import read_whole_sheets
 from sectorlink.sources.store import StoredTable
 from tests.file_model import workbook_grid
 from tests.odd_tables import ACCOUNTS_HEADER, HEADERS
@@ -121,6 +122,43 @@ def test_the_command_line_turns_loose_files_into_workbooks(spark, tmp_path):
     assert report("rejected_files", "edition_id", "reason") == [(8, "unreadable")]
     assert report("incomplete_editions", "edition_id", "missing_kinds") == [(8, ("bridge",))]
 
+    (inbox / "8" / "bridge.xlsx").write_bytes((inbox / "7" / "bridge.xlsx").read_bytes())
+    (inbox / "7" / "bridge.xlsx").write_bytes(b"damaged on purpose")
+    (written / "my notes.xlsx").write_bytes(b"unrelated")
+    cli.main(["run", "release_from_files", str(inbox), str(output)])
+    assert [file.name for file in written.iterdir()] == ["my notes.xlsx"]
+    assert len(list(written.parent.glob("8/*.xlsx"))) == 3
+    assert len(list(output.glob("workbook_release/superseded/*/7/*.xlsx"))) == 3
+
+
+def test_the_command_line_releases_a_flat_folder_with_further_columns(spark, tmp_path, capsys):
+    inbox, output = tmp_path / "my files", tmp_path / "output"
+    inbox.mkdir()
+    sheets = {kind: [HEADERS[kind], *s] if kind in HEADERS else s for kind, s in SHEETS.items()}
+    wide = [("Nº", *HEADERS["wide"][:4], "vazia")]
+    wide += [(str(number), *row) for number, row in enumerate(SHEETS["wide"])]
+    sheets |= {"wide": wide, "missions": table("|hs|Obs.|cnae; |02||101")}
+    for kind, sheet in sheets.items():
+        (inbox / f"Tabela 9 ({kind}) 100%.xlsx").write_bytes(workbook(sheet))
+    (inbox / "Tabela 10 (long) 100%.xlsx").write_bytes(workbook([HEADERS["long"], ["99", "DRAFT"]]))
+    (inbox / "Tabela 99 (long) 100%.xlsx").write_bytes(b"")
+    (inbox / "Tabela 9 (long) 1000.xlsx").write_bytes(b"fits no pattern")
+
+    patterns = [f"--{kind}=Tabela * ({kind}) 100%.xls?" for kind in sheets]
+    cli.main(["release", str(inbox), str(output), "--edition=3", "--further-columns", *patterns])
+
+    written = output / "workbooks" / "3"
+    assert read_columns(written / "crosswalk_long.xlsx", CROSSWALK_COLUMNS) == CROSSWALK
+    assert read_columns(written / "crosswalk_wide.xlsx", wide[0]) == [(*r, None) for r in wide[1:]]
+    assert rows(read_whole_sheets(spark, output).where("file_kind = 'missions'")) == [
+        (3, "missions", 1, ("hs", "Obs.", "cnae"), ("02", None, "101"))
+    ]
+    for name, part in (("rejected_files", "99 (long) 100%"), ("unmatched_files", "9 (long) 1000")):
+        listed = StoredTable(spark, output / name).read().select("file_name")
+        assert rows(listed) == [(f"Tabela {part}.xlsx",)]
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|3|crosswalk_long|13|7|[Tabela9(accounts)" in shown and "|crosswalk_wide|13|0|" in shown
+
 
 def test_the_command_line_lists_jobs_and_stores_plain_results(spark, example_dir, tmp_path, capsys):
     cli.main(["list"])

@@ -1,15 +1,19 @@
 """Properties of the plans that decide whether a job holds up on a large cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sectorlink import workspace
 from sectorlink.jobs import all_jobs
-from sectorlink.operators.groups import add_group_counts, with_group_totals
-from sectorlink.operators.joins import salted_join
+from sectorlink.operators.groups import add_group_counts, join_totals, with_group_totals
+from sectorlink.operators.joins import assemble_crosswalk, left_join, salted_join
+from sectorlink.plans.employment import mission_probes
+from tests.support import assert_same_rows, frame, run_sql
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -56,6 +60,77 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed, con
     assert largest_share(salted_join(skewed, spark.range(1).toDF("k"), ["k"], ["id"])) < 0.2
 
 
+def test_totals_reach_a_hot_key_without_adaptive_execution(skewed, configure):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": False})
+    assert largest_share(join_totals(skewed, skewed.groupBy("k").count(), ["k"], "count")) < 0.1
+
+
+def test_a_hot_key_of_a_mapping_is_split_on_a_plain_session(spark, skewed, configure):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.forceOptimizeSkewedJoin": False})
+    spine, other = spark.range(-5, 50).toDF("k"), spark.range(3).selectExpr("0L as k", "id as v")
+    plain = left_join(left_join(spine, skewed), other)
+    split = assemble_crosswalk(spine, [skewed, other], ["k"], task_rows=500)
+    assert largest_share(plain) > 0.9 and largest_share(split) < 0.2
+    assert_same_rows(split, plain)
+
+
+def test_cells_that_are_dealt_no_row_add_no_unmatched_one(spark):
+    sizes = [(30, 4), (8, 5), (60, 3)]
+    spine, *mappings = (
+        spark.range(n).selectExpr(f"nullif(id * id % {keys}, 1) as k", f"id % 4 as v{n}")
+        for n, keys in sizes
+    )
+    plain = left_join(left_join(spine, mappings[0]), mappings[1])
+    assert_same_rows(assemble_crosswalk(spine, mappings, ["k"], task_rows=2), plain)
+
+
+@pytest.fixture
+def scans_of(spark, odd_dir, monkeypatch, configure):
+    """Run a job, and count how often all its plans together scan each input table."""
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 1_000})
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    def run(name):
+        workspace.materialize(all_jobs()[name](spark, odd_dir))
+        return Counter(re.findall(r"/(\w+)\.parquet\]", "".join(plans)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return run
+
+
+def test_the_long_crosswalk_cuts_each_sheet_once(scans_of):
+    # Cutting a sheet reads it for its header and for its rows, and the accounts for their footers.
+    cuts = {"raw_bridge": 2, "raw_accounts": 3, "raw_wide": 1}
+    assert scans_of("crosswalk_long") == {**cuts, "raw_classes": 2, "raw_long": 2}
+
+
+def test_all_group_counts_come_from_one_pass(scans_of):
+    assert scans_of("add_group_count") == {"trade_lines": 3}
+
+
+def test_harmonizing_builds_the_register_once(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr("sectorlink.jobs.filings.publish", lambda rows, *_: rows)
+    plan = plan_of("harmonize_filings", spark, odd_dir, capsys)
+    assert plan.count("row_number(), 1, Partial") == 1
+
+
+def test_missions_are_probed_once_per_distinct_code_and_length(spark):
+    schema = "edition_id bigint, cnae string"
+    codes = frame(spark, schema, [(1, "1011201")] * 50 + [(1, "10"), (2, "1011201")])
+    entries = frame(spark, schema, [(1, "101"), (1, "102"), (1, "10112")])
+    assert_same_rows(mission_probes(codes, entries).select("prefix"), [("101",), ("10112",)])
+
+
+@pytest.mark.parametrize("name", ["crosswalk_long", "classify_filings", "load_trade_lines"])
+def test_generated_code_gives_the_same_results(name, spark, odd_dir, configure):
+    configure({"spark.sql.codegen.wholeStage": True, "spark.sql.codegen.factoryMode": "FALLBACK"})
+    assert_same_rows(all_jobs()[name](spark, odd_dir), run_sql(name, odd_dir))
+
+
 def test_the_register_is_pruned_and_reduced_before_its_shuffle(spark, odd_dir, capsys):
     plan = plan_of("label_by_rules", spark, odd_dir, capsys)
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)

@@ -1,5 +1,7 @@
 """Stored tables, and merges that must not depend on batches, their order or their repetition."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,11 +38,12 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
     assert StoredTable(spark, tmp_path, ["part"]).replace(empty).read().dtypes == empty.dtypes
 
 
-def test_upserts_replace_whole_keys_and_are_compacted(spark, tmp_path, monkeypatch):
+def test_upserts_replace_whole_keys_and_are_compacted(spark, tmp_path, monkeypatch, configure):
     def batch(*records):
         return frame(spark, "k string, n int", records)
 
     monkeypatch.setattr(store, "COMPACT_AFTER", 3)
+    configure({store.BUCKETS_SETTING: 1})
     table = KeyedTable(spark, tmp_path, ["k"])
     table.upsert(batch(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
     table.upsert(batch(("a", 6), (None, 7)), cleared=batch(("a",), ("b",)))
@@ -50,6 +53,21 @@ def test_upserts_replace_whole_keys_and_are_compacted(spark, tmp_path, monkeypat
     assert_same_rows(table.read(), [("b", 8), ("b", 8), ("c", 4), (None, 7)])
 
 
+def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    table = KeyedTable(spark, tmp_path, ["id"]).replace(spark.range(200).withColumn("n", F.lit(0)))
+    one, before = spark.range(1), set(table.read().inputFiles())
+    table.read_matching(one).explain("formatted")
+    assert re.search(r"PartitionFilters: .*stored_bucket#\d+ = \d", capsys.readouterr().out)
+    own = set(table.read_matching(one).inputFiles())
+    assert (len(own), len(before)) == (1, store.DEFAULT_BUCKETS)
+
+    table.upsert(one.withColumn("n", F.lit(1))).upsert(one.withColumn("n", F.lit(2)))
+    after = set(table.read().inputFiles())
+    assert before - after == own and len(after) == len(before)
+    assert_same_rows(StoredTable(spark, tmp_path).read(), [(n, 2 * (n == 0)) for n in range(200)])
+
+
 def test_the_register_is_the_same_however_it_is_merged(spark, odd_dir, tmp_path, monkeypatch):
     all_filings = Dataset(spark, odd_dir).table("filings")
     newer = all_filings.where("filed_at > '2021-01-02'")
@@ -100,7 +118,7 @@ def test_refreshed_evidence_equals_a_full_rebuild(spark, odd_dir, tmp_path):
     assert_same_rows(stored, classify_groups(data.sheet("wide"), data.sheet("classes"), bridge))
 
 
-def test_loading_lines_again_adds_nothing(spark, odd_dir, tmp_path):
+def test_loading_lines_again_adds_nothing(spark, odd_dir, tmp_path, capsys):
     data, stored = Dataset(spark, odd_dir), StoredTradeLines(spark, tmp_path)
     for lines in (data.lines.where("line_id < 700"), data.lines, data.lines):
         stored.load(lines, data.product_classes)
@@ -108,6 +126,9 @@ def test_loading_lines_again_adds_nothing(spark, odd_dir, tmp_path):
     assert set(rows(stored.quarantined().select("status"))) == {("bad_flow",), ("bad_value",)}
     folders = stored.accepted().where("trade_year = 2021").select(F.input_file_name())
     assert {"/status=accepted/trade_year=2021/" in name for (name,) in rows(folders)} == {True}
+    batch = frame(spark, "line_id bigint, status string, trade_year int", [(1, "accepted", 2021)])
+    stored.stored_among(batch).explain("formatted")
+    assert re.search("PartitionFilters: .*accepted.*2021", capsys.readouterr().out)
 
 
 def test_landed_sheets_can_be_cleaned_and_landing_again_changes_nothing(spark, odd_dir, tmp_path):

@@ -52,10 +52,15 @@ def test_damage_raises_only_the_declared_errors():
             continue
 
 
-def test_an_archive_that_inflates_without_bound_counts_as_damaged():
-    # Made up for the test: a few kilobytes that unpack to 80 megabytes of padding.
-    with pytest.raises(xlsx.DAMAGE, match="unpacks"):
-        list(xlsx.read_rows(workbook_from_xml(" " * (80 << 20))))
+def test_a_sound_workbook_is_read_whole_however_well_it_compresses(spark):
+    padded = f'<row><c t="inlineStr"><is><t>x{" " * 3_000}</t></is></c></row>'
+    sound = workbook_from_xml(padded * 25_000 + " " * (80 << 20))
+    # Corrupted on purpose, after more rows than one batch holds.
+    broken = workbook_from_xml(padded.replace("  ", "") * 25_000 + "<row>")
+    files = frame(spark, "id int, payload binary", [(1, sound), (2, broken)])
+    counted = workbooks.workbook_rows(files).groupBy("id", "last_row_no").agg({"row_no": "sum"})
+    assert 500 * len(sound) < 150 << 20
+    assert_same_rows(counted, [(1, 25_000, sum(range(25_001))), (2, None, None)])
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -108,8 +113,16 @@ def test_an_export_splits_at_the_row_limit_and_a_rerun_holds_only_its_own_files(
     kinds = {cell.getAttribute("r"): cell.getAttribute("t") for cell in cells}
     assert kinds == {**dict.fromkeys(["A2", "B2", "C2", "E2"], "inlineStr"), "F2": ""}
 
-    second = Path(export_register(frame(spark, schema, register[:1]), folder))
-    assert len(list(second.rglob("*.xlsx"))) == 1
+    unrelated = Path(folder, "notes.txt")
+    unrelated.write_text("kept")
+    failing = frame(spark, schema, register).where("assert_true(rand() > 1, 'disk full') is null")
+    with pytest.raises(Exception, match="disk full"):
+        export_register(failing, folder)
+    assert_same_rows(read_exported_register(spark, folder), register)
+
+    export_register(frame(spark, schema, register[:1]), folder)
+    assert len(list(Path(folder).rglob("*.xlsx"))) == 1 and unrelated.read_text() == "kept"
+    assert len(list(Path(f"{folder}_superseded").rglob("*.xlsx"))) == 4
     assert_same_rows(read_exported_register(spark, folder), register[:1])
 
 
