@@ -27,7 +27,7 @@ def format_conversations(
 
     So that no task gathers a conversation of any length, each ``part`` covers ``turns_per_part``
     turn numbers. The result has ``conv_id``, ``part``, ``n_messages``, the ``formatted`` text, and
-    ``loss_spans``: the start from 0 and the length, in characters, of each text of the trained role.
+    ``loss_spans``: the start from 0 and the length, in characters, of each trained text.
 
     A null text or role is empty. Rows without a turn number come last, in the part null, and rows
     without an id form one conversation. Rows that share a turn number all stay, ordered by role and

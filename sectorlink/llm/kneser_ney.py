@@ -99,9 +99,8 @@ def perplexities(
     n_shards, order = model.n_shards, model.order
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + order
     n_blocks = math.ceil((docs.select(F.sum(size)).first()[0] or 1) / block_bytes)
-    packed = docs.select(
-        F.struct(*carried).alias("carried"), per_text(_compress, pa.binary())("text").alias("packed")
-    )
+    compressed = per_text(_compress, pa.binary())("text")
+    packed = docs.select(F.struct(*carried).alias("carried"), compressed.alias("packed"))
     block = F.pmod(F.xxhash64("carried", "packed"), F.lit(n_blocks))
     blocks = packed.withColumn("block", block).repartition("block").groupBy("block")
 
@@ -185,7 +184,8 @@ def _weights(shares: DataFrame, order: int) -> DataFrame:
             level = level.join(onward, "gram", "left")
             charge += F.coalesce(F.log("onward"), F.lit(0.0))
         probability = F.col("own") + F.col("spare") * F.col("lower")
-        weights.append(level.select("length", "gram", (F.log(probability) + charge).alias("weight")))
+        weight = (F.log(probability) + charge).alias("weight")
+        weights.append(level.select("length", "gram", weight))
         lower = level.select("gram", probability, charge).toDF(*lower.columns)
     return stack(weights)
 
@@ -210,7 +210,8 @@ def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
         ]
         grams, counts = map(np.concatenate, zip(*parts, strict=True))
         distinct, entries = np.unique(grams.view(np.int64), return_inverse=True)
-        yield pa.record_batch({"gram": distinct, "n": np.bincount(entries, counts).astype(np.int64)})
+        totals = np.bincount(entries, counts).astype(np.int64)
+        yield pa.record_batch({"gram": distinct, "n": totals})
 
 
 def _sort_shard(rows: pa.Table) -> pa.Table:

@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlink.llm.arrays import is_new
 from sectorlink.llm.segments import ExtremeValues, Segment, maximal_segments
 from sectorlink.llm.shingles import shingle_sets
 from sectorlink.llm.tasks import checkpoint, per_text
@@ -85,12 +84,12 @@ class ToxicityModel(NamedTuple):
 
 @temporary_tables()
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> ToxicityModel:
-    """Learn from the ``text`` of at most ``max_labelled`` documents, joined to labels by ``doc_id``.
+    """Learn from the ``text`` of at most ``max_labelled`` documents that have a label.
 
-    ``labels.toxic`` is 0 or 1. Null ids and labels are ignored, and an id with both labels is toxic.
-    Copies and most near copies count once, or their chance words would pass for evidence. The
-    calibration scores each text with a lexicon that was fitted without it. Without examples of both
-    classes no token is evidence; without any example every score is next to 0.
+    ``labels`` has ``doc_id``, and ``toxic`` as 0 or 1. Null ids and labels are ignored, and an id
+    with both labels is toxic. Copies and most near copies count once, or their chance words would
+    pass for evidence. The calibration scores each text with a lexicon that was fitted without it.
+    Without examples of both classes no token is evidence; without any, every score is next to 0.
     """
     sample = checkpoint(_labelled_sample(docs, labels, max_labelled))
     hashes, counts, totals = _document_frequencies(sample)

@@ -145,8 +145,8 @@ def _write_files(
     frames = (compress(page_record(**page, date=date)) for page in pages)
     for number, first in zip(count(), frames):
         name = f"part-{TaskContext.get().partitionId():05d}-{number:04d}.warc.zst"
-        content = bytearray(dictionary_frame(dictionary) + compress(info_record(name, date)) + first)
-        n_records = 1
+        opening = dictionary_frame(dictionary) + compress(info_record(name, date))
+        content, n_records = bytearray(opening + first), 1
         while len(content) < file_bytes and (frame := next(frames, None)):
             content += frame
             n_records += 1

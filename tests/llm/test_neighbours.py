@@ -60,8 +60,8 @@ def test_recall_reaches_nine_in_ten_and_scores_are_exact(result):
 
 
 def test_ties_among_a_third_of_the_rows_go_to_the_smallest_ids(result):
-    found = sorted((row["rank"], row["vec_id"]) for row in result("clustered") if row["query_id"] == 1_000)
-    assert [vec_id for _, vec_id in found] == [0, 1_001, 1_002, 1_003, 1_004]
+    found = {row["rank"]: row["vec_id"] for row in result("clustered") if row["query_id"] == 1_000}
+    assert found == {1: 0, 2: 1_001, 3: 1_002, 4: 1_003, 5: 1_004}
 
 
 def test_unusable_vectors_take_no_part(result):

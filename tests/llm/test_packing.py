@@ -56,7 +56,8 @@ def test_the_tournament_tree_picks_the_first_bin_with_room(lengths):
 
 @pytest.mark.parametrize("name", FILES)
 def test_pieces_give_back_every_token_once(result, name):
-    tokenizer, texts, found = Tokenizer.from_file(tokenizer_file(name)), dict(ROWS), defaultdict(list)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    texts, found = dict(ROWS), defaultdict(list)
     for piece in sorted(result(name), key=lambda piece: piece["start"]):
         ids = found[piece["doc_id"], piece["copy"], piece["doc_tokens"]]
         assert piece["start"] == len(ids) and 4 * piece["length"] == len(piece["token_ids"])

@@ -46,7 +46,8 @@ def textbook_model(texts, min_count):
             following[gram[:-1]].append(gram)
         f, estimates = Counter(table.values()), [0]
         if all(f[n] for n in range(1, 5)):
-            estimates = [n - (n + 1) * f[1] / (f[1] + 2 * f[2]) * f[n + 1] / f[n] for n in (1, 2, 3)]
+            y = f[1] / (f[1] + 2 * f[2])
+            estimates = [n - (n + 1) * y * f[n + 1] / f[n] for n in (1, 2, 3)]
         discounts[length] = [0, *(estimates if min(estimates) > 0 else [0.5, 1, 1.5])]
     assert discounts[ORDER][1] != 0.5
 

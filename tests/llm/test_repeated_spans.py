@@ -33,7 +33,7 @@ def surviving_words(texts):
 
 def build_texts():
     write = Writer(4)
-    stock = [write.sentence(write.choice(["aa", "bb"]), write.choice([2, 8, 40])) for _ in range(60)]
+    stock = [write.sentence(lang, write.choice([2, 8, 40])) for lang in ["aa", "bb"] * 30]
     texts = []
     for _ in range(80):
         parts = []

@@ -1,4 +1,4 @@
-"""Segments against their definition, and held-out accuracy. The insults are made up for the tests."""
+"""Maximal segments and held-out accuracy. The insults are made up for the tests."""
 
 import numpy as np
 import pytest
@@ -26,7 +26,8 @@ def text_with(n_insults):
 PASSAGES = ["GROBNAK, fluxwit", "zwerpish"]
 BURIED = f"É {write.prose(3_000)} «{PASSAGES[0]}» {write.prose(3_000)} {PASSAGES[1]}! ka lo"
 ROWS = [(n, text_with(2 * (n % 5 == 0))) for n in range(500)]
-ROWS += [(500, BURIED), (501, None), (502, ""), (503, "you snargling snarglers"), (None, "x"), ROWS[0]]
+ROWS += [(500, BURIED), (501, None), (502, ""), (503, "you snargling snarglers")]
+ROWS += [(None, "x"), ROWS[0]]
 LABELS = [(n, int(n % 5 == 0)) for n in range(350)] + [(0, 0), (501, 0), (502, None), (None, 1)]
 
 

@@ -56,7 +56,7 @@ def test_a_record_is_read_from_its_offset_with_the_embedded_dictionary(spark, fo
     (row,) = records(read_archives(spark, folder).where("page_id = 7"))
     content = (folder / row["file"].rpartition("/")[2]).read_bytes()
     magic, length = struct.unpack_from("<II", content)
-    dictionary = zstandard.ZstdCompressionDict(content[8 : 8 + length], zstandard.DICT_TYPE_FULLDICT)
+    dictionary = zstandard.ZstdCompressionDict(content[8 : 8 + length])
     own = content[row["offset"] :]
     record = zstandard.ZstdDecompressor(dictionary).decompress(own)
     assert magic == 0x184D2A5D
