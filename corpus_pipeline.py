@@ -33,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of sentences that have occurred before. Every row stays, even if it is emptied."""
+    """Cut the runs of sentences that have occurred before. Every row stays, even an emptied one."""
     return remove_repeated_spans(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
