@@ -15,6 +15,7 @@ from sectorlink.workspace import materialize
 # These tell documents apart even where an id is null or stands for several texts.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+_FILTER_WORDS = 1 << 20
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,6 +35,19 @@ def join_documents(docs: DataFrame, results: DataFrame, how: str = "inner") -> D
     return equi_join(keyed, results, DOCUMENT_KEY, how)
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose hashed ``key`` may be wanted and the rest.
+
+    The wanted keys set bits in a table of fixed size, which is broadcast. No match is missed,
+    however many keys there are; the more there are, the more other rows come with them.
+    """
+    slot = F.pmod(key, F.lit(_FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned({key}, 58)))")
+    bitmap = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (slot == F.col("_slot")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return tuple(rows.join(F.broadcast(bitmap), is_set, how) for how in ("semi", "anti"))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Store ``df`` in the shared folder, free the shuffle files behind it, and return a scan."""
     settings = df.sparkSession.conf

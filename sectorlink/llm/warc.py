@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sectorlink.filesystem import SharedPath
-from sectorlink.llm.tasks import checkpoint
+from sectorlink.llm.tasks import checkpoint, sift
 from sectorlink.llm.warc_format import (
     dictionary_frame,
     info_record,
@@ -25,6 +25,7 @@ from sectorlink.llm.warc_format import (
     parse_page,
     read_records,
 )
+from sectorlink.operators.columns import stack
 from sectorlink.operators.groups import join_totals
 from sectorlink.operators.joins import left_join
 from sectorlink.sources.files import read_files
@@ -85,11 +86,12 @@ def write_archives(
         file_bytes=file_bytes,
         level=level,
     )
-    # SHA-1 collisions can be made on purpose, so equality is decided by SHA-256.
-    hashed = rows.withColumn("payload_hash", F.unhex(F.sha2("payload", 256)))
-    revisits = _revisits(hashed.where(F.length("payload") >= min_revisit_bytes))
-    ordered = left_join(hashed, revisits, _PAGE_KEY).sortWithinPartitions(*_PAGE_KEY)
-    records = ordered.select("page_id", "url", "payload", "original")
+    revisits = _revisits(rows.where(F.length("payload") >= min_revisit_bytes))
+    # Only pages that may be revisits are joined, so that most payloads are never shuffled.
+    keyed = (side.withColumn("key", F.xxhash64("page_id", "url")) for side in (rows, revisits))
+    likely, others = sift(*keyed, "key")
+    marked = stack([left_join(_with_payload_hash(likely), revisits, _PAGE_KEY), others])
+    records = marked.select(*rows.columns, "original").sortWithinPartitions(*rows.columns)
     return checkpoint(records.mapInArrow(write, "file string, n_records bigint, n_bytes bigint"))
 
 
@@ -106,7 +108,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def _revisits(pages: DataFrame) -> DataFrame:
     """List the pages whose payload an earlier page has, with that ``original``."""
-    keys = checkpoint(pages.select(*_PAGE_KEY))
+    keys = checkpoint(_with_payload_hash(pages).select(*_PAGE_KEY))
     payloads = keys.groupBy("payload_hash").agg(
         F.min(_page_order()).alias("original"), F.count("*").alias("n_pages")
     )
@@ -116,6 +118,11 @@ def _revisits(pages: DataFrame) -> DataFrame:
     return checkpoint(later.select(*_PAGE_KEY, "original").distinct())
 
 
+def _with_payload_hash(pages: DataFrame) -> DataFrame:
+    # SHA-1 collisions can be made on purpose, so equality is decided by SHA-256.
+    return pages.withColumn("payload_hash", F.unhex(F.sha2("payload", 256)))
+
+
 def _page_order() -> Column:
     return F.struct(F.isnull("page_id").alias("has_no_id"), "page_id", "url")
 
