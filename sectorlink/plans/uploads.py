@@ -36,7 +36,7 @@ SHEET = ["edition_id", "file_kind"]
 ARRIVAL_ORDER = ["received_at", "upload_id"]
 
 _UPLOAD_DETAILS = [*SHEET, "received_at"]
-_DELIVERY_PATH = r"/(\d+)/([a-z]+)[/.][^/]+$"
+_DELIVERY_PATH = r"/(-?\d+)/([a-z]+)[/.][^/]+$"
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
