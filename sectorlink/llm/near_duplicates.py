@@ -15,18 +15,20 @@ Shingles and sets are compared by 64-bit hashes.
 """
 
 import math
+import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from sectorlink.llm.arrays import is_new, positions_by_key, run_sums, scramble
-from sectorlink.llm.partenum import PartEnum
+from sectorlink.llm.partenum import BAND_BITS, PartEnum
 from sectorlink.llm.shingles import shingle_sets, similar_groups
 from sectorlink.llm.tasks import (
     DOCUMENT_KEY,
@@ -35,19 +37,23 @@ from sectorlink.llm.tasks import (
     document_order,
     join_documents,
     per_text,
+    sift,
     split_into_tiles,
 )
 from sectorlink.llm.words import text_chunks
+from sectorlink.operators.columns import stack
 from sectorlink.operators.graphs import contract_to_stars
 from sectorlink.operators.groups import join_totals, top_per_key
 from sectorlink.operators.joins import equi_join, left_join
+from sectorlink.workspace import temporary_tables
 
 _BUCKET_SHINGLES = 2_000_000
 _BLOCK_SHINGLES = 1_000_000
 _CHUNKS_PER_PARCEL = 8
 
 _PARCELS = pa.schema({"bucket": pa.int64(), "signatures": pa.binary(), "set_ids": pa.binary()})
-_SUMMARY = pa.struct(dict.fromkeys(["set_id", "n_shingles", "even_spare", "odd_spare"], pa.int64()))
+_SUMMARY = pa.struct({"set_id": pa.int64(), "n_shingles": pa.int64()})
+_LINKS = pa.schema({"high": pa.binary(), "low": pa.binary()})
 
 
 def near_duplicate_groups(
@@ -66,7 +72,7 @@ def near_duplicate_groups(
     """
     scheme = PartEnum(min_percent)
     docs = docs.select("doc_id", "text")
-    summary = per_text(partial(_summarize, width=width, scheme=scheme), _SUMMARY)("text")
+    summary = per_text(partial(_summarize, width=width), _SUMMARY)("text")
     members = docs.select(*document_key(), summary.alias("set")).select(*DOCUMENT_KEY, "set.*")
     set_id = F.when(F.col("n_shingles") > 0, F.col("set_id")).otherwise(F.xxhash64(*DOCUMENT_KEY))
     members = checkpoint(members.withColumn("set_id", set_id))
@@ -78,10 +84,13 @@ def near_duplicate_groups(
     n_shingles = members.select(F.sum("n_shingles")).first()[0] or 1
     postings = _shared_signatures(docs, width, scheme, math.ceil(n_shingles / _BUCKET_SHINGLES))
     load = F.greatest(F.lit(1 / block_sets), F.col("n_shingles") / _BLOCK_SHINGLES)
-    candidates = _candidates(checkpoint(postings), sets, load)
-    labels = _verify(candidates, _with_shingles(docs, candidates, width), min_percent, load)
+    with temporary_tables() as keep:
+        candidates = _candidates(checkpoint(postings), sets, scheme)
+        blocks = checkpoint(_check_blocks(docs, candidates, width, min_percent, load))
+        merges = _check_across_blocks(blocks, min_percent, load)
+        groups = keep(_groups_by_set(sets, _merged(blocks, merges)))
 
-    grouped = join_totals(members, _groups_by_set(sets, labels), ["set_id"], "n_rows", "left")
+    grouped = join_totals(members, groups, ["set_id"], "n_rows", "left")
     first = F.coalesce("group_first", document_order())
     return grouped.select(
         *DOCUMENT_KEY,
@@ -109,134 +118,122 @@ def _shared_signatures(docs: DataFrame, width: int, scheme: PartEnum, n_buckets:
     return parcels.groupBy("bucket").applyInArrow(_keep_shared, "signature bigint, set_id bigint")
 
 
-def _candidates(postings: DataFrame, sets: DataFrame, load: Column) -> DataFrame:
-    """Give the sets that keep some shared ``signatures``, each with its ``block``."""
+def _candidates(postings: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Give the sets that keep some shared ``signatures``, each with a document's ``key``."""
     holders = postings.groupBy("signature").agg(
         F.count("*").alias("n_holders"), F.min("set_id").alias("least")
     )
     counted = join_totals(postings, checkpoint(holders), ["signature"], "n_holders")
-    commonest_first = F.sort_array(F.collect_set(F.struct("n_holders", "signature", "least")), False)
-    shared = counted.repartition("set_id").groupBy("set_id").agg(commonest_first.alias("shared"))
+    band = F.pmod("signature", F.lit(1 << BAND_BITS)).cast("int")
+    commonest_first = Window.partitionBy("set_id", band).orderBy(F.desc("n_holders"), "signature")
+    ranked = counted.repartition("set_id").withColumn("place", F.dense_rank().over(commonest_first))
+    kept = ranked.where(F.col("place") > F.lit(scheme.spares)[band]).groupBy("set_id")
+    anchored = kept.agg(
+        F.collect_list("signature").alias("signatures"), F.min("least").alias("anchor")
+    )
+    key = F.xxhash64("first.doc_id", "first.text_hash")
+    return checkpoint(anchored.join(sets, "set_id").withColumn("key", key))
 
-    def kept(parity: int, spare: str) -> Column:
-        of_band = F.filter("shared", lambda entry: entry.signature.bitwiseAND(1) == parity)
-        return F.slice(of_band, F.col(spare).cast("int") + 1, F.size("shared"))
 
-    trimmed = shared.join(sets, "set_id").withColumn(
-        "shared", F.concat(kept(0, "even_spare"), kept(1, "odd_spare"))
-    )
-    anchored = trimmed.select(
-        "set_id",
-        "n_shingles",
-        "first",
-        F.col("shared.signature").alias("signatures"),
-        F.array_min("shared.least").alias("anchor"),
-    )
-    anchored = checkpoint(anchored).where(F.isnotnull("anchor"))
-    crowds = anchored.groupBy("anchor").agg(
+def _check_blocks(
+    docs: DataFrame, candidates: DataFrame, width: int, min_percent: int, load: Column
+) -> DataFrame:
+    """Give each candidate a ``block``, its ``shingles``, and the ``label`` of its group there."""
+    crowds = candidates.groupBy("anchor").agg(
         F.count("*").alias("n_sets"), F.ceil(F.sum(load)).alias("n_blocks")
     )
-    block = F.xxhash64("anchor", F.pmod("set_id", "n_blocks"))
-    return join_totals(anchored, checkpoint(crowds), ["anchor"], "n_sets").withColumn("block", block)
+    sized = join_totals(candidates, checkpoint(crowds), ["anchor"], "n_sets")
+    block = F.xxhash64("anchor", F.pmod("set_id", "n_blocks")).alias("block")
+    wanted = sized.select("key", "set_id", "n_shingles", "first", "n_rows", "signatures", block)
+    texts = docs.select(F.xxhash64(*document_key()).alias("key"), "text")
+    likely, _ = sift(texts, candidates, "key")
+    fetched = top_per_key(likely.join(wanted, "key"), ["key"], ["set_id"], 1, "place")
 
+    def check(block: pa.Table) -> pa.Table:
+        return _label_block(block, width, min_percent)
 
-def _with_shingles(docs: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
-    """Fetch one text for each candidate, and store its ``shingles`` by block."""
-    wanted = candidates.select("first.doc_id", "first.text_hash", "set_id", "block", "n_shingles")
-    shingles = per_text(partial(_pack_shingles, width=width), pa.binary())("document.text")
-    fetched = join_documents(docs, wanted).select(*wanted.columns[2:], shingles.alias("shingles"))
-    return checkpoint(top_per_key(fetched, ["set_id"], ["block"], 1, "place").drop("place"))
+    schema = StructType([*wanted.schema]).add("shingles", "binary").add("label", "binary")
+    return fetched.select(*wanted.columns, "text").groupBy("block").applyInArrow(check, schema)
 
 
-def _verify(candidates: DataFrame, shingles: DataFrame, min_percent: int, load: Column) -> DataFrame:
-    """Give each candidate the ``label`` of its group."""
+def _check_across_blocks(blocks: DataFrame, min_percent: int, load: Column) -> DataFrame:
+    """Find the labels that belong together: each ``high`` one with the least, ``low``."""
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link(tile, min_percent)
-
-    def links_within(rows: DataFrame, *keys: str) -> DataFrame:
-        tiles = rows.select(*keys, "label", "shingles").groupBy(*keys)
-        return tiles.applyInArrow(link, "high bigint, low bigint")
-
-    in_blocks = links_within(shingles.withColumn("label", F.col("set_id")), "block")
-    labels = checkpoint(in_blocks.toDF("set_id", "label"))
-    postings = candidates.select("set_id", "block", F.explode("signatures").alias("signature"))
-    for visit_all in (False, True):
-        sizes = checkpoint(labels.groupBy("label").agg(F.count("*").alias("n_sets")))
-        ranked = checkpoint(join_totals(labels, sizes, ["label"], "n_sets"))
-        unsettled = _unsettled(postings, ranked)
-        if unsettled is None:
-            break
-        labelled = shingles.join(labels, "set_id")
-        guests = checkpoint(_visits(unsettled, visit_all)).join(labelled.drop("block"), "set_id")
-        sides = labelled.withColumn("is_host", F.lit(True)).unionByName(
-            guests.withColumn("is_host", F.lit(False))
-        )
+        return _link_labels(tile, min_percent)
+
+    def links_from(visits: DataFrame) -> DataFrame:
+        hosts = blocks.select("set_id", "block", "label", "n_shingles", "shingles")
+        guests = checkpoint(visits.join(hosts.drop("block"), "set_id"))
+        sides = stack([hosts.withColumn("is_host", F.lit(True)), guests]).fillna(False, "is_host")
         tiles = split_into_tiles(sides, ["block"], F.xxhash64("set_id"), load)
-        links = checkpoint(links_within(tiles, "block", "tile").where("high > low"))
-        if not links.isEmpty():
-            merged = left_join(labels, contract_to_stars(links), {"label": "high"})
-            labels = checkpoint(merged.select("set_id", F.coalesce("low", "label").alias("label")))
-        postings = unsettled.select(*postings.columns)
-    return labels
+        return checkpoint(tiles.groupBy("block", "tile").applyInArrow(link, links.schema))
+
+    links = blocks.sparkSession.createDataFrame(_LINKS.empty_table())
+    postings = blocks.select("set_id", "block", "label", F.explode("signatures").alias("signature"))
+    if (unsettled := _unsettled(postings)) is not None:
+        unsettled = checkpoint(unsettled)
+        links = links_from(_first_visits(unsettled))
+        one_step = links.groupBy("high").agg(F.min("low").alias("low"))
+        unsettled = _unsettled(_merged(unsettled.select(*postings.columns), one_step))
+    if unsettled is not None:
+        links = links.union(links_from(_all_visits(checkpoint(unsettled))))
+    return links if links.isEmpty() else contract_to_stars(links)
+
 
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """Replace labels. One from a single block is never a hot key."""
+    relabelled = left_join(rows, merges, {"label": "high"})
+    return relabelled.withColumn("label", F.coalesce("low", "label")).drop("low")
 
-def _unsettled(postings: DataFrame, ranked: DataFrame) -> DataFrame | None:
-    """Keep the signatures that span several blocks and several groups, if there are any.
 
-    Each posting gets the ``rank`` of its group, and the ``best`` rank and block of its signature.
+def _unsettled(postings: DataFrame) -> DataFrame | None:
+    """Keep the signatures that span several blocks and several labels, if there are any.
+
+    Each posting gets the least label of its signature, and a block that has it, as ``best``.
     """
-    rank = F.struct("n_sets", "label").alias("rank")
-    postings = checkpoint(postings.join(ranked, "set_id").select(*postings.columns, rank))
     spread = postings.groupBy("signature").agg(
         F.count("*").alias("n_holders"),
-        F.max(F.struct("rank", "block")).alias("best"),
-        ((F.min("block") < F.max("block")) & (F.min("rank") < F.max("rank"))).alias("is_open"),
+        F.min(F.struct("label", "block")).alias("best"),
+        ((F.min("block") < F.max("block")) & (F.min("label") < F.max("label"))).alias("is_open"),
     )
     spread = checkpoint(spread.where("is_open"))
-    if spread.isEmpty():
-        return None
-    return checkpoint(join_totals(postings, spread, ["signature"], "n_holders"))
-
-
-def _visits(unsettled: DataFrame, visit_all: bool) -> DataFrame:
-    """List which set is to be checked against which other block."""
-    strays = unsettled.where("rank < best.rank")
-    if not visit_all:
-        away = strays.where("block != best.block").groupBy("set_id")
-        return away.agg(F.max("best")["block"].alias("block"))
-    places = unsettled.groupBy("signature", F.col("block").alias("other_block")).agg(
-        F.max("rank").alias("other_rank")
-    )
-    larger = F.expr("rank < other_rank and block != other_block")
-    visits = equi_join(strays, places, ["signature"], condition=larger)
+    return None if spread.isEmpty() else join_totals(postings, spread, ["signature"], "n_holders")
+
+
+def _first_visits(unsettled: DataFrame) -> DataFrame:
+    """Send each set to the one other block in which it meets the least label."""
+    away = unsettled.where("label > best.label and block != best.block")
+    return away.groupBy("set_id").agg(F.min("best")["block"].alias("block"))
+
+
+def _all_visits(unsettled: DataFrame) -> DataFrame:
+    """Send each set to every other block in which one of its signatures has a lesser label."""
+    places = unsettled.groupBy("signature", "block").agg(F.min("label"))
+    places = places.toDF("signature", "other_block", "other_label")
+    lesser = F.expr("label > other_label and block != other_block")
+    strays = unsettled.where("label > best.label")
+    visits = equi_join(strays, places, ["signature"], condition=lesser)
     return visits.select("set_id", F.col("other_block").alias("block")).distinct()
 
 
-def _groups_by_set(sets: DataFrame, labels: DataFrame) -> DataFrame:
+def _groups_by_set(sets: DataFrame, labelled: DataFrame) -> DataFrame:
     """Give the first document and the size of its group to each set that may not be alone."""
-    labelled = sets.join(labels, "set_id", "left").where("n_rows > 1 or label is not null")
-    label = F.coalesce("label", "set_id").alias("label")
-    labelled = checkpoint(labelled.select("set_id", "first", "n_rows", label))
+    copies = sets.where("n_rows > 1").join(labelled.select("set_id"), "set_id", "anti")
+    copies = copies.withColumns({"group_first": F.col("first"), "group_size": F.col("n_rows")})
     groups = labelled.groupBy("label").agg(
         F.min("first").alias("group_first"), F.sum("n_rows").alias("group_size")
     )
     grouped = join_totals(labelled, checkpoint(groups), ["label"], "group_size")
-    return checkpoint(grouped.drop("first", "label"))
+    return stack([grouped, copies]).select("set_id", "n_rows", "group_first", "group_size")
 
 
-def _summarize(texts: pa.Array, width: int, scheme: PartEnum) -> pa.Array:
+def _summarize(texts: pa.Array, width: int) -> pa.Array:
     hashes, offsets = shingle_sets(texts, width)
-    sizes = np.diff(offsets)
-    columns = [run_sums(hashes, offsets).view(np.int64), sizes, *scheme.spare_signatures(sizes)]
+    columns = [run_sums(hashes, offsets).view(np.int64), np.diff(offsets)]
     return pa.StructArray.from_arrays(columns, type=_SUMMARY)
 
 
-def _pack_shingles(texts: pa.Array, width: int) -> pa.Array:
-    hashes, offsets = shingle_sets(texts, width)
-    return pa.array([one.tobytes() for one in np.split(hashes, offsets[1:-1])], pa.binary())
-
-
 def _send_signatures(
     batches: Iterable[pa.RecordBatch], width: int, scheme: PartEnum, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
@@ -285,10 +282,23 @@ def _keep_shared(parcels: pa.Table) -> pa.Table:
     return pa.table({"signature": signatures[shared], "set_id": set_ids[shared]})
 
 
-def _link(tile: pa.Table, min_percent: int) -> pa.Table:
-    """Link the label of each set to the least label that it reaches within the tile."""
+def _label_block(block: pa.Table, width: int, min_percent: int) -> pa.Table:
+    """Name each group by its size and one of its sets, so that larger groups have lesser labels."""
+    hashes, offsets = shingle_sets(block["text"].combine_chunks(), width)
+    sets = np.split(hashes, offsets[1:-1])
+    groups = similar_groups(sets, min_percent)
+    names = zip(-np.bincount(groups)[groups], block["set_id"].to_numpy()[groups], strict=True)
+    shingles = pa.array([one.tobytes() for one in sets], pa.binary())
+    labels = pa.array([struct.pack(">iq", *name) for name in names], pa.binary())
+    labelled = block.append_column("shingles", shingles).append_column("label", labels)
+    return labelled.drop_columns("text")
+
+
+def _link_labels(tile: pa.Table, min_percent: int) -> pa.Table:
+    """Link each label to the least one that it reaches within the tile."""
     tile = tile.sort_by("label")
     sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
-    labels = tile["label"].to_numpy()
-    links = set(zip(labels.tolist(), labels[similar_groups(sets, min_percent)].tolist()))
-    return pa.table(list(map(list, zip(*links, strict=True))), ["high", "low"])
+    least = tile["label"].take(similar_groups(sets, min_percent))
+    pairs = zip(tile["label"].to_pylist(), least.to_pylist(), strict=True)
+    links = {(high, low) for high, low in pairs if high != low}
+    return pa.Table.from_struct_array(pa.array(list(links), pa.struct(_LINKS)))

@@ -7,16 +7,18 @@ two can differ. So every set is signed twice: for its own band, and for the one
 For a band, the domain of shingle hashes is cut into n parts, and each part into three cells. Every
 choice of two cells of a part is a signature: a hash of the shingles that the set has there. The
 first difference within a part spoils two of its signatures, and it takes another to spoil the
-third. Hence a similar pair shares at least 2n - k signatures, and n is chosen to make that positive.
+third. Hence a similar pair shares at least 2n - k signatures, which the choice of n keeps above 0.
 """
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 
 from sectorlink.llm.arrays import offsets_of, ranges, run_sums, scramble
 
+# The lowest bits of a signature hold the number of its band.
+BAND_BITS = 8
+
 _CELLS = 3
 _CHOICES = list(combinations(range(_CELLS), _CELLS - 1))
 
@@ -26,7 +28,11 @@ _MAX_SET_SIZE = 1 << 31
 
 
 class PartEnum:
-    """The signature scheme for a Jaccard similarity of at least ``min_percent`` in 100."""
+    """The signature scheme for a Jaccard similarity of at least ``min_percent`` in 100.
+
+    ``spares`` tells, for each band, how many signatures a set can do without. If all sets give up
+    that many, the first in one common order, a similar pair keeps the last that it shared before.
+    """
 
     def __init__(self, min_percent: int):
         if not 0 < min_percent <= 100:
@@ -39,16 +45,13 @@ class PartEnum:
         wanted = differences + differences // _DIFFERENCES_PER_SPARE
         # Where no difference is allowed, only equal sets are similar, and they need no signature.
         self._n_parts = np.where(differences > 0, wanted // 2 + 1, 0)
-        self._spares = np.maximum(2 * self._n_parts - differences - 1, 0)
+        self.spares = np.maximum(2 * self._n_parts - differences - 1, 0).tolist()
 
     def signatures(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sign sets of sorted hashes: all signatures, and the number of the set that has each.
-
-        The lowest bit of a signature tells whether its band has an even or an odd number.
-        """
+        """Sign sets of sorted hashes: all signatures, and the number of the set that has each."""
         sizes, signatures, owners = np.diff(offsets), [], []
-        positions = (hashes >> 33).view(np.int64)
-        for parity, bands in enumerate(self._bands(sizes)):
+        positions, own_bands = (hashes >> 33).view(np.int64), np.searchsorted(self._largest, sizes)
+        for bands in (own_bands, np.maximum(own_bands - 1, 0)):
             n_parts = self._n_parts[bands]
             n_cells = _CELLS * n_parts
             cell_offsets, widths = offsets_of(n_cells), np.repeat(n_cells, sizes)
@@ -56,20 +59,8 @@ class PartEnum:
             filled = np.bincount(cells[widths > 0], minlength=cell_offsets[-1])
             contents = run_sums(hashes[widths > 0], offsets_of(filled)).reshape(-1, _CELLS)
             chosen = np.column_stack([contents[:, a] + contents[:, b] for a, b in _CHOICES])
-            places = ranges(bands << 40, len(_CHOICES) * n_parts)
-            signatures.append(scramble(chosen.ravel() + scramble(places)) << 1 | parity)
+            places = ranges(0, len(_CHOICES) * n_parts)
             owners.append(np.repeat(np.arange(len(sizes)), len(_CHOICES) * n_parts))
+            digests = scramble(chosen.ravel() + scramble(places))
+            signatures.append(digests << BAND_BITS | bands.astype(np.uint8)[owners[-1]])
         return np.concatenate(signatures), np.concatenate(owners)
-
-    def spare_signatures(self, sizes: np.ndarray) -> list[np.ndarray]:
-        """Tell how many signatures sets can do without, in their even and in their odd band.
-
-        If all sets give up their first signatures in one common order, a similar pair still shares
-        the last of those that it shared before.
-        """
-        return [self._spares[bands] for bands in self._bands(sizes)]
-
-    def _bands(self, sizes: np.ndarray) -> Iterator[np.ndarray]:
-        own = np.searchsorted(self._largest, sizes)
-        for parity in range(2):
-            yield np.maximum(own - (own + parity) % 2, 0)
