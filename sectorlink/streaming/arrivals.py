@@ -45,7 +45,7 @@ class Inbox(NamedTuple):
         files = read_file_versions(spark, table_path(data_dir, table))
         if ledger.exists():
             files = files.join(ledger.read(), files.columns, "anti")
-        # Spark keeps the listing of a table's files on the driver in any case.
+        # This is no more than the listing of files that Spark holds in order to plan the scan.
         paths = [path for (path,) in files.select("path").collect()]
         if paths or not staged.exists():
             rows = spark.read.schema(SCHEMAS[table]).parquet(*paths)
