@@ -2,6 +2,10 @@
 
 Run it as ``spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR``. The input folder holds
 ``documents.parquet``, and ``labels.parquet`` with toxicity labels for some of the documents.
+
+Every stage reads whole texts of any length, and gives no rows for an empty table. Of documents that
+are alike, the smallest id comes first and a null id last. A null source is a source like any other.
+Further columns, whatever their names, pass unchanged through all stages but the last.
 """
 
 import argparse
@@ -33,8 +37,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of sentences that have occurred before. Every row stays, even an emptied one."""
-    return remove_repeated_spans(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut the runs of sentences that have occurred before, and count ``n_chars`` anew.
+
+    Every row stays, even an emptied or repeated one. A row with a null text is unchanged.
+    """
+    n_chars = F.coalesce(F.length("text").cast("long"), "n_chars")
+    return remove_repeated_spans(docs).withColumn("n_chars", n_chars)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
