@@ -10,14 +10,15 @@ from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from sectorlink.llm import jobs
-from tests.llm.corpus import compute_together, words_of
+from tests.llm.corpus import compute_together, records, words_of
 
-JOBS = [jobs.nearest_embeddings, jobs.packed_pieces, jobs.source_mix, jobs.archived_pages]
+JOBS = [jobs.nearest_embeddings, jobs.packed_pieces, jobs.source_mix]
 
 
 @pytest.fixture(scope="module")
@@ -95,14 +96,18 @@ def test_the_mix_brings_each_source_to_its_reshared_target(result, table):
     assert all(abs(taken[name] - targets[name]) <= longest[name] / 2 for name in targets)
 
 
-def test_each_payload_is_archived_once_and_revisited_by_later_pages(result, table):
+def test_each_payload_is_archived_once_and_revisited_by_later_pages(spark, table, tmp_path):
+    # The supplied pages all differ, so some are repeated under smaller ids.
+    pages = table("pages")
+    pages += [page | {"page_id": -n} for n, page in enumerate(2 * pages[::10], 1)]
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
     originals, wanted = {}, []
-    for page in sorted(table("pages"), key=itemgetter("page_id")):
+    for page in sorted(pages, key=itemgetter("page_id")):
         page_id, payload = page["page_id"], (page["html"] or "").encode()
         original = originals.setdefault(payload, page_id)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         role = ("response", None) if original == page_id else ("revisit", original)
         wanted.append((page_id, len(payload), digest, *role))
     columns = itemgetter("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    assert sorted(map(columns, result("archived_pages"))) == wanted
+    assert sorted(map(columns, records(jobs.archived_pages(spark, str(tmp_path))))) == wanted
     assert 0 < len(originals) < len(wanted)
