@@ -37,6 +37,7 @@ from sectorlink.llm.tasks import (
     document_order,
     join_documents,
     per_text,
+    release_memory,
     sift,
     split_into_tiles,
 )
@@ -249,8 +250,8 @@ def _send_signatures(
         signatures, owners = scheme.signatures(hashes, offsets)
         return signatures, run_sums(hashes, offsets)[owners]
 
-    for signed in batched(map(sign, text_chunks(batches)), _CHUNKS_PER_PARCEL):
-        signatures, set_ids = map(np.concatenate, zip(*signed, strict=True))
+    def deal(chunks: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+        signatures, set_ids = map(np.concatenate, zip(*map(sign, chunks), strict=True))
         one_each, shared = _find_shared(signatures, set_ids)
         entries = np.concatenate([one_each, shared])
         lots = np.concatenate([signatures[one_each], signatures[shared] + set_ids.sum()])
@@ -258,7 +259,11 @@ def _send_signatures(
             (bucket, signatures[entries[own]].tobytes(), set_ids[entries[own]].tobytes())
             for bucket, own in positions_by_key(scramble(lots) % n_buckets)
         ]
-        yield pa.RecordBatch.from_struct_array(pa.array(parcels, pa.struct(_PARCELS)))
+        return pa.RecordBatch.from_struct_array(pa.array(parcels, pa.struct(_PARCELS)))
+
+    for parcels in map(deal, batched(text_chunks(batches), _CHUNKS_PER_PARCEL)):
+        release_memory()
+        yield parcels
 
 
 def _find_shared(signatures: np.ndarray, set_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -279,6 +284,7 @@ def _keep_shared(parcels: pa.Table) -> pa.Table:
         for name in ("signatures", "set_ids")
     )
     _, shared = _find_shared(signatures, set_ids)
+    release_memory()
     return pa.table({"signature": signatures[shared], "set_id": set_ids[shared]})
 
 

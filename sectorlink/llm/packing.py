@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sectorlink.llm.arrays import offsets_of, ranges
+from sectorlink.llm.tasks import release_memory
 from sectorlink.llm.tokenizer import BatchTokenizer
 
 # A task packs this many groups in turn, so that its cache of tokenized words pays off.
@@ -111,7 +112,9 @@ def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[list[in
 
 
 def _pack_group(group: pa.Table, tokenizer: BatchTokenizer, end_id: int, capacity: int) -> pa.Table:
+    release_memory()
     token_ids, doc_tokens = tokenizer.encode(group["text"].combine_chunks(), end_id)
+    release_memory()
     n_pieces = -(-doc_tokens // capacity)
     owners = np.repeat(np.arange(len(group)), n_pieces)
     starts = ranges(0, n_pieces) * capacity

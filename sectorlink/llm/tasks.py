@@ -59,6 +59,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def release_memory() -> None:
+    """Return the memory that Arrow and NumPy have freed to the system.
+
+    A Python worker serves one task after another, and its allocators would each keep their peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(compute: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
     """Make a column function of ``compute``, which gets bounded chunks of texts as Arrow arrays.
 
@@ -68,6 +77,7 @@ def per_text(compute: Callable[..., pa.Array], result: pa.DataType) -> Callable[
     def in_chunks(*columns: pa.Array) -> pa.Array:
         chunks = chunk_slices(text_sizes(columns[0]))
         parts = [compute(*(column[rows] for column in columns)) for rows in chunks]
+        release_memory()
         return pa.chunked_array(parts, result).combine_chunks()
 
     return F.arrow_udf(in_chunks, from_arrow_type(result))

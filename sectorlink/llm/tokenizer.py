@@ -11,18 +11,13 @@ from numpy.typing import ArrayLike
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
-from sectorlink.llm.arrays import offsets_of, ranges, run_sums
-
-_CACHED_PARTS = 700_000
+_CACHE_BYTES = 24 << 20
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _MARKS = '.,;:!?")]#*$%&|'
 _PROBE = f" One two,\tthree!?\n\n4  five's\x0bsix\x0c(seven)\r\n{_LETTERS}{_MARKS} " + " ".join(
     f"{letter}e{mark}" for letter in _LETTERS for mark in _MARKS
 )
 
-# The ids of several texts in a row, and how many each text has.
-Encoded = tuple[np.ndarray, np.ndarray]
-
 
 class BatchTokenizer:
     """A tokenizer of the ``tokenizers`` library, built on first use from its broadcast file.
@@ -34,11 +29,12 @@ class BatchTokenizer:
 
     def __init__(self, definition: Broadcast):
         self._definition = definition
-        self._cache: dict[str, bytes] = {}
+        self._heads, self._tails = _PartCache(), _PartCache()
 
-    def encode(self, texts: pa.Array, end_id: int) -> Encoded:
-        """Tokenize texts that are not null, and append ``end_id`` to each."""
-        ids, counts = self._by_word(texts) if self._splits_words else self._whole(texts)
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Give the ids of non-null texts in a row, each closed by ``end_id``, and their counts."""
+        encoded = self._by_word(texts) if self._splits_words else self._whole(texts)
+        ids, counts = encoded.values.to_numpy(), np.diff(encoded.offsets).astype(np.int64)
         return np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
 
     @cached_property
@@ -71,42 +67,57 @@ class BatchTokenizer:
     def _encode_text(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _whole(self, texts: pa.Array) -> Encoded:
-        return _flatten([self._encode_text(text) for text in texts.to_pylist()])
+    def _whole(self, texts: pa.Array) -> pa.ListArray:
+        return _encode_each(texts, self._encode_text)
 
-    def _by_word(self, texts: pa.Array) -> Encoded:
+    def _by_word(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         return _compose(self._words(words.dictionary), words.indices, split.offsets)
 
-    def _words(self, words: pa.Array) -> Encoded:
+    def _words(self, words: pa.Array) -> pa.ListArray:
         """Encode each word as two parts: its letters and closing marks, or nothing and itself."""
         letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
         is_plain = pc.equal(pc.binary_join_element_wise(letters, marks, ""), words)
         heads = pc.if_else(is_plain, letters, "").dictionary_encode()
         tails = pc.if_else(is_plain, marks, words).dictionary_encode()
-        parts = self._look_up(heads.dictionary, self._encode_letters)
-        pairs = np.column_stack([heads.indices, tails.indices.to_numpy() + len(parts)])
-        parts += self._look_up(tails.dictionary, self._encode_text)
-        return _compose(_flatten(parts), pairs.ravel(), np.arange(0, pairs.size + 1, 2))
-
-    def _look_up(self, parts: pa.Array, encode: Callable[[str], bytes]) -> list[bytes]:
-        wanted = parts.to_numpy(False).tolist()
-        found = list(map(self._cache.get, wanted))
-        for index in [index for index, ids in enumerate(found) if ids is None]:
-            found[index] = encode(wanted[index])
-            if len(self._cache) < _CACHED_PARTS:
-                self._cache[wanted[index]] = found[index]
-        return found
-
-
-def _flatten(encoded: list[bytes]) -> Encoded:
-    counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    return np.frombuffer(b"".join(encoded), np.uint32), counts
-
-
-def _compose(parts: Encoded, entries: ArrayLike, offsets: ArrayLike) -> Encoded:
+        head_ids = self._heads.look_up(heads.dictionary, self._encode_letters)
+        tail_ids = self._tails.look_up(tails.dictionary, self._encode_text)
+        pairs = np.column_stack([heads.indices, tails.indices.to_numpy() + len(head_ids)])
+        parts = pa.concat_arrays([head_ids, tail_ids])
+        return _compose(parts, pairs.ravel(), np.arange(0, pairs.size + 1, 2))
+
+
+class _PartCache:
+    """The ids of the word parts met first, in arrays, which take a fraction of a dict's memory."""
+
+    def __init__(self):
+        self._parts = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+
+    def look_up(self, parts: pa.Array, encode: Callable[[str], bytes]) -> pa.ListArray:
+        """Give the ids of distinct ``parts``. New ones are encoded, and kept if there is room."""
+        places = pc.index_in(self._parts, parts)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(parts)), known)
+        new_parts = parts.take(new)
+        new_ids = _encode_each(new_parts, encode)
+        found = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        if sum(held.nbytes for held in (self._parts, self._ids, new_parts, new_ids)) < _CACHE_BYTES:
+            self._parts = pa.concat_arrays([self._parts, new_parts])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return found.take(np.argsort(np.concatenate([known, new])))
+
+
+def _encode_each(texts: pa.Array, encode: Callable[[str], bytes]) -> pa.ListArray:
+    ids, ends = bytearray(), array("q", [0])
+    for text in texts.to_numpy(False):
+        ids += encode(text)
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(ends) // 4, np.frombuffer(ids, np.uint32))
+
+
+def _compose(parts: pa.ListArray, entries: ArrayLike, offsets: ArrayLike) -> pa.ListArray:
     """Encode texts that are made of the numbered ``parts``: those in a run of ``entries`` each."""
-    (ids, counts), entries = parts, np.asarray(entries)
-    in_order = ids[ranges(offsets_of(counts)[entries], counts[entries])]
-    return in_order, run_sums(counts[entries], np.asarray(offsets))
+    in_order = parts.take(entries)
+    return pa.ListArray.from_arrays(in_order.offsets.take(offsets), in_order.values)

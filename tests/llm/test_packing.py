@@ -5,12 +5,14 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sectorlink.llm.packing import assemble_sequences, first_fit_decreasing, pack_documents
+from sectorlink.llm.tokenizer import BatchTokenizer
 from tests.llm.corpus import Writer, compute_together, documents
 
 LENGTH, END, PAD = 256, 1, 7
@@ -68,6 +70,20 @@ def test_pieces_give_back_every_token_once(result, name):
         assert doc_tokens == len(ids)
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 20_000, 1 << 30])
+def test_token_ids_do_not_depend_on_what_the_cache_holds(spark, monkeypatch, cache_bytes):
+    monkeypatch.setattr("sectorlink.llm.tokenizer._CACHE_BYTES", cache_bytes)
+    definition = Path(tokenizer_file(FILES[0])).read_bytes()
+    cached = BatchTokenizer(spark.sparkContext.broadcast(definition))
+    plain = Tokenizer.from_buffer(definition)
+    texts = [text or "" for _, text in ROWS]
+    for batch in (["", " "], texts[:3], texts[:3], texts[::-1], texts):
+        encoded = plain.encode_batch(batch, add_special_tokens=False)
+        ids, counts = cached.encode(pa.array(batch), END)
+        assert ids.tolist() == [token for one in encoded for token in [*one.ids, END]]
+        assert counts.tolist() == [len(one.ids) + 1 for one in encoded]
+
+
 def test_sequences_are_gapless_nearly_full_and_independent_of_row_order(result):
     contents = defaultdict(bytes)
     for piece in sorted(result(FILES[0]), key=lambda piece: piece["offset"]):
