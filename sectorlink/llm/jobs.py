@@ -6,6 +6,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorlink.llm.alignment import align_corpus
+from sectorlink.llm.bpe import BpeCodec
 from sectorlink.llm.kneser_ney import train_model
 from sectorlink.llm.language import build_dictionaries, language_of
 from sectorlink.llm.mixing import cycling_weights, mix_sources
@@ -25,6 +27,9 @@ TOXIC_SCORE = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+# The two tokenizers that are aligned: a byte-level one, and a SentencePiece model.
+ALIGNED_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five nearest other embeddings, by cosine, of every fiftieth one."""
@@ -116,6 +121,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document, decode its ids again, and give a digest of both."""
+    codec = BpeCodec(spark, _tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
+    encoded = codec.encode_documents(read_table(spark, data_dir, "documents"))
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align the tokens of two tokenizers in each document, and rate its links by corpus counts."""
+    files = [_tokenizer_path(name, tokenizer_dir) for name in ALIGNED_FILES]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    docs = read_table(spark, data_dir, "documents")
+    return align_corpus(docs, *files, keep=[digest.alias("groups_sha256")]).documents
+
+
 def mix_for_training(docs: DataFrame) -> DataFrame:
     """Mix to one and a half times the corpus, with no document taken more than twice.
 
@@ -131,8 +160,8 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 
     The tokenizer is read from ``tokenizer_dir``, or the folder that ``TOKENIZER_DIR`` names.
     """
-    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = pack_documents(docs, str(tokenizer_file), END_OF_DOCUMENT, sequence_length=2048)
+    tokenizer_file = _tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
+    pieces = pack_documents(docs, tokenizer_file, END_OF_DOCUMENT, sequence_length=2048)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     placement = ["doc_tokens", "sequence_id", "offset", "copy"]
     return pieces.select("doc_id", "start", "length", checksum, *placement, "token_ids")
@@ -143,6 +172,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _tokenizer_path(name: str, folder: str | None) -> str:
+    return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
+
+
 def _fold(n_folds: int) -> Column:
     """Deal documents to folds by the checksum of their id. A null id is in fold 0."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds, F.lit(0))

@@ -29,14 +29,18 @@ class BatchTokenizer:
 
     def __init__(self, definition: Broadcast):
         self._definition = definition
-        self._heads, self._tails = _PartCache(), _PartCache()
+        self._heads, self._tails = PartCache(), PartCache()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of non-null texts in a row, each closed by ``end_id``, and their counts."""
-        encoded = self._by_word(texts) if self._splits_words else self._whole(texts)
+        encoded = self.token_lists(texts)
         ids, counts = encoded.values.to_numpy(), np.diff(encoded.offsets).astype(np.int64)
         return np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
 
+    def token_lists(self, texts: pa.Array) -> pa.ListArray:
+        """Give the ids of each non-null text."""
+        return self._by_word(texts) if self._splits_words else self._whole(texts)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_buffer(self._definition.value)
@@ -54,15 +58,13 @@ class BatchTokenizer:
     @cached_property
     def _encode_letters(self) -> Callable[[str], bytes]:
         """Skip normalizing and splitting, which for Latin letters come to respelling each one."""
-        normalize, model = self._tokenizer.normalizer.normalize_str, self._tokenizer.model
+        normalize = self._tokenizer.normalizer.normalize_str
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str
         spelling = {ord(c): "".join(part for part, _ in split(normalize(c))) for c in _LETTERS}
+        return lambda letters: self._encode_word(letters.translate(spelling))
 
-        def encode(letters: str) -> bytes:
-            tokens = model.tokenize(letters.translate(spelling))
-            return array("I", [token.id for token in tokens]).tobytes()
-
-        return encode
+    def _encode_word(self, word: str) -> bytes:
+        return array("I", [token.id for token in self._tokenizer.model.tokenize(word)]).tobytes()
 
     def _encode_text(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -73,7 +75,7 @@ class BatchTokenizer:
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        return _compose(self._words(words.dictionary), words.indices, split.offsets)
+        return compose(self._words(words.dictionary), words.indices, split.offsets)
 
     def _words(self, words: pa.Array) -> pa.ListArray:
         """Encode each word as two parts: its letters and closing marks, or nothing and itself."""
@@ -85,10 +87,10 @@ class BatchTokenizer:
         tail_ids = self._tails.look_up(tails.dictionary, self._encode_text)
         pairs = np.column_stack([heads.indices, tails.indices.to_numpy() + len(head_ids)])
         parts = pa.concat_arrays([head_ids, tail_ids])
-        return _compose(parts, pairs.ravel(), np.arange(0, pairs.size + 1, 2))
+        return compose(parts, pairs.ravel(), np.arange(0, pairs.size + 1, 2))
 
 
-class _PartCache:
+class PartCache:
     """The ids of the word parts met first, in arrays, which take a fraction of a dict's memory."""
 
     def __init__(self):
@@ -117,7 +119,7 @@ def _encode_each(texts: pa.Array, encode: Callable[[str], bytes]) -> pa.ListArra
     return pa.ListArray.from_arrays(np.asarray(ends) // 4, np.frombuffer(ids, np.uint32))
 
 
-def _compose(parts: pa.ListArray, entries: ArrayLike, offsets: ArrayLike) -> pa.ListArray:
+def compose(parts: pa.ListArray, entries: ArrayLike, offsets: ArrayLike) -> pa.ListArray:
     """Encode texts that are made of the numbered ``parts``: those in a run of ``entries`` each."""
     in_order = parts.take(entries)
     return pa.ListArray.from_arrays(in_order.offsets.take(offsets), in_order.values)

@@ -35,6 +35,19 @@ class Writer(random.Random):
         return " ".join(self.sentence(lang) for _ in range(n_sentences))
 
 
+def awkward_texts():
+    """List texts that try a tokenizer: odd spaces, scripts and marks, and very long words."""
+    parts = [
+        *" \t\n\r\x0b\x00\x1c\x85\xa0\u2003\u2028\u3000\u200b\u0301\ufeff\ufffd.,!?'\"<|>0123",
+        *["  ", "\n\n", "\r\n", " ", " ", "'s", "'LL", "the", "Word", "à", "İ", "ΟΔΟΣ", "ß", "ﬁ"],
+        *["e\u0301", "漢字", "한", "👩‍🔬", "½", "<|endoftext|>", "<|startoftext|>", "<s>", "</w>"],
+    ]
+    writer = Writer(5)
+    mixed = ["".join(writer.choices(parts, k=writer.randint(1, 25))) for _ in range(400)]
+    long = ["a" * 30_001, "".join(writer.words(4000)), " " * 3000, writer.prose(2000, "bb")]
+    return [None, "", " ", "x ", "<|ENDOFTEXT|>", "a ▁b", "<0x41>", *mixed, *long]
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
