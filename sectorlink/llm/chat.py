@@ -11,9 +11,11 @@ backslashes there already. So no text can forge a marker, and every turn can be
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorlink.operators.ordering import number_rows
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
@@ -21,36 +23,81 @@ _SPANS = "array<struct<start: int, length: int>>"
 
 
 def format_conversations(
-    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 512
+    turns: DataFrame,
+    trained_role: str = "assistant",
+    turns_per_part: int = 512,
+    spread: bool = True,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, in the order of ``turn``.
 
-    So that no task gathers a conversation of any length, each ``part`` covers ``turns_per_part``
-    turn numbers. The result has ``conv_id``, ``part``, ``n_messages``, the ``formatted`` text, and
-    ``loss_spans``: the start from 0 and the length, in characters, of each trained text.
+    So that no row holds a conversation of any length, each ``part``, from 0, has the next
+    ``turns_per_part`` turns. A message runs on over a seam, so the parts in a row are the same text
+    whatever their size. The result has ``conv_id``, ``part``, the ``n_messages`` that begin in it,
+    its ``formatted`` text, and ``loss_spans``: the start from 0 and the length, in characters, of
+    each trained text. With ``spread``, a long conversation is shared out among tasks. Without it,
+    one task streams all its parts, which takes a single shuffle and no stored table.
 
-    A null text or role is empty. Rows without a turn number come last, in the part null, and rows
-    without an id form one conversation. Rows that share a turn number all stay, ordered by role and
-    text, repeated ones too. An empty table gives no rows.
+    A null text or role is empty. Rows without a turn number come last, and rows without an id form
+    one conversation. Rows that share a turn number all stay, ordered by role and text, repeated
+    ones too. An empty table gives no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    rows = turns.select("conv_id", part, F.struct("turn", role, text).alias("turn"))
-    # Gathering does not shrink the rows, so it would gain nothing before the shuffle.
-    parts = rows.repartition("conv_id", "part").groupBy("conv_id", "part")
-    merged = parts.agg(_merge(F.sort_array(F.collect_list("turn"))).alias("messages"))
+    rows = turns.select("conv_id", "turn", role, text)
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    if spread:
+        placed = number_rows(rows, order, "place", ["conv_id"])
+    else:
+        in_order = Window.partitionBy("conv_id").orderBy(*order)
+        placed = rows.withColumn("place", F.row_number().over(in_order))
+
+    # A turn at a seam also tells its role, but not its text, to the part on the other side.
+    previous, own, following = (F.floor((F.col("place") - n) / turns_per_part) for n in (2, 1, 0))
+    told = F.explode(F.sequence(F.greatest(previous, F.lit(0)), following))
+    entry = F.struct("place", "role", F.when(F.col("part") == own, F.col("text")).alias("text"))
+    parts = placed.withColumn("part", told).groupBy("conv_id", "part")
+    gathered = parts.agg(
+        _own_messages(_merge(F.sort_array(F.collect_list(entry)))).alias("messages"),
+        F.bool_or(F.col("part") == own).alias("has_turns"),
+    )
     messages = F.col("messages")
-    return merged.select(
+    return gathered.where("has_turns").select(
         "conv_id",
         "part",
-        F.size(messages).alias("n_messages"),
+        F.size(F.array_remove(messages["opening"], SEPARATOR)).alias("n_messages"),
         F.array_join(F.transform(messages, _render), "").alias("formatted"),
         _loss_spans(messages, trained_role).alias("loss_spans"),
     )
 
 
+def digest_conversations(turns: DataFrame) -> DataFrame:
+    """Format each conversation, and digest its turns and its trained text as they are read back.
+
+    A SHA-256 cannot be computed in parts, so here one task has to hold a whole conversation.
+    """
+
+    def whole(text: str) -> Column:
+        parts = F.sort_array(F.collect_list(F.struct("part", text)))
+        return F.array_join(parts[text], "").alias(text)
+
+    loss = F.array_join(loss_texts(F.col("formatted"), F.col("loss_spans")), "")
+    parts = format_conversations(turns, spread=False).withColumn("loss", loss)
+    joined = parts.groupBy("conv_id").agg(
+        whole("formatted"), whole("loss"), F.sum("n_messages").alias("n_messages")
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return joined.withColumn("turns", parse_turns(F.col("formatted"))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "n_messages",
+    )
+
+
 def parse_turns(formatted: Column) -> Column:
-    """Read the turns back from formatted text, as an array of ``role`` and ``text``."""
+    """Read the turns back from a conversation's joined parts, as ``role`` and ``text``."""
 
     def turns_of(message: Column) -> Column:
         head_and_body = F.split(message, "\n", 2)
@@ -95,12 +142,27 @@ def _merge(turns: Column) -> Column:
     return F.aggregate(F.transform(turns, alone), F.array().cast(_MESSAGES), add)
 
 
-def _head(message: Column) -> Column:
-    return F.concat(F.lit(START), F.url_encode(message.role), F.lit("\n"))
+def _own_messages(merged: Column) -> Column:
+    """Give each message the ``opening`` and ``closing`` that it has within this part.
+
+    A null text stands for a turn beyond the seam, where the message begins or goes on.
+    """
+
+    def framed(message: Column) -> Column:
+        head = F.concat(F.lit(START), F.url_encode(message.role), F.lit("\n"))
+        begins, ends = (F.element_at(message.texts, end).isNotNull() for end in (1, -1))
+        return F.struct(
+            message.role.alias("role"),
+            F.when(begins, head).otherwise(SEPARATOR).alias("opening"),
+            F.array_compact(message.texts).alias("texts"),
+            F.when(ends, END).otherwise("").alias("closing"),
+        )
+
+    return F.filter(F.transform(merged, framed), lambda message: F.size(message.texts) > 0)
 
 
 def _render(message: Column) -> Column:
-    return F.concat(_head(message), F.array_join(message.texts, SEPARATOR), F.lit(END))
+    return F.concat(message.opening, F.array_join(message.texts, SEPARATOR), message.closing)
 
 
 def _loss_spans(messages: Column, trained_role: str) -> Column:
@@ -117,9 +179,9 @@ def _loss_spans(messages: Column, trained_role: str) -> Column:
 
         return F.aggregate(
             F.transform(message.texts, F.length),
-            state(before.position + F.length(_head(message)), before.spans),
+            state(before.position + F.length(message.opening), before.spans),
             pass_text,
-            lambda at: state(at.position - len(SEPARATOR) + len(END), at.spans),
+            lambda at: state(at.position - len(SEPARATOR) + F.length(message.closing), at.spans),
         )
 
     start = state(F.lit(0), F.array().cast(_SPANS))

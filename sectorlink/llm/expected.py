@@ -53,3 +53,24 @@ SELECT doc_id, len(words) AS n_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN covered USING (doc_id)
 """
+
+CONVERSATION_DIGESTS = r"""
+WITH given AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), turns AS (
+    SELECT *, row_number() OVER in_order AS place,
+        role IS DISTINCT FROM lag(role) OVER in_order AS opens,
+        if(role = 'assistant', text, '') AS loss
+    FROM given WINDOW in_order AS (PARTITION BY conv_id ORDER BY turn, role, text)
+)
+SELECT conv_id, count(*) AS n_turns,
+    sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY place)) AS turns_sha256,
+    sum(length(loss))::BIGINT AS loss_chars,
+    sha256(string_agg(loss, '' ORDER BY place)) AS loss_sha256,
+    sum(
+        length(text) + len(regexp_extract_all(text, '<\\*\|'))
+        + if(opens, length('<|im_start|> <|im_end|> ' || role), length('<|im_sep|>'))
+    )::BIGINT AS formatted_chars,
+    count_if(opens)::BIGINT AS n_messages
+FROM turns GROUP BY conv_id
+"""

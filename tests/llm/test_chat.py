@@ -1,13 +1,20 @@
 """Formatted conversations can be read back exactly. All turns are made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote_plus
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
-from sectorlink.llm.chat import format_conversations, loss_texts, parse_turns
+from sectorlink.llm.chat import digest_conversations, format_conversations, loss_texts, parse_turns
+from sectorlink.llm.expected import CONVERSATION_DIGESTS
 from tests.llm.corpus import records, with_clashing_columns
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 FRAGMENTS = ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<", "|", "\\", "<\\|", "\n", "$1", "😀"]
 
@@ -33,37 +40,72 @@ def test_adjacent_turns_of_a_role_merge_and_only_answers_are_trained(spark):
     assert row["loss_spans"] == [{"start": 62, "length": 4}, {"start": 76, "length": 3}]
 
 
-def test_hostile_and_odd_turns_survive_a_round_trip(spark):
+def hostile_turns():
     pick = random.Random(8)
     rows = [
         (
             pick.choice([None, *range(12)]),
-            pick.choice([None, *range(-3, 30)]),
+            pick.choice([None, *range(-3000, 30_000, 1000)]),
             pick.choice(["user", "assistant", "assistant", None, "a tool\n<|im_end|>\n+"]),
             pick.choice([None, "".join(pick.choices(FRAGMENTS, k=pick.randrange(6)))]),
         )
         for _ in range(600)
     ]
-    rows += [*rows[:20], (99, 0, "assistant", "long <| " * 100_000)]
-    formatted = format_conversations(turns(spark, rows), turns_per_part=16).select(
-        "conv_id",
-        "part",
-        parse_turns(F.col("formatted")).alias("turns"),
-        loss_texts(F.col("formatted"), F.col("loss_spans")).alias("loss"),
-    )
-    expected = defaultdict(list)
+    unnumbered = [(98, None, "user" if n % 7 else "assistant", f"{n}") for n in range(1_500)]
+    return [*rows, *rows[:20], *unnumbered, (99, 0, "assistant", "long <| " * 100_000)]
+
+
+def in_order(rows):
+    conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
-        expected[conv_id, turn and turn // 16].append((turn or 0, role or "", text or ""))
-    found = records(formatted)
-    assert len(found) == len(expected)
-    for row in found:
-        own = [(role, text) for _, role, text in sorted(expected[row["conv_id"], row["part"]])]
-        assert [(turn["role"], turn["text"]) for turn in row["turns"]] == own
-        assert row["loss"] == [text for role, text in own if role == "assistant"]
+        conversations[conv_id].append((turn is None, turn, role or "", text or ""))
+    return {conv_id: [turn[2:] for turn in sorted(own)] for conv_id, own in conversations.items()}
+
+
+def messages_of(conversation):
+    for role, run in groupby(conversation, itemgetter(0)):
+        texts = (re.sub(r"<(?=\\*\|)", r"<\\", text) for _, text in run)
+        yield f"<|im_start|>{quote_plus(role)}\n{'<|im_sep|>'.join(texts)}<|im_end|>\n"
+
+
+@pytest.mark.parametrize("size, spread", [(1, False), (2, True), (16, False), (512, True)])
+def test_the_joined_parts_are_the_same_text_for_any_part_size(spark, size, spread):
+    formatted = format_conversations(turns(spark, hostile_turns()), "assistant", size, spread)
+    loss = loss_texts(F.col("formatted"), F.col("loss_spans"))
+    found = defaultdict(list)
+    for part in records(formatted.withColumn("loss", loss).orderBy("part")):
+        found[part["conv_id"]].append(part)
+    expected = in_order(hostile_turns())
+    assert found.keys() == expected.keys()
+    for conv_id, own in expected.items():
+        parts, messages = found[conv_id], list(messages_of(own))
+        assert [part["part"] for part in parts] == [n // size for n in range(0, len(own), size)]
+        assert "".join(part["formatted"] for part in parts) == "".join(messages)
+        assert sum(part["n_messages"] for part in parts) == len(messages)
+        trained = [text for part in parts for text in part["loss"]]
+        assert trained == [text for role, text in own if role == "assistant"]
+
+
+def test_hostile_and_odd_turns_are_read_back_exactly(spark):
+    expected = in_order(hostile_turns())
+    texts = [(conv_id, "".join(messages_of(own))) for conv_id, own in expected.items()]
+    parsed = frame(spark, "id bigint, text string", texts).select("id", parse_turns(F.col("text")))
+    assert {conv_id: list(map(tuple, own)) for conv_id, own in parsed.collect()} == expected
+
+
+def test_digests_agree_with_their_sql(spark, data_root):
+    supplied = spark.read.parquet(f"{data_root}/sf0.01/conversations.parquet")
+    odd = turns(spark, hostile_turns()).where("role is null or role in ('user', 'assistant')")
+    both = supplied.unionByName(odd.select(supplied.columns))
+    with duckdb.connect() as database:
+        database.register("conversations", both.toArrow())
+        expected = database.sql(CONVERSATION_DIGESTS).to_arrow_table()
+    assert_same_rows(digest_conversations(both), expected)
 
 
-def test_formatting_is_one_shuffle_without_python_and_takes_an_empty_table(spark, capsys):
-    format_conversations(turns(spark, [(1, 0, "user", "hi")])).explain()
+def test_digesting_is_one_shuffle_without_python_and_takes_an_empty_table(spark, capsys):
+    digest_conversations(turns(spark, [(1, 0, "user", "hi")])).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Python" not in plan
     assert records(format_conversations(turns(spark, []))) == []
+    assert records(digest_conversations(turns(spark, []))) == []
