@@ -12,12 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorlink.llm.tasks import per_text
 from sectorlink.llm.words import utf8
-from sectorlink.operators.groups import top_per_key
 
 UNDETERMINED = "und"
 
@@ -42,30 +41,41 @@ _VERDICT = pa.struct(
 
 
 def build_dictionaries(
-    docs: DataFrame, excerpts_per_language: int = 256, excerpt_chars: int = 512, seed: int = 0
+    docs: DataFrame,
+    texts_per_language: int = 256,
+    dictionary_chars: int = 128 << 10,
+    piece_chars: int = 512,
+    seed: int = 0,
 ) -> dict[str, bytes]:
-    """Make each ``lang`` a dictionary from a bounded sample of excerpts of its ``text``.
+    """Make each ``lang`` a dictionary of up to ``dictionary_chars`` from a sample of its ``text``.
 
-    Excerpts start at seeded random places, and equal ones count once. Rows with a null language,
-    or without a letter, are not used. Without any other rows the result is empty.
+    The sampled texts are cut whole into pieces. They then take turns at giving one, in a seeded
+    random order, until the dictionary is full or all pieces are in. Equal texts count once. Rows
+    with a null language, or without a letter, are not used. Without any others the result is empty.
     """
     n_languages = docs.select(F.count_distinct("lang")).first()[0]
-    if n_languages * excerpts_per_language * excerpt_chars > MAX_MODEL_CHARS:
-        raise ValueError(f"Take fewer or shorter excerpts for {n_languages} languages")
-    usable = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    last_start = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
-    start = F.pmod(F.xxhash64(F.lit(seed), "text"), last_start + 1).cast("int") + 1
-    excerpts = usable.select(
-        "lang",
-        F.xxhash64(F.lit(seed), "doc_id").alias("lot"),
-        F.substring("text", start, excerpt_chars).alias("excerpt"),
-    )
-    sample = top_per_key(excerpts, ["lang"], ["lot", "excerpt"], excerpts_per_language, "place")
+    if n_languages * dictionary_chars > MAX_MODEL_CHARS:
+        raise ValueError(f"Take smaller dictionaries for {n_languages} languages")
+    drawn = docs.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("lot"))
+    usable = drawn.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    language = Window.partitionBy("lang")
+    ranked = usable.select("lang", "lot", F.dense_rank().over(language.orderBy("lot")).alias("n"))
+    lots = ranked.where(F.col("n") <= texts_per_language).distinct()
+    sample = drawn.join(F.broadcast(lots), ["lang", "lot"], "semi").distinct()
+
+    def with_lot(piece: Column) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), piece), piece.alias("piece"))
+
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{piece_chars}}}"), 0)
+    shuffled = F.sort_array(F.transform(pieces, with_lot))["piece"]
+    filled = F.sum(F.length("piece") + 1).over(language.orderBy("turn", "lot")).alias("filled")
+    offered = sample.select("lang", "lot", F.posexplode(shuffled).alias("turn", "piece"))
+    taken = offered.select("lang", filled, "piece").where(F.col("filled") <= dictionary_chars)
     chosen = defaultdict(list)
-    for language, _, excerpt, _ in sorted(sample.collect()):
-        chosen[language].append(excerpt)
-    contents = [" ".join(dict.fromkeys(parts)) for parts in chosen.values()]
-    return dict(zip(chosen, _plain(pa.array(contents, pa.string())), strict=True))
+    for name, _, piece in sorted(taken.collect()):
+        chosen[name].append(piece)
+    contents = pa.array([" ".join(parts) for parts in chosen.values()], pa.string())
+    return dict(zip(chosen, _plain(contents), strict=True))
 
 
 def language_of(

@@ -1,6 +1,10 @@
 """Held-out accuracy of language identification, and what it declines to decide."""
 
+import re
+import string
+
 import pytest
+import zstandard
 
 from sectorlink.llm.language import build_dictionaries, language_of
 from tests.llm.corpus import SYLLABLES, Writer, documents, records
@@ -12,7 +16,7 @@ write = Writer(14)
 def dictionaries(spark):
     rows = [(n, write.prose(20, lang), lang, "web") for n, lang in enumerate([*SYLLABLES] * 40)]
     odd = [rows[0], (None, "ka lo", "aa", None), (1, None, "xx", "web"), (2, "ka", None, "web")]
-    return build_dictionaries(documents(spark, rows + odd), 30, excerpt_chars=300)
+    return build_dictionaries(documents(spark, rows + odd), 30, 30 * 301, piece_chars=300)
 
 
 def identify(spark, texts, dictionaries):
@@ -26,6 +30,45 @@ def test_dictionaries_are_bounded_and_come_from_usable_rows(dictionaries):
     assert all(len(content.decode()) <= 30 * 301 for content in dictionaries.values())
 
 
+def test_a_dictionary_with_room_holds_its_sampled_texts_whole(spark):
+    text = "".join(write.words(2_000))
+    docs = documents(spark, [(1, text), (2, text)])
+    pieces = build_dictionaries(docs, piece_chars=100)["aa"].decode().split()
+    assert sorted(pieces) == sorted(text[start : start + 100] for start in range(0, len(text), 100))
+
+
+def test_verdicts_equal_those_of_compressing_each_text_afresh(spark, dictionaries):
+    def size(text, content):
+        plain = re.sub(f"[0-9{re.escape(string.punctuation)}]", "", text.lower()).encode()
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            5, dict_size=len(content), min_match=4
+        )
+        total = 0
+        for start in range(0, len(plain), 4096):
+            raw = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+            raw.precompute_compress(compression_params=settings)
+            compressor = zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
+            total += len(compressor.compress(plain[start : start + 4096]))
+        return total
+
+    texts = [
+        " ".join(write.prose(write.randint(1, n), lang) for lang in SYLLABLES)
+        for n in [1, 3, 10, 200] * 10
+    ]
+    verdicts = identify(spark, texts, dictionaries)
+    for text, verdict in zip(texts, verdicts, strict=True):
+        (least, best), (second, _), _ = sorted((size(text, c), n) for n, c in dictionaries.items())
+        margin = 1 - least / second
+        assert (verdict["best_language"], verdict["margin"]) == (best, pytest.approx(margin))
+        assert verdict["language"] == (best if margin >= 0.02 else "und")
+    assert {verdict["language"] for verdict in verdicts} == {*SYLLABLES, "und"}
+
+
+def test_a_tie_goes_to_the_first_name_and_is_rejected(spark):
+    (verdict,) = identify(spark, ["ka lo mi"], {"zz": b"ka lo", "aa": b"ka lo"})
+    assert verdict == {"language": "und", "best_language": "aa", "score": 0.5, "margin": 0}
+
+
 def test_held_out_texts_get_their_language_from_the_whole_text(spark, dictionaries):
     languages = [*SYLLABLES] * 20
     texts = [write.prose(6, lang) for lang in languages]
