@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorlink.llm.tasks import DOCUMENT_KEY, checkpoint, document_key
+from sectorlink.llm.tasks import DOCUMENT_KEY, checkpoint, document_key, other_columns
 from sectorlink.llm.words import WORD_PATTERN
 from sectorlink.operators.groups import join_totals
 from sectorlink.operators.joins import equi_join
@@ -75,13 +75,15 @@ def mix_sources(
 def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """Give the mixed corpus: each row of ``docs``, with all its columns, as often as ``mix`` says.
 
-    Rows that are equal in id, text and source are one document, for which one of them stands.
+    Rows that are equal in id, text and source are one document. That whose other columns come
+    first as JSON stands for it.
     """
     keys = [*DOCUMENT_KEY, "source"]
     copies = mix.where("copies > 0").select(*keys, "copies")
     keyed = docs.select(*document_key(), "source", F.struct("*").alias("document"))
     both = keyed.unionByName(copies, allowMissingColumns=True).repartition(*keys).groupBy(*keys)
-    taken = both.agg(F.first("document", True).alias("document"), F.sum("copies").alias("copies"))
+    document = F.min_by("document", other_columns("document")).alias("document")
+    taken = both.agg(document, F.sum("copies").alias("copies"))
     return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 

@@ -8,8 +8,8 @@ No step lists the pairs of a group, which may hold a large share of the corpus:
 3. The sets that have any left are candidates. They gather in bounded blocks around the least set
    that they share a signature with, and each block is checked exactly.
 4. Where a signature still spans several blocks and groups, sets of the smaller groups visit the
-   blocks of the larger. First each visits one block, which merges what belongs together. Then those
-   that are still apart visit all, so that no link is lost.
+   blocks of the larger. First each visits up to two, which merges what belongs together. Then those
+   that are still apart visit all that an exact bound leaves, so that no link is lost.
 
 Shingles and sets are compared by 64-bit hashes.
 """
@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from sectorlink.llm.arrays import is_new, positions_by_key, run_sums, scramble
+from sectorlink.llm.near_misses import largest_partners
 from sectorlink.llm.partenum import BAND_BITS, PartEnum
 from sectorlink.llm.shingles import shingle_sets, similar_groups
 from sectorlink.llm.tasks import (
@@ -36,6 +37,7 @@ from sectorlink.llm.tasks import (
     document_key,
     document_order,
     join_documents,
+    other_columns,
     per_text,
     release_memory,
     sift,
@@ -51,6 +53,7 @@ from sectorlink.workspace import temporary_tables
 _BUCKET_SHINGLES = 2_000_000
 _BLOCK_SHINGLES = 1_000_000
 _CHUNKS_PER_PARCEL = 8
+_HOLDERS_PER_SALT = 4_096
 
 _PARCELS = pa.schema({"bucket": pa.int64(), "signatures": pa.binary(), "set_ids": pa.binary()})
 _SUMMARY = pa.struct({"set_id": pa.int64(), "n_shingles": pa.int64()})
@@ -103,12 +106,15 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
-    """Keep one row of each of the ``near_duplicate_groups``, the first, with all its columns."""
+    """Keep one row of each of the ``near_duplicate_groups``, the first, with all its columns.
+
+    Of rows that are equal in id and text, that whose other columns come first as JSON stays.
+    """
     firsts = near_duplicate_groups(docs, width, min_percent).where("is_first")
     kept = checkpoint(firsts.groupBy(*DOCUMENT_KEY).count())
     rows = join_documents(docs, kept)
     if not kept.where("count > 1").isEmpty():
-        rows = top_per_key(rows, DOCUMENT_KEY, ["count"], 1, "place")
+        rows = top_per_key(rows, DOCUMENT_KEY, [other_columns("document")], 1, "place")
     return rows.select("document.*")
 
 
@@ -178,7 +184,10 @@ def _check_across_blocks(blocks: DataFrame, min_percent: int, load: Column) -> D
         one_step = links.groupBy("high").agg(F.min("low").alias("low"))
         unsettled = _unsettled(_merged(unsettled.select(*postings.columns), one_step))
     if unsettled is not None:
-        links = links.union(links_from(_all_visits(checkpoint(unsettled))))
+        unsettled = checkpoint(unsettled)
+        apart = blocks.drop("label").join(unsettled.select("set_id", "label").distinct(), "set_id")
+        bounded = checkpoint(unsettled.join(largest_partners(apart, min_percent), "set_id"))
+        links = links.union(links_from(_all_visits(bounded)))
     return links if links.isEmpty() else contract_to_stars(links)
 
 
@@ -203,18 +212,35 @@ def _unsettled(postings: DataFrame) -> DataFrame | None:
 
 
 def _first_visits(unsettled: DataFrame) -> DataFrame:
-    """Send each set to the one other block in which it meets the least label."""
+    """Send each set to where it meets the least label: overall, and by its rarest signature."""
     away = unsettled.where("label > best.label and block != best.block")
-    return away.groupBy("set_id").agg(F.min("best")["block"].alias("block"))
+    by_rarest = F.min(F.struct("n_holders", "best"))["best"]["block"]
+    blocks = F.array_distinct(F.array(F.min("best")["block"], by_rarest)).alias("blocks")
+    return away.groupBy("set_id").agg(blocks).select("set_id", F.explode("blocks").alias("block"))
 
 
 def _all_visits(unsettled: DataFrame) -> DataFrame:
-    """Send each set to every other block in which one of its signatures has a lesser label."""
-    places = unsettled.groupBy("signature", "block").agg(F.min("label"))
-    places = places.toDF("signature", "other_block", "other_label")
+    """Send each set to every other block in which one of its signatures has a lesser label.
+
+    It stays away where the sizes and the ``reach`` of the signature's holders rule out a link. That
+    is tried on all holders together first, so that most sets never meet the list of blocks.
+    """
+    limits = F.min("n_shingles").alias("least_size"), F.max("reach").alias("most_reach")
+    may_link = F.expr("reach >= least_size and n_shingles <= most_reach")
+    crowds = unsettled.groupBy("signature").agg(F.count("*").alias("n_sets"), *limits)
+    crowds = checkpoint(crowds.where("most_reach >= least_size"))
+    hopeful = join_totals(unsettled, crowds, ["signature"], "n_sets").where(may_link)
+    n_salts = F.ceil(F.col("n_holders") / _HOLDERS_PER_SALT)
+    strays = hopeful.where("label > best.label").select(*unsettled.columns)
+    places = (
+        hopeful.groupBy("signature", "n_holders", F.col("block").alias("other_block"))
+        .agg(F.min("label").alias("other_label"), *limits)
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        .drop("n_holders")
+    )
     lesser = F.expr("label > other_label and block != other_block")
-    strays = unsettled.where("label > best.label")
-    visits = equi_join(strays, places, ["signature"], condition=lesser)
+    salted = strays.withColumn("salt", F.pmod("set_id", n_salts))
+    visits = equi_join(salted, places, ["signature", "salt"], condition=lesser & may_link)
     return visits.select("set_id", F.col("other_block").alias("block")).distinct()
 
 

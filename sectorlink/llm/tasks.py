@@ -1,9 +1,11 @@
 """How the operators share out their work, so that what one task holds stays bounded."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -18,6 +20,10 @@ DOCUMENT_KEY = ["doc_id", "text_hash"]
 _FILTER_WORDS = 1 << 20
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session: how many blocks now want shuffles freed, and the setting before the first of them.
+_FREEING: dict[SparkSession, tuple[int, str]] = {}
+_FREEING_LOCK = threading.Lock()
+
 
 def document_key() -> list[Column]:
     """Compute the columns of ``DOCUMENT_KEY`` from ``doc_id`` and ``text``."""
@@ -29,6 +35,11 @@ def document_order() -> Column:
     return F.struct(F.isnull("doc_id").alias("has_no_id"), *DOCUMENT_KEY)
 
 
+def other_columns(document: str) -> Column:
+    """Order rows of one document key, given as a struct, by the JSON of all but their text."""
+    return F.to_json(F.col(document).dropFields("text"))
+
+
 def join_documents(docs: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
     """Join results by document key. All columns of ``docs`` come in the struct ``document``."""
     keyed = docs.select(*document_key(), F.struct("*").alias("document"))
@@ -50,13 +61,26 @@ def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataF
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Store ``df`` in the shared folder, free the shuffle files behind it, and return a scan."""
-    settings = df.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, True)
-    try:
+    with freeing_shuffles(df.sparkSession):
         return materialize(df)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query as it ends, while any such block is open."""
+    with _FREEING_LOCK:
+        n_blocks, before = _FREEING.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        _FREEING[spark] = n_blocks + 1, before
+        spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        with _FREEING_LOCK:
+            n_blocks, before = _FREEING.pop(spark)
+            if n_blocks > 1:
+                _FREEING[spark] = n_blocks - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def release_memory() -> None:

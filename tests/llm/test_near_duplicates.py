@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sectorlink.llm import near_duplicates
 from sectorlink.llm.arrays import offsets_of
 from sectorlink.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from sectorlink.llm.partenum import BAND_BITS, PartEnum
 from sectorlink.llm.shingles import shingle_sets
-from tests.llm.corpus import Writer, compute_together, documents, words_of
+from tests.llm.corpus import Writer, compute_together, documents, records, words_of
 
 WIDTH, PERCENT = 4, 85
 
@@ -59,13 +60,19 @@ def result(spark):
     )
 
 
-def test_groups_equal_those_of_all_pairs_even_across_blocks(result):
-    sets, groups = list(map(shingles, TEXTS)), list(range(len(TEXTS)))
+def groups_of_all_pairs(sets):
+    groups = list(range(len(sets)))
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         common = len(one & other)
         if common and 100 * common >= PERCENT * (len(one) + len(other) - common):
             low, high = sorted([groups[a], groups[b]])
             groups = [low if group == high else group for group in groups]
+    return groups
+
+
+def test_groups_equal_those_of_all_pairs_even_across_blocks(result):
+    sets = list(map(shingles, TEXTS))
+    groups = groups_of_all_pairs(sets)
     assert max(map(groups.count, groups)) > 18 and len(set(groups)) > 50
     columns = ["n_shingles", "component_id", "group_size", "is_first"]
     assert {row["doc_id"]: [row[name] for name in columns] for row in result("small_blocks")} == {
@@ -73,6 +80,30 @@ def test_groups_equal_those_of_all_pairs_even_across_blocks(result):
     }
 
 
+@pytest.mark.parametrize("n_pages", [300, 600])
+def test_a_crowd_of_near_misses_makes_few_visits_and_loses_no_link(spark, monkeypatch, n_pages):
+    write = Writer(n_pages)
+    template = write.words(300)
+    pages = [template + write.words(write.randint(28, 34)) for _ in range(n_pages)]
+    # Near copies of some pages, and one page that is short enough to link with a few.
+    pages += [*(edited(write, page, 1) for page in pages[::20]), template + write.words(24)]
+    texts, n_visits = [" ".join(page) for page in pages], []
+
+    def counting(plan):
+        def counted(postings):
+            n_visits.append(plan(postings).count())
+            return plan(postings)
+
+        return counted
+
+    for name in ("_first_visits", "_all_visits"):
+        monkeypatch.setattr(near_duplicates, name, counting(getattr(near_duplicates, name)))
+    docs = documents(spark, list(enumerate(texts)))
+    found = records(near_duplicate_groups(docs, WIDTH, PERCENT, block_sets=16).orderBy("doc_id"))
+    assert [row["component_id"] for row in found] == groups_of_all_pairs(list(map(shingles, texts)))
+    assert len(n_visits) == 2 and sum(n_visits) < 2.5 * n_pages
+
+
 def test_one_row_stays_of_repeated_rows_and_ids(result):
     kept = [(row["doc_id"], row["text"]) for row in result("odd")]
     assert sorted(kept, key=repr) == sorted([ODD[0], ODD[3], ODD[4], ODD[5]], key=repr)

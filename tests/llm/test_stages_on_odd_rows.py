@@ -80,3 +80,10 @@ def test_every_row_is_packed_whole(result):
     assert Counter(piece["doc_id"] for piece in firsts) == Counter(row[0] for row in ROWS)
     n_packed = sum(piece["length"] for piece in result("packing"))
     assert n_packed == sum(piece["doc_tokens"] for piece in firsts)
+
+
+@pytest.mark.parametrize("name", ["near_duplicates", "source_mix"])
+def test_of_rows_that_differ_only_in_other_columns_the_first_by_those_stays(spark, name):
+    versions = [document(1, REPEATED[1], lang) for lang in "qzamb"]
+    table = frame(spark, f"{DOCUMENTS}, n_chars bigint", versions).repartition(3)
+    assert {row.lang for row in dict(STAGES)[name](spark, table, "").collect()} == {"a"}
