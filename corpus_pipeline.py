@@ -9,17 +9,28 @@ Further columns, whatever their names, pass unchanged through all stages but the
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlink.llm.jobs import TOXIC_SCORE, mix_for_training, pack_for_training, read_table
+from sectorlink.llm.jobs import (
+    END_OF_DOCUMENT,
+    TOXIC_SCORE,
+    mix_for_training,
+    pack_for_training,
+    read_table,
+)
 from sectorlink.llm.mixing import take_copies
 from sectorlink.llm.near_duplicates import drop_near_duplicates
+from sectorlink.llm.packing import assemble_sequences
 from sectorlink.llm.repeated_spans import remove_repeated_spans
-from sectorlink.llm.tasks import checkpoint
+from sectorlink.llm.tasks import freeing_shuffles
 from sectorlink.llm.toxicity import fit_toxicity, toxicity_of
 from sectorlink.session import build_session
+from sectorlink.workspace import temporary_tables
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +66,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_for_training(docs)
 
 
-STAGES = [
+STAGES: list[Stage] = [
     ("toxicity", drop_toxic),
     ("near_duplicates", keep_one_of_each_group),
     ("repeated_passages", cut_repeated_passages),
@@ -65,20 +76,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn. Each result is written as Parquet, and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages in turn, each to the Parquet table that the one before it gave."""
+    *earlier, (_, last) = STAGES
+    return last(spark, _stored_result(spark, earlier, sf_dir), sf_dir)
+
+
+def _stored_result(spark: SparkSession, stages: Sequence[Stage], sf_dir: str) -> DataFrame:
+    """Store what some stages give. The last one's input and working tables are then freed."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    with temporary_tables() as keep, freeing_shuffles(spark):
+        return keep(last(spark, _stored_result(spark, earlier, sf_dir), sf_dir))
 
 
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("input", help="the folder of input tables")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the packed sequences")
     given = parser.parse_args()
-    run(build_session(), given.input).write.parquet(given.output)
+    pieces = run(build_session(), given.input)
+    assemble_sequences(pieces, pad_id=END_OF_DOCUMENT).write.parquet(given.output)
 
 
 if __name__ == "__main__":
