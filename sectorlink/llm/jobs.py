@@ -14,7 +14,7 @@ from sectorlink.llm.mixing import cycling_weights, mix_sources
 from sectorlink.llm.near_duplicates import near_duplicate_groups
 from sectorlink.llm.neighbours import build_index, search
 from sectorlink.llm.packing import pack_documents
-from sectorlink.llm.quality import judge_quality
+from sectorlink.llm.quality import judge_quality, plain_prose
 from sectorlink.llm.repeated_spans import remove_repeated_spans
 from sectorlink.llm.toxicity import fit_toxicity, toxicity_of
 from sectorlink.llm.warc import read_archives, write_archives
@@ -38,9 +38,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep or reject each document by its counts and its perplexity under a model of the corpus."""
+    """Keep or reject each document by its counts and by a model of all plain prose among them."""
     docs = read_table(spark, data_dir, "documents")
-    return judge_quality(docs, train_model(docs)).select(
+    return judge_quality(docs, train_model(plain_prose(docs))).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -101,7 +101,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_dir or working_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
-    return read_archives(spark, folder).select(*columns)
+    return read_archives(spark, folder, columns)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

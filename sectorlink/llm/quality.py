@@ -41,6 +41,26 @@ def text_statistics(text: Column | str) -> Column:
     return per_text(_statistics, _STATISTICS)(text)
 
 
+def plain_prose(
+    docs: DataFrame,
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    max_symbol_percent: int = 10,
+    max_dup_line_percent: int = 30,
+) -> DataFrame:
+    """Keep the rows whose ``text`` passes all count rules, to count a language model on.
+
+    A model that was counted on junk too would find the common kinds of it natural. Repeated words
+    and symbols are taken as shares of the words, and repeated lines as a share of the lines.
+    """
+    counts, n_lines = text_statistics("text"), F.regexp_count("text", F.lit("\n")) + 1
+    return docs.where(
+        ~_fails_base(counts, min_words, max_repeat_percent)
+        & (100 * counts["n_symbols"] <= max_symbol_percent * counts["n_words"])
+        & (100 * counts["n_dup_lines"] <= max_dup_line_percent * n_lines.cast("long"))
+    )
+
+
 def judge_quality(
     docs: DataFrame,
     model: LanguageModel,
@@ -63,16 +83,19 @@ def judge_quality(
     """
     counts = text_statistics("text").alias("counts")
     scored = perplexities(docs, model, ["doc_id", "lang", counts])
-    too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    base_failed = (F.col("n_words") < min_words) | too_repetitive
-    scored = scored.select("doc_id", "lang", "counts.*", "perplexity")
-    scored = checkpoint(scored.withColumn("base_failed", base_failed))
+    base_failed = _fails_base(F.col("counts"), min_words, max_repeat_percent).alias("base_failed")
+    scored = checkpoint(scored.select("doc_id", "lang", "counts.*", "perplexity", base_failed))
     bands = checkpoint(_bands(scored, fence, min_ratio))
     in_band = F.col("perplexity").between(F.col("lower_perplexity"), F.col("upper_perplexity"))
     banded = join_totals(scored, bands, ["lang"], "n_rows").drop("n_rows")
     return banded.withColumn("kept", ~F.col("base_failed") & in_band)
 
 
+def _fails_base(counts: Column, min_words: int, max_repeat_percent: int) -> Column:
+    too_repetitive = 100 * counts["n_repeat_words"] > max_repeat_percent * counts["n_words"]
+    return (counts["n_words"] < min_words) | too_repetitive
+
+
 def _bands(scored: DataFrame, fence: float, min_ratio: float) -> DataFrame:
     """Read the quartiles off a histogram, which has some thousand bins per language at most."""
     counted = F.when(~F.col("base_failed"), F.col("perplexity")).alias("perplexity")

@@ -4,10 +4,10 @@ Records are compressed one by one, for random access. On their own they would co
 Zstandard dictionary that is trained on sample records supplies what they have in common.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
-from itertools import batched, count
+from itertools import count
 
 import pyarrow as pa
 import zstandard
@@ -32,9 +32,8 @@ from sectorlink.sources.files import read_files
 from sectorlink.sources.task_files import put_file
 
 _DICTIONARY_BYTES = 110 << 10
-_SAMPLE_PAYLOAD_BYTES = 16 << 10
 _MIN_SAMPLES = 64
-_RECORDS_PER_BATCH = 256
+_BATCH_BYTES = 4 << 20
 _PAGE_KEY = ["page_id", "url", "payload_hash"]
 
 _RECORDS = pa.schema(
@@ -57,6 +56,7 @@ def write_archives(
     folder: str,
     min_revisit_bytes: int = 0,
     sample_records: int = 2_000,
+    sample_bytes: int = 16 << 20,
     file_bytes: int = 64 << 20,
     level: int = 3,
 ) -> DataFrame:
@@ -64,11 +64,13 @@ def write_archives(
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the smallest id, then url,
     is a response and the others revisit it. The dictionary is trained on at most ``sample_records``
-    records. Each task writes files of about ``file_bytes``, and writes the same ones if it runs
-    again. The result lists each ``file`` with its ``n_records`` and ``n_bytes``.
+    whole records, with at most ``sample_bytes`` of payload. Each task writes files of about
+    ``file_bytes``, and writes the same ones if it runs again. The result lists each ``file`` with
+    its ``n_records`` and ``n_bytes``.
 
     A null html is an empty payload and a null url is ``about:blank``. A null id comes after all
-    others. Repeated rows get equal records, and an empty table gives no files.
+    others. Repeated rows get equal records, and an empty table gives no files. A very long payload
+    stays one record, which makes its file that much larger.
     """
     spark = pages.sparkSession
     target = SharedPath(spark, folder)
@@ -81,7 +83,7 @@ def write_archives(
     write = partial(
         _write_files,
         folder_uri=target.uri(),
-        dictionary=_train_dictionary(rows, sample_records, date),
+        dictionary=_train_dictionary(rows, sample_records, sample_bytes, date),
         date=date,
         file_bytes=file_bytes,
         level=level,
@@ -95,15 +97,19 @@ def write_archives(
     return checkpoint(records.mapInArrow(write, "file string, n_records bigint, n_bytes bigint"))
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, columns: Sequence[str] = tuple(_RECORDS.names)
+) -> DataFrame:
     """Read the pages that ``write_archives`` stored, one row per record.
 
     The columns are ``page_id``, ``url``, ``record_type``, ``refers_to`` (the response's id, for a
     revisit), ``payload_bytes`` and ``payload_digest`` of the full payload, the ``payload`` itself
-    (null for a revisit), ``file`` and ``offset``. A damaged archive raises an error.
+    (null for a revisit), ``file`` and ``offset``. Only the wanted ``columns`` leave the Python
+    workers. A damaged archive raises an error.
     """
     files = read_files(spark, folder, "*.warc.zst").select("path", "payload")
-    return files.mapInArrow(_read_files, from_arrow_schema(_RECORDS))
+    schema = pa.schema(map(_RECORDS.field, columns))
+    return files.mapInArrow(partial(_read_files, schema=schema), from_arrow_schema(schema))
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
@@ -127,11 +133,17 @@ def _page_order() -> Column:
     return F.struct(F.isnull("page_id").alias("has_no_id"), "page_id", "url")
 
 
-def _train_dictionary(pages: DataFrame, sample_records: int, date: str) -> bytes:
-    share = min(1.0, 2 * sample_records / max(pages.count(), 1))
-    excerpt = F.substring("payload", 1, _SAMPLE_PAYLOAD_BYTES)
-    thinned = pages.sample(fraction=share, seed=0).select("page_id", "url", excerpt)
-    sample = thinned.orderBy(F.xxhash64("page_id", "url")).limit(sample_records).collect()
+def _train_dictionary(pages: DataFrame, sample_records: int, sample_bytes: int, date: str) -> bytes:
+    """Draw pages by their sizes alone, and then fetch those that fit the budget."""
+    size = F.length("payload")
+    drawn = pages.withColumn("lot", F.xxhash64("page_id", "url", size))
+    chosen, room = [], sample_bytes
+    for lot, n_bytes in drawn.select("lot", size).orderBy("lot").take(sample_records):
+        if n_bytes <= room:
+            chosen.append(lot)
+            room -= n_bytes
+    fetched = drawn.where(F.col("lot").isin(chosen)).groupBy("lot")
+    sample = [page for _, page in sorted(fetched.agg(F.min(F.struct(*pages.columns))).collect())]
     # The trainer refuses very few samples. Empty records still teach it the headers.
     blanks = [(number, None, b"") for number in range(len(sample), _MIN_SAMPLES)]
     records = [page_record(*page, date) for page in [*sample, *blanks]]
@@ -161,13 +173,15 @@ def _write_files(
         yield pa.record_batch({"file": [name], "n_records": [n_records], "n_bytes": [len(content)]})
 
 
-def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    pages, n_bytes = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["payload"], strict=True):
-            pages = (
-                page | {"file": path, "offset": offset}
-                for offset, record in read_records(memoryview(content.as_buffer()))
-                if (page := parse_page(record))
-            )
-            for rows in batched(pages, _RECORDS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+            for offset, record in read_records(memoryview(content.as_buffer())):
+                if page := parse_page(record):
+                    pages.append(page | {"file": path, "offset": offset})
+                    n_bytes += len(record)
+                if n_bytes >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(pages, schema)
+                    pages, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(pages, schema)

@@ -1,5 +1,6 @@
 """The corpus jobs on the supplied tables, and the pipeline on cases planted in a small corpus."""
 
+import math
 from collections import Counter
 
 import duckdb
@@ -7,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from sectorlink.filesystem import SharedPath
 from sectorlink.llm import expected, jobs
 from sectorlink.llm.tasks import checkpoint
+from sectorlink.workspace import shared_root
 from tests.llm.corpus import DOCUMENTS, Writer, records
 from tests.support import arrow_table, assert_same_rows, side_by_side
 
@@ -80,6 +83,35 @@ def test_models_are_accurate_on_held_out_documents(finished, database):
         assert value > least
 
 
+def test_the_perplexity_bands_reject_most_junk_and_few_good_documents(finished, database):
+    database.register("verdicts", finished["document_quality"].result())
+    measured = "avg((NOT kept)::INT) FROM verdicts JOIN labels USING (doc_id) WHERE NOT base_failed"
+    rejected = dict(database.sql(f"SELECT quality, {measured} GROUP BY ALL").fetchall())
+    assert rejected[0] > 0.5 and rejected[1] < 0.05
+
+
+def test_the_bands_are_fences_around_the_quartiles_of_each_language(finished, database):
+    languages = dict(database.sql("SELECT doc_id, lang FROM documents").fetchall())
+    verdicts = finished["document_quality"].result().to_pylist()
+    for lang in set(languages.values()):
+        own = [row for row in verdicts if languages[row["doc_id"]] == lang]
+        passed = sorted({row["perplexity"] for row in own if not row["base_failed"]})
+        quartiles = (passed[math.ceil(share * len(passed)) - 1] for share in (0.25, 0.75))
+        first, third = (round(math.log(perplexity), 3) for perplexity in quartiles)
+        reach = max(3 * (third - first), math.log(1.1))
+        low, high = math.exp(first - reach), math.exp(third + reach)
+        for row in own:
+            assert (row["lower_perplexity"], row["upper_perplexity"]) == pytest.approx((low, high))
+            assert row["kept"] == (not row["base_failed"] and low <= row["perplexity"] <= high)
+
+
+def test_a_run_frees_every_table_but_the_last_that_it_reads(spark, tmp_path):
+    shared = SharedPath(spark, shared_root(spark))
+    before = set(shared.names())
+    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, TEXTS))
+    assert len(set(shared.names()) - before) == 1 and pieces.count() > len(TEXTS)
+
+
 def test_each_stage_acts_on_what_its_predecessor_kept(finished):
     outputs = finished["stages"].result()
     clean = {n for n in range(len(TEXTS)) if n % 10 or n >= 200}
