@@ -112,7 +112,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 5, recall: float = 0
         return _search_tile(tile, projection, stretch, k)
 
     def search_cells(guests: DataFrame, cells: Column) -> DataFrame:
-        visits = checkpoint(guests.select("*", F.explode(cells).alias("cell")))
+        routes = checkpoint(guests.withColumn("cell", cells))
+        visits = routes.withColumn("cell", F.explode("cell"))
         sides = stack([hosts, visits.withColumn("is_host", F.lit(False))])
         sides = sides.withColumn("length", F.size("embedding"))
         keys = ["cell", "length"]
