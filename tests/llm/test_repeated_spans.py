@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from sectorlink.llm import jobs
 from sectorlink.llm.repeated_spans import SpanRule, remove_repeated_spans
-from tests.llm.corpus import Writer, compute_together, documents, words_of
+from tests.llm.corpus import Writer, compute_together, documents, records, words_of
 
 RULE = SpanRule()
 PASSAGE = "The first sentence of it. And here is the second one! Then a third follows?"
@@ -94,3 +95,11 @@ def test_odd_rows_keep_their_columns_and_their_first_occurrence(result):
 
 def test_an_empty_table_stays_empty(result):
     assert result("empty") == []
+
+
+def test_the_job_keeps_the_words_that_a_search_over_all_runs_keeps(spark, tmp_path):
+    documents(spark, list(enumerate(TEXTS))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = records(jobs.deduplicated_passages(spark, str(tmp_path)).orderBy("doc_id"))
+    assert [words_of(row["text"]) for row in found] == list(surviving_words(TEXTS))
+    for row, text in zip(found, TEXTS, strict=True):
+        assert row["n_removed_sentences"] == len(sentences_of(text)) - len(sentences_of(row["text"]))
