@@ -12,7 +12,7 @@ from sectorlink.plans.layouts import LAYOUTS, NEEDED_KINDS
 from sectorlink.plans.workbook_release import release_flat_folder
 from sectorlink.session import build_session
 
-_OPTIONS = "label", "instant", "further_columns"
+_OPTIONS = "label", "instant", "further_columns", "editions", "min_filings", "superseded_dir"
 
 
 def run_job(
@@ -58,6 +58,8 @@ def _parser(jobs: Iterable[str]) -> argparse.ArgumentParser:
     run.add_argument("input", help="the folder of input tables or delivered files")
     run.add_argument("--label", help="the name of the release, for release_with_restart")
     run.add_argument("--instant", help="the time in ISO 8601 form, for crosswalk_as_of")
+    run.add_argument("--editions", type=int, nargs="+", help="build a crosswalk for these only")
+    run.add_argument("--min-filings", type=int, help="the fewest that a published cell may have")
 
     release = commands.add_parser("release", help="release one edition from a flat folder of files")
     release.add_argument("input", help="the folder of input files, under any names")
@@ -69,6 +71,10 @@ def _parser(jobs: Iterable[str]) -> argparse.ArgumentParser:
     for command in (run, release):
         command.add_argument("output", help="the folder to store results in")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument(
+            "--superseded-dir",
+            help="where replaced workbooks are kept; by default <output>_superseded",
+        )
         command.add_argument(
             "--further-columns",
             action="store_true",

@@ -57,12 +57,6 @@ class SharedPath:
         if not self._files.rename(draft, self._path):
             raise OSError(f"Could not create {self.uri()}")
 
-    def move_into(self, folder: str) -> None:
-        """Move this file or folder, whole and under its own name, into another folder."""
-        target = self._jvm.org.apache.hadoop.fs.Path(folder, self._path.getName())
-        if not (self._files.mkdirs(target.getParent()) and self._files.rename(self._path, target)):
-            raise OSError(f"Could not move {self.uri()} into {folder}")
-
     def remove(self) -> None:
         """Remove a working folder that this run created."""
         self._files.delete(self._path, True)

@@ -1,5 +1,7 @@
 """Jobs that classify by R&D intensity and build the crosswalks."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorlink.jobs.dataset import Dataset, output_folder, publish
@@ -9,22 +11,46 @@ from sectorlink.plans.layouts import NEEDED_KINDS
 from sectorlink.plans.sheets import listed_codes
 
 
-def crosswalk_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every national code with its accounts activities, international codes and class."""
-    sheet = release.with_stored_mappings(Dataset(spark, data_dir).sheet)
-    return publish(release.build_crosswalk(sheet).drop("row_no"), output_dir, release.LONG)
+def crosswalk_long(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    editions: Collection[int] | None = None,
+) -> DataFrame:
+    """Publish every national code with its accounts activities, international codes and class.
+
+    Given some ``editions``, this and the next two jobs read only the sheets of those. They then
+    store the table ``<name>_extract``, and leave that of all editions alone.
+    """
+    sheet = release.with_stored_mappings(Dataset(spark, data_dir, editions).sheet)
+    links = release.build_crosswalk(sheet).drop("row_no")
+    return publish(links, output_dir, _table_name(release.LONG, editions))
 
 
-def crosswalk_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def crosswalk_wide(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    editions: Collection[int] | None = None,
+) -> DataFrame:
     """Publish the one-row-per-subclass classification as the wide crosswalk."""
-    return publish(Dataset(spark, data_dir).sheet("wide"), output_dir, release.WIDE)
+    wide = Dataset(spark, data_dir, editions).sheet("wide")
+    return publish(wide, output_dir, _table_name(release.WIDE, editions))
 
 
 def intensity_by_group(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    editions: Collection[int] | None = None,
 ) -> DataFrame:
     """Publish each manufacturing group's class, with every rule's evidence and its sector names."""
-    return publish(Dataset(spark, data_dir).evidence, output_dir, release.EVIDENCE)
+    evidence = Dataset(spark, data_dir, editions).evidence
+    return publish(evidence, output_dir, _table_name(release.EVIDENCE, editions))
+
+
+def _table_name(name: str, editions: Collection[int] | None) -> str:
+    return name if editions is None else f"{name}_extract"
 
 
 def release_with_restart(

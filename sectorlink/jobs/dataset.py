@@ -1,6 +1,6 @@
 """What the jobs share: the input folder with the tables derived from it, and output locations."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sectorlink.filesystem import SharedPath
 from sectorlink.plans import crosswalk, intensity, register, release
 from sectorlink.plans.sheets import CODE, clean_stored_sheet
 from sectorlink.sources.files import read_file_versions
@@ -17,19 +18,25 @@ from sectorlink.workspace import materialize, working_folder
 
 
 class Dataset:
-    """The tables under one folder, and what jobs derive from them, each planned on first use."""
+    """The tables under one folder, and what jobs derive from them, each planned on first use.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Given some ``editions``, every scan is limited to those, and so is all that derives from it.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, editions: Collection[int] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.editions = editions
         self._sheets: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """Scan an input table: plain Parquet, or a stored table such as ``land_uploads`` keeps."""
         stored = StoredTable(self.spark, f"{self.data_dir}/{name}")
+        wanted = {} if self.editions is None else {"edition_id": list(self.editions)}
         if stored.exists():
-            return stored.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
-        return read_table(self.spark, self.data_dir, name)
+            return stored.read(**wanted).select(*StructType.fromDDL(SCHEMAS[name]).names)
+        rows = read_table(self.spark, self.data_dir, name)
+        return rows.where(F.col("edition_id").isin(wanted["edition_id"])) if wanted else rows
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """Digest the names, times and sizes of the files of some tables."""
@@ -98,6 +105,15 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{working_folder(spark, name) if output_dir is None else output_dir}/{name}"
 
 
+def superseded_folder(
+    spark: SparkSession, output_dir: str | None, superseded_dir: str | None, name: str
+) -> str | None:
+    """Return where replaced files are kept: outside ``output_dir``, and by default next to it."""
+    if superseded_dir is None and output_dir is not None:
+        superseded_dir = f"{SharedPath(spark, output_dir).uri()}_superseded"
+    return superseded_dir and f"{superseded_dir}/{name}"
+
+
 def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Store a result as the table ``name``, in place of an earlier one, and scan what is stored."""
     spark = rows.sparkSession

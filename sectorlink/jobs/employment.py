@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorlink.jobs.dataset import Dataset
-from sectorlink.plans import employment
+from sectorlink.jobs.dataset import Dataset, publish
+from sectorlink.plans import disclosure, employment
 from sectorlink.workspace import materialize
 
 
@@ -53,3 +53,21 @@ def approx_wage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of pay per employee in each year and R&D-intensity class."""
     data = Dataset(spark, data_dir)
     return employment.pay_quantiles(data.register, data.verdicts)
+
+
+def publish_protected_employment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_filings: int = disclosure.MIN_FILINGS,
+) -> DataFrame:
+    """Publish yearly jobs by state and class, so that no small cell's figure can be worked out.
+
+    Nothing is published unless a check finds every cell of under ``min_filings`` safe. The stored
+    table does not tell which withheld cells are the sensitive ones; only the returned one does.
+    """
+    data = Dataset(spark, data_dir)
+    decided = materialize(disclosure.decide_cells(data.register, data.verdicts, min_filings))
+    cleared = disclosure.clear_for_publication(decided)
+    publish(cleared.drop("sensitive"), output_dir, "protected_employment")
+    return cleared

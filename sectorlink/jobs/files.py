@@ -6,27 +6,36 @@ Their input folder holds either the table ``uploads`` or loose files; see ``read
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sectorlink.jobs.dataset import Dataset, output_folder, publish
+from sectorlink.jobs.dataset import Dataset, output_folder, publish, superseded_folder
 from sectorlink.plans import export, uploads
-from sectorlink.plans.layouts import LAYOUTS
+from sectorlink.plans.layouts import LAYOUTS, NEEDED_KINDS
 from sectorlink.plans.register import classify_register
+from sectorlink.plans.republication import PublishedEditions
 from sectorlink.plans.uploads import read_uploads, workbook_uploads
-from sectorlink.plans.workbook_release import release_workbooks
+from sectorlink.plans.workbook_release import read_long_workbooks, release_workbooks
 from sectorlink.sources.workbooks import workbook_cells, workbook_table
 from sectorlink.workspace import run_together
 
 
 def release_from_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, further_columns: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    further_columns: bool = False,
+    superseded_dir: str | None = None,
 ) -> DataFrame:
     """Turn each edition's delivered files into its three output workbooks.
 
     Returns the rows of the long workbooks as written. A damaged or incomplete delivery is reported
     and holds back only its own edition. ``further_columns`` carries on those that no layout names.
+    A rerun replaces all workbooks together, and moves the earlier ones to ``superseded_dir``.
     """
     folder = output_folder(spark, output_dir, "workbook_release")
-    return release_workbooks(read_uploads(spark, data_dir), folder, further_columns)
+    aside = superseded_folder(spark, output_dir, superseded_dir, "workbook_release")
+    header = release_workbooks(read_uploads(spark, data_dir), folder, further_columns, aside)
+    return read_long_workbooks(spark, folder, header)
 
 
 def validate_uploads(
@@ -54,6 +63,29 @@ def land_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return store.inventory()
 
 
+def republish_after_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the outputs of the editions that delivered files correct or add, and count changes.
+
+    The first run with an output folder publishes all editions on file. Rejected files, and editions
+    that still lack a sheet, are listed beside the outputs.
+    """
+    data = Dataset(spark, data_dir)
+    folder = output_folder(spark, output_dir, "published_editions")
+    published = PublishedEditions(spark, folder, lambda kind: data.table(f"raw_{kind}"))
+    files = read_uploads(spark, data_dir).where(F.col("file_kind").isin(NEEDED_KINDS))
+    delivery = uploads.Delivery(files)
+    editions, _ = run_together(spark, [partial(published.take_in, delivery), published.start])
+    reports = {
+        "rejected_files": uploads.rejected_files(files.drop("payload"), delivery.inspected),
+        "incomplete_editions": editions.where("size(missing_kinds) > 0").drop("uploads"),
+    }
+    writes = [partial(publish, report, folder, name) for name, report in reports.items()]
+    changes, *_ = run_together(spark, [partial(published.republish, editions), *writes])
+    return changes
+
+
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the first sheet of every workbook into cells, with every value as text."""
     return workbook_cells(workbook_uploads(read_uploads(spark, data_dir)))
@@ -90,9 +122,18 @@ def scan_trim_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.read_by_layout(read_uploads(spark, data_dir), "missions")
 
 
-def sink_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the classified register as workbooks, one folder per year, and read them back."""
+def sink_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    superseded_dir: str | None = None,
+) -> DataFrame:
+    """Export the classified register as workbooks, one folder per year, and read them back.
+
+    A rerun leaves no earlier workbook under ``output_dir``: they all move to ``superseded_dir``.
+    """
     data = Dataset(spark, data_dir)
     folder = output_folder(spark, output_dir, "register_workbooks")
-    export.export_register(classify_register(data.register, data.verdicts), folder)
+    aside = superseded_folder(spark, output_dir, superseded_dir, "register_workbooks")
+    export.export_register(classify_register(data.register, data.verdicts), folder, aside)
     return export.read_exported_register(spark, folder)

@@ -10,6 +10,7 @@ from sectorlink.operators.groups import add_group_counts
 from sectorlink.operators.ordering import number_rows
 from sectorlink.plans import trade, trade_reports
 from sectorlink.plans.employment import weigh_bridge
+from sectorlink.plans.price_indices import price_volume_index
 from sectorlink.plans.restatement import DECIDING_KINDS, RestatedLines
 from sectorlink.plans.sheets import EDITION
 from sectorlink.plans.uploads import Delivery, SheetStore, read_uploads
@@ -71,6 +72,12 @@ def trade_balance_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_reports.monthly_balance(data.lines, data.product_classes)
 
 
+def trade_price_volume_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the growth of each class's trade into chained yearly indices of price and volume."""
+    data = Dataset(spark, data_dir)
+    return price_volume_index(data.lines, data.product_classes)
+
+
 def trade_by_national_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert trade from products to national industries, keeping every total."""
     data = Dataset(spark, data_dir)

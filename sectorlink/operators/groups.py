@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sectorlink.operators.joins import HOT_KEYS, equi_join, left_join
@@ -11,6 +11,10 @@ from sectorlink.workspace import materialize
 # A key with fewer rows than this is not worth a place in a broadcast of the commonest.
 _HOT_ROWS = 32
 
+# Counts are broadcast whole up to this measured size, in which a key takes this much beyond its text.
+BROADCAST_BYTES = 16 << 20
+_ENTRY_BYTES = 48
+
 
 def with_group_totals(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Append aggregates of each row's group. Missing keys form one group. Reads ``df`` twice."""
@@ -33,34 +37,49 @@ def join_totals(
 
 
 def add_group_counts(
-    df: DataFrame, counts: Mapping[str, Sequence[str]], hot_keys: int = HOT_KEYS
+    df: DataFrame,
+    counts: Mapping[str, Sequence[str]],
+    hot_keys: int = HOT_KEYS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Append, for each name in ``counts``, the number of rows that share those key columns.
 
-    Missing keys form one group. All counts come from one pass. The ``hot_keys`` commonest keys of
-    each are answered by a broadcast of that many rows, and a row that is answered in full is not
-    shuffled. The others are salted on their hot keys, to pass evenly through the remaining joins.
+    Missing keys form one group. ``df`` is read twice: once for all counts, which are measured as
+    they are stored, and once to attach them. Counts within ``broadcast_bytes`` reach the rows
+    without a shuffle. Of larger ones only the ``hot_keys`` commonest are broadcast, and the rows
+    that those answer are salted, to pass evenly through the join that serves the rest.
     """
     columns = list(dict.fromkeys(key for keys in counts.values() for key in keys))
     key_sets = sorted({tuple(sorted(keys)) for keys in counts.values()})
     left_out = F.array(*map(F.grouping, columns)).alias("_left_out")
-    tally = materialize(df.groupingSets(key_sets, *columns).agg(left_out, F.count("*").alias("_n")))
-    sizes, tagged = {}, df
-    for name, keys in counts.items():
-        own = F.col("_left_out") == F.lit([int(column not in keys) for column in columns])
-        sizes[name] = tally.where(own).select(*keys, "_n")
-        hot = _commonest(sizes[name], keys, "_n", hot_keys)
-        tagged = left_join(tagged, hot, keys).withColumnRenamed("_n", name)
-    answered = F.isnotnull(sum(map(F.col, counts)))
-    rest = tagged.where(~answered)
+    is_for = {
+        name: F.col("_left_out") == F.lit([int(column not in keys) for column in columns])
+        for name, keys in counts.items()
+    }
+    texts = (F.col(column).cast("string") for column in columns)
+    entry_bytes, measured = F.octet_length(F.concat_ws("", *texts)) + _ENTRY_BYTES, Observation()
+    tally = materialize(
+        df.groupingSets(key_sets, *columns)
+        .agg(left_out, F.count("*").alias("_n"))
+        .observe(measured, *(F.sum(F.when(own, entry_bytes)).alias(n) for n, own in is_for.items()))
+    )
     for name, keys in counts.items():
-        salted = rest.withColumn("_salt", F.nvl2(name, F.spark_partition_id(), F.lit(-1)))
-        rest = (
-            left_join(salted, sizes[name].withColumn("_salt", _unsalted("_n")), [*keys, "_salt"])
-            .withColumn(name, F.coalesce(name, "_n"))
-            .drop("_n", "_salt")
-        )
-    return tagged.where(answered).unionByName(rest)
+        sizes = tally.where(is_for[name]).select(*keys, F.col("_n").alias(name))
+        if (measured.get.get(name) or 0) <= broadcast_bytes:
+            df = left_join(df, F.broadcast(sizes), keys)
+        else:
+            df = _attach_salted(df, sizes, keys, name, hot_keys)
+    return df
+
+
+def _attach_salted(
+    df: DataFrame, sizes: DataFrame, keys: Sequence[str], size: str, hot_keys: int
+) -> DataFrame:
+    hot = _commonest(sizes.withColumnRenamed(size, "_hot"), keys, "_hot", hot_keys)
+    salt = F.nvl2("_hot", F.spark_partition_id(), F.lit(-1))
+    salted = left_join(df, hot, keys).withColumn("_salt", salt)
+    joined = left_join(salted, sizes.withColumn("_salt", _unsalted(size)), [*keys, "_salt"])
+    return joined.withColumn(size, F.coalesce("_hot", size)).drop("_hot", "_salt")
 
 
 def _commonest(totals: DataFrame, keys: Sequence[str], size: str, limit: int) -> DataFrame:

@@ -8,7 +8,7 @@ from grouping keys, so comparing with them always gives the shape that can be sp
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ HOT_KEYS = 10_000
 # How many result rows of one key a task is meant to produce.
 TASK_ROWS = 100_000
 
+# Up to this many wanted values are handed to a scan as a list.
+PUSHED_VALUES = 1_000
+
 
 def equi_join(
     left: DataFrame,
@@ -72,6 +75,18 @@ def lookup(records: DataFrame, mapping: DataFrame, on: JoinKeys) -> DataFrame:
     return left_join(records, mapping, on, nulls_match=False)
 
 
+def keep_matching(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Make a filter that keeps the rows with a non-null value of the one column of ``wanted``.
+
+    A short list of values becomes a condition that scans can use to skip data, a longer one a join.
+    """
+    (key,) = wanted.columns
+    values = [value for (value,) in wanted.dropna().distinct().take(PUSHED_VALUES + 1)]
+    if len(values) <= PUSHED_VALUES:
+        return lambda rows: rows.where(F.col(key).isin(values))
+    return lambda rows: equi_join(rows, wanted, [key], "semi", nulls_match=False)
+
+
 def left_join_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Give the rows of ``left_join`` where the right side is the large or the skewed one.
 

@@ -20,7 +20,7 @@ from sectorlink.plans.intensity import EDITION_GROUP
 from sectorlink.plans.release import EVIDENCE, SheetSource, build_evidence
 from sectorlink.plans.rule_data import GROUP, INTERNATIONAL_LEVELS
 from sectorlink.plans.sheets import EDITION, ISIC_CODE
-from sectorlink.sources.store import KeyedTable
+from sectorlink.sources.store import ROW_SPAN, KeyedTable
 from sectorlink.workspace import materialize, run_together
 
 EDITED_EDGE = ["edition_id", "cnae", "isic"]
@@ -81,7 +81,7 @@ class StoredBridge:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.states = KeyedTable(spark, f"{folder}/edges", EDITED_EDGE)
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["edit_id"])
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["edit_id"], ROW_SPAN)
 
     def start_from(self, bridge: DataFrame) -> None:
         """Store the published edges, unless an earlier run has."""

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlink.sources.store import BatchFolders
-from sectorlink.sources.workbooks import read_listed_files, workbook_table, write_workbooks
+from sectorlink.sources.workbooks import read_published, workbook_table, write_workbooks
 from sectorlink.sources.xlsx import MAX_ROWS
 
 EXPORTED = {
@@ -17,30 +16,24 @@ EXPORTED = {
 }
 
 
-def export_register(classified: DataFrame, folder: str, max_rows: int = MAX_ROWS) -> str:
-    """Write the register to workbooks in a subfolder per year, and return where they lie.
+def export_register(
+    classified: DataFrame, folder: str, superseded: str | None = None, max_rows: int = MAX_ROWS
+) -> dict[str, int]:
+    """Write the register to ``<folder>/ref_year=<year>/``, and count the rows of each workbook.
 
-    Every export gets a subfolder of its own, which becomes the current one once it is complete.
-    Earlier exports then move to ``<folder>_superseded``, where they are kept. Files that no export
-    wrote are left alone.
+    An earlier export stays whole until the new one is complete, and then moves to ``superseded``.
+    Files that no export wrote are left alone.
     """
     # Spreadsheet numbers keep only 15 digits, so ids are written as text.
     ids = {name: F.col(name).cast("string") for name, kind in EXPORTED.items() if kind == "bigint"}
-    exports = BatchFolders(classified.sparkSession, folder)
-    with exports.new_batch() as version:
-        rows, target = classified.withColumns(ids), f"{version}/workbooks"
-        files = write_workbooks(rows, target, list(EXPORTED), "ref_year", max_rows)
-        files.write.parquet(f"{version}/written_files")
-    exports.set_aside_superseded(f"{exports.path}_superseded")
-    return target
+    rows = classified.withColumns(ids).select(*EXPORTED, "ref_year")
+    return write_workbooks(rows, folder, "ref_year", superseded, max_rows)
 
 
 def read_exported_register(spark: SparkSession, folder: str) -> DataFrame:
     """Read the current export back, with the year of each workbook's folder."""
-    (version,) = BatchFolders(spark, folder).current_folders()
-    listing = spark.read.schema("file string").parquet(f"{version}/written_files")
     schema = ", ".join(f"{name} {kind}" for name, kind in EXPORTED.items())
-    rows = workbook_table(read_listed_files(listing, f"{version}/workbooks"), schema)
+    rows = workbook_table(read_published(spark, folder, r"ref_year=[^/]*/part-\d+"), schema)
     year = F.regexp_extract("file", "^ref_year=([^/]+)/", 1).try_cast("int").alias("ref_year")
     first, *others = EXPORTED
     return rows.select(first, year, *others)

@@ -63,12 +63,14 @@ class StoredRegister:
     """A register that batches of filings are merged into, in any order and any number of times.
 
     Beside it lies a ledger of the filing ids seen, by which a copy in a later batch is recognised.
+    Both are stored by year, since the returns of one batch report on few years.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.current = KeyedTable(spark, f"{folder}/current", UNIT_YEAR)
-        self.ledger = KeyedTable(spark, f"{folder}/ledger", [*UNIT_YEAR, "filing_id"])
+        keys = ["ref_year", "establishment_id"]
+        self.current = KeyedTable(spark, f"{folder}/current", keys, span=1)
+        self.ledger = KeyedTable(spark, f"{folder}/ledger", [*keys, "filing_id"], span=1)
 
     def merge(self, filings: DataFrame) -> None:
         """Merge one batch, rewriting only the establishments and years that it touches.

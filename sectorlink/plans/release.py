@@ -1,7 +1,7 @@
 """Publishing the three outputs: the long crosswalk, the wide crosswalk and the rule evidence."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from sectorlink.workspace import materialize, materialize_together
 LONG = "crosswalk_long"
 WIDE = "crosswalk_wide"
 EVIDENCE = "intensity_by_group"
+OUTPUTS = [LONG, WIDE, EVIDENCE]
 
 # Gives the cleaned sheets of one kind.
 SheetSource = Callable[[str], DataFrame]
@@ -50,6 +51,13 @@ def build_crosswalk(sheet: SheetSource, evidence: DataFrame | None = None) -> Da
     return link_codes(sheet("long"), mappings)
 
 
+def build_outputs(sheet: SheetSource) -> dict[str, DataFrame]:
+    """Build all three outputs, by name, with the work that they share done once."""
+    sheet = with_stored_mappings(cache(sheet))
+    evidence = materialize(build_evidence(sheet))
+    return {LONG: build_crosswalk(sheet, evidence), WIDE: sheet("wide"), EVIDENCE: evidence}
+
+
 class TableRelease:
     """The three outputs as stored tables, published by a run that can stop and resume.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sectorlink.functions.codes import clean_code, digits_only, is_section, split_code_list
 from sectorlink.functions.text import clean_cell, clean_field, sentence_case, slugify
-from sectorlink.operators.columns import trim_cells
+from sectorlink.operators.columns import quoted, trim_cells
 from sectorlink.operators.hierarchy import expand_code_ancestors, split_to_rows, tag_code_level
 from sectorlink.operators.rules import annotate_codes
 from sectorlink.operators.sheets import below_header, drop_footer_rows, find_headers
@@ -78,9 +78,14 @@ def cut_accounts(raw_accounts: DataFrame) -> DataFrame:
 
 
 def clean_accounts(data_rows: DataFrame) -> DataFrame:
-    """Unfold each national-accounts activity into one row per industry code that it lists."""
+    """Unfold each national-accounts activity into one row per industry code that it lists.
+
+    Columns that the layout does not name pass through.
+    """
+    further = [quoted(name) for name in data_rows.drop(*SHEET_ROW, *ACCOUNTS.columns).columns]
     activities = data_rows.select(
         *EDITION,
+        *further,
         clean_cell("ativ_divulg").alias("scnt_ativ"),
         clean_cell("descr_ativ_divulgacao").alias("scnt_ativ_descr"),
         clean_cell("resumo_cnae_2_0_ativ_divisao_2dig").alias("code_list"),
@@ -89,7 +94,7 @@ def clean_accounts(data_rows: DataFrame) -> DataFrame:
         split_to_rows(activities, split_code_list("code_list"), "cnae")
         .transform(tag_code_level, "cnae", NATIONAL_LEVELS)
         .transform(annotate_codes, "cnae", SPLIT_BY_OWNERSHIP, OWNERSHIP_NOTE, "scnt_ativ_obs")
-        .select(*CODE, *NATIONAL_LEVELS, "scnt_ativ", "scnt_ativ_descr", "scnt_ativ_obs")
+        .select(*CODE, *NATIONAL_LEVELS, "scnt_ativ", "scnt_ativ_descr", "scnt_ativ_obs", *further)
     )
 
 

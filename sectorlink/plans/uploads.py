@@ -1,7 +1,7 @@
 """Delivered files: decoding them, checking them against their layouts and landing them."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from sectorlink.operators.groups import latest_per_key
 from sectorlink.operators.joins import equi_join
 from sectorlink.plans.layouts import CSV_KIND, LAYOUTS, PRODUCTS, by_kind, footer_rows, skip_rows
 from sectorlink.plans.sheets import EDITION, SHEET_ROW
-from sectorlink.sources.delimited import csv_header, csv_rows, csv_table, is_readable
+from sectorlink.sources.delimited import csv_rows, csv_table
 from sectorlink.sources.files import (
     cells_by_header,
     data_rows,
@@ -36,6 +36,7 @@ SHEET = ["edition_id", "file_kind"]
 ARRIVAL_ORDER = ["received_at", "upload_id"]
 
 _UPLOAD_DETAILS = [*SHEET, "received_at"]
+_LOCATION = ["path", "length"]
 _DELIVERY_PATH = r"/(-?\d+)/([a-z]+)[/.][^/]+$"
 
 
@@ -43,19 +44,14 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder's ``uploads`` table or, if it has none, its loose files as such a table.
 
     Loose files lie at ``<edition>/<kind>.<suffix>`` or ``<edition>/<kind>/<any name>``, and count
-    as received when they were last modified. A file elsewhere has no kind, so it is rejected.
+    as received when they were last modified. A file elsewhere has no kind, so it is rejected. CSV
+    files can have any size, so they get no ``payload`` and are read by ``path`` and ``length``.
     """
     table = table_path(folder, "uploads")
     if SharedPath(spark, table).exists():
         return spread_for_decoding(read_table(spark, folder, "uploads"), table, "upload_id")
-    return read_files(spark, folder).select(
-        F.xxhash64("path").alias("upload_id"),
-        F.regexp_extract("path", _DELIVERY_PATH, 1).try_cast("long").alias("edition_id"),
-        F.regexp_extract("path", _DELIVERY_PATH, 2).alias("file_kind"),
-        F.col("path").alias("file_name"),
-        F.col("modified_at").alias("received_at"),
-        "payload",
-    )
+    edition, kind = (F.regexp_extract("path", _DELIVERY_PATH, group) for group in (1, 2))
+    return _as_uploads(read_files(spark, folder), edition.try_cast("long"), kind, F.col("path"))
 
 
 def read_named_files(
@@ -75,14 +71,21 @@ def read_named_files(
         (name.like(re.sub(r"[*?%_\\]", lambda c: wildcards.get(c[0], f"\\{c[0]}"), pattern)), kind)
         for kind, pattern in patterns.items()
     )
-    return read_flat_folder(spark, folder).select(
+    return _as_uploads(read_flat_folder(spark, folder), F.lit(edition), case_when(tests), name)
+
+
+def _as_uploads(files: DataFrame, edition: Column, kind: Column, name: Column) -> DataFrame:
+    uploads = files.select(
         F.xxhash64("path").alias("upload_id"),
-        F.lit(edition).cast("long").alias("edition_id"),
-        case_when(tests).alias("file_kind"),
+        edition.cast("long").alias("edition_id"),
+        kind.alias("file_kind"),
         name.alias("file_name"),
         F.col("modified_at").alias("received_at"),
         "payload",
+        *_LOCATION,
     )
+    is_csv = F.col("file_kind").eqNullSafe(CSV_KIND)
+    return stack([uploads.where(~is_csv), uploads.where(is_csv).drop("payload")])
 
 
 def workbook_uploads(uploads: DataFrame, *columns: str) -> DataFrame:
@@ -91,7 +94,8 @@ def workbook_uploads(uploads: DataFrame, *columns: str) -> DataFrame:
 
 
 def _csv_uploads(uploads: DataFrame, *columns: str) -> DataFrame:
-    return uploads.where(F.col("file_kind") == CSV_KIND).select("upload_id", *columns, "payload")
+    content = _LOCATION if set(_LOCATION) <= set(uploads.columns) else ["payload"]
+    return uploads.where(F.col("file_kind") == CSV_KIND).select("upload_id", *columns, *content)
 
 
 def cut_tables(uploads: DataFrame) -> DataFrame:
@@ -119,10 +123,12 @@ def name_headers(uploads: DataFrame) -> DataFrame:
 
 def read_product_files(uploads: DataFrame) -> DataFrame:
     """Read the records of the sound product files, with their unit values as decimals."""
-    sound = _csv_uploads(uploads).where(
-        is_readable() & PRODUCTS.accepts(PRODUCTS.respell(csv_header()))
-    )
-    return csv_table(sound, [*PRODUCTS.required, "vl_unitario"]).select(
+
+    def is_sound(header: Column) -> Column:
+        return PRODUCTS.accepts(PRODUCTS.respell(header))
+
+    columns = [*PRODUCTS.required, "vl_unitario"]
+    return csv_table(_csv_uploads(uploads), columns, accepts=is_sound).select(
         "upload_id",
         "record_no",
         F.col("co_ncm").alias("ncm"),
@@ -135,7 +141,7 @@ def read_product_files(uploads: DataFrame) -> DataFrame:
 def decode_uploads(uploads: DataFrame) -> DataFrame:
     """Turn uploads of every kind into sheet rows. Works on a stream as well."""
     workbooks = workbook_rows(workbook_uploads(uploads, *_UPLOAD_DETAILS))
-    return workbooks.unionByName(csv_rows(_csv_uploads(uploads, *_UPLOAD_DETAILS)))
+    return workbooks.unionByName(csv_rows(_csv_uploads(uploads, *_UPLOAD_DETAILS)).drop(*_LOCATION))
 
 
 def inspect_files(rows: DataFrame) -> DataFrame:
@@ -244,10 +250,17 @@ class SheetStore:
     """The tables of stored sheets. Each row names the upload it came from, if any.
 
     Beside them lies a ledger of when each landed file was received, even one without data rows.
+    ``shape`` turns the rows of files of one kind into those to store.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, kinds: Sequence[str] = tuple(LAYOUTS)):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        kinds: Sequence[str] = tuple(LAYOUTS),
+        shape: Callable[[DataFrame, str], DataFrame] = as_stored_sheet,
+    ):
+        self.spark, self._shape = spark, shape
         self.tables = {kind: KeyedTable(spark, f"{folder}/raw_{kind}", EDITION) for kind in kinds}
         self.ledger = KeyedTable(spark, f"{folder}/landed_files", SHEET)
 
@@ -277,7 +290,7 @@ class SheetStore:
         self.ledger.upsert(files.select(*SHEET, *ARRIVAL_ORDER))
 
         def replace(kind: str) -> None:
-            sheets = as_stored_sheet(delivery.rows_of(files, kind), kind)
+            sheets = self._shape(delivery.rows_of(files, kind), kind)
             self.tables[kind].upsert(sheets, cleared=files.where(F.col("file_kind") == kind))
 
         run_together(self.spark, [partial(replace, kind) for kind in self.tables])

@@ -1,48 +1,32 @@
 """From delivered files to the three output workbooks of each edition.
 
-Under a release folder, the workbooks are ``workbooks/<edition>/<output>.xlsx``. A rerun writes over
-them, and moves those that it no longer produces to ``superseded/``, where they are kept.
+Under a release folder, the workbooks are ``workbooks/<edition>/<output>.xlsx``. A rerun replaces
+all of them together, or none if it fails.
 """
 
-import uuid
 from collections.abc import Mapping, Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlink.filesystem import SharedPath
 from sectorlink.functions.logic import any_of
 from sectorlink.operators.columns import stack
+from sectorlink.operators.joins import left_join
 from sectorlink.plans.layouts import NEEDED_KINDS
-from sectorlink.plans.release import (
-    EVIDENCE,
-    LONG,
-    WIDE,
-    build_crosswalk,
-    build_evidence,
-    with_stored_mappings,
-)
+from sectorlink.plans.release import LONG, OUTPUTS, WIDE, build_outputs
 from sectorlink.plans.sheets import CLEANERS, EDITION, SHEET_ROW
-from sectorlink.plans.uploads import (
-    ARRIVAL_ORDER,
-    OK,
-    Delivery,
-    named_data_rows,
-    read_named_files,
-    rejected_files,
-)
+from sectorlink.plans.uploads import ARRIVAL_ORDER, OK, Delivery, named_data_rows, read_named_files
 from sectorlink.sources.files import column_number, under_header, with_header
 from sectorlink.sources.store import StoredTable
-from sectorlink.sources.task_files import move_file
 from sectorlink.sources.workbooks import (
-    read_listed_files,
+    as_sheets,
+    read_published,
     workbook_rows,
     workbook_table,
-    write_named_workbooks,
     write_sheets,
 )
-from sectorlink.workspace import materialize, run_together
+from sectorlink.workspace import materialize
 
 # The kinds of sheet that can be published with all their columns.
 OPEN_KINDS = ["wide", "missions"]
@@ -71,56 +55,80 @@ def delivery_status(inspected: DataFrame) -> DataFrame:
     )
 
 
+class DeliveryReport:
+    """What became of every file of a release. All its lists come from one stored table."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = StoredTable(spark, f"{folder}/delivered_files")
+
+    def record(self, uploads: DataFrame, delivery: Delivery) -> None:
+        """Store each file with its status, whether it is chosen, and what its edition lacks."""
+        statuses = delivery.inspected.select("upload_id", "status", "n_rows", "column_nos")
+        chosen = delivery.chosen.select("upload_id", F.lit(True).alias("is_chosen"))
+        lacking = delivery_status(delivery.inspected).select(*EDITION, "missing_kinds")
+        files = left_join(left_join(left_join(uploads.drop("payload"), statuses), chosen), lacking)
+        defaults = {"is_chosen": F.lit(False), "missing_kinds": F.lit(NEEDED_KINDS)}
+        self.table.replace(files.withColumns({n: F.coalesce(n, v) for n, v in defaults.items()}))
+
+    def used_files(self) -> DataFrame:
+        """List the chosen files of the complete editions."""
+        return self.table.read().where("is_chosen and size(missing_kinds) = 0")
+
+    def rejected_files(self) -> DataFrame:
+        """List the files that failed inspection, with the ``reason``."""
+        return self.table.read().where(F.col("status") != OK).withColumnRenamed("status", "reason")
+
+    def unmatched_files(self) -> DataFrame:
+        """List the files whose name fits no kind."""
+        return self.table.read().where(F.isnull("file_kind"))
+
+    def incomplete_editions(self) -> DataFrame:
+        """List the editions that are held back, with the kinds that lack a sound file."""
+        held_back = self.table.read().where("size(missing_kinds) > 0")
+        return held_back.groupBy(*EDITION, "missing_kinds").agg(
+            F.count("status").alias("n_files"),
+            F.count_if(F.col("status") != OK).alias("n_rejected"),
+        )
+
+
 def release_workbooks(
     uploads: DataFrame,
     folder: str,
     further_columns: bool = False,
+    superseded: str | None = None,
     order: Sequence[str] = tuple(ARRIVAL_ORDER),
-) -> DataFrame:
-    """Turn delivered files into three workbooks per complete edition, and read the long ones back.
+) -> list[str]:
+    """Turn delivered files into three workbooks per complete edition. Return the long one's header.
+
+    Of several sound files of a kind, the last in ``order`` counts, and ``DeliveryReport`` says what
+    went in and what was left out. With ``further_columns``, the wide workbook has all columns of
+    its sheet, and the mission sheets are stored with all of theirs. The workbooks of an earlier
+    release move to ``superseded``, by default ``<folder>_superseded``.
 
-    Of several sound files of a kind, the last in ``order`` counts. The tables ``used_files``,
-    ``rejected_files``, ``unmatched_files`` and ``incomplete_editions`` say what went in and what
-    was left out. With ``further_columns``, the wide workbook has all columns of its sheet, and the
-    mission sheets are stored with all of theirs.
+    An edition's rows derive from single workbooks, which keeps each of its outputs to one task.
     """
-    spark = uploads.sparkSession
     delivery = Delivery(uploads, NEEDED_KINDS + (OPEN_KINDS if further_columns else []), order)
-    status = delivery_status(delivery.inspected)
-    files = materialize(delivery.chosen.join(status.dropna(subset="ready_at"), EDITION, "semi"))
-    editions = files.where(F.col("file_kind") == NEEDED_KINDS[0]).select(*EDITION)
+    report = DeliveryReport(uploads.sparkSession, folder)
+    report.record(uploads, delivery)
+    files = report.used_files()
+    editions = files.where(F.col("file_kind") == NEEDED_KINDS[0])
 
     def delivered(kind: str) -> DataFrame:
         rows = named_data_rows(delivery.rows_of(files, kind), kind)
         return CLEANERS[kind](rows.drop("upload_id"))
 
-    def write_classified() -> DataFrame:
-        sheet = with_stored_mappings(delivered)
-        evidence = materialize(build_evidence(sheet))
-        tables = {LONG: build_crosswalk(sheet, evidence), EVIDENCE: evidence}
-        run_together(spark, [partial(_write, *pair, editions, folder) for pair in tables.items()])
-        return tables[LONG].drop(*SHEET_ROW)
+    def laid_out(name: str, table: DataFrame) -> DataFrame:
+        rows, stems = table.select("*", _stem(name)), editions.select(_stem(name))
+        position = F.col("row_no") if "row_no" in table.columns else 0
+        return as_sheets(rows, stems, table.drop(*SHEET_ROW).columns, position)
 
-    write_wide = partial(_write, WIDE, delivered("wide"), editions, folder)
+    outputs = build_outputs(delivered)
+    sheets = {name: laid_out(name, table) for name, table in outputs.items()}
     if further_columns:
-        write_wide = partial(publish_whole_sheets, delivery, files, folder)
-    listed = uploads.drop("payload")
-    unseen = listed.select(*EDITION).distinct().join(status, EDITION, "anti")
-    nothing = {"n_files": F.lit(0), "n_rejected": F.lit(0), "missing_kinds": F.lit(NEEDED_KINDS)}
-    incomplete = status.where(F.isnull("ready_at")).drop("ready_at")
-    reports = {
-        "used_files": listed.join(files, "upload_id", "semi"),
-        "rejected_files": rejected_files(listed, delivery.inspected),
-        "unmatched_files": listed.where(F.isnull("file_kind")),
-        "incomplete_editions": stack([incomplete, unseen.withColumns(nothing)]),
-    }
-    stores = [
-        partial(StoredTable(spark, f"{folder}/{name}").replace, report)
-        for name, report in reports.items()
-    ]
-    crosswalk, *_ = run_together(spark, [write_classified, write_wide, *stores])
-    rows = workbook_table(read_output(spark, folder, LONG), crosswalk.schema)
-    return rows.select(*EDITION, *crosswalk.columns).dropna(how="all", subset=crosswalk.columns)
+        sheets[WIDE] = _whole_wide_sheets(delivery, files)
+        _store_mission_sheets(delivery, files, folder)
+    _publish(stack(sheets.values()), OUTPUTS, folder, superseded)
+    return outputs[LONG].drop(*SHEET_ROW).columns
 
 
 def release_flat_folder(
@@ -130,6 +138,7 @@ def release_flat_folder(
     patterns: Mapping[str, str],
     folder: str,
     further_columns: bool = False,
+    superseded_dir: str | None = None,
 ) -> DataFrame:
     """Release the files of a flat folder, told apart as in ``read_named_files``.
 
@@ -137,8 +146,8 @@ def release_flat_folder(
     written workbook, and those with a class, and names the edition's ``source_files``.
     """
     uploads = read_named_files(spark, input_folder, edition, patterns)
-    release_workbooks(uploads, folder, further_columns, order=["file_name"])
-    used = StoredTable(spark, f"{folder}/used_files").read()
+    release_workbooks(uploads, folder, further_columns, superseded_dir, order=["file_name"])
+    used = DeliveryReport(spark, folder).used_files()
     names = F.sort_array(F.collect_list("file_name")).alias("source_files")
     sources = used.where(F.col("file_kind").isin(NEEDED_KINDS)).groupBy(*EDITION).agg(names)
     return count_written_rows(spark, folder).join(sources, EDITION)
@@ -146,10 +155,8 @@ def release_flat_folder(
 
 def count_written_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Count the non-blank rows of each edition's outputs, and those with a class, as written."""
-    files = stack(
-        read_output(spark, folder, name).withColumn("output_name", F.lit(name))
-        for name in (LONG, WIDE, EVIDENCE)
-    )
+    name = F.regexp_extract("file", r"/(\w+)", 1)
+    files = _read_outputs(spark, folder, OUTPUTS).withColumn("output_name", name)
     header, is_data = F.col("header"), F.col("previous_row_no") > 0
     rating = F.try_element_at("cells", column_number(header, F.map_values(header), "ocde_class"))
     is_classified = is_data & rating.isNotNull() & (F.col("output_name") != WIDE)
@@ -160,67 +167,53 @@ def count_written_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_long_workbooks(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
+    """Read the non-blank rows of the published long workbooks, each after its edition."""
+    schema = ", ".join(f"{name} string" for name in header)
+    rows = workbook_table(_read_outputs(spark, folder, [LONG]), schema)
+    return rows.select(*EDITION, *header).dropna(how="all", subset=header)
+
+
 def publish_whole_sheets(delivery: Delivery, files: DataFrame, folder: str) -> None:
     """Write the wide workbooks and store the mission sheets, each with all its own columns."""
-    spark = files.sparkSession
-    wide = under_header(delivery.rows_of(files, "wide"), "upload_id")
-    missions = under_header(delivery.rows_of(files, "missions"), "upload_id")
-    workbooks = write_sheets(wide.withColumn("stem", _stem(WIDE)), f"{folder}/workbooks")
-    store = StoredTable(spark, f"{folder}/{_MISSION_SHEETS}").replace
-    writes = [partial(_publish, WIDE, workbooks, folder)]
-    run_together(spark, [*writes, partial(store, missions.select(*EDITION, *_WHOLE_ROW))])
+    _store_mission_sheets(delivery, files, folder)
+    _publish(_whole_wide_sheets(delivery, files), [WIDE], folder, None)
 
 
 def read_whole_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Read back the data rows that ``publish_whole_sheets`` wrote, each with its header."""
     sheets = {
-        "wide": under_header(workbook_rows(read_output(spark, folder, WIDE)), "file"),
+        "wide": under_header(workbook_rows(_read_outputs(spark, folder, [WIDE])), "file"),
         "missions": StoredTable(spark, f"{folder}/{_MISSION_SHEETS}").read(),
     }
     rows = stack(sheet.withColumn("file_kind", F.lit(kind)) for kind, sheet in sheets.items())
     return rows.where("record_no > 0").select(*EDITION, "file_kind", *_WHOLE_ROW)
 
 
-def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the published workbooks of one output: ``file``, ``payload`` and ``edition_id``."""
-    listing = _listing(spark, folder, name).read()
-    files = read_listed_files(listing, f"{folder}/workbooks", f"{name}*.xlsx")
-    return files.withColumn("edition_id", F.substring_index("file", "/", 1).try_cast("long"))
-
+def _whole_wide_sheets(delivery: Delivery, files: DataFrame) -> DataFrame:
+    wide = under_header(delivery.rows_of(files, "wide"), "upload_id")
+    return wide.select(_stem(WIDE), "record_no", "cells")
 
-def _stem(name: str) -> Column:
-    return F.concat_ws("/", "edition_id", F.lit(name)).alias("stem")
 
+def _store_mission_sheets(delivery: Delivery, files: DataFrame, folder: str) -> None:
+    missions = under_header(delivery.rows_of(files, "missions"), "upload_id")
+    table = StoredTable(files.sparkSession, f"{folder}/{_MISSION_SHEETS}")
+    table.replace(missions.select(*EDITION, *_WHOLE_ROW))
 
-def _listing(spark: SparkSession, folder: str, name: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/written_files/{name}")
 
+def _publish(sheets: DataFrame, names: Sequence[str], folder: str, superseded: str | None) -> None:
+    aside = superseded or f"{SharedPath(sheets.sparkSession, folder).uri()}_superseded"
+    write_sheets(sheets, f"{folder}/workbooks", _stems_of(names), aside)
 
-def _write(name: str, table: DataFrame, editions: DataFrame, folder: str) -> None:
-    """Write one output's workbooks. Rows that have a ``row_no`` follow it.
 
-    An edition's rows derive from single workbooks, which keeps each of its outputs to one task.
-    """
-    workbooks = write_named_workbooks(
-        table.select("*", _stem(name)),
-        editions.select(_stem(name)),
-        f"{folder}/workbooks",
-        columns=table.drop(*SHEET_ROW).columns,
-        order=table.drop(*EDITION).columns,
-    )
-    _publish(name, workbooks, folder)
+def _read_outputs(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    files = read_published(spark, f"{folder}/workbooks", _stems_of(names))
+    return files.withColumn("edition_id", F.substring_index("file", "/", 1).cast("long"))
 
 
-def _publish(name: str, workbooks: DataFrame, folder: str) -> None:
-    """Run a planned write, set aside what only the last one wrote, and list the new files."""
-    spark = workbooks.sparkSession
-    listing = _listing(spark, folder, name)
-    if listing.exists():
-        workbooks = materialize(workbooks)
-        root, aside = SharedPath(spark, folder).uri(), f"superseded/{uuid.uuid4().hex}"
+def _stem(name: str) -> Column:
+    return F.concat_ws("/", "edition_id", F.lit(name)).alias("stem")
 
-        def set_aside(stale: Row) -> None:
-            move_file(root, f"workbooks/{stale.file}", f"{aside}/{stale.file}")
 
-        listing.read().join(workbooks, "file", "anti").foreach(set_aside)
-    listing.replace(workbooks)
+def _stems_of(names: Sequence[str]) -> str:
+    return rf"-?\d+/(?:{'|'.join(names)})"

@@ -1,25 +1,25 @@
 """Regional CSV files: Latin-1 text, ``;`` between fields and LF or CRLF between records.
 
-``read_regional_csv`` sets up Spark's CSV source for them. That source reads paths only, and cannot
-number records, follow each file's own header or report a damaged file. The other readers do so for
-a table of file bytes, in built-in functions.
+``read_regional_csv`` sets up Spark's CSV source for them. With quoted line breaks that source reads
+a whole file in one task, and it cannot number records, follow each file's own header or report a
+damaged file. The other readers do all that, block by block. They take a table of files, with either
+their bytes in ``payload`` or the ``path`` and ``length`` that ``read_file_versions`` lists. In the
+second form a file can have any size: only a single record need fit in memory.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlink.functions.text import clean_cell, clean_field
 from sectorlink.operators.columns import map_text_columns, rename_with
+from sectorlink.sources.csv_blocks import CHUNK_BYTES, RECORD, csv_blocks
+from sectorlink.sources.csv_tasks import FIELD
 
 ENCODING = "ISO-8859-1"
 
-# A field may open with a quoted stretch, which holds separators, line breaks and doubled quotes.
-# Every repetition is possessive, so matching takes linear time and no stack at any length.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^;\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:;{_FIELD})*+"
+_QUOTED_FIELD = r'(?s)"((?:[^"]++|"")*+)"?(.*)'
 
 
 def read_regional_csv(spark: SparkSession, path: str, encoding: str = ENCODING) -> DataFrame:
@@ -30,68 +30,68 @@ def read_regional_csv(spark: SparkSession, path: str, encoding: str = ENCODING)
     return map_text_columns(rename_with(table, str.lower), clean_field)
 
 
-def csv_rows(files: DataFrame, encoding: str = ENCODING) -> DataFrame:
+def csv_rows(
+    files: DataFrame, encoding: str = ENCODING, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Turn a table of files into sheet rows, one per record. Empty lines are not records."""
-    carried = files.drop("payload").columns
-    counted = files.select(
-        *carried, F.when(is_readable(encoding), _records(encoding)).alias("_records")
-    ).withColumn("last_row_no", F.array_size("_records").cast("long"))
     entries = F.transform(
         _fields(F.col("_record")), lambda field, index: F.struct(index + 1, clean_cell(field))
     )
-    return counted.select("*", F.posexplode_outer("_records").alias("_index", "_record")).select(
+    record = F.posexplode_outer(_records(encoding)).alias("_index", "_record")
+    carried, previous = files.drop("payload").columns, F.col("_n_before") + F.col("_index")
+    return csv_blocks(files, chunk_bytes).select("*", record).select(
         *carried,
-        "last_row_no",
-        (F.col("_index") + 1).cast("long").alias("row_no"),
-        F.col("_index").cast("long").alias("previous_row_no"),
+        F.col("_n_records").alias("last_row_no"),
+        (previous + 1).alias("row_no"),
+        previous.alias("previous_row_no"),
         F.map_filter(F.map_from_entries(entries), lambda _, text: text.isNotNull()).alias("cells"),
     )
 
 
-def csv_table(files: DataFrame, columns: Sequence[str], encoding: str = ENCODING) -> DataFrame:
+def csv_table(
+    files: DataFrame,
+    columns: Sequence[str],
+    encoding: str = ENCODING,
+    accepts: Callable[[Column], Column] = F.isnotnull,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
     """Read named columns as text, after the file's own columns and ``record_no`` from 1.
 
     Each file's header says where its columns are, in any case. Fields are trimmed, and those that
-    are empty, ``NA``, cut off or not in the file are null.
+    are empty, ``NA``, cut off or not in the file are null. A file gives no rows if it is unreadable
+    or if ``accepts`` turns down the list of its header's fields.
     """
-    carried = files.drop("payload").columns
-    indexes = [F.array_position("_names", name.lower()).cast("int") - 1 for name in columns]
-    record = F.posexplode(_records(encoding)).alias("record_no", "_record")
+    first_record = F.regexp_substr(F.decode("_header", encoding), F.lit(RECORD))
+    names = F.transform("_names", F.lower)
+    indexes = [F.array_position(names, name.lower()).cast("int") - 1 for name in columns]
+    records = F.when(accepts(F.col("_names")), _records(encoding))
     values = [
         clean_field(F.get("_fields", F.col("_indexes")[place])).alias(name)
         for place, name in enumerate(columns)
     ]
     return (
-        files.withColumn("_names", F.transform(csv_header(encoding), F.lower))
+        csv_blocks(files, chunk_bytes)
+        .withColumn("_names", F.transform(_fields(first_record), clean_cell))
         .withColumn("_indexes", F.array(*indexes))
-        .select(*carried, "_indexes", record)
+        .select("*", F.posexplode(records).alias("_index", "_record"))
+        .withColumn("record_no", F.col("_n_before") + F.col("_index"))
         .where("record_no > 0")
         .withColumn("_fields", _fields(F.col("_record")))
-        .select(*carried, F.col("record_no").cast("long"), *values)
+        .select(*files.drop("payload").columns, "record_no", *values)
     )
 
 
-def csv_header(encoding: str = ENCODING) -> Column:
-    """List the trimmed fields of a file's first record, without splitting the rest of it."""
-    first = F.regexp_substr(F.decode("payload", encoding), F.lit(_RECORD))
-    return F.transform(_fields(first), clean_cell)
-
-
-def is_readable(encoding: str = ENCODING) -> Column:
-    """Tell whether a file's quotes pair up; an odd number means that it was cut off."""
-    text = F.decode("payload", encoding)
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 0
-
-
 def _records(encoding: str) -> Column:
-    return F.regexp_extract_all(F.decode("payload", encoding), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(F.decode("_bytes", encoding), F.lit(RECORD), 0)
 
 
 def _fields(record: Column) -> Column:
-    raw = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(f";({FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ";"))
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
-    return F.when(field.startswith('"'), inside).otherwise(field)
+    """Undo the quoting of a field's first stretch. Whatever follows that is taken as it is."""
+    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -29,7 +29,10 @@ _MAX_TASK_BYTES = 16 << 20
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Read the files under a folder, at any depth: ``path``, ``modified_at`` and ``payload``."""
+    """Read the files under a folder, at any depth: their listing, and their bytes in ``payload``.
+
+    A file that a filter on ``path`` leaves out is never opened.
+    """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     return _as_files(reader.load(str(folder), format="binaryFile"))
 
@@ -37,7 +40,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 def read_file_versions(spark: SparkSession, *paths: str) -> DataFrame:
     """List the files at or under some paths, unread: ``path``, ``modified_at`` and ``length``."""
     files = spark.read.options(recursiveFileLookup=True).load(list(paths), format="binaryFile")
-    return files.select("path", F.col("modificationTime").alias("modified_at"), "length")
+    return _as_files(files).drop("payload")
 
 
 def read_flat_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +56,13 @@ def read_flat_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _as_files(binary_files: DataFrame) -> DataFrame:
+    # Unlike the plain path column, this one lets Spark apply filters to the list of files.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return binary_files.select(
-        "path", F.col("modificationTime").alias("modified_at"), F.col("content").alias("payload")
+        path.alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        "length",
+        F.col("content").alias("payload"),
     )
 
 

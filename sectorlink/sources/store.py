@@ -14,18 +14,23 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from sectorlink.filesystem import SharedPath
+from sectorlink.functions.logic import all_of
 from sectorlink.operators.columns import quoted, stack
 from sectorlink.operators.joins import equi_join, left_join
 
 # A bucket of a keyed table is rewritten in one piece when it is spread over more batches than this.
 COMPACT_AFTER = 32
 
-# How many buckets a new keyed table gets. Aim at a few gigabytes each.
+# The most buckets that a new keyed table can come to have, and the run of keys that shares one.
 BUCKETS_SETTING = "spark.sectorlink.store.buckets"
-DEFAULT_BUCKETS = 8
+DEFAULT_BUCKETS = 1024
+DEFAULT_SPAN = 8
+
+# The span for a key that numbers single rows.
+ROW_SPAN = 1 << 20
 
 _BATCH = "stored_batch"
 _BUCKET = "stored_bucket"
@@ -82,13 +87,6 @@ class BatchFolders:
         current = self.current_folders()
         return [batch.folder for batch in self._newest_first() if batch.folder not in current]
 
-    def set_aside_superseded(self, folder: str) -> None:
-        """Move the superseded batches, and those of failed writes, into another folder."""
-        current = self.current_folders()
-        for name in SharedPath(self.spark, self.path).names():
-            if _FOLDER_NAME.fullmatch(name) and f"{self.path}/{name}" not in current:
-                SharedPath(self.spark, f"{self.path}/{name}").move_into(folder)
-
     @contextmanager
     def new_batch(
         self, full: bool = True, label: str = "", note: dict | None = None
@@ -138,16 +136,25 @@ class StoredTable(BatchFolders):
         with self.new_batch(True, label, {"parts": names}):
             return self
 
-    def read(self) -> DataFrame:
-        """Scan the table as it is now."""
+    def read(self, **among: Sequence) -> DataFrame:
+        """Scan the table as it is now, or the rows whose named columns are among the given values.
+
+        Values for the first key of a keyed table limit the scan to their buckets.
+        """
         note = self._note()
+        is_wanted = all_of([F.lit(True), *(F.col(n).isin(list(v)) for n, v in among.items())])
         if "parts" in note:
             parts = (StoredTable(self.spark, f"{self.path}/{name}") for name in note["parts"])
-            return stack(part.read() for part in parts)
+            return stack(part.read(**among) for part in parts)
         if "buckets" in note:
-            return self._read_buckets(note, range(len(note["buckets"])))
+            n_buckets, values = len(note["buckets"]), among.get(note["keys"][0])
+            buckets = range(n_buckets)
+            if values is not None and note.get("span"):
+                buckets = sorted({value // note["span"] % n_buckets for value in values})
+            return self._read_buckets(note, buckets).where(is_wanted)
         schema = StructType.fromJson(note["schema"])
-        return self._scan(schema, self.current_folders()).select(*map(quoted, schema.names))
+        rows = self._scan(schema, self.current_folders()).where(is_wanted)
+        return rows.select(*map(quoted, schema.names))
 
     def _note(self) -> dict:
         newest = next(self._newest_first(), None)
@@ -159,7 +166,12 @@ class StoredTable(BatchFolders):
         reader = self.spark.read.schema(StructType([*schema]).add(_BATCH, "string"))
         return reader.option("basePath", self.path).parquet(*folders)
 
-    def _read_buckets(self, note: dict, buckets: Sequence[int]) -> DataFrame:
+    def _read_buckets(
+        self,
+        note: dict,
+        buckets: Sequence[int],
+        pick_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """Scan buckets of a keyed table. Only the keys of upserts are aggregated."""
         own, keys = StructType.fromJson(note["schema"]), note["keys"]
         schema = StructType([*own]).add(_CLEARED, "boolean").add(_BUCKET, "integer")
@@ -170,7 +182,8 @@ class StoredTable(BatchFolders):
                 for bucket in buckets
                 for name in note["buckets"][bucket][batches]
             ]
-            return self._scan(schema, folders).where(F.col(_BUCKET).isin(list(buckets)))
+            filled = [bucket for bucket in buckets if note["buckets"][bucket]]
+            return pick_keys(self._scan(schema, folders).where(F.col(_BUCKET).isin(filled)))
 
         rows = scan(slice(None)).where(F.isnull(_CLEARED))
         if any(len(note["buckets"][bucket]) > 1 for bucket in buckets):
@@ -191,30 +204,48 @@ class KeyedTable(StoredTable):
     """A stored table in which a later batch supersedes all earlier rows with the same key.
 
     A key may have one row (an establishment) or many (the sheet of an edition). Rows lie in
-    buckets, by a hash of their first key column, and the newest marker lists each bucket's batches.
-    An upsert writes only the rows it is given, and a merge reads and compacts only their buckets.
+    buckets by their first key column, which should be what batches cluster on, such as an edition
+    or a year. Each run of ``span`` numbers shares a bucket, so a table gains buckets as it gains
+    keys; other types are hashed. Files are sorted by key. An upsert writes only the rows that it is
+    given, and a merge reads and compacts only their buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], span: int = DEFAULT_SPAN
+    ):
         super().__init__(spark, path)
-        self.keys = list(keys)
+        self.keys, self.span = list(keys), span
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """Scan the rows that equal a row of ``wanted``, which has at least the first key column."""
+        """Scan the rows that equal a row of ``wanted``, which has the first key and maybe more.
+
+        Only its buckets are opened, and within their files only the range of its numbers is read.
+        """
         note = self._note()
-        buckets = wanted.select(self._bucket(len(note["buckets"]))).distinct().collect()
-        rows = self._read_buckets(note, [bucket for (bucket,) in buckets])
-        return equi_join(rows, wanted.distinct(), wanted.columns, "semi")
+        numbers = [F.col(f.name) for f in wanted.schema if isinstance(f.dataType, IntegralType)]
+        ranges = [F.struct(F.min(key), F.max(key), F.bool_or(key.isNull())) for key in numbers]
+        buckets, *ranges = wanted.select(F.collect_set(_bucket(note)), *ranges).first()
+        in_range = [
+            key.between(low, high) | key.isNull() if has_null else key.between(low, high)
+            for key, (low, high, has_null) in zip(numbers, ranges, strict=True)
+        ]
+
+        def matching(rows: DataFrame) -> DataFrame:
+            near = rows.where(all_of([F.lit(True), *in_range]))
+            return equi_join(near, wanted.distinct(), wanted.columns, "semi")
+
+        return self._read_buckets(note, sorted(buckets), matching)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None, label: str = "") -> Self:
         """Replace the rows of every key in ``rows``, and empty the other keys in ``cleared``."""
         if not self.exists():
             return self.replace(rows, label)
-        batches = self._commit(rows, cleared, self._note()["buckets"], label)
+        note = self._commit(rows, cleared, self._note(), label)
+        batches = note["buckets"]
         crowded = [bucket for bucket, names in enumerate(batches) if len(names) > COMPACT_AFTER]
         if crowded:
             others = [[] if bucket in crowded else names for bucket, names in enumerate(batches)]
-            self._commit(self._read_buckets(self._note(), crowded), None, others, label)
+            self._commit(self._read_buckets(note, crowded), None, note | {"buckets": others}, label)
         return self
 
     def append(self, rows: DataFrame, label: str = "") -> Self:
@@ -222,9 +253,11 @@ class KeyedTable(StoredTable):
         return self.upsert(rows, label=label)
 
     def replace(self, rows: DataFrame, label: str = "") -> Self:
-        """Make ``rows`` the whole content, in as many buckets as ``BUCKETS_SETTING`` says."""
+        """Make ``rows`` the whole content, in up to as many buckets as ``BUCKETS_SETTING`` says."""
         n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        self._commit(rows, None, [[] for _ in range(n_buckets)], label)
+        is_number = isinstance(rows.schema[self.keys[0]].dataType, IntegralType)
+        layout = {"keys": self.keys, "span": self.span if is_number else None}
+        self._commit(rows, None, layout | {"buckets": [[] for _ in range(n_buckets)]}, label)
         return self
 
     def current_folders(self) -> list[str]:
@@ -233,23 +266,25 @@ class KeyedTable(StoredTable):
         used = {f"{self.path}/{name}" for names in self._note()["buckets"] for name in names}
         return [newest, *(folder for folder in earlier if folder in used)]
 
-    def _bucket(self, n_buckets: int) -> Column:
-        # Hashing the text keeps a number in its bucket whatever its integer type.
-        return F.pmod(F.hash(F.col(self.keys[0]).cast("string")), F.lit(n_buckets))
-
-    def _commit(
-        self, rows: DataFrame, cleared: DataFrame | None, batches: list[list[str]], label: str
-    ) -> list[list[str]]:
-        """Write a batch on top of each bucket's ``batches``, and return these with the new one."""
+    def _commit(self, rows: DataFrame, cleared: DataFrame | None, layout: dict, label: str) -> dict:
+        """Write a batch on top of those that ``layout`` lists, and return the new marker."""
         change = rows.withColumn(_CLEARED, F.lit(None).cast("boolean"))
         if cleared is not None:
             change = stack([change, cleared.select(*self.keys, F.lit(True).alias(_CLEARED))])
-        change = change.withColumn(_BUCKET, self._bucket(len(batches)))
-        note = {"schema": rows.schema.jsonValue(), "keys": self.keys, "buckets": batches}
-        with self.new_batch(not any(batches), label, note) as folder:
-            change.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(folder)
+        change = change.withColumn(_BUCKET, _bucket(layout)).hint("rebalance", _BUCKET)
+        ordered = change.sortWithinPartitions(_BUCKET, *self.keys)
+        note = layout | {"schema": rows.schema.jsonValue()}
+        with self.new_batch(not any(note["buckets"]), label, note) as folder:
+            ordered.write.partitionBy(_BUCKET).parquet(folder)
             written = set(SharedPath(self.spark, folder).names())
-            for bucket, names in enumerate(batches):
+            for bucket, names in enumerate(note["buckets"]):
                 if f"{_BUCKET}={bucket}" in written:
                     names.append(folder.rpartition("/")[2])
-        return batches
+        return note
+
+
+def _bucket(layout: dict) -> Column:
+    key, n_buckets = F.col(layout["keys"][0]), len(layout["buckets"])
+    if span := layout.get("span"):
+        return F.coalesce(F.floor(F.pmod(key, span * n_buckets) / span), F.lit(0)).cast("int")
+    return F.pmod(F.hash(key.cast("string")), F.lit(n_buckets))

@@ -1,15 +1,16 @@
-"""Writing whole files from a task, for formats that Spark has no writer for."""
+"""Reaching files from a task, for formats that Spark has no reader or writer for."""
 
+import os
 import posixpath
 import uuid
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 
 def put_file(folder_uri: str, name: str, content: bytes) -> None:
     """Write under a hidden name and rename, so that a lost task leaves no partial file."""
-    filesystem, root = _open_folder(folder_uri)
+    filesystem, root = resolve(folder_uri)
     path = f"{root}/{name}"
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
@@ -19,16 +20,17 @@ def put_file(folder_uri: str, name: str, content: bytes) -> None:
     filesystem.move(draft, path)
 
 
-def move_file(folder_uri: str, name: str, new_name: str) -> None:
-    """Move a file within a folder, unless an earlier attempt has done so."""
-    filesystem, root = _open_folder(folder_uri)
-    if filesystem.get_file_info(f"{root}/{name}").is_file:
-        filesystem.create_dir(posixpath.dirname(f"{root}/{new_name}"))
-        filesystem.move(f"{root}/{name}", f"{root}/{new_name}")
+def open_file(uri: str) -> NativeFile:
+    """Open a file for reading at any offset."""
+    filesystem, path = resolve(uri)
+    return filesystem.open_input_file(path)
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, location = uri.partition(":")
+def resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """Give the file system of a path as Spark spells it, and the path within that."""
+    scheme, has_scheme, location = uri.partition(":/")
+    if not has_scheme:
+        return fs.LocalFileSystem(), os.path.abspath(uri)
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + location.lstrip("/")
-    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(location, '/:@=')}")
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:/{quote(location, '/:@=')}")

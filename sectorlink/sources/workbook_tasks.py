@@ -1,13 +1,12 @@
-"""What runs on the executors to read and write workbooks, one Arrow batch at a time."""
+"""What runs on the executors to read workbooks, one Arrow batch at a time."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from sectorlink.sources import xlsx
-from sectorlink.sources.task_files import put_file
 
 _ROWS_PER_BATCH = 10_000
 _TEXT_PER_BATCH = 8 << 20
@@ -38,20 +37,33 @@ def decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _decode(payload: bytes) -> tuple[Iterable[pa.Array], int | None]:
-    """Read a file to its end, where damage may show, and then stream its rows.
+    """Parse a file once, to its end, where damage may show. Only then give its rows.
 
-    The first pass keeps one chunk of rows. Any further ones come from a second pass.
+    All chunks but the last wait compressed, which takes about as much room as the file itself.
     """
     no_rows = pa.array([(None, None, None)], _SHEET_ROW)
+    waiting = []
     try:
         chunks = _chunks(payload)
-        first = last = next(chunks, no_rows)
+        last = next(chunks, no_rows)
         for chunk in chunks:
+            waiting.append(_compress(last))
             last = chunk
     except xlsx.DAMAGE:
         return [no_rows], None
-    further = () if last is first else islice(_chunks(payload), 1, None)
-    return chain([first], further), last[-1]["row_no"].as_py() or 0
+    return chain(map(_restore, waiting), [last]), last[-1]["row_no"].as_py() or 0
+
+
+def _compress(chunk: pa.Array) -> pa.Buffer:
+    batch, sink = pa.RecordBatch.from_struct_array(chunk), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue()
+
+
+def _restore(compressed: pa.Buffer) -> pa.Array:
+    return pa.ipc.open_stream(compressed).read_next_batch().to_struct_array()
 
 
 def _chunks(payload: bytes) -> Iterator[pa.Array]:
@@ -76,34 +88,3 @@ def _assemble(files: pa.RecordBatch, pending: Sequence[tuple]) -> pa.RecordBatch
         [*carried.columns, last_row_no, *pa.concat_arrays(chunks).flatten()],
         names=[*carried.column_names, "last_row_no", *(field.name for field in _SHEET_ROW)],
     )
-
-
-def encode_files(
-    batches: Iterable[pa.RecordBatch],
-    folder_uri: str,
-    header: Sequence[str] | None,
-    max_rows: int,
-    max_bytes: int,
-) -> Iterator[pa.RecordBatch]:
-    """Write runs of (file stem, is data, *values) to workbooks, and list the files written.
-
-    Without a ``header``, the values come as one list, and a run's first row is its header.
-    """
-    records = chain.from_iterable(
-        zip(*(column.to_pylist() for column in batch.columns), strict=True) for batch in batches
-    )
-    for stem, run in groupby(records, key=lambda record: record[0]):
-        rows = (record[2:] if header else record[2] for record in run if record[1])
-        workbooks = _fill_workbooks(header or next(rows), rows, max_rows, max_bytes)
-        for number, (content, n_rows) in enumerate(workbooks, 1):
-            name = f"{stem}.xlsx" if number == 1 else f"{stem}.{number}.xlsx"
-            put_file(folder_uri, name, content)
-            yield pa.record_batch({"file": [name], "n_rows": [n_rows]})
-
-
-def _fill_workbooks(
-    header: Sequence[str], rows: Iterator[Sequence], *limits: int
-) -> Iterator[tuple[bytes, int]]:
-    yield xlsx.build_workbook(header, rows, *limits)
-    for first in rows:
-        yield xlsx.build_workbook(header, chain([first], rows), *limits)

@@ -1,16 +1,16 @@
 """Reading and writing large collections of .xlsx workbooks, on the executors."""
 
+import json
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sectorlink.filesystem import SharedPath
 from sectorlink.operators.columns import stack
-from sectorlink.sources import task_files, workbook_tasks, xlsx
+from sectorlink.sources import staging, task_files, workbook_sink, workbook_tasks, xlsx
 from sectorlink.sources.files import (
     SHEET_ROW_SCHEMA,
     column_number,
@@ -18,12 +18,10 @@ from sectorlink.sources.files import (
     read_files,
     with_header,
 )
-from sectorlink.workspace import materialize
 
 # These modules travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(xlsx)
-cloudpickle.register_pickle_by_value(task_files)
-cloudpickle.register_pickle_by_value(workbook_tasks)
+for _module in (staging, task_files, workbook_sink, workbook_tasks, xlsx):
+    cloudpickle.register_pickle_by_value(_module)
 
 
 def workbook_rows(files: DataFrame) -> DataFrame:
@@ -74,77 +72,68 @@ def workbook_table(
 def write_workbooks(
     rows: DataFrame,
     folder: str,
-    columns: Sequence[str],
     folder_by: str | None = None,
+    superseded: str | None = None,
     max_rows: int = xlsx.MAX_ROWS,
-    max_bytes: int = xlsx.MAX_SHEET_BYTES,
-) -> DataFrame:
-    """Plan an export of any size without a shuffle: each task fills workbooks of its own.
+) -> dict[str, int]:
+    """Export a table of any size without a shuffle: each task fills workbooks of its own.
 
-    With ``folder_by``, they go to one subfolder ``column=value`` per value. The result lists each
-    ``file`` and its ``n_rows``, and the files are written when it is computed. A task that runs
-    again writes the same files over those of its earlier attempt.
+    With ``folder_by``, they go to one subfolder ``column=value`` per value. They appear together,
+    once every task has finished, and those of an earlier export then move to ``superseded``. The
+    result gives the number of rows in each file.
     """
-    stem = F.format_string("part-%05d", F.spark_partition_id())
-    if folder_by is not None:
-        value = F.url_encode(F.col(folder_by).cast("string"))
-        stem = F.format_string(f"{folder_by}=%s/%s", value, stem)
-    records = rows.select(stem.alias("_stem"), F.lit(True).alias("_is_data"), *columns)
-    ordered = records.sortWithinPartitions("_stem", *columns)
-    return _encode(ordered, folder, columns, max_rows, max_bytes)
+    ordered = rows.sortWithinPartitions(*filter(None, [folder_by, *rows.columns]))
+    return _save(ordered, folder, superseded, folder_by=folder_by, max_rows=max_rows)
 
 
-def write_named_workbooks(
+def write_sheets(
     rows: DataFrame,
-    stems: DataFrame,
     folder: str,
-    columns: Sequence[str],
-    order: Sequence[str],
+    replaces: str | None = None,
+    superseded: str | None = None,
     max_rows: int = xlsx.MAX_ROWS,
-    max_bytes: int = xlsx.MAX_SHEET_BYTES,
-) -> DataFrame:
-    """Plan one workbook ``<stem>.xlsx`` for each ``stem`` of ``stems``, even one without rows.
+) -> dict[str, int]:
+    """Publish one workbook ``<stem>.xlsx`` per ``stem``, as ``write_workbooks`` does its own.
 
-    ``rows`` names its workbook in ``stem``. A workbook is one file, so one task streams its rows,
-    in ``order``; any beyond ``max_rows``, or ``max_bytes`` of XML, go on in ``<stem>.2.xlsx``. For
-    a table that needs many workbooks use ``write_workbooks``, whose result has the same form.
+    ``cells`` lists the values of a row, and the row with the least ``record_no`` is the header. A
+    workbook is one file, so one task streams its rows; any beyond ``max_rows`` go on in
+    ``<stem>.2.xlsx``. Earlier workbooks are superseded if their stems match ``replaces``.
     """
-    records = stack([rows.withColumn("_is_data", F.lit(True)), stems])
-    ordered = records.repartition("stem").sortWithinPartitions("stem", *order)
-    ordered = ordered.select("stem", "_is_data", *columns)
-    return _encode(ordered, folder, columns, max_rows, max_bytes)
+    ordered = rows.repartition("stem").sortWithinPartitions("stem", "record_no", "cells")
+    options = {"name_by": "stem", "replaces": replaces, "max_rows": max_rows}
+    return _save(ordered.select("stem", "cells"), folder, superseded, **options)
 
 
-def write_sheets(rows: DataFrame, folder: str) -> DataFrame:
-    """Plan one workbook per ``stem``, each with columns of its own, as ``write_named_workbooks``.
+def as_sheets(
+    rows: DataFrame, stems: DataFrame, columns: Sequence[str], position: Column | int = 0
+) -> DataFrame:
+    """Lay out columns as text for ``write_sheets``, ordered by ``position`` and then by value.
 
-    ``cells`` lists the values of a row, and the row with the least ``record_no`` is the header.
+    Both tables name workbooks in ``stem``. Each of ``stems`` gets a header, even without any rows.
     """
-    ordered = rows.repartition("stem").sortWithinPartitions("stem", "record_no")
-    records = ordered.select("stem", F.lit(True), "cells")
-    return _encode(records, folder, None, xlsx.MAX_ROWS, xlsx.MAX_SHEET_BYTES)
+    cells = F.array(*(F.col(name).cast("string") for name in columns)).alias("cells")
+    data = rows.select("stem", F.lit(position).cast("long").alias("record_no"), cells)
+    return stack([data, stems.select("stem", F.lit(list(columns)).alias("cells"))])
 
 
-def read_listed_files(listing: DataFrame, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Read back the files that a write listed, and no others that the folder holds.
+def read_published(spark: SparkSession, folder: str, stems: str) -> DataFrame:
+    """Read the published workbooks whose stems match a regular expression: ``file``, ``payload``.
 
-    The others are found first, by name alone. They are few, so the bytes need no shuffle.
+    A folder in which publishing was cut short is refused. Writing again repairs it.
     """
-    spark = listing.sparkSession
+    if not SharedPath(spark, f"{folder}/{staging.MANIFEST}").exists():
+        raise FileNotFoundError(f"No complete set of workbooks is published in {folder}")
     after_folder = len(SharedPath(spark, folder).uri()) + len("/")
     name = F.substr("path", F.lit(after_folder + 1)).alias("file")
-    files = read_files(spark, folder, pattern).select(name, "payload")
-    others = materialize(files.select("file").join(listing, "file", "anti"))
-    return files.join(others, "file", "anti")
-
-
-def _encode(
-    records: DataFrame, folder: str, header: Sequence[str] | None, max_rows: int, max_bytes: int
-) -> DataFrame:
-    if not 2 <= max_rows <= xlsx.MAX_ROWS:
-        raise ValueError(f"A workbook holds from 2 to {xlsx.MAX_ROWS} rows, its header included")
-    target = SharedPath(records.sparkSession, folder)
-    target.create_folder()
-    limits = {"max_rows": max_rows, "max_bytes": max_bytes}
-    task = partial(workbook_tasks.encode_files, folder_uri=target.uri(), header=header, **limits)
-    return records.mapInArrow(task, "file string, n_rows bigint")
+    files = read_files(spark, folder, "*.xlsx").select(name, "payload")
+    return files.where(F.col("file").rlike(rf"^(?:{stems})(?:\.\d+)?\.xlsx$"))
+
+
+def _save(rows: DataFrame, folder: str, superseded: str | None, **options) -> dict[str, int]:
+    spark = rows.sparkSession
+    spark.dataSource.register(workbook_sink.WorkbookSource)
+    options["superseded"] = superseded and SharedPath(spark, superseded).uri()
+    given = {name: value for name, value in options.items() if value is not None}
+    writer = rows.write.format(workbook_sink.WorkbookSource.name()).mode("overwrite")
+    writer.save(SharedPath(spark, folder).uri(), **given)
+    return json.loads(SharedPath(spark, f"{folder}/{staging.MANIFEST}").read_text())

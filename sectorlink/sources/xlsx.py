@@ -2,15 +2,17 @@
 
 import io
 import lzma
+import marshal
 import math
 import posixpath
 import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import Decimal
-from itertools import chain, islice
+from functools import lru_cache
+from itertools import batched, chain, islice
 from xml.etree import ElementTree
 
 from sectorlink.functions.text import WHITE_SPACE
@@ -27,6 +29,8 @@ DAMAGE = (
 # Spreadsheet programs need a part to stay under 2 GiB, so by default a sheet ends past this size.
 MAX_SHEET_BYTES = 1 << 30
 _BLOCK_BYTES = 1 << 14
+_STRINGS_PER_PAGE = 32
+_OPEN_PAGES = 512
 
 _ESCAPED = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _TO_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
@@ -75,10 +79,10 @@ def read_rows(payload: bytes) -> Iterator[tuple[int, list[tuple[int, str]]]]:
         first_tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
         attributes = {name.rpartition("}")[2]: value for name, value in first_tab.items()}
         space = first_tab.tag.removesuffix("sheet")
-        shared = []
+        items = ()
         if "sharedStrings" in links:
             items = _children(archive, links["sharedStrings"], space + "sst")
-            shared = [_joined_runs(item, space) for item in items]
+        shared = _string_table(_joined_runs(item, space) for item in items)
         row_no = 0
         for row in _children(archive, links[attributes["id"]], f"*/{space}sheetData"):
             row_no = _next_position(row_no, int(row.get("r", row_no + 1)), MAX_ROWS)
@@ -146,13 +150,20 @@ def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[Elem
     yield from document.findall(parent)[0]
 
 
+def _string_table(texts: Iterable[str]) -> Callable[[int], str]:
+    """Look up texts by number. They are held in compressed pages, of which only some are open."""
+    pages = [zlib.compress(marshal.dumps(page), 1) for page in batched(texts, _STRINGS_PER_PAGE)]
+    open_page = lru_cache(_OPEN_PAGES)(lambda number: marshal.loads(zlib.decompress(pages[number])))
+    return lambda number: open_page(number // _STRINGS_PER_PAGE)[number % _STRINGS_PER_PAGE]
+
+
 def _next_position(previous: int, position: int, limit: int) -> int:
     if not previous < position <= limit:
         raise ValueError(f"Position {position} cannot follow {previous} in a sheet")
     return position
 
 
-def _cell_text(cell: ElementTree.Element, space: str, shared: Sequence[str]) -> str:
+def _cell_text(cell: ElementTree.Element, space: str, shared: Callable[[int], str]) -> str:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         item = cell.find(space + "is")
@@ -161,7 +172,7 @@ def _cell_text(cell: ElementTree.Element, space: str, shared: Sequence[str]) ->
     if not stored:
         return ""
     if kind == "s":
-        return shared[int(stored)]
+        return shared(int(stored))
     if kind == "b":
         return "FALSE" if stored in ("0", "false") else "TRUE"
     if kind == "n" and _NUMBER.fullmatch(stored) and (number := Decimal(stored)) == int(number):

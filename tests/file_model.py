@@ -9,6 +9,9 @@ from xml.dom import minidom
 
 import pyarrow.parquet as pq
 
+from tests.odd_tables import HEADERS
+from tests.support import as_sheet
+
 TITLE_ROWS = {"accounts": 2, "bridge": 53}
 REQUIRED = {
     "long": "cnae descr_cnae",
@@ -99,6 +102,15 @@ class File:
         named = (dict(zip(self.names[::-1], row[::-1])) for row in self.data.values())
         return [[row.get(name) for name in names] for row in named]
 
+    def as_raw_rows(self):
+        """Lay out the data rows as a stored sheet from which exactly those are cut again."""
+        if self.kind == "accounts":
+            header = REQUIRED["accounts"].split()
+            return as_sheet(self.edition, [header, *self.columns(header), [], []], 3)
+        if self.kind == "bridge":
+            return as_sheet(self.edition, [["header"], *self.data.values()], 54)
+        return as_sheet(self.edition, self.columns([name.lower() for name in HEADERS[self.kind]]))
+
 
 def read_files(data_dir):
     return [File(upload) for upload in pq.read_table(f"{data_dir}/uploads.parquet").to_pylist()]

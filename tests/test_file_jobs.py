@@ -9,16 +9,7 @@ import pytest
 
 from tests import file_model
 from tests.file_model import REQUIRED, latest_sound, slug
-from tests.odd_tables import HEADERS
-from tests.support import (
-    as_sheet,
-    assert_same_rows,
-    rows,
-    run_job,
-    run_sql,
-    side_by_side,
-    write_tables,
-)
+from tests.support import assert_same_rows, rows, run_job, run_sql, side_by_side, write_tables
 
 NEEDED = ["accounts", "bridge", "classes", "long", "wide"]
 JOBS = [
@@ -157,14 +148,8 @@ def test_released_workbooks_hold_the_crosswalk_of_the_chosen_files(result, files
     tables = {f"raw_{kind}": [] for kind in NEEDED}
     for edition in {edition for edition, _ in chosen}:
         if all((edition, kind) in chosen for kind in NEEDED):
-            for kind in ("long", "wide", "classes"):
-                names = [name.lower() for name in HEADERS[kind]]
-                tables[f"raw_{kind}"] += as_sheet(edition, chosen[edition, kind].columns(names))
-            header = REQUIRED["accounts"].split()
-            accounts = [header, *chosen[edition, "accounts"].columns(header), [], []]
-            tables["raw_accounts"] += as_sheet(edition, accounts, 3)
-            bridge = [["header"], *chosen[edition, "bridge"].data.values()]
-            tables["raw_bridge"] += as_sheet(edition, bridge, 54)
+            for kind in NEEDED:
+                tables[f"raw_{kind}"] += chosen[edition, kind].as_raw_rows()
     crosswalk = rows(run_sql("crosswalk_long", write_tables(tmp_path, **tables)))
     expected = [(row[0], *(text or None for text in row[1:])) for row in crosswalk if any(row[1:])]
     assert expected

@@ -11,7 +11,7 @@ from sectorlink import cli
 from sectorlink.jobs import crosswalks
 from sectorlink.jobs.dataset import Dataset
 from sectorlink.plans.release import TableRelease
-from sectorlink.plans.workbook_release import read_whole_sheets
+from sectorlink.plans.workbook_release import DeliveryReport, read_whole_sheets
 from sectorlink.sources.store import StoredTable
 from tests.file_model import workbook_grid
 from tests.odd_tables import ACCOUNTS_HEADER, HEADERS
@@ -109,18 +109,16 @@ def test_the_command_line_turns_loose_files_into_workbooks(spark, tmp_path):
 
     cli.main(["run", "release_from_files", str(inbox), str(output)])
 
-    assert [folder.name for folder in written.parent.iterdir()] == ["7"]
+    assert [folder.name for folder in written.parent.glob("*/")] == ["7"]
     assert read_columns(written / "crosswalk_long.xlsx", CROSSWALK_COLUMNS) == CROSSWALK
     assert read_columns(written / "crosswalk_wide.xlsx", HEADERS["wide"][:4]) == SHEETS["wide"]
     assert read_columns(written / "intensity_by_group.xlsx", EVIDENCE_COLUMNS) == EVIDENCE
     aliases = dict(read_columns(written / "intensity_by_group.xlsx", ["cnae_grupo", "alias_1"]))
     assert aliases["304"] == "Fabricação de aeronaves"
 
-    def report(name, *columns):
-        return rows(StoredTable(spark, output / "workbook_release" / name).read().select(*columns))
-
-    assert report("rejected_files", "edition_id", "reason") == [(8, "unreadable")]
-    assert report("incomplete_editions", "edition_id", "missing_kinds") == [(8, ("bridge",))]
+    report = DeliveryReport(spark, output / "workbook_release")
+    assert rows(report.rejected_files()["edition_id", "reason"]) == [(8, "unreadable")]
+    assert rows(report.incomplete_editions()) == [(8, ("bridge",), 5, 1)]
 
     (inbox / "8" / "bridge.xlsx").write_bytes((inbox / "7" / "bridge.xlsx").read_bytes())
     (inbox / "7" / "bridge.xlsx").write_bytes(b"damaged on purpose")
@@ -128,7 +126,8 @@ def test_the_command_line_turns_loose_files_into_workbooks(spark, tmp_path):
     cli.main(["run", "release_from_files", str(inbox), str(output)])
     assert [file.name for file in written.iterdir()] == ["my notes.xlsx"]
     assert len(list(written.parent.glob("8/*.xlsx"))) == 3
-    assert len(list(output.glob("workbook_release/superseded/*/7/*.xlsx"))) == 3
+    kept_by_run = tmp_path.glob("output_superseded/workbook_release/*/7")
+    assert sorted(len(list(folder.glob("*.xlsx"))) for folder in kept_by_run) == [1, 3]
 
 
 def test_the_command_line_releases_a_flat_folder_with_further_columns(spark, tmp_path, capsys):
@@ -153,9 +152,9 @@ def test_the_command_line_releases_a_flat_folder_with_further_columns(spark, tmp
     assert rows(read_whole_sheets(spark, output).where("file_kind = 'missions'")) == [
         (3, "missions", 1, ("hs", "Obs.", "cnae"), ("02", None, "101"))
     ]
-    for name, part in (("rejected_files", "99 (long) 100%"), ("unmatched_files", "9 (long) 1000")):
-        listed = StoredTable(spark, output / name).read().select("file_name")
-        assert rows(listed) == [(f"Tabela {part}.xlsx",)]
+    report = DeliveryReport(spark, output)
+    assert rows(report.rejected_files().select("file_name")) == [("Tabela 99 (long) 100%.xlsx",)]
+    assert rows(report.unmatched_files().select("file_name")) == [("Tabela 9 (long) 1000.xlsx",)]
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|3|crosswalk_long|13|7|[Tabela9(accounts)" in shown and "|crosswalk_wide|13|0|" in shown
 
@@ -167,6 +166,14 @@ def test_the_command_line_lists_jobs_and_stores_plain_results(spark, example_dir
     assert StoredTable(spark, tmp_path / "taxonomy_long").read().count() == len(SHEETS["long"])
 
 
+def test_an_extract_leaves_the_whole_crosswalk_as_it_is(spark, odd_dir, tmp_path):
+    whole = crosswalks.crosswalk_long(spark, odd_dir, tmp_path)
+    cli.main(["run", "crosswalk_long", odd_dir, str(tmp_path), "--editions", "2", "3"])
+    extract = StoredTable(spark, tmp_path / "crosswalk_long_extract").read()
+    assert 0 < extract.count() < StoredTable(spark, tmp_path / "crosswalk_long").read().count()
+    assert_same_rows(extract, whole.where("edition_id in (2, 3)"))
+
+
 def test_a_release_resumes_after_a_failed_write(spark, example_dir, tmp_path):
     sheet = Dataset(spark, example_dir).sheet
 

@@ -56,7 +56,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, configure):
 
 def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed, configure):
     configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": False})
-    assert largest_share(add_group_counts(skewed, {"n": ["k"]}, hot_keys=10)) < 0.2
+    counted = add_group_counts(skewed, {"n": ["k"]}, hot_keys=10, broadcast_bytes=0)
+    assert largest_share(counted) < 0.2
+    assert_same_rows(counted, add_group_counts(skewed, {"n": ["k"]}))
     assert largest_share(salted_join(skewed, spark.range(1).toDF("k"), ["k"], ["id"])) < 0.2
 
 
@@ -85,8 +87,8 @@ def test_cells_that_are_dealt_no_row_add_no_unmatched_one(spark):
 
 
 @pytest.fixture
-def scans_of(spark, odd_dir, monkeypatch, configure):
-    """Run a job, and count how often all its plans together scan each input table."""
+def plans_of(spark, odd_dir, monkeypatch, configure):
+    """Run a job, and give the text of all its plans."""
     configure({"spark.sql.adaptive.enabled": False, "spark.sql.maxMetadataStringLength": 1_000})
     plans, write = [], DataFrameWriter.parquet
 
@@ -94,14 +96,26 @@ def scans_of(spark, odd_dir, monkeypatch, configure):
         plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
         write(writer, path)
 
-    def run(name):
-        workspace.materialize(all_jobs()[name](spark, odd_dir))
-        return Counter(re.findall(r"/(\w+)\.parquet\]", "".join(plans)))
+    def run(name, **options):
+        workspace.materialize(all_jobs()[name](spark, odd_dir, **options))
+        return "".join(plans)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     return run
 
 
+@pytest.fixture
+def scans_of(plans_of):
+    """Run a job, and count how often all its plans together scan each input table."""
+    return lambda name: Counter(re.findall(r"/(\w+)\.parquet\]", plans_of(name)))
+
+
+@pytest.mark.parametrize("name", ["crosswalk_long", "crosswalk_wide", "intensity_by_group"])
+def test_a_choice_of_editions_reaches_every_scan_of_a_sheet(plans_of, name):
+    pushed = re.findall(r"/raw_\w+\.parquet\].*PushedFilters: (.*)", plans_of(name, editions=[2, 3]))
+    assert pushed and all("In(edition_id, [2,3])" in filters for filters in pushed)
+
+
 def test_the_long_crosswalk_cuts_each_sheet_once(scans_of):
     # Cutting a sheet reads it for its header and for its rows, and the accounts for their footers.
     cuts = {"raw_bridge": 2, "raw_accounts": 3, "raw_wide": 1}
@@ -109,7 +123,7 @@ def test_the_long_crosswalk_cuts_each_sheet_once(scans_of):
 
 
 def test_all_group_counts_come_from_one_pass(scans_of):
-    assert scans_of("add_group_count") == {"trade_lines": 3}
+    assert scans_of("add_group_count") == {"trade_lines": 2}
 
 
 def test_harmonizing_builds_the_register_once(spark, odd_dir, monkeypatch, capsys):

@@ -60,7 +60,7 @@ def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path, m
     table.read_matching(one).explain("formatted")
     assert re.search(r"PartitionFilters: .*stored_bucket#\d+ = \d", capsys.readouterr().out)
     own = set(table.read_matching(one).inputFiles())
-    assert (len(own), len(before)) == (1, store.DEFAULT_BUCKETS)
+    assert (len(own), len(before)) == (1, 200 // store.DEFAULT_SPAN)
 
     table.upsert(one.withColumn("n", F.lit(1))).upsert(one.withColumn("n", F.lit(2)))
     after = set(table.read().inputFiles())
@@ -68,6 +68,37 @@ def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path, m
     assert_same_rows(StoredTable(spark, tmp_path).read(), [(n, 2 * (n == 0)) for n in range(200)])
 
 
+def test_a_thousand_keys_of_a_few_editions_open_few_files(spark, tmp_path):
+    edges = spark.range(100_000).selectExpr("id % 200 - 9 as edition_id", "string(id) as cnae")
+    table = edits.StoredBridge(spark, tmp_path).states.replace(edges.withColumn("isic", F.lit("1")))
+    batch = edges.where("edition_id in (-3, 77)")
+    found = table.read_matching(batch)
+    assert len(found.inputFiles()) <= len(table.read().inputFiles()) / 10
+    assert_same_rows(found.drop("isic"), batch)
+    listed = StoredTable(spark, table.path).read(edition_id=[-3, 77])
+    assert set(listed.inputFiles()) == set(found.inputFiles()) and listed.count() == 1_000
+
+
+def test_a_batch_of_one_year_reads_only_its_range_of_that_year(spark, tmp_path, capsys):
+    units = spark.range(50_000).selectExpr("int(2015 + id % 10) as ref_year", "id div 10 as unit")
+    units = units.withColumnRenamed("unit", "establishment_id")
+    table = StoredRegister(spark, tmp_path).current.replace(units)
+    batch = units.where("ref_year = 2020 and establishment_id between 2000 and 2999")
+    found = table.read_matching(batch)
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 10)
+    found.explain("formatted")
+    assert "LessThanOrEqual(establishment_id,2999)" in capsys.readouterr().out
+    assert_same_rows(found, batch)
+
+
+def test_null_and_extreme_keys_are_found_again(spark, tmp_path):
+    keys = [(None,), (-(2**63),), (-1,), (0,), (2**63 - 1,)]
+    table = KeyedTable(spark, tmp_path, ["k"]).replace(frame(spark, "k bigint", keys))
+    for wanted in (keys[:1], keys[:2], keys[2:], []):
+        assert_same_rows(table.read_matching(frame(spark, "k bigint", wanted)), wanted)
+    assert_same_rows(table.read(k=[key for (key,) in keys[1:]]), keys[1:])
+
+
 def test_the_register_is_the_same_however_it_is_merged(spark, odd_dir, tmp_path, monkeypatch):
     all_filings = Dataset(spark, odd_dir).table("filings")
     newer = all_filings.where("filed_at > '2021-01-02'")

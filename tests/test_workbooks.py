@@ -6,18 +6,28 @@ import zipfile
 from pathlib import Path
 from xml.dom import minidom
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from sectorlink.functions.text import WHITE_SPACE
+from sectorlink.jobs.files import sink_workbooks
 from sectorlink.plans.export import export_register, read_exported_register
-from sectorlink.sources import workbooks, xlsx
+from sectorlink.sources import staging, workbook_tasks, workbooks, xlsx
 from sectorlink.sources.delimited import csv_table, read_regional_csv
 from sectorlink.sources.files import read_files
+from sectorlink.sources.workbook_sink import WorkbookSource
 from tests.file_model import workbook_grid
-from tests.support import assert_same_rows, frame, rows, workbook, workbook_from_xml
+from tests.support import (
+    assert_same_rows,
+    frame,
+    rows,
+    workbook,
+    workbook_from_xml,
+    write_tables,
+)
 
 
 def test_every_way_of_storing_a_cell_reads_as_text():
@@ -63,6 +73,23 @@ def test_a_sound_workbook_is_read_whole_however_well_it_compresses(spark):
     assert_same_rows(counted, [(1, 25_000, sum(range(25_001))), (2, None, None)])
 
 
+def test_a_long_sheet_and_its_shared_strings_are_parsed_once(monkeypatch):
+    numbers = random.Random(1).sample(range(35_000), 35_000)
+    sheet = "".join(f'<row><c t="s"><v>{number}</v></c></row>' for number in numbers)
+    payload = workbook_from_xml(sheet, "".join(f"<si><t>é{n}</t></si>" for n in sorted(numbers)))
+    opened, open_part = [], zipfile.ZipFile.open
+
+    def recording(archive, name, *arguments):
+        opened.append(name)
+        return open_part(archive, name, *arguments)
+
+    monkeypatch.setattr(zipfile.ZipFile, "open", recording)
+    batches = list(workbook_tasks.decode_files([pa.record_batch({"id": [1], "payload": [payload]})]))
+    assert len(batches) > 3 and len(opened) == len(set(opened))
+    cells = pa.Table.from_batches(batches)["cells"].to_pylist()
+    assert cells == [[(1, f"é{number}")] for number in numbers]
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text() | st.lists(st.sampled_from(["_x0041", "_", "\r", "<&"])).map("".join)))
 def test_any_text_survives_writing_and_reading(texts):
@@ -87,7 +114,7 @@ def test_workbooks_and_csv_files_are_read_from_a_folder(spark, tmp_path):
     cells = workbooks.workbook_cells(read_files(spark, tmp_path, "*.xlsx"))
     assert rows(cells.select("row_no", "col_no", "cell_text")) == [(1, 2, "x")]
     records = csv_table(read_files(spark, tmp_path, "*.csv"), ["a", "b", "absent"])
-    assert rows(records.drop("path", "modified_at")) == [(1, "01", long_text, None)]
+    assert rows(records.drop("path", "modified_at", "length")) == [(1, "01", long_text, None)]
     assert rows(read_regional_csv(spark, tmp_path / "c.csv")["a", "b"]) == [("01", long_text)]
 
 
@@ -100,13 +127,13 @@ def test_an_export_splits_at_the_row_limit_and_a_rerun_holds_only_its_own_files(
         (2**62 + n, 2020 + n // 7, n, "0111", None, "Fab. M&É", n or None) for n in range(10)
     ]
     folder = f"{tmp_path}/an export"
-    first = Path(export_register(frame(spark, schema, register).coalesce(1), folder, max_rows=4))
+    export_register(frame(spark, schema, register).coalesce(1), folder, max_rows=4)
     assert_same_rows(read_exported_register(spark, folder), register)
-    grids = [workbook_grid(file.read_bytes()) for file in first.glob("ref_year=2020/*.xlsx")]
+    grids = [workbook_grid(file.read_bytes()) for file in Path(folder).glob("ref_year=2020/*")]
     assert sorted(map(len, grids)) == [2, 4, 4]
     assert all(grid[1][1] == "filing_id" for grid in grids)
 
-    (file,) = first.glob("ref_year=2021/*.xlsx")
+    (file,) = Path(folder).glob("ref_year=2021/*.xlsx")
     with zipfile.ZipFile(io.BytesIO(file.read_bytes())) as archive:
         parts = {name: minidom.parseString(archive.read(name)) for name in archive.namelist()}
     cells = parts["xl/worksheets/sheet1.xml"].getElementsByTagName("row")[1].childNodes
@@ -117,22 +144,73 @@ def test_an_export_splits_at_the_row_limit_and_a_rerun_holds_only_its_own_files(
     unrelated.write_text("kept")
     failing = frame(spark, schema, register).where("assert_true(rand() > 1, 'disk full') is null")
     with pytest.raises(Exception, match="disk full"):
-        export_register(failing, folder)
+        export_register(failing.coalesce(1), folder)
+    assert not list(Path(folder).glob("_staging*"))
     assert_same_rows(read_exported_register(spark, folder), register)
 
     export_register(frame(spark, schema, register[:1]), folder)
     assert len(list(Path(folder).rglob("*.xlsx"))) == 1 and unrelated.read_text() == "kept"
+    assert [year.name for year in Path(folder).glob("*/")] == ["ref_year=2020"]
     assert len(list(Path(f"{folder}_superseded").rglob("*.xlsx"))) == 4
     assert_same_rows(read_exported_register(spark, folder), register[:1])
 
 
+def test_a_rerun_of_the_job_leaves_no_earlier_workbook_in_its_output(spark, odd_dir, tmp_path):
+    def workbooks_in(folder):
+        return sorted(file.relative_to(folder) for file in folder.rglob("*.xlsx"))
+
+    output = tmp_path / "output"
+    exported = rows(sink_workbooks(spark, odd_dir, output))
+    names = workbooks_in(output)
+    assert all(name.match("register_workbooks/ref_year=*/part-*.xlsx") for name in names)
+    assert_same_rows(sink_workbooks(spark, odd_dir, output), exported)
+    assert workbooks_in(output) == names
+    assert len(workbooks_in(tmp_path / "output_superseded")) == len(names) > 0
+
+    nothing = write_tables(tmp_path / "empty")
+    assert rows(sink_workbooks(spark, nothing, output, superseded_dir=tmp_path / "attic")) == []
+    assert workbooks_in(output) == [] and len(workbooks_in(tmp_path / "attic")) == len(names)
+
+
+def test_a_commit_that_fails_half_way_puts_the_earlier_files_back(tmp_path):
+    def publish(contents):
+        files = staging.StagedFiles(f"{tmp_path}/out", r".*\.xlsx", f"{tmp_path}/old")
+        files.publish([files.stage(name, content, 1) for name, content in contents.items()])
+
+    def published():
+        names = [staging.MANIFEST, *(tmp_path / "out").rglob("*.xlsx")]
+        return {name: (tmp_path / "out" / name).read_bytes() for name in names}
+
+    publish({"a/1.xlsx": b"old", "b/1.xlsx": b"old"})
+    (tmp_path / "out" / "c").write_text("a file where a folder is needed")
+    before = published()
+    with pytest.raises(OSError):
+        publish({"a/1.xlsx": b"new", "a/2.xlsx": b"new", "c/1.xlsx": b"new"})
+    assert published() == before
+    with pytest.raises(ValueError, match="within the folder"):
+        publish({"../1.xlsx": b"new"})
+
+
+def test_the_format_can_be_used_like_any_other(spark, tmp_path):
+    spark.dataSource.register(WorkbookSource)
+    table = frame(spark, "n int, kind string", [(1, "a/b"), (2, None)]).coalesce(1)
+    table.write.save(str(tmp_path), "workbooks", "overwrite", folder_by="kind")
+    written = {f.parent.name: workbook_grid(f.read_bytes()) for f in tmp_path.glob("*/*.xlsx")}
+    header = {1: {1: "n"}}
+    assert written == {"kind=a%2Fb": header | {2: {1: "1"}}, "kind=null": header | {2: {1: "2"}}}
+    with pytest.raises(Exception, match="overwrite"):
+        table.write.save(str(tmp_path), "workbooks", "append")
+    with pytest.raises(FileNotFoundError):
+        workbooks.read_published(spark, tmp_path / "kind=null", ".*")
+
+
 def test_named_workbooks_keep_their_order_and_continue_past_the_limit(spark, tmp_path):
     table = frame(spark, "stem string, n int", [("long", n) for n in (5, 3, 1, 4, 2)])
     stems = frame(spark, "stem string", [("long",), ("empty",)])
-    files = workbooks.write_named_workbooks(table, stems, tmp_path, ["n"], ["n"], max_rows=3)
+    files = workbooks.write_sheets(workbooks.as_sheets(table, stems, ["n"]), tmp_path, max_rows=3)
     written = {
         name: [row[1] for row in workbook_grid((tmp_path / name).read_bytes()).values()]
-        for name, _ in rows(files)
+        for name in files
     }
     assert written == {
         "empty.xlsx": ["n"],
@@ -144,17 +222,18 @@ def test_named_workbooks_keep_their_order_and_continue_past_the_limit(spark, tmp
 
 def test_a_task_that_is_lost_after_writing_leaves_no_row_twice(spark, tmp_path):
     def fail_once(batches):
-        listed = list(batches)
+        yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("lost executor")
-        yield from listed
 
-    files = workbooks.write_workbooks(spark.range(0, 20, 1, 2), tmp_path, ["id"], max_rows=5)
-    assert sum(n_rows for _, n_rows in rows(files.mapInArrow(fail_once, files.schema))) == 20
+    ids = spark.range(0, 100_000, 1, 2).mapInArrow(fail_once, "id bigint")
+    spark.dataSource.register(WorkbookSource)
+    ids.write.save(str(tmp_path), "workbooks", "overwrite", max_rows=5_001)
+    assert len(list(tmp_path.iterdir())) == 20 + len([staging.MANIFEST])
     table = workbooks.workbook_table(read_files(spark, tmp_path), "id bigint")
-    assert_same_rows(table.select("id"), spark.range(20))
+    assert sorted(rows(table.select("id"))) == rows(spark.range(100_000))
 
 
 def test_the_row_limit_of_the_format_cannot_be_raised(spark, tmp_path):
-    with pytest.raises(ValueError, match="1048576"):
-        workbooks.write_workbooks(spark.range(1), tmp_path, ["id"], max_rows=xlsx.MAX_ROWS + 1)
+    with pytest.raises(Exception, match="1048576"):
+        workbooks.write_workbooks(spark.range(1), tmp_path, max_rows=xlsx.MAX_ROWS + 1)
