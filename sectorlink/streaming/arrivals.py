@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlink.filesystem import SharedPath
+from sectorlink.operators.columns import stack
 from sectorlink.sources.files import read_file_versions
 from sectorlink.sources.store import StoredTable
 from sectorlink.sources.tables import SCHEMAS, table_path
@@ -14,7 +15,10 @@ from sectorlink.sources.tables import SCHEMAS, table_path
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
-# No row is ever too late, so state is never dropped and has to be kept on disk.
+# Spark would skip a file that is more than a week older than the newest one.
+_ANY_AGE = "36500d"
+
+# No row is ever too late, so the state of a key is never dropped and has to be kept on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,41 +28,55 @@ _STATE_ON_DISK = {
 
 
 class Inbox(NamedTuple):
-    """A folder in which files of one input ``table`` arrive, and how many make a batch."""
+    """A folder in which files of one input ``table`` arrive, and how many make a batch.
+
+    Files in the folder ``resent``, if there is one, are read along with them.
+    """
 
     folder: str
     table: str
     files_per_batch: int = FILES_PER_BATCH
+    resent: str | None = None
 
     @classmethod
     def replaying(
         cls, spark: SparkSession, data_dir: str, table: str, arrival: str, staging: str
     ) -> Self:
-        """Make an inbox that feeds what is new in a stored table to a stream, in a few batches.
+        """Make an inbox that feeds what is new in an input table to a stream, in several batches.
 
-        A stream would miss a file that is rewritten under its old name. So the table's new and
-        changed files are staged under ``staging``, in deliveries that keep rows with the same
+        The files of a folder are read where they lie. A stream would miss a file that is rewritten
+        under its old name, so only such a one is copied to ``staging``. A table that is one file
+        can change in no other way; it is staged in deliveries that keep rows with the same
         ``arrival`` time together. Rows that come again are copies, which every monitor ignores.
         """
+        path = table_path(data_dir, table)
+        in_place = SharedPath(spark, path).is_folder()
         staged = StoredTable(spark, f"{staging}/rows", partition_by=["delivery"])
         ledger = StoredTable(spark, f"{staging}/files")
-        files = read_file_versions(spark, table_path(data_dir, table))
-        if ledger.exists():
-            files = files.join(ledger.read(), files.columns, "anti")
-        # This is no more than the listing of files that Spark holds in order to plan the scan.
-        paths = [path for (path,) in files.select("path").collect()]
-        if paths or not staged.exists():
+        listed = read_file_versions(spark, path)
+        known = ledger.read() if ledger.exists() else listed.limit(0)
+        unseen = listed.join(known, listed.columns, "anti")
+        rewritten = unseen.join(known, "path", "semi") if in_place else unseen
+        SharedPath(spark, staged.path).create_folder()
+        if paths := [name for (name,) in rewritten.select("path").collect()]:
             rows = spark.read.schema(SCHEMAS[table]).parquet(*paths)
             staged.append(rows.withColumn("delivery", F.pmod(F.hash(arrival), REPLAY_BATCHES)))
-            ledger.append(files)
+        ledger.append(unseen)
+        if in_place:
+            return cls(path, table, _batch_size(unseen.count()), resent=staged.path)
         n_files, _ = SharedPath(spark, staged.current_folders()[0]).size()
-        return cls(staged.path, table, min(max(n_files // REPLAY_BATCHES, 1), FILES_PER_BATCH))
+        return cls(staged.path, table, _batch_size(n_files))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Stream the rows of the files, oldest file first, with the table's declared schema."""
-        reader = spark.readStream.schema(SCHEMAS[self.table])
-        reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
-        return reader.parquet(str(self.folder))
+        reader = spark.readStream.schema(SCHEMAS[self.table]).options(
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
+        )
+        return stack(reader.parquet(str(path)) for path in (self.folder, self.resent) if path)
+
+
+def _batch_size(n_files: int) -> int:
+    return min(max(n_files // REPLAY_BATCHES, 1), FILES_PER_BATCH)
 
 
 def catch_up(

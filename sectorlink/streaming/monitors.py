@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sectorlink.operators.cardinality import with_cardinality
 from sectorlink.operators.groups import latest_per_key
+from sectorlink.operators.joins import equi_join
 from sectorlink.plans.edits import StoredBridge
 from sectorlink.plans.register import FILING_ORDER, classify_records, clean_filings
 from sectorlink.plans.sheets import CODE, EDGE, EDITION, PRODUCT
@@ -16,38 +17,49 @@ from sectorlink.plans.trade import valid_lines
 from sectorlink.plans.trade_reports import with_division
 from sectorlink.plans.uploads import decode_uploads, inspect_files
 from sectorlink.plans.workbook_release import delivery_status
-from sectorlink.sources.store import KeyedTable, StoredTable
+from sectorlink.sources.store import ROW_SPAN, KeyedTable, StoredTable
 from sectorlink.streaming.arrivals import Inbox, catch_up
 from sectorlink.workspace import materialize
 
+_MONTHS_PER_BUCKET = 3
+
 
 def update_trade_totals(
     spark: SparkSession, inbox: Inbox, industries: DataFrame, folder: str
 ) -> DataFrame:
     """Keep monthly totals per flow and international division as customs lines arrive.
 
-    The stream's state is the set of line ids seen, so a copy is recognised however late it comes.
-    Each batch is summed per product before it meets the product list.
+    The stream keeps no state. The ids of counted lines are stored by month of trade, in which a
+    copy agrees with its original, so a batch finds its copies by reading only its own months. The
+    totals are committed before the ids: a batch that is repeated in between finds its label on the
+    totals, and only completes the ids. Lines are summed per product before they meet its list.
     """
     table = StoredTable(spark, f"{folder}/totals")
+    counted = KeyedTable(spark, f"{folder}/counted", ["month_no", "line_id"], _MONTHS_PER_BUCKET)
     industries = materialize(industries.select(*PRODUCT, "isic"))
     period = ["trade_month", "flow"]
     sums = [F.sum(name).alias(name) for name in ("n_lines", "value_cents")]
 
-    def add(lines: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
-        if table.last_label() == label:
-            # These lines are counted already, but their ids enter the state only when read.
-            lines.write.save(format="noop", mode="append")
-            return
-        products = lines.withColumn("n_lines", F.lit(1)).groupBy(*period, *PRODUCT).agg(*sums)
+    def with_lines(lines: DataFrame) -> DataFrame:
+        fresh = lines.distinct()
+        if counted.exists():
+            copies = counted.read_matching(lines.select(*counted.keys))
+            fresh = equi_join(fresh, copies, counted.keys, "anti")
+        products = fresh.withColumn("n_lines", F.lit(1)).groupBy(*period, *PRODUCT).agg(*sums)
         totals = with_division(products, industries).drop(*PRODUCT)
         if table.exists():
             totals = totals.unionByName(table.read())
-        table.replace(totals.groupBy(*period, "isic_divisao").agg(*sums), label)
+        return totals.groupBy(*period, "isic_divisao").agg(*sums)
+
+    def add(lines: DataFrame, number: int) -> None:
+        label = f"batch-{number}"
+        if table.last_label() != label:
+            table.replace(with_lines(lines), label)
+        counted.upsert(lines.select(*counted.keys))
 
-    lines = valid_lines(inbox.read(spark)).select("line_id", *period, *PRODUCT, "value_cents")
-    catch_up(lines.dropDuplicates(["line_id"]), add, folder)
+    month_no = (F.year("trade_date") * 12 + F.month("trade_date") - 1).alias("month_no")
+    columns = month_no, "line_id", *period, *PRODUCT, "value_cents"
+    catch_up(valid_lines(inbox.read(spark)).select(*columns), add, folder)
     return table.read()
 
 
@@ -58,7 +70,7 @@ def update_directory(
 
     The stream's state is one filing per establishment, and each batch writes only those it names.
     """
-    directory = KeyedTable(spark, f"{folder}/directory", ["establishment_id"])
+    directory = KeyedTable(spark, f"{folder}/directory", ["establishment_id"], ROW_SPAN)
     verdicts = materialize(verdicts.drop("n_classes"))
     order = ["ref_year", *FILING_ORDER]
 

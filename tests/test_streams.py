@@ -1,15 +1,20 @@
 """Streams that fail between storing a batch and recording it, and are then started again."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sectorlink.jobs import streams
 from sectorlink.jobs.dataset import Dataset
 from sectorlink.plans.uploads import decode_uploads, inspect_files
 from sectorlink.plans.workbook_release import delivery_status
+from sectorlink.sources.store import KeyedTable
 from sectorlink.streaming import monitors
 from sectorlink.streaming.arrivals import Inbox, catch_up
-from tests.support import assert_same_rows, run_sql
+from tests.support import arrow_table, assert_same_rows, rows, run_sql
+from tests.test_reruns import line
 
 
 @pytest.fixture
@@ -61,3 +66,33 @@ def test_no_file_is_counted_twice(spark, odd_dir, run_with_a_crash):
         inspect_files(decode_uploads(Dataset(spark, odd_dir).table("uploads")))
     )
     assert_same_rows(run_with_a_crash(monitors.update_delivery_status, "uploads"), at_once)
+
+
+def test_a_folder_is_read_in_place_and_copies_count_once(spark, tmp_path, monkeypatch):
+    table, output = tmp_path / "trade_lines.parquet", tmp_path / "output"
+    table.mkdir()
+    pq.write_table(arrow_table("raw_products", []), tmp_path / "raw_products.parquet")
+
+    def deliver(**files):
+        for name, numbers in files.items():
+            lines = arrow_table("trade_lines", [line(number, "1") for number in numbers])
+            pq.write_table(lines, table / f"{name}.parquet")
+
+    def n_counted():
+        return rows(streams.stream_trade_by_isic(spark, tmp_path, output).select("n_lines"))[0][0]
+
+    def n_staged():
+        return sum(len(pq.read_table(file)) for file in output.glob("*/inbox/rows/**/*.parquet"))
+
+    def power_cut(*_):
+        raise RuntimeError("power cut")
+
+    deliver(a=[0, 1], b=[1, 2])
+    # The totals of the first batch are stored, but not yet its ids.
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "upsert", power_cut)
+        n_counted()
+    assert (n_counted(), n_staged()) == (3, 0)
+    deliver(a=[0, 1, 3], years_old=[2, 4])
+    os.utime(table / "years_old.parquet", (1e9, 1e9))
+    assert (n_counted(), n_staged()) == (5, 3)
