@@ -75,7 +75,8 @@ def results(alignment):
 def test_odd_rows_in_one_merge_pass_or_several(spark, files, shape):
     copies = [(7, Writer(1).prose(3))] * 100
     rows = [*enumerate(awkward_texts()), (None, "no id"), *copies]
-    assert results(align_corpus(documents(spark, rows), *files, **shape)) == brute_force(rows, files)
+    alignment = align_corpus(documents(spark, rows), *files, **shape)
+    assert results(alignment) == brute_force(rows, files)
 
 
 def test_a_text_that_a_side_cannot_spell_has_no_tokens(spark, files):

@@ -102,4 +102,5 @@ def test_the_job_keeps_the_words_that_a_search_over_all_runs_keeps(spark, tmp_pa
     found = records(jobs.deduplicated_passages(spark, str(tmp_path)).orderBy("doc_id"))
     assert [words_of(row["text"]) for row in found] == list(surviving_words(TEXTS))
     for row, text in zip(found, TEXTS, strict=True):
-        assert row["n_removed_sentences"] == len(sentences_of(text)) - len(sentences_of(row["text"]))
+        n_lost = len(sentences_of(text)) - len(sentences_of(row["text"]))
+        assert row["n_removed_sentences"] == n_lost
