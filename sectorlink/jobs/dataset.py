@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Iterable
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from sectorlink.plans import crosswalk, intensity, register, release
 from sectorlink.plans.sheets import CODE, clean_stored_sheet
 from sectorlink.sources.files import read_file_versions
 from sectorlink.sources.store import StoredTable
-from sectorlink.sources.tables import SCHEMAS, read_table
+from sectorlink.sources.tables import SCHEMAS, read_table, table_path
 from sectorlink.workspace import materialize, working_folder
 
 
@@ -40,7 +39,10 @@ class Dataset:
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """Digest the names, times and sizes of the files of some tables."""
-        paths = [unquote(path) for name in names for path in self.table(name).inputFiles()]
+        paths = []
+        for name in names:
+            stored = StoredTable(self.spark, f"{self.data_dir}/{name}")
+            paths.append(stored.path if stored.exists() else table_path(self.data_dir, name))
         files = read_file_versions(self.spark, *paths)
         return files.select(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0] or "empty"
 

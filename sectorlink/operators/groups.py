@@ -11,7 +11,7 @@ from sectorlink.workspace import materialize
 # A key with fewer rows than this is not worth a place in a broadcast of the commonest.
 _HOT_ROWS = 32
 
-# Counts are broadcast whole up to this measured size, in which a key takes this much beyond its text.
+# Counts are broadcast whole up to this size. An entry takes this much besides its key.
 BROADCAST_BYTES = 16 << 20
 _ENTRY_BYTES = 48
 

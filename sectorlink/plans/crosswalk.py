@@ -1,5 +1,6 @@
 """The crosswalk, and the views of it that serve other directions and levels."""
 
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -68,13 +69,15 @@ def crosswalk_mappings(
     return mappings
 
 
-def link_codes(taxonomy: DataFrame, mappings: Mappings) -> DataFrame:
+def link_codes(taxonomy: DataFrame, mappings: Mappings, split_hot_keys: bool = True) -> DataFrame:
     """Build the long crosswalk: every taxonomy row with each mix of its exact matches.
 
     Nothing is inherited from a parent, and a missing code matches a missing code. The three joins
     share one partitioning, by edition and code, so even missing codes spread over the editions.
     """
-    return assemble_crosswalk(taxonomy, list(mappings.values()), CODE)
+    if split_hot_keys:
+        return assemble_crosswalk(taxonomy, list(mappings.values()), CODE)
+    return reduce(partial(left_join, on=CODE), mappings.values(), taxonomy)
 
 
 def _pairs(mappings: Mappings) -> DataFrame:

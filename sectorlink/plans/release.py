@@ -51,11 +51,17 @@ def build_crosswalk(sheet: SheetSource, evidence: DataFrame | None = None) -> Da
     return link_codes(sheet("long"), mappings)
 
 
-def build_outputs(sheet: SheetSource) -> dict[str, DataFrame]:
-    """Build all three outputs, by name, with the work that they share done once."""
-    sheet = with_stored_mappings(cache(sheet))
+def build_outputs(sheet: SheetSource, split_hot_keys: bool = True) -> dict[str, DataFrame]:
+    """Build all three outputs, by name, with the work that they share done once.
+
+    Splitting hot keys takes a count of all keys and two stored tables. It gains nothing where one
+    task writes all rows of an edition anyway.
+    """
+    sheet = with_stored_mappings(cache(sheet)) if split_hot_keys else cache(sheet)
     evidence = materialize(build_evidence(sheet))
-    return {LONG: build_crosswalk(sheet, evidence), WIDE: sheet("wide"), EVIDENCE: evidence}
+    mappings = crosswalk_mappings(sheet("accounts"), sheet("bridge"), evidence)
+    links = link_codes(sheet("long"), mappings, split_hot_keys)
+    return {LONG: links, WIDE: sheet("wide"), EVIDENCE: evidence}
 
 
 class TableRelease:

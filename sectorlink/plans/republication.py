@@ -72,9 +72,10 @@ class PublishedEditions:
         stale = materialize(equi_join(ready, origins, ready.columns, "anti"))
         if not stale.isEmpty():
             within = keep_matching(stale.select(*EDITION))
+            replaced = within(stored).where(F.col("role") == _CURRENT)
             rows = [
                 _stacked(partial(self._corrected_sheet, stale.select(*EDITION), within)),
-                within(stored).where(F.col("role") == _CURRENT).withColumn("role", F.lit(_PREVIOUS)),
+                replaced.withColumn("role", F.lit(_PREVIOUS)),
                 stale.withColumn("role", F.lit(_ORIGIN)),
             ]
             self.table.upsert(stack(rows))

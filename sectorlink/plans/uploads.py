@@ -121,15 +121,16 @@ def name_headers(uploads: DataFrame) -> DataFrame:
     )
 
 
-def read_product_files(uploads: DataFrame) -> DataFrame:
-    """Read the records of the sound product files, with their unit values as decimals."""
+def read_product_files(uploads: DataFrame, *details: str) -> DataFrame:
+    """Read the records of the sound product files, after the id and any ``details`` of each."""
 
     def is_sound(header: Column) -> Column:
         return PRODUCTS.accepts(PRODUCTS.respell(header))
 
     columns = [*PRODUCTS.required, "vl_unitario"]
-    return csv_table(_csv_uploads(uploads), columns, accepts=is_sound).select(
+    return csv_table(_csv_uploads(uploads, *details), columns, accepts=is_sound).select(
         "upload_id",
+        *details,
         "record_no",
         F.col("co_ncm").alias("ncm"),
         F.col("no_ncm_por").alias("ncm_descr"),

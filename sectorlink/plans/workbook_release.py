@@ -26,7 +26,6 @@ from sectorlink.sources.workbooks import (
     workbook_table,
     write_sheets,
 )
-from sectorlink.workspace import materialize
 
 # The kinds of sheet that can be published with all their columns.
 OPEN_KINDS = ["wide", "missions"]
@@ -122,7 +121,7 @@ def release_workbooks(
         position = F.col("row_no") if "row_no" in table.columns else 0
         return as_sheets(rows, stems, table.drop(*SHEET_ROW).columns, position)
 
-    outputs = build_outputs(delivered)
+    outputs = build_outputs(delivered, split_hot_keys=False)
     sheets = {name: laid_out(name, table) for name, table in outputs.items()}
     if further_columns:
         sheets[WIDE] = _whole_wide_sheets(delivery, files)

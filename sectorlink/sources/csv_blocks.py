@@ -53,8 +53,8 @@ def _cut_payloads(files: DataFrame, chunk_bytes: int) -> DataFrame:
         def measure(text: Column) -> Column:
             n_after = last["n_after"] + F.regexp_count(text, F.lit(RECORD))
             n_quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-            bounds = last["end"], last["end"] + F.length(text)
-            return F.struct(*bounds, last["n_after"], n_after, last["n_quotes"] + n_quotes).cast(_CUT)
+            counts = last["n_after"], n_after, last["n_quotes"] + n_quotes
+            return F.struct(last["end"], last["end"] + F.length(text), *counts).cast(_CUT)
 
         # Latin-1 has one character per byte, whatever the bytes mean.
         seen = F.decode(between(last["end"], F.least(chunk_end, size).cast("int")), "ISO-8859-1")
@@ -96,8 +96,8 @@ def _cut_paths(files: DataFrame, chunk_bytes: int) -> DataFrame:
     n_tasks = max(min(n_chunks, n_cores), (n_bytes or 0) // task_bytes + 1)
 
     survey = F.udf(csv_tasks.survey_chunk, csv_tasks.SURVEY_SCHEMA, useArrow=True)
-    surveyed = chunks.repartition(n_tasks).withColumn("_survey", survey("path", "_start", end, size))
-    blocks = _locate_blocks(_settle_quotes(surveyed))
+    findings = survey("path", "_start", end, size).alias("_survey")
+    blocks = _locate_blocks(_settle_quotes(chunks.repartition(n_tasks).select("*", findings)))
     located = blocks.select(*files.columns, "_n_records", "_n_before", "_ranges")
     schema = located.drop("_ranges").schema.add("_header", "binary").add("_bytes", "binary")
     return located.repartition(n_tasks).mapInArrow(csv_tasks.fetch_blocks, schema)

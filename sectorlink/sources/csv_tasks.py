@@ -13,10 +13,8 @@ from sectorlink.sources.task_files import open_file
 FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^;\n]*+'
 FIELDS = rf"{FIELD}(?:;{FIELD})*+"
 
-SURVEY_SCHEMA = (
-    "n_quotes bigint, "
-    "readings array<struct<ends_quoted: int, n_records: bigint, first_end: bigint, last_end: bigint>>"
-)
+_READING = "struct<ends_quoted: int, n_records: bigint, first_end: bigint, last_end: bigint>"
+SURVEY_SCHEMA = f"n_quotes bigint, readings array<{_READING}>"
 
 _EMPTY_LINES = re.compile(rb"(?:\r?\n)*+")
 _NEXT_RECORD = re.compile(_EMPTY_LINES.pattern + FIELDS.encode() + rb"\n")
@@ -31,14 +29,15 @@ def survey_chunk(path: str, start: int, end: int, length: int) -> tuple[int, lis
     field. So there are two readings, in that order.
     """
     with open_file(path) as file:
-        lines = bytearray(file.read_at(end - start, start))
+        lines = bytearray(_read_exactly(file, start, end))
         if start and file.read_at(1, start - 1) != b"\n":
             del lines[: lines.find(b"\n") + 1 or None]
         start = end - len(lines)
-        while lines and not lines.endswith(b"\n") and start + len(lines) < length:
-            more = _read_exactly(file, start + len(lines), min(end := end + _READ_AHEAD, length))
+        while lines and not lines.endswith(b"\n") and end < length:
+            more = _read_exactly(file, end, min(end + _READ_AHEAD, length))
             lines += more[: more.find(b"\n") + 1 or None]
-    is_last = bool(lines) and start + len(lines) == length
+            end = start + len(lines)
+    is_last = bool(lines) and end == length
     readings = [_read(opening + lines, start - len(opening), is_last) for opening in (b"", b'"')]
     return lines.count(b'"'), readings
 

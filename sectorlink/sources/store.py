@@ -171,6 +171,7 @@ class StoredTable(BatchFolders):
         note: dict,
         buckets: Sequence[int],
         pick_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        all_versions: bool = False,
     ) -> DataFrame:
         """Scan buckets of a keyed table. Only the keys of upserts are aggregated."""
         own, keys = StructType.fromJson(note["schema"]), note["keys"]
@@ -186,7 +187,7 @@ class StoredTable(BatchFolders):
             return pick_keys(self._scan(schema, folders).where(F.col(_BUCKET).isin(filled)))
 
         rows = scan(slice(None)).where(F.isnull(_CLEARED))
-        if any(len(note["buckets"][bucket]) > 1 for bucket in buckets):
+        if not all_versions and any(len(note["buckets"][bucket]) > 1 for bucket in buckets):
             newest = scan(slice(1, None)).groupBy(*keys).agg(F.max(_BATCH).alias("_newest"))
             is_current = F.coalesce("_newest", _BATCH) == F.col(_BATCH)
             rows = left_join(rows, newest, keys).where(is_current)
@@ -216,10 +217,11 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path)
         self.keys, self.span = list(keys), span
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
+    def read_matching(self, wanted: DataFrame, all_versions: bool = False) -> DataFrame:
         """Scan the rows that equal a row of ``wanted``, which has the first key and maybe more.
 
         Only its buckets are opened, and within their files only the range of its numbers is read.
+        With ``all_versions``, superseded rows may come too, which saves a join.
         """
         note = self._note()
         numbers = [F.col(f.name) for f in wanted.schema if isinstance(f.dataType, IntegralType)]
@@ -234,7 +236,7 @@ class KeyedTable(StoredTable):
             near = rows.where(all_of([F.lit(True), *in_range]))
             return equi_join(near, wanted.distinct(), wanted.columns, "semi")
 
-        return self._read_buckets(note, sorted(buckets), matching)
+        return self._read_buckets(note, sorted(buckets), matching, all_versions)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None, label: str = "") -> Self:
         """Replace the rows of every key in ``rows``, and empty the other keys in ``cleared``."""

@@ -129,9 +129,16 @@ def read_published(spark: SparkSession, folder: str, stems: str) -> DataFrame:
     return files.where(F.col("file").rlike(rf"^(?:{stems})(?:\.\d+)?\.xlsx$"))
 
 
+def register_format(spark: SparkSession) -> None:
+    """Let the calling thread write with ``format("workbooks")``; see ``workbook_sink``."""
+    spark.dataSource.register(workbook_sink.WorkbookSource)
+    # Spark looks such a format up in the active session, which a new thread does not have.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+
+
 def _save(rows: DataFrame, folder: str, superseded: str | None, **options) -> dict[str, int]:
     spark = rows.sparkSession
-    spark.dataSource.register(workbook_sink.WorkbookSource)
+    register_format(spark)
     options["superseded"] = superseded and SharedPath(spark, superseded).uri()
     given = {name: value for name, value in options.items() if value is not None}
     writer = rows.write.format(workbook_sink.WorkbookSource.name()).mode("overwrite")

@@ -43,7 +43,7 @@ def update_trade_totals(
     def with_lines(lines: DataFrame) -> DataFrame:
         fresh = lines.distinct()
         if counted.exists():
-            copies = counted.read_matching(lines.select(*counted.keys))
+            copies = counted.read_matching(lines.select(*counted.keys), all_versions=True)
             fresh = equi_join(fresh, copies, counted.keys, "anti")
         products = fresh.withColumn("n_lines", F.lit(1)).groupBy(*period, *PRODUCT).agg(*sums)
         totals = with_division(products, industries).drop(*PRODUCT)

@@ -83,8 +83,8 @@ def test_a_file_too_large_for_one_value_is_read_from_a_folder(spark, large_deliv
     found = file_jobs.scan_regional_csv(spark, large_delivery)
     assert_same_rows(found.select("record_no", "ncm", F.crc32("ncm_descr")), expected)
     assert_same_rows(
-        file_jobs.validate_uploads(spark, large_delivery).drop("upload_id"),
-        [(7, "products", "ok", 40_000), (7, "classes", "ok", 0), (8, "products", "unreadable", None)],
+        file_jobs.validate_uploads(spark, large_delivery)["file_kind", "status", "n_rows"],
+        [("products", "ok", 40_000), ("classes", "ok", 0), ("products", "unreadable", None)],
     )
 
 

@@ -97,7 +97,8 @@ def test_the_job_publishes_every_cell_and_no_secret(spark, data_dir, tmp_path, m
             jobs[own["edition_id"], own["ref_year"], *cell] += own["employees"] or 0
     result = publish_protected_employment(spark, data_dir, tmp_path, min_filings)
     found = rows(result)
-    assert_same_rows([row[:6] for row in found], [(*c, n < min_filings) for c, n in filings.items()])
+    flagged = [(*cell, n < min_filings) for cell, n in filings.items()]
+    assert_same_rows([row[:6] for row in found], flagged)
     assert all(row[7] == jobs[row[:5]] for row in found if not row[6])
     assert_safe_and_minimal(found)
     public = StoredTable(spark, tmp_path / "protected_employment").read()

@@ -112,7 +112,8 @@ def scans_of(plans_of):
 
 @pytest.mark.parametrize("name", ["crosswalk_long", "crosswalk_wide", "intensity_by_group"])
 def test_a_choice_of_editions_reaches_every_scan_of_a_sheet(plans_of, name):
-    pushed = re.findall(r"/raw_\w+\.parquet\].*PushedFilters: (.*)", plans_of(name, editions=[2, 3]))
+    plans = plans_of(name, editions=[2, 3])
+    pushed = re.findall(r"/raw_\w+\.parquet\].*PushedFilters: (.*)", plans)
     assert pushed and all("In(edition_id, [2,3])" in filters for filters in pushed)
 
 

@@ -18,7 +18,6 @@ from sectorlink.plans.export import export_register, read_exported_register
 from sectorlink.sources import staging, workbook_tasks, workbooks, xlsx
 from sectorlink.sources.delimited import csv_table, read_regional_csv
 from sectorlink.sources.files import read_files
-from sectorlink.sources.workbook_sink import WorkbookSource
 from tests.file_model import workbook_grid
 from tests.support import (
     assert_same_rows,
@@ -84,7 +83,8 @@ def test_a_long_sheet_and_its_shared_strings_are_parsed_once(monkeypatch):
         return open_part(archive, name, *arguments)
 
     monkeypatch.setattr(zipfile.ZipFile, "open", recording)
-    batches = list(workbook_tasks.decode_files([pa.record_batch({"id": [1], "payload": [payload]})]))
+    files = pa.record_batch({"id": [1], "payload": [payload]})
+    batches = list(workbook_tasks.decode_files([files]))
     assert len(batches) > 3 and len(opened) == len(set(opened))
     cells = pa.Table.from_batches(batches)["cells"].to_pylist()
     assert cells == [[(1, f"é{number}")] for number in numbers]
@@ -192,7 +192,7 @@ def test_a_commit_that_fails_half_way_puts_the_earlier_files_back(tmp_path):
 
 
 def test_the_format_can_be_used_like_any_other(spark, tmp_path):
-    spark.dataSource.register(WorkbookSource)
+    workbooks.register_format(spark)
     table = frame(spark, "n int, kind string", [(1, "a/b"), (2, None)]).coalesce(1)
     table.write.save(str(tmp_path), "workbooks", "overwrite", folder_by="kind")
     written = {f.parent.name: workbook_grid(f.read_bytes()) for f in tmp_path.glob("*/*.xlsx")}
@@ -227,7 +227,7 @@ def test_a_task_that_is_lost_after_writing_leaves_no_row_twice(spark, tmp_path):
             raise RuntimeError("lost executor")
 
     ids = spark.range(0, 100_000, 1, 2).mapInArrow(fail_once, "id bigint")
-    spark.dataSource.register(WorkbookSource)
+    workbooks.register_format(spark)
     ids.write.save(str(tmp_path), "workbooks", "overwrite", max_rows=5_001)
     assert len(list(tmp_path.iterdir())) == 20 + len([staging.MANIFEST])
     table = workbooks.workbook_table(read_files(spark, tmp_path), "id bigint")
