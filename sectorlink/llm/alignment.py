@@ -85,7 +85,7 @@ def align_corpus(
     sums = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")]
     documents = (
         spilled.where("place >= 0")
-        .join(_stream_back(runs, totals, n_slices), ["block", "place"], "left")
+        .join(_stream_back(runs, totals, n_slices, fan_in), ["block", "place"], "left")
         .select("doc_id", *_COUNTS, *sums, *aligned.select(*keep).columns)
     )
     pairs = totals.mapInArrow(_list_pairs, "a_id long, b_id long, n_links long, is_best boolean")
@@ -118,12 +118,23 @@ def _merge_all(tallies: DataFrame, n_slices: int, fan_in: int) -> DataFrame:
 
     merged = tallies.groupBy("radix", "slice").applyInArrow(merge, tallies.schema)
     if n_slices == 1:
-        return merged.drop("slice")
+        return merged
     wider = merged.withColumn("slice", F.expr(f"slice div {fan_in}"))
     return _merge_all(wider, math.ceil(n_slices / fan_in), fan_in)
 
 
-def _stream_back(runs: DataFrame, totals: DataFrame, n_slices: int) -> DataFrame:
+def _copy_to_slices(totals: DataFrame, n_slices: int, fan_in: int) -> DataFrame:
+    """Hand the totals down the tree that merged them, so that no task makes all the copies."""
+    if n_slices == 1:
+        return totals
+    n_wider = math.ceil(n_slices / fan_in)
+    wider = _copy_to_slices(totals, n_wider, fan_in).repartition(n_wider, "radix", "slice")
+    first = F.col("slice") * fan_in
+    slices = F.sequence(first, F.least(first + fan_in, F.lit(n_slices)) - 1)
+    return wider.withColumn("slice", F.explode(slices))
+
+
+def _stream_back(runs: DataFrame, totals: DataFrame, n_slices: int, fan_in: int) -> DataFrame:
     """Give each place of a block its ``n_best`` and ``count_sum``, over the runs of all radixes."""
 
     def contribute(own: pa.Table, total: pa.Table) -> pa.Table:
@@ -139,8 +150,7 @@ def _stream_back(runs: DataFrame, totals: DataFrame, n_slices: int) -> DataFrame
         block = np.full_like(places, shares["block"][0].as_py())
         return pa.table({"block": block, "place": places, "n_best": sums[0], "count_sum": sums[1]})
 
-    slices = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_slices - 1)))
-    copies = totals.withColumn("slice", slices).groupBy("radix", "slice")
+    copies = _copy_to_slices(totals, n_slices, fan_in).groupBy("radix", "slice")
     paired = runs.groupBy("radix", "slice").cogroup(copies)
     shares = paired.applyInArrow(contribute, "block long, sums array<binary>").groupBy("block")
     return shares.applyInArrow(add_up, "block long, place long, n_best long, count_sum long")
