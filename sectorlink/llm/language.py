@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sectorlink.llm.tasks import per_text
 from sectorlink.llm.words import utf8
+from sectorlink.operators.groups import top_per_key
 
 UNDETERMINED = "und"
 
@@ -58,9 +59,8 @@ def build_dictionaries(
         raise ValueError(f"Take smaller dictionaries for {n_languages} languages")
     drawn = docs.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("lot"))
     usable = drawn.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    language = Window.partitionBy("lang")
-    ranked = usable.select("lang", "lot", F.dense_rank().over(language.orderBy("lot")).alias("n"))
-    lots = ranked.where(F.col("n") <= texts_per_language).distinct()
+    distinct = usable.select("lang", "lot").distinct()
+    lots = top_per_key(distinct, ["lang"], ["lot"], texts_per_language, "place")
     sample = drawn.join(F.broadcast(lots), ["lang", "lot"], "semi").distinct()
 
     def with_lot(piece: Column) -> Column:
@@ -68,7 +68,8 @@ def build_dictionaries(
 
     pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{piece_chars}}}"), 0)
     shuffled = F.sort_array(F.transform(pieces, with_lot))["piece"]
-    filled = F.sum(F.length("piece") + 1).over(language.orderBy("turn", "lot")).alias("filled")
+    in_turns = Window.partitionBy("lang").orderBy("turn", "lot")
+    filled = F.sum(F.length("piece") + 1).over(in_turns).alias("filled")
     offered = sample.select("lang", "lot", F.posexplode(shuffled).alias("turn", "piece"))
     taken = offered.select("lang", filled, "piece").where(F.col("filled") <= dictionary_chars)
     chosen = defaultdict(list)
