@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorlink.operators.joins import HOT_KEYS, equi_join, left_join
@@ -44,8 +44,8 @@ def add_group_counts(
 ) -> DataFrame:
     """Append, for each name in ``counts``, the number of rows that share those key columns.
 
-    Missing keys form one group. ``df`` is read twice: once for all counts, which are measured as
-    they are stored, and once to attach them. Counts within ``broadcast_bytes`` reach the rows
+    Missing keys form one group. ``df`` is read twice: once for all counts, which are stored and
+    measured, and once to attach them. Counts within ``broadcast_bytes`` reach the rows
     without a shuffle. Of larger ones only the ``hot_keys`` commonest are broadcast, and the rows
     that those answer are salted, to pass evenly through the join that serves the rest.
     """
@@ -56,16 +56,13 @@ def add_group_counts(
         name: F.col("_left_out") == F.lit([int(column not in keys) for column in columns])
         for name, keys in counts.items()
     }
+    tally = materialize(df.groupingSets(key_sets, *columns).agg(left_out, F.count("*").alias("_n")))
     texts = (F.col(column).cast("string") for column in columns)
-    entry_bytes, measured = F.octet_length(F.concat_ws("", *texts)) + _ENTRY_BYTES, Observation()
-    tally = materialize(
-        df.groupingSets(key_sets, *columns)
-        .agg(left_out, F.count("*").alias("_n"))
-        .observe(measured, *(F.sum(F.when(own, entry_bytes)).alias(n) for n, own in is_for.items()))
-    )
-    for name, keys in counts.items():
+    entry_bytes = F.octet_length(F.concat_ws("", *texts)) + _ENTRY_BYTES
+    measured = tally.select(*(F.sum(F.when(own, entry_bytes)) for own in is_for.values())).first()
+    for (name, keys), n_bytes in zip(counts.items(), measured, strict=True):
         sizes = tally.where(is_for[name]).select(*keys, F.col("_n").alias(name))
-        if (measured.get.get(name) or 0) <= broadcast_bytes:
+        if (n_bytes or 0) <= broadcast_bytes:
             df = left_join(df, F.broadcast(sizes), keys)
         else:
             df = _attach_salted(df, sizes, keys, name, hot_keys)
