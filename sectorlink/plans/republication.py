@@ -6,10 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlink.operators.columns import stack
+from sectorlink.operators.columns import columns_with_prefix, stack
 from sectorlink.operators.joins import equi_join, keep_matching
-from sectorlink.plans.layouts import NEEDED_KINDS
-from sectorlink.plans.release import OUTPUTS, SheetSource, build_outputs
+from sectorlink.plans.intensity import DECIDERS
+from sectorlink.plans.layouts import LAYOUTS, NEEDED_KINDS
+from sectorlink.plans.release import EVIDENCE, LONG, OUTPUTS, WIDE, SheetSource, build_outputs
+from sectorlink.plans.rule_data import ALIAS_RULES, DIVISION, GROUP
 from sectorlink.plans.sheets import CLEANERS, EDITION, clean_stored_sheet
 from sectorlink.plans.uploads import ARRIVAL_ORDER, Delivery, SheetStore, named_data_rows
 from sectorlink.sources.store import KeyedTable
@@ -82,8 +84,15 @@ class PublishedEditions:
         return self.changes(ready.select(*EDITION))
 
     def read(self, name: str) -> DataFrame:
-        """Scan one output as it stands. The columns of the other two are null in its rows."""
-        return self.table.read(role=[_CURRENT], output_name=[name]).drop("role", "uploads")
+        """Scan one output as it stands, with the columns that its own job gives it."""
+        rows = self.table.read(role=[_CURRENT], output_name=[name])
+        linked = [*columns_with_prefix(rows, "scnt"), *columns_with_prefix(rows, "isic")]
+        columns = {
+            LONG: ["cnae", "cnae_descr", *linked, "ocde_class"],
+            WIDE: ["row_no", *LAYOUTS["wide"].columns],
+            EVIDENCE: [DIVISION, GROUP, "cnae_grupo_descr", *DECIDERS, "ocde_class", *ALIAS_RULES],
+        }
+        return rows.select(*EDITION, *columns[name])
 
     def changes(self, editions: DataFrame) -> DataFrame:
         """Count the rows that each output of some editions had, has, gained and lost.

@@ -183,6 +183,7 @@ class OddRows:
             "co_ncm": self.cell(PRODUCTS + ["0302.11.00", "03021300"] * 2),
             "country_code": self.pick(["P1", "P2", "", None]),
             "value_cents": self.pick(AMOUNTS),
+            "net_kg": [None, -1, 0, 1, 7, 40, 10**9][number % 7],
         }
 
     def edit(self, number):

@@ -10,12 +10,14 @@ import pytest
 from sectorlink import cli
 from sectorlink.jobs import crosswalks
 from sectorlink.jobs.dataset import Dataset
+from sectorlink.plans.layouts import ACCOUNTS
 from sectorlink.plans.release import TableRelease
+from sectorlink.plans.sheets import clean_accounts
 from sectorlink.plans.workbook_release import DeliveryReport, read_whole_sheets
 from sectorlink.sources.store import StoredTable
 from tests.file_model import workbook_grid
 from tests.odd_tables import ACCOUNTS_HEADER, HEADERS
-from tests.support import as_sheet, assert_same_rows, rows, workbook, write_tables
+from tests.support import as_sheet, assert_same_rows, frame, rows, workbook, write_tables
 
 
 def table(text):
@@ -166,6 +168,12 @@ def test_the_command_line_lists_jobs_and_stores_plain_results(spark, example_dir
     assert StoredTable(spark, tmp_path / "taxonomy_long").read().count() == len(SHEETS["long"])
 
 
+def test_further_columns_of_an_accounts_sheet_pass_through(spark):
+    schema = ", ".join(["edition_id bigint", *(f"{n} string" for n in [*ACCOUNTS.columns, "obs."])])
+    cleaned = clean_accounts(frame(spark, schema, [(7, "1091", "Abate", "C", "101+102", "kept")]))
+    assert rows(cleaned.select("cnae", "`obs.`")) == [("101", "kept"), ("102", "kept")]
+
+
 def test_an_extract_leaves_the_whole_crosswalk_as_it_is(spark, odd_dir, tmp_path):
     whole = crosswalks.crosswalk_long(spark, odd_dir, tmp_path)
     cli.main(["run", "crosswalk_long", odd_dir, str(tmp_path), "--editions", "2", "3"])

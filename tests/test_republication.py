@@ -45,7 +45,9 @@ def test_the_store_and_the_report_equal_those_of_a_full_rebuild(spark, data_dir,
     assert expected
     assert_same_rows(republish_after_uploads(spark, data_dir, tmp_path), expected)
     for name, table in after.items():
-        assert_same_rows(published(spark, tmp_path, name).select(table.column_names), table)
+        stored = published(spark, tmp_path, name).drop("row_no")
+        assert stored.columns == table.column_names
+        assert_same_rows(stored, table)
 
 
 def test_deliveries_one_after_another_with_a_failure_and_a_rerun(spark, tmp_path, monkeypatch):

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from sectorlink import workspace
 from sectorlink.jobs import all_jobs
 from sectorlink.operators.groups import add_group_counts, join_totals, with_group_totals
-from sectorlink.operators.joins import assemble_crosswalk, left_join, salted_join
+from sectorlink.operators.joins import (
+    PUSHED_VALUES,
+    assemble_crosswalk,
+    keep_matching,
+    left_join,
+    salted_join,
+)
 from sectorlink.plans.employment import mission_probes
 from tests.support import assert_same_rows, frame, run_sql
 
@@ -62,6 +68,14 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed, con
     assert largest_share(salted_join(skewed, spark.range(1).toDF("k"), ["k"], ["id"])) < 0.2
 
 
+@pytest.mark.parametrize("n_wanted", [3, PUSHED_VALUES + 1])
+def test_few_wanted_keys_become_a_filter_and_many_a_join(spark, skewed, n_wanted, capsys):
+    kept = keep_matching(spark.range(n_wanted).toDF("k"))(skewed)
+    kept.explain()
+    assert ("Join" in capsys.readouterr().out) == (n_wanted > PUSHED_VALUES)
+    assert_same_rows(kept, skewed.where(F.col("k") < n_wanted))
+
+
 def test_totals_reach_a_hot_key_without_adaptive_execution(skewed, configure):
     configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": False})
     assert largest_share(join_totals(skewed, skewed.groupBy("k").count(), ["k"], "count")) < 0.1
