@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import ExitStack
 
 import duckdb
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import pytest
 import corpus_pipeline
 from sectorlink.filesystem import SharedPath
 from sectorlink.llm import expected, jobs
-from sectorlink.llm.tasks import checkpoint
+from sectorlink.llm.tasks import checkpoint, freeing_shuffles
 from sectorlink.workspace import shared_root
 from tests.llm.corpus import DOCUMENTS, Writer, records
 from tests.support import arrow_table, assert_same_rows, side_by_side
@@ -112,6 +113,17 @@ def test_a_run_frees_every_table_but_the_last_that_it_reads(spark, tmp_path):
     assert len(set(shared.names()) - before) == 1 and pieces.count() > len(TEXTS)
 
 
+def test_overlapping_writes_put_the_shuffle_setting_back(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    first, second, before = ExitStack(), ExitStack(), spark.conf.get(setting)
+    first.enter_context(freeing_shuffles(spark))
+    second.enter_context(freeing_shuffles(spark))
+    first.close()
+    assert spark.conf.get(setting) == "true"
+    second.close()
+    assert spark.conf.get(setting) == before
+
+
 def test_each_stage_acts_on_what_its_predecessor_kept(finished):
     outputs = finished["stages"].result()
     clean = {n for n in range(len(TEXTS)) if n % 10 or n >= 200}
