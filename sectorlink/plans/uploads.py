@@ -37,6 +37,7 @@ ARRIVAL_ORDER = ["received_at", "upload_id"]
 
 _UPLOAD_DETAILS = [*SHEET, "received_at"]
 _LOCATION = ["path", "length"]
+_LARGEST_FILE_SETTING = "spark.sql.sources.binaryFile.maxLength"
 _DELIVERY_PATH = r"/(-?\d+)/([a-z]+)[/.][^/]+$"
 
 
@@ -84,8 +85,11 @@ def _as_uploads(files: DataFrame, edition: Column, kind: Column, name: Column) -
         "payload",
         *_LOCATION,
     )
-    is_csv = F.col("file_kind").eqNullSafe(CSV_KIND)
-    return stack([uploads.where(~is_csv), uploads.where(is_csv).drop("payload")])
+    # Any other file that is too large to load must not stop the job. It counts as unreadable.
+    fits = F.col("length") <= int(files.sparkSession.conf.get(_LARGEST_FILE_SETTING))
+    is_loaded = ~F.col("file_kind").eqNullSafe(CSV_KIND) & fits
+    unloaded = uploads.where(~is_loaded.eqNullSafe(True)).drop("payload")
+    return stack([uploads.where(is_loaded), unloaded])
 
 
 def workbook_uploads(uploads: DataFrame, *columns: str) -> DataFrame:

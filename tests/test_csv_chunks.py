@@ -71,11 +71,12 @@ def large_delivery(tmp_path_factory):
     (folder / "7" / "classes.xlsx").write_bytes(workbook([["isic", "ocde_class"]]))
     (folder / "8").mkdir()
     (folder / "8" / "products.csv").write_bytes(HEADER + b'1;"cut off\n' + b"2;b;3\n" * 300_000)
+    (folder / "8" / "long.xlsx").write_bytes(bytes(2 << 20))
     return folder
 
 
 def test_a_file_too_large_for_one_value_is_read_from_a_folder(spark, large_delivery, configure):
-    # With this, loading either CSV file whole fails.
+    # With this, loading any file but the ratings whole fails.
     configure({"spark.sql.sources.binaryFile.maxLength": 1 << 20})
     with open(large_delivery / "7" / "products.csv", encoding="latin-1", newline="") as file:
         _, *records = csv.reader(file, delimiter=";")
@@ -84,7 +85,12 @@ def test_a_file_too_large_for_one_value_is_read_from_a_folder(spark, large_deliv
     assert_same_rows(found.select("record_no", "ncm", F.crc32("ncm_descr")), expected)
     assert_same_rows(
         file_jobs.validate_uploads(spark, large_delivery)["file_kind", "status", "n_rows"],
-        [("products", "ok", 40_000), ("classes", "ok", 0), ("products", "unreadable", None)],
+        [
+            ("products", "ok", 40_000),
+            ("classes", "ok", 0),
+            ("products", "unreadable", None),
+            ("long", "unreadable", None),
+        ],
     )
 
 
