@@ -14,7 +14,7 @@ from sectorlink.llm.mixing import cycling_weights, mix_sources
 from sectorlink.llm.near_duplicates import near_duplicate_groups
 from sectorlink.llm.neighbours import build_index, search
 from sectorlink.llm.packing import pack_documents
-from sectorlink.llm.quality import judge_quality, plain_prose
+from sectorlink.llm.quality import is_plain_prose, judge_quality
 from sectorlink.llm.repeated_spans import remove_repeated_spans
 from sectorlink.llm.toxicity import fit_toxicity, toxicity_of
 from sectorlink.llm.warc import read_archives, write_archives
@@ -40,7 +40,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject each document by its counts and by a model of all plain prose among them."""
     docs = read_table(spark, data_dir, "documents")
-    return judge_quality(docs, train_model(plain_prose(docs))).select(
+    return judge_quality(docs, train_model(docs, only=is_plain_prose)).select(
         "doc_id",
         "n_words",
         "word_chars",

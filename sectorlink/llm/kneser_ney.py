@@ -14,7 +14,7 @@ bytes, so all candidates for one position lie in one shard.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sectorlink.llm.arrays import count_runs, positions_by_key, scramble
-from sectorlink.llm.tasks import checkpoint, per_text
+from sectorlink.llm.tasks import checkpoint, per_text, release_memory
 from sectorlink.llm.words import chunk_slices, text_chunks, utf8
 from sectorlink.operators.columns import stack
 
@@ -54,19 +54,27 @@ class LanguageModel(NamedTuple):
 
 
 def train_model(
-    docs: DataFrame, order: int = 5, min_count: int = 2, shard_grams: int = 1 << 16
+    docs: DataFrame,
+    order: int = 5,
+    min_count: int = 2,
+    shard_grams: int = 1 << 16,
+    only: Callable[[pa.Array], np.ndarray] | None = None,
 ) -> LanguageModel:
     """Estimate a model from every whole ``text``, in shards of about ``shard_grams`` n-grams.
 
     An n-gram that occurs less than ``min_count`` times is discounted in full. Otherwise gibberish
     in the corpus would predict itself, and look most natural when that corpus is scored.
 
+    ``only`` marks the texts of a chunk that are to be counted. It runs within the counting task,
+    where a filter in Python before it would take a second worker.
+
     A null text counts as an empty one, and a repeated one each time. Without any rows, all bytes
     are equally likely.
     """
     if not 2 <= order <= 6:
         raise ValueError("The order must be from 2 to 6")
-    seen = docs.select("text").mapInArrow(partial(_count, order=order), "gram bigint, n bigint")
+    count = partial(_count, order=order, only=only)
+    seen = docs.select("text").mapInArrow(count, "gram bigint, n bigint")
     longest = checkpoint(seen.groupBy("gram").agg(F.sum("n").alias("n")))
     counts = checkpoint(_with_continuation_counts(longest, order))
     tally = counts.groupBy("length", F.least("n", F.lit(5))).count().collect()
@@ -105,12 +113,14 @@ def perplexities(
     blocks = packed.withColumn("block", block).repartition("block").groupBy("block")
 
     def ask(texts: pa.Table) -> pa.Table:
+        release_memory()
         return _ask(texts, order, n_shards)
 
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
         return _answer(requests, shard, order)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         return _score(texts, answers, order)
 
     # Every block asks every shard, so shards are replicated as the blocks grow in number.
@@ -202,8 +212,14 @@ def _hashes(grams: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     return scramble(grams.astype(np.int64) << 8 | lengths)
 
 
-def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _count(
+    batches: Iterable[pa.RecordBatch], order: int, only: Callable[[pa.Array], np.ndarray] | None
+) -> Iterator[pa.RecordBatch]:
     for rows in text_chunks(batches, _CHUNK_BYTES * _CHUNKS_PER_COUNT):
+        if only is not None:
+            rows = rows.filter(np.concatenate([only(own["text"]) for own in text_chunks([rows])]))
+        if not len(rows):
+            continue
         parts = [
             count_runs(np.sort(_grams(utf8(chunk["text"]), order)))
             for chunk in text_chunks([rows], _CHUNK_BYTES)
@@ -212,6 +228,7 @@ def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
         distinct, entries = np.unique(grams.view(np.int64), return_inverse=True)
         totals = np.bincount(entries, counts).astype(np.int64)
         yield pa.record_batch({"gram": distinct, "n": totals})
+        release_memory()
 
 
 def _sort_shard(rows: pa.Table) -> pa.Table:

@@ -41,23 +41,24 @@ def text_statistics(text: Column | str) -> Column:
     return per_text(_statistics, _STATISTICS)(text)
 
 
-def plain_prose(
-    docs: DataFrame,
+def is_plain_prose(
+    texts: pa.Array,
     min_words: int = 50,
     max_repeat_percent: int = 50,
     max_symbol_percent: int = 10,
     max_dup_line_percent: int = 30,
-) -> DataFrame:
-    """Keep the rows whose ``text`` passes all count rules, to count a language model on.
+) -> np.ndarray:
+    """Mark the texts that pass all count rules, for ``train_model`` to count only those.
 
     A model that was counted on junk too would find the common kinds of it natural. Repeated words
     and symbols are taken as shares of the words, and repeated lines as a share of the lines.
     """
-    counts, n_lines = text_statistics("text"), F.regexp_count("text", F.lit("\n")) + 1
-    return docs.where(
+    counts = dict(zip(_STATISTICS.names, map(np.asarray, _statistics(texts).flatten())))
+    n_lines = np.array([text.count(b"\n") + 1 for text in utf8(texts)])
+    return (
         ~_fails_base(counts, min_words, max_repeat_percent)
         & (100 * counts["n_symbols"] <= max_symbol_percent * counts["n_words"])
-        & (100 * counts["n_dup_lines"] <= max_dup_line_percent * n_lines.cast("long"))
+        & (100 * counts["n_dup_lines"] <= max_dup_line_percent * n_lines)
     )
 
 
@@ -91,7 +92,9 @@ def judge_quality(
     return banded.withColumn("kept", ~F.col("base_failed") & in_band)
 
 
-def _fails_base(counts: Column, min_words: int, max_repeat_percent: int) -> Column:
+def _fails_base(
+    counts: Column | dict[str, np.ndarray], min_words: int, max_repeat_percent: int
+) -> Column | np.ndarray:
     too_repetitive = 100 * counts["n_repeat_words"] > max_repeat_percent * counts["n_words"]
     return (counts["n_words"] < min_words) | too_repetitive
 

@@ -3,10 +3,11 @@
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from sectorlink.llm.kneser_ney import perplexities, train_model
-from sectorlink.llm.quality import judge_quality
+from sectorlink.llm.quality import is_plain_prose, judge_quality
 from tests.llm.corpus import Writer, compute_together, documents
 
 ORDER = 4
@@ -121,3 +122,11 @@ def test_counts_worked_out_by_hand(result):
 
 def test_an_empty_table_has_no_verdicts(result):
     assert result("empty") == []
+
+
+def test_each_count_rule_keeps_a_text_out_of_the_model():
+    # Made-up prose, and versions of it that are spoilt on purpose.
+    words = Writer(30).words(200)
+    prose = " ".join(words)
+    spoilt = [" ".join(words[:49]), prose * 2, prose + " #" * 25, prose + "\nbuy" * 3, "", None]
+    assert is_plain_prose(pa.array([prose, *spoilt])).tolist() == [True] + [False] * len(spoilt)
