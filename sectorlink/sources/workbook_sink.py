@@ -23,6 +23,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,26 @@ class WorkbookSource(DataSource):
         return _WorkbookWriter(schema.names, self.options)
 
 
+def write_directly(rows: DataFrame, options: Mapping[str, str]) -> None:
+    """Stage, and then commit or abort, as the data source does, but from this process.
+
+    The first use of a Python data source in a session starts four further processes, which can take
+    longer than a small job.
+    """
+    writer = _WorkbookWriter(rows.columns, options)
+
+    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if drafts := writer.write(batches).drafts:
+            yield pa.RecordBatch.from_pylist([draft._asdict() for draft in drafts])
+
+    try:
+        staged = rows.mapInArrow(stage, "name string, path string, n_rows bigint").collect()
+        writer.commit([_TaskOutput([Draft(*draft) for draft in staged])])
+    except BaseException:
+        writer.abort([])
+        raise
+
+
 @dataclass
 class _TaskOutput(WriterCommitMessage):
     drafts: list[Draft]

@@ -82,8 +82,12 @@ def write_workbooks(
     once every task has finished, and those of an earlier export then move to ``superseded``. The
     result gives the number of rows in each file.
     """
+    spark = rows.sparkSession
+    register_format(spark)
+    options = _options(spark, folder, superseded, folder_by=folder_by, max_rows=max_rows)
     ordered = rows.sortWithinPartitions(*filter(None, [folder_by, *rows.columns]))
-    return _save(ordered, folder, superseded, folder_by=folder_by, max_rows=max_rows)
+    ordered.write.format(workbook_sink.WorkbookSource.name()).mode("overwrite").save(**options)
+    return _published_rows(spark, folder)
 
 
 def write_sheets(
@@ -100,8 +104,10 @@ def write_sheets(
     ``<stem>.2.xlsx``. Earlier workbooks are superseded if their stems match ``replaces``.
     """
     ordered = rows.repartition("stem").sortWithinPartitions("stem", "record_no", "cells")
-    options = {"name_by": "stem", "replaces": replaces, "max_rows": max_rows}
-    return _save(ordered.select("stem", "cells"), folder, superseded, **options)
+    spark, naming = rows.sparkSession, {"name_by": "stem", "replaces": replaces}
+    options = _options(spark, folder, superseded, max_rows=max_rows, **naming)
+    workbook_sink.write_directly(ordered.select("stem", "cells"), options)
+    return _published_rows(spark, folder)
 
 
 def as_sheets(
@@ -136,11 +142,11 @@ def register_format(spark: SparkSession) -> None:
     spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
 
 
-def _save(rows: DataFrame, folder: str, superseded: str | None, **options) -> dict[str, int]:
-    spark = rows.sparkSession
-    register_format(spark)
-    options["superseded"] = superseded and SharedPath(spark, superseded).uri()
-    given = {name: value for name, value in options.items() if value is not None}
-    writer = rows.write.format(workbook_sink.WorkbookSource.name()).mode("overwrite")
-    writer.save(SharedPath(spark, folder).uri(), **given)
+def _options(spark: SparkSession, folder: str, superseded: str | None, **others) -> dict[str, str]:
+    folders = {"path": folder, "superseded": superseded}
+    uris = {name: SharedPath(spark, path).uri() for name, path in folders.items() if path}
+    return uris | {name: str(value) for name, value in others.items() if value is not None}
+
+
+def _published_rows(spark: SparkSession, folder: str) -> dict[str, int]:
     return json.loads(SharedPath(spark, f"{folder}/{staging.MANIFEST}").read_text())

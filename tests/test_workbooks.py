@@ -220,6 +220,17 @@ def test_named_workbooks_keep_their_order_and_continue_past_the_limit(spark, tmp
     }
 
 
+def test_named_workbooks_are_all_kept_if_one_cannot_be_written(spark, tmp_path):
+    def write(*stems):
+        table = frame(spark, "stem string, n int", [(stem, len(stems)) for stem in stems])
+        workbooks.write_sheets(workbooks.as_sheets(table, table, ["n"]), tmp_path)
+
+    write("a")
+    with pytest.raises(Exception, match="within the folder"):
+        write("a", "b", "z/../../outside")
+    assert [workbook_grid(file.read_bytes())[2] for file in tmp_path.rglob("*.xlsx")] == [{1: "1"}]
+
+
 def test_a_task_that_is_lost_after_writing_leaves_no_row_twice(spark, tmp_path):
     def fail_once(batches):
         yield from batches
