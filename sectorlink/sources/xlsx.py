@@ -182,8 +182,8 @@ def _cell_text(cell: ElementTree.Element, space: str, shared: Callable[[int], st
 
 def _joined_runs(item: ElementTree.Element, space: str) -> str:
     text = item.findtext(space + "t", "")
-    for run in item.findall(space + "r"):
-        text += run.findtext(space + "t", "")
+    if len(item) > 1 or not text:
+        text += "".join(run.findtext(space + "t", "") for run in item.findall(space + "r"))
     return _unescape(text)
 
 
@@ -198,10 +198,14 @@ def _escape(found: re.Match) -> str:
 def _cell_xml(address: str, value: object) -> str:
     if type(value) in (int, float, Decimal) and math.isfinite(value):
         return f'<c r="{address}"><v>{value}</v></c>'
-    text = _TO_ESCAPE.sub(_escape, str(value))
+    text = str(value)
+    # These tests clear nearly every text in a fraction of the time that the pattern takes.
+    if not text.isprintable() or "&" in text or "<" in text or ">" in text or "_x" in text:
+        text = _TO_ESCAPE.sub(_escape, text)
     return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
+@lru_cache(MAX_COLUMNS)
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:
