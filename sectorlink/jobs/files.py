@@ -14,9 +14,14 @@ from sectorlink.plans.layouts import LAYOUTS, NEEDED_KINDS
 from sectorlink.plans.register import classify_register
 from sectorlink.plans.republication import PublishedEditions
 from sectorlink.plans.uploads import read_uploads, workbook_uploads
-from sectorlink.plans.workbook_release import read_long_workbooks, release_workbooks
+from sectorlink.plans.workbook_release import (
+    count_written_rows,
+    read_long_workbooks,
+    refresh_workbooks,
+    release_workbooks,
+)
 from sectorlink.sources.workbooks import workbook_cells, workbook_table
-from sectorlink.workspace import run_together
+from sectorlink.workspace import run_together, working_folder
 
 
 def release_from_files(
@@ -71,9 +76,8 @@ def republish_after_uploads(
     The first run with an output folder publishes all editions on file. Rejected files, and editions
     that still lack a sheet, are listed beside the outputs.
     """
-    data = Dataset(spark, data_dir)
     folder = output_folder(spark, output_dir, "published_editions")
-    published = PublishedEditions(spark, folder, lambda kind: data.table(f"raw_{kind}"))
+    published = _published_editions(spark, data_dir, folder)
     files = read_uploads(spark, data_dir).where(F.col("file_kind").isin(NEEDED_KINDS))
     delivery = uploads.Delivery(files)
     editions, _ = run_together(spark, [partial(published.take_in, delivery), published.start])
@@ -86,6 +90,26 @@ def republish_after_uploads(
     return changes
 
 
+def republish_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    superseded_dir: str | None = None,
+) -> DataFrame:
+    """Republish after uploads, and rewrite the workbooks of only the editions that were rebuilt.
+
+    The first run with an output folder writes those of all editions. Later ones leave the files of
+    other editions untouched, and move the replaced ones to ``superseded_dir``. Returns the number
+    of rows, and of those with a class, in each workbook that this run wrote.
+    """
+    aside = superseded_folder(spark, output_dir, superseded_dir, "published_editions")
+    output_dir = output_dir or working_folder(spark, "republication")
+    republish_after_uploads(spark, data_dir, output_dir)
+    folder = output_folder(spark, output_dir, "published_editions")
+    rewritten = refresh_workbooks(_published_editions(spark, data_dir, folder), folder, aside)
+    return count_written_rows(spark, folder, rewritten)
+
+
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the first sheet of every workbook into cells, with every value as text."""
     return workbook_cells(workbook_uploads(read_uploads(spark, data_dir)))
@@ -137,3 +161,8 @@ def sink_workbooks(
     aside = superseded_folder(spark, output_dir, superseded_dir, "register_workbooks")
     export.export_register(classify_register(data.register, data.verdicts), folder, aside)
     return export.read_exported_register(spark, folder)
+
+
+def _published_editions(spark: SparkSession, data_dir: str, folder: str) -> PublishedEditions:
+    data = Dataset(spark, data_dir)
+    return PublishedEditions(spark, folder, lambda kind: data.table(f"raw_{kind}"))

@@ -12,7 +12,7 @@ from sectorlink.plans.intensity import DECIDERS
 from sectorlink.plans.layouts import LAYOUTS, NEEDED_KINDS
 from sectorlink.plans.release import EVIDENCE, LONG, OUTPUTS, WIDE, SheetSource, build_outputs
 from sectorlink.plans.rule_data import ALIAS_RULES, DIVISION, GROUP
-from sectorlink.plans.sheets import CLEANERS, EDITION, clean_stored_sheet
+from sectorlink.plans.sheets import CLEANERS, EDITION, SHEET_ROW, clean_stored_sheet
 from sectorlink.plans.uploads import ARRIVAL_ORDER, Delivery, SheetStore, named_data_rows
 from sectorlink.sources.store import KeyedTable
 from sectorlink.workspace import materialize
@@ -86,13 +86,21 @@ class PublishedEditions:
     def read(self, name: str) -> DataFrame:
         """Scan one output as it stands, with the columns that its own job gives it."""
         rows = self.table.read(role=[_CURRENT], output_name=[name])
-        linked = [*columns_with_prefix(rows, "scnt"), *columns_with_prefix(rows, "isic")]
-        columns = {
-            LONG: ["cnae", "cnae_descr", *linked, "ocde_class"],
-            WIDE: ["row_no", *LAYOUTS["wide"].columns],
-            EVIDENCE: [DIVISION, GROUP, "cnae_grupo_descr", *DECIDERS, "ocde_class", *ALIAS_RULES],
+        return rows.select(*(SHEET_ROW if name == WIDE else EDITION), *_columns_of(rows)[name])
+
+    def outputs_of(self, editions: DataFrame) -> dict[str, DataFrame]:
+        """Scan the three outputs of some editions, each with the ``row_no`` that orders it."""
+        rows = self.table.read_matching(editions.select(*EDITION)).where(F.col("role") == _CURRENT)
+        numbered = rows.fillna({"row_no": 0})
+        return {
+            name: numbered.where(F.col("output_name") == name).select(*SHEET_ROW, *columns)
+            for name, columns in _columns_of(rows).items()
         }
-        return rows.select(*EDITION, *columns[name])
+
+    def versions(self, republished_only: bool = False) -> DataFrame:
+        """List each edition with the ``uploads`` that it was last built from, or null if none."""
+        rows = self.table.read(role=[_ORIGIN] if republished_only else [_ORIGIN, _CURRENT])
+        return rows.groupBy(*EDITION).agg(F.max("uploads").alias("uploads"))
 
     def changes(self, editions: DataFrame) -> DataFrame:
         """Count the rows that each output of some editions had, has, gained and lost.
@@ -129,6 +137,15 @@ class PublishedEditions:
         return stack([clean_stored_sheet(kept, kind), CLEANERS[kind](landed)])
 
 
+def _columns_of(stored: DataFrame) -> dict[str, list[str]]:
+    linked = [*columns_with_prefix(stored, "scnt"), *columns_with_prefix(stored, "isic")]
+    return {
+        LONG: ["cnae", "cnae_descr", *linked, "ocde_class"],
+        WIDE: list(LAYOUTS["wide"].columns),
+        EVIDENCE: [DIVISION, GROUP, "cnae_grupo_descr", *DECIDERS, "ocde_class", *ALIAS_RULES],
+    }
+
+
 def _stacked(sheet: SheetSource) -> DataFrame:
     outputs = build_outputs(sheet)
     named = (table.withColumn("output_name", F.lit(name)) for name, table in outputs.items())

@@ -1,7 +1,7 @@
 """From delivered files to the three output workbooks of each edition.
 
 Under a release folder, the workbooks are ``workbooks/<edition>/<output>.xlsx``. A rerun replaces
-all of them together, or none if it fails.
+all of them together, or none if it fails. A refresh does so for the editions that have changed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,20 +12,23 @@ from pyspark.sql import functions as F
 from sectorlink.filesystem import SharedPath
 from sectorlink.functions.logic import any_of
 from sectorlink.operators.columns import stack
-from sectorlink.operators.joins import left_join
+from sectorlink.operators.joins import equi_join, keep_matching, left_join
 from sectorlink.plans.layouts import NEEDED_KINDS
 from sectorlink.plans.release import LONG, OUTPUTS, WIDE, build_outputs
+from sectorlink.plans.republication import PublishedEditions
 from sectorlink.plans.sheets import CLEANERS, EDITION, SHEET_ROW
 from sectorlink.plans.uploads import ARRIVAL_ORDER, OK, Delivery, named_data_rows, read_named_files
 from sectorlink.sources.files import column_number, under_header, with_header
-from sectorlink.sources.store import StoredTable
+from sectorlink.sources.store import KeyedTable, StoredTable
 from sectorlink.sources.workbooks import (
     as_sheets,
+    is_published,
     read_published,
     workbook_rows,
     workbook_table,
     write_sheets,
 )
+from sectorlink.workspace import materialize
 
 # The kinds of sheet that can be published with all their columns.
 OPEN_KINDS = ["wide", "missions"]
@@ -116,13 +119,8 @@ def release_workbooks(
         rows = named_data_rows(delivery.rows_of(files, kind), kind)
         return CLEANERS[kind](rows.drop("upload_id"))
 
-    def laid_out(name: str, table: DataFrame) -> DataFrame:
-        rows, stems = table.select("*", _stem(name)), editions.select(_stem(name))
-        position = F.col("row_no") if "row_no" in table.columns else 0
-        return as_sheets(rows, stems, table.drop(*SHEET_ROW).columns, position)
-
     outputs = build_outputs(delivered, split_hot_keys=False)
-    sheets = {name: laid_out(name, table) for name, table in outputs.items()}
+    sheets = _lay_out(outputs, editions)
     if further_columns:
         sheets[WIDE] = _whole_wide_sheets(delivery, files)
         _store_mission_sheets(delivery, files, folder)
@@ -152,10 +150,39 @@ def release_flat_folder(
     return count_written_rows(spark, folder).join(sources, EDITION)
 
 
-def count_written_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the non-blank rows of each edition's outputs, and those with a class, as written."""
+def refresh_workbooks(
+    published: PublishedEditions, folder: str, superseded: str | None = None
+) -> DataFrame:
+    """Write the workbooks of the editions whose stored outputs are newer, and list those editions.
+
+    A ledger tells which uploads the workbooks show. It is written last, so whatever a failed run
+    left undone is found by the next. A folder without a complete set of workbooks gets them all.
+    """
+    spark = published.table.spark
+    ledger = KeyedTable(spark, f"{folder}/written_editions", EDITION)
+    amends = ledger.exists() and is_published(spark, f"{folder}/workbooks")
+    versions = published.versions(republished_only=amends)
+    if amends:
+        versions = equi_join(versions, ledger.read(), versions.columns, "anti")
+    stale = materialize(versions)
+    if not (amends and stale.isEmpty()):
+        sheets = _lay_out(published.outputs_of(stale), stale)
+        _publish(stack(sheets.values()), OUTPUTS, folder, superseded, partial=amends)
+        ledger.upsert(stale)
+    return stale.select(*EDITION)
+
+
+def count_written_rows(
+    spark: SparkSession, folder: str, editions: DataFrame | None = None
+) -> DataFrame:
+    """Count the non-blank rows of each edition's outputs, and those with a class, as written.
+
+    Given some ``editions``, only their workbooks are decoded.
+    """
     name = F.regexp_extract("file", r"/(\w+)", 1)
     files = _read_outputs(spark, folder, OUTPUTS).withColumn("output_name", name)
+    if editions is not None:
+        files = keep_matching(editions)(files)
     header, is_data = F.col("header"), F.col("previous_row_no") > 0
     rating = F.try_element_at("cells", column_number(header, F.map_values(header), "ocde_class"))
     is_classified = is_data & rating.isNotNull() & (F.col("output_name") != WIDE)
@@ -189,6 +216,17 @@ def read_whole_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return rows.where("record_no > 0").select(*EDITION, "file_kind", *_WHOLE_ROW)
 
 
+def _lay_out(outputs: Mapping[str, DataFrame], editions: DataFrame) -> dict[str, DataFrame]:
+    """Turn each output into sheets, one for each of ``editions`` even if it has no rows."""
+
+    def sheets_of(name: str, table: DataFrame) -> DataFrame:
+        rows, stems = table.select("*", _stem(name)), editions.select(_stem(name))
+        position = F.col("row_no") if "row_no" in table.columns else 0
+        return as_sheets(rows, stems, table.drop(*SHEET_ROW).columns, position)
+
+    return {name: sheets_of(name, table) for name, table in outputs.items()}
+
+
 def _whole_wide_sheets(delivery: Delivery, files: DataFrame) -> DataFrame:
     wide = under_header(delivery.rows_of(files, "wide"), "upload_id")
     return wide.select(_stem(WIDE), "record_no", "cells")
@@ -200,9 +238,15 @@ def _store_mission_sheets(delivery: Delivery, files: DataFrame, folder: str) ->
     table.replace(missions.select(*EDITION, *_WHOLE_ROW))
 
 
-def _publish(sheets: DataFrame, names: Sequence[str], folder: str, superseded: str | None) -> None:
+def _publish(
+    sheets: DataFrame,
+    names: Sequence[str],
+    folder: str,
+    superseded: str | None,
+    partial: bool = False,
+) -> None:
     aside = superseded or f"{SharedPath(sheets.sparkSession, folder).uri()}_superseded"
-    write_sheets(sheets, f"{folder}/workbooks", _stems_of(names), aside)
+    write_sheets(sheets, f"{folder}/workbooks", _stems_of(names), aside, partial=partial)
 
 
 def _read_outputs(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:

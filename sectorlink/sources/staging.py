@@ -32,12 +32,13 @@ class StagedFiles:
     """One write to a folder, which supersedes the files there whose names match ``replaced``.
 
     Those are not deleted. They move to a new subfolder of ``superseded``, which must be on the same
-    file system. Any other file in the folder is left alone.
+    file system. Any other file in the folder is left alone. A ``partial`` write amends a complete
+    earlier one, and neither lists nor changes the subfolders that it has no file for.
     """
 
-    def __init__(self, folder: str, replaced: str, superseded: str):
+    def __init__(self, folder: str, replaced: str, superseded: str, partial: bool = False):
         run = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-        self._folder, self._replaced = folder, re.compile(replaced)
+        self._folder, self._replaced, self._partial = folder, re.compile(replaced), partial
         self._staging, self._aside = f"{folder}/_staging-{run}", f"{superseded}/{run}"
 
     def stage(self, name: str, content: bytes, n_rows: int) -> Draft:
@@ -56,8 +57,10 @@ class StagedFiles:
         listing = {draft.name: draft.n_rows for draft in sorted(drafts)}
         if len(listing) < len(drafts):
             raise ValueError("The rows of one file must come to one task, next to each other")
-        manifest = self.stage(MANIFEST, json.dumps(listing, indent=0).encode(), len(listing))
         filesystem, root = resolve(self._folder)
+        whole = self._kept(filesystem, root, listing) | listing if self._partial else listing
+        content = json.dumps(whole, indent=0, sort_keys=True).encode()
+        manifest = self.stage(MANIFEST, content, len(whole))
         _, aside = resolve(self._aside)
         stale = self._superseded(filesystem, root, listing)
         leaving = [(f"{root}/{name}", f"{aside}/{name}") for name in stale]
@@ -71,15 +74,33 @@ class StagedFiles:
         if filesystem.get_file_info(staging).type == fs.FileType.Directory:
             filesystem.delete_dir(staging)
 
+    def _kept(
+        self, filesystem: fs.FileSystem, root: str, written: Collection[str]
+    ) -> dict[str, int]:
+        """Give the entries of the earlier manifest that outlast a partial write."""
+        if not filesystem.get_file_info(f"{root}/{MANIFEST}").is_file:
+            raise FileNotFoundError(f"There is no complete write to amend in {self._folder}")
+        with filesystem.open_input_stream(f"{root}/{MANIFEST}") as stream:
+            earlier = json.loads(stream.read())
+        folders = set(map(posixpath.dirname, written))
+        return {
+            name: n_rows
+            for name, n_rows in earlier.items()
+            if not (posixpath.dirname(name) in folders and self._replaced.fullmatch(name))
+        }
+
     def _superseded(
         self, filesystem: fs.FileSystem, root: str, written: Collection[str]
     ) -> Iterator[str]:
         """Name what has to leave. A subfolder that holds nothing else leaves whole."""
         by_folder = defaultdict(list)
-        for entry in filesystem.get_file_info(fs.FileSelector(root, recursive=True)):
-            name = posixpath.relpath(entry.path, root)
-            by_folder[posixpath.dirname(name)].append(name)
-        if MANIFEST in by_folder[""]:
+        tops = {posixpath.dirname(f"{root}/{n}") for n in written} if self._partial else {root}
+        for top in sorted(tops):
+            selector = fs.FileSelector(top, allow_not_found=True, recursive=not self._partial)
+            for entry in filesystem.get_file_info(selector):
+                name = posixpath.relpath(entry.path, root)
+                by_folder[posixpath.dirname(name)].append(name)
+        if self._partial or MANIFEST in by_folder[""]:
             yield MANIFEST
         for folder, names in by_folder.items():
             stale = [name for name in names if name in written or self._replaced.fullmatch(name)]

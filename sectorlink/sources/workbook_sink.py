@@ -9,7 +9,9 @@ default each task fills workbooks ``part-<task>.xlsx``, headed by the column nam
 * ``max_rows`` and ``max_bytes`` of XML, past which a sheet goes on in ``<name>.2.xlsx``;
 * ``replaces``: a regular expression for the names, without suffix, of the earlier workbooks that
   this write supersedes, whether it writes them again or not;
-* ``superseded``: the folder that those move to, by default ``<path>_superseded``.
+* ``superseded``: the folder that those move to, by default ``<path>_superseded``;
+* ``partial``: if ``true``, only the subfolders that get rows are replaced. The others stay as a
+  complete earlier write left them, which there must be.
 
 With either of the first two, the rows of a value must be next to each other within their task.
 """
@@ -83,7 +85,8 @@ class _WorkbookWriter(DataSourceArrowWriter):
         replaced = rf"(?:{options.get('replaces') or parts})(?:\.\d+)?\.xlsx"
         folder = options["path"].rstrip("/")
         superseded = options.get("superseded") or f"{folder}_superseded"
-        self._files = StagedFiles(folder, replaced, superseded)
+        partial = options.get("partial", "false").lower() == "true"
+        self._files = StagedFiles(folder, replaced, superseded, partial)
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> _TaskOutput:
         """Stage the workbooks of one attempt of a task. Spark commits one attempt of each."""
@@ -107,17 +110,24 @@ class _WorkbookWriter(DataSourceArrowWriter):
     def _records(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         part = f"part-{TaskContext.get().partitionId():05}"
         if self._name_by:
-            stems = batch[self._name_by].to_pylist()
+            stems = _values(batch[self._name_by])
         elif self._folder_by:
             values = batch[self._folder_by].cast(pa.string()).fill_null("null").to_pylist()
             named = {v: f"{self._folder_by}={quote(v, safe='')}/{part}" for v in set(values)}
             stems = map(named.get, values)
         else:
             stems = [part] * len(batch)
-        return zip(stems, *(batch[name].to_pylist() for name in self._header), strict=True)
+        return zip(stems, *(_values(batch[name]) for name in self._header), strict=True)
 
     def _fill(self, header: Sequence[str], rows: Iterator[Sequence]) -> Iterator[tuple[bytes, int]]:
         limits = self._max_rows, self._max_bytes
         yield xlsx.build_workbook(header, rows, *limits)
         for first in rows:
             yield xlsx.build_workbook(header, chain([first], rows), *limits)
+
+
+def _values(column: pa.Array) -> Sequence:
+    """Give the values of a column. Text goes through NumPy, which is faster and keeps its nulls."""
+    if pa.types.is_list(column.type) and pa.types.is_string(column.type.value_type):
+        return [None if texts is None else texts.tolist() for texts in column.to_numpy(False)]
+    return column.to_numpy(False) if pa.types.is_string(column.type) else column.to_pylist()

@@ -75,16 +75,19 @@ def write_workbooks(
     folder_by: str | None = None,
     superseded: str | None = None,
     max_rows: int = xlsx.MAX_ROWS,
+    partial: bool = False,
 ) -> dict[str, int]:
     """Export a table of any size without a shuffle: each task fills workbooks of its own.
 
     With ``folder_by``, they go to one subfolder ``column=value`` per value. They appear together,
-    once every task has finished, and those of an earlier export then move to ``superseded``. The
-    result gives the number of rows in each file.
+    once every task has finished, and those of an earlier export then move to ``superseded``. A
+    ``partial`` export replaces only the subfolders that it has rows for. The result gives the
+    number of rows in each published file.
     """
     spark = rows.sparkSession
     register_format(spark)
-    options = _options(spark, folder, superseded, folder_by=folder_by, max_rows=max_rows)
+    layout = {"folder_by": folder_by, "max_rows": max_rows}
+    options = _options(spark, folder, superseded, partial=partial, **layout)
     ordered = rows.sortWithinPartitions(*filter(None, [folder_by, *rows.columns]))
     ordered.write.format(workbook_sink.WorkbookSource.name()).mode("overwrite").save(**options)
     return _published_rows(spark, folder)
@@ -96,6 +99,7 @@ def write_sheets(
     replaces: str | None = None,
     superseded: str | None = None,
     max_rows: int = xlsx.MAX_ROWS,
+    partial: bool = False,
 ) -> dict[str, int]:
     """Publish one workbook ``<stem>.xlsx`` per ``stem``, as ``write_workbooks`` does its own.
 
@@ -105,7 +109,7 @@ def write_sheets(
     """
     ordered = rows.repartition("stem").sortWithinPartitions("stem", "record_no", "cells")
     spark, naming = rows.sparkSession, {"name_by": "stem", "replaces": replaces}
-    options = _options(spark, folder, superseded, max_rows=max_rows, **naming)
+    options = _options(spark, folder, superseded, max_rows=max_rows, partial=partial, **naming)
     workbook_sink.write_directly(ordered.select("stem", "cells"), options)
     return _published_rows(spark, folder)
 
@@ -122,12 +126,17 @@ def as_sheets(
     return stack([data, stems.select("stem", F.lit(list(columns)).alias("cells"))])
 
 
+def is_published(spark: SparkSession, folder: str) -> bool:
+    """Tell whether a folder holds a complete set of workbooks."""
+    return SharedPath(spark, f"{folder}/{staging.MANIFEST}").exists()
+
+
 def read_published(spark: SparkSession, folder: str, stems: str) -> DataFrame:
     """Read the published workbooks whose stems match a regular expression: ``file``, ``payload``.
 
     A folder in which publishing was cut short is refused. Writing again repairs it.
     """
-    if not SharedPath(spark, f"{folder}/{staging.MANIFEST}").exists():
+    if not is_published(spark, folder):
         raise FileNotFoundError(f"No complete set of workbooks is published in {folder}")
     after_folder = len(SharedPath(spark, folder).uri()) + len("/")
     name = F.substr("path", F.lit(after_folder + 1)).alias("file")
