@@ -73,6 +73,7 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
     """Format each conversation, and digest its turns and its trained text as they are read back.
 
     A SHA-256 cannot be computed in parts, so here one task has to hold a whole conversation.
+    ``chat_audit.digest_parts`` has no such limit, but needs Python workers.
     """
 
     def whole(text: str) -> Column:

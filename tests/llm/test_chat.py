@@ -1,5 +1,6 @@
 """Formatted conversations can be read back exactly. All turns are made up for the tests."""
 
+import hashlib
 import random
 import re
 from collections import defaultdict
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sectorlink.llm.chat import digest_conversations, format_conversations, loss_texts, parse_turns
+from sectorlink.llm.chat_audit import digest_parts
 from sectorlink.llm.expected import CONVERSATION_DIGESTS
 from tests.llm.corpus import records, with_clashing_columns
 from tests.support import assert_same_rows, frame
@@ -109,3 +111,29 @@ def test_digesting_is_one_shuffle_without_python_and_takes_an_empty_table(spark,
     assert plan.count("Exchange") == 1 and "Python" not in plan
     assert records(format_conversations(turns(spark, []))) == []
     assert records(digest_conversations(turns(spark, []))) == []
+
+
+def plain_digests(rows):
+    for conv_id, own in in_order(rows).items():
+        lines = "".join(f"{role}\n{text}\n" for role, text in own)
+        loss = "".join(text for role, text in own if role == "assistant")
+        of_lines, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss))
+        messages = list(messages_of(own))
+        yield conv_id, len(own), of_lines, len(loss), of_loss, len("".join(messages)), len(messages)
+
+
+@pytest.mark.parametrize("size, spread", [(1, False), (3, True), (512, False)])
+def test_streamed_digests_equal_plain_python_for_any_part_size(spark, configure, size, spread):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    parts = format_conversations(turns(spark, hostile_turns()), "assistant", size, spread)
+    assert_same_rows(digest_parts(parts, not spread), list(plain_digests(hostile_turns())))
+
+
+def test_streamed_digests_add_no_shuffle_and_refuse_a_headless_conversation(spark, capsys):
+    two = turns(spark, [(1, 0, "user", "hi"), (1, 1, "user", "again")])
+    parts = format_conversations(two, turns_per_part=1, spread=False)
+    digest_parts(parts, grouped=True).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert records(digest_parts(format_conversations(turns(spark, [])))) == []
+    with pytest.raises(Exception, match="lacks its first part"):
+        digest_parts(parts.where("part > 0")).collect()
