@@ -9,6 +9,7 @@ Inside a turn, ``<|`` gains a backslash between its two characters, as does any
 backslashes there already. So no text can forge a marker, and every turn can be read back exactly.
 """
 
+import codecs
 import re
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,6 @@ from sectorlink.operators.ordering import number_rows
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
-_MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
 
 
@@ -56,11 +56,12 @@ def format_conversations(
     entry = F.struct("place", "role", F.when(F.col("part") == own, F.col("text")).alias("text"))
     parts = placed.withColumn("part", told).groupBy("conv_id", "part")
     gathered = parts.agg(
-        _own_messages(_merge(F.sort_array(F.collect_list(entry)))).alias("messages"),
+        F.sort_array(F.collect_list(entry)).alias("turns"),
         F.bool_or(F.col("part") == own).alias("has_turns"),
     )
     messages = F.col("messages")
-    return gathered.where("has_turns").select(
+    merged = gathered.withColumn("messages", _own_messages(_merge(F.col("turns"))))
+    return merged.where("has_turns").select(
         "conv_id",
         "part",
         F.size(F.array_remove(messages["opening"], SEPARATOR)).alias("n_messages"),
@@ -113,10 +114,18 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:
-    """Give the original texts that lie under the loss mask."""
-    return F.transform(
-        loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.length))
-    )
+    """Give the original texts that lie under the loss mask.
+
+    They are cut from UTF-32, in which a span is found without counting the characters before it.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        own = F.substr(wide, span.start * 4 + 1, span.length * 4)
+        # The decoder drops one byte order mark, which must not be one that the text begins with.
+        return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), own), "UTF-32"))
+
+    once = F.array(F.encode(F.make_valid_utf8(formatted), "UTF-32"))
+    return F.transform(once, lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))[0]
 
 
 def escape(text: Column) -> Column:
@@ -130,17 +139,23 @@ def unescape(text: Column) -> Column:
 
 
 def _merge(turns: Column) -> Column:
-    def add(messages: Column, turn: Column) -> Column:
-        last = F.try_element_at(messages, F.lit(-1))
-        earlier = F.slice(messages, 1, F.size(messages) - 1)
-        longer = last.withField("texts", F.concat(last.texts, turn.texts))
-        continued = F.when(last.role == turn.role, F.array_append(earlier, longer))
-        return continued.otherwise(F.array_append(messages, turn))
+    """Gather each run of one role into a message with its ``role`` and escaped ``texts``.
+
+    Spark copies an aggregate at every step, so this one holds only where the messages start.
+    """
+
+    def add(starts: Column, index: Column) -> Column:
+        goes_on = turns[index].role == turns[F.element_at(starts, -1)].role
+        return F.when(goes_on, starts).otherwise(F.array_append(starts, index))
+
+    def message(start: Column, end: Column) -> Column:
+        texts = F.transform(F.slice(turns, start + 1, end - start), lambda turn: escape(turn.text))
+        return F.struct(turns[start].role.alias("role"), texts.alias("texts"))
 
-    def alone(turn: Column) -> Column:
-        return F.struct(turn.role.alias("role"), F.array(escape(turn.text)).alias("texts"))
+    def messages(starts: Column) -> Column:
+        return F.zip_with(starts, F.array_append(F.array_remove(starts, 0), F.size(turns)), message)
 
-    return F.aggregate(F.transform(turns, alone), F.array().cast(_MESSAGES), add)
+    return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), F.lit([0]), add, messages)
 
 
 def _own_messages(merged: Column) -> Column:

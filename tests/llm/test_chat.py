@@ -137,3 +137,12 @@ def test_streamed_digests_add_no_shuffle_and_refuse_a_headless_conversation(spar
     assert records(digest_parts(format_conversations(turns(spark, [])))) == []
     with pytest.raises(Exception, match="lacks its first part"):
         digest_parts(parts.where("part > 0")).collect()
+
+
+def test_trained_texts_keep_their_byte_order_marks(spark):
+    texts = ["\ufeff\ufeffa", "", "\ufffe\x00😀\ufeff"]
+    parts = format_conversations(
+        turns(spark, [(1, turn, "assistant", text) for turn, text in enumerate(texts)]),
+        spread=False,
+    )
+    assert parts.select(loss_texts(F.col("formatted"), F.col("loss_spans"))).first()[0] == texts
