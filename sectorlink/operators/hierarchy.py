@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sectorlink.functions.codes import ancestor, at_level, prefix_lengths
 from sectorlink.functions.text import trim_whitespace
-from sectorlink.operators.joins import equi_join, lookup
+from sectorlink.operators.joins import equi_join, lookup, shuffled
 
 
 def tag_code_level(df: DataFrame, code: str, levels: Mapping[str, int]) -> DataFrame:
@@ -53,7 +53,7 @@ def prefix_join(
     """
     keys = {**{name: name for name in scope}, "_sought": code}
     prefixes = explode_prefixes(records, code, "_sought")
-    offers = entries.withColumn("prefix", F.col(code))
+    offers = shuffled(entries.withColumn("prefix", F.col(code)))
     if not keep_all:
         return equi_join(prefixes, offers, keys, nulls_match=False).drop("_sought")
     is_whole = F.isnull("_sought") | F.equal_null("_sought", code)

@@ -12,7 +12,7 @@ from sectorlink.functions.codes import ancestor, digits_only, split_code_list
 from sectorlink.functions.logic import case_when, in_set
 from sectorlink.operators.groups import with_group_totals
 from sectorlink.operators.hierarchy import explode_prefixes, inherit_nearest
-from sectorlink.operators.joins import equi_join, left_join
+from sectorlink.operators.joins import equi_join, left_join, shuffled
 from sectorlink.plans.crosswalk import mission_codes
 from sectorlink.plans.register import UNIT_YEAR, classify_records, label_records
 from sectorlink.plans.rule_data import (
@@ -75,7 +75,7 @@ def by_international_code(register: DataFrame, bridge: DataFrame) -> DataFrame:
     mapped = inherit_nearest(totals, partners, "cnae", EDITION, {"n_isic": "isic_from"})
     parts = F.coalesce("n_isic", F.lit(1))
     return (
-        left_join(mapped, edges, {"edition_id": "edition_id", "isic_from": "cnae"})
+        left_join(mapped, shuffled(edges), {"edition_id": "edition_id", "isic_from": "cnae"})
         .groupBy("ref_year", "isic")
         .agg(
             F.sum(F.col("n_establishments") / parts).alias("establishments"),
