@@ -18,7 +18,7 @@ from sectorlink.functions.text import words
 from sectorlink.learning.classifier import is_held_out, save_model
 from sectorlink.operators.columns import stack
 from sectorlink.operators.groups import top_per_key, with_group_totals
-from sectorlink.operators.joins import equi_join, left_join
+from sectorlink.operators.joins import equi_join, left_join, shuffled
 from sectorlink.operators.similarity import best_matches
 from sectorlink.plans.rule_data import CLASS_WIDTH, DIVISION_WIDTH, GROUP_WIDTH
 from sectorlink.plans.sheets import CODE, EDGE, EDITION, listed_codes
@@ -59,7 +59,7 @@ def propose_links(
     half = if_else(is_held_out(F.lit("scoring"), "cnae", percent=50), "scoring", "fitting")
     role = F.when(F.isnull("covered"), "missing").when(hidden, half)
     codes = listed_codes(taxonomy).where(F.length("cnae").isin(_LINKED_WIDTHS))
-    covered = links.select(*CODE, F.lit(True).alias("covered")).distinct()
+    covered = shuffled(links.select(*CODE, F.lit(True).alias("covered")).distinct())
     sought = materialize(
         left_join(codes, covered).select(*codes.columns, role.alias("role")).dropna(subset="role")
     )
@@ -69,13 +69,13 @@ def propose_links(
     for_real = gather_clues(sought.where(is_missing), well_formed, titles, limit)
     for_trial = gather_clues(sought.where(~is_missing), well_formed.where(~hidden), titles, limit)
     clues = stack(materialize_together(for_real, for_trial))
-    candidates = left_join(clues, truth).fillna(0.0, "label")
+    candidates = left_join(clues, shuffled(truth)).fillna(0.0, "label")
 
     order = [F.desc("probability"), "isic"]
     scored = _score(materialize(candidates), f"{folder}/model")
     ranked = top_per_key(scored, CODE, order, limit, "proposal_rank")
     accuracy = (
-        left_join(sought.where("role = 'scoring'"), ranked.where("proposal_rank = 1"))
+        left_join(sought.where("role = 'scoring'"), shuffled(ranked.where("proposal_rank = 1")))
         .fillna(0.0, "label")
         .groupBy(hidden_everywhere.alias("hidden_everywhere"))
         .agg(F.count("*").alias("n_held_out"), F.avg("label").alias("accuracy"))
@@ -114,9 +114,11 @@ def gather_clues(sought: DataFrame, known: DataFrame, titles: DataFrame, limit:
     """
     sought = sought.withColumn("digits", F.substring("cnae", 1, CLASS_WIDTH - 1))
     alike = titles.select("isic", F.col("isic").alias("digits"), F.lit(1.0).alias("same_digits"))
+    by_code = _link_shares(known, "cnae", "same_code")
+    by_wording = _link_shares(known, "cnae_descr", "same_wording")
     offers = [
-        equi_join(sought, _link_shares(known, "cnae", "same_code"), ["cnae"]),
-        equi_join(sought, _link_shares(known, "cnae_descr", "same_wording"), ["cnae_descr"]),
+        equi_join(shuffled(sought), by_code, ["cnae"]),
+        equi_join(shuffled(sought), by_wording, ["cnae_descr"]),
         _similar_titles(sought, titles, limit),
         equi_join(sought, alike, ["digits"]),
         _under_linked_parents(sought, known, titles),
@@ -138,7 +140,7 @@ def _similar_titles(sought: DataFrame, titles: DataFrame, limit: int) -> DataFra
     sides = [side.toDF("level", "id", "words") for side in (wordings, titled)]
     matches = best_matches(*sides, ["level"], MIN_TITLE_SIMILARITY, limit)
     offered = matches.drop("match_rank").toDF("level", "cnae_descr", "isic", "title_similarity")
-    return equi_join(sought, offered, ["level", "cnae_descr"])
+    return equi_join(shuffled(sought), offered, ["level", "cnae_descr"])
 
 
 def _under_linked_parents(sought: DataFrame, known: DataFrame, titles: DataFrame) -> DataFrame:
@@ -148,5 +150,5 @@ def _under_linked_parents(sought: DataFrame, known: DataFrame, titles: DataFrame
     parent_links = known.select(*EDGE).toDF(*EDITION, "isic_parent", "parent")
     children = titles.select("isic", parent("isic").alias("isic_parent"))
     below = sought.withColumn("parent", parent("digits"))
-    linked = equi_join(below, parent_links, [*EDITION, "parent"])
+    linked = equi_join(below, shuffled(parent_links), [*EDITION, "parent"])
     return equi_join(linked, children, ["isic_parent"]).withColumn("parents_linked", F.lit(1.0))

@@ -41,6 +41,7 @@ def growing_broadcasts(configure, monkeypatch):
     "name",
     [
         "employment_by_isic",
+        "learn_bridge_links",
     ],
 )
 def test_no_table_of_codes_is_broadcast(spark, odd_dir, growing_broadcasts, name):
