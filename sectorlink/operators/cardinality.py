@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorlink.functions.logic import if_else
-from sectorlink.operators.joins import equi_join, left_join
+from sectorlink.operators.joins import equi_join, left_join, shuffled
 
 ONE_TO_ONE = "1:1"
 
@@ -24,7 +24,7 @@ def with_cardinality(
     counted = edges
     for name, end in (("n_targets", source), ("n_sources", target)):
         sizes = edges.groupBy(*scope, end).agg(F.count("*").alias(name))
-        counted = left_join(counted, sizes, [*scope, end])
+        counted = left_join(counted, shuffled(sizes), [*scope, end])
     sides = [if_else(F.col(name) > 1, "n", "1") for name in ("n_sources", "n_targets")]
     return counted.withColumn("cardinality", F.concat_ws(":", *sides))
 
@@ -41,6 +41,6 @@ def one_to_one_edges(
     others = [name for name in edges.columns if name not in (*scope, source)]
     alone = (F.count("*") == 1).alias("_alone")
     by_source = edges.groupBy(*scope, source).agg(alone, *(F.max(c).alias(c) for c in others))
-    by_target = edges.groupBy(*scope, target).agg(alone)
+    by_target = shuffled(edges.groupBy(*scope, target).agg(alone))
     both = equi_join(by_source.where("_alone"), by_target.where("_alone"), [*scope, target], "semi")
     return both.select(*edges.columns)

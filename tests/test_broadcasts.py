@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from sectorlink.jobs import all_jobs
+from sectorlink.streaming.monitors import count_edges_by_cardinality
+from tests.support import assert_same_rows, frame
 
 # A broadcast whose key has both a number and a text, and the step that feeds it.
 _BY_EDITION_AND_CODE = re.compile(r"BroadcastExchange (?=.*, bigint,)(?=.*, string,).*\n.*")
@@ -46,3 +48,11 @@ def growing_broadcasts(configure, monkeypatch):
 )
 def test_no_table_of_codes_is_broadcast(spark, odd_dir, growing_broadcasts, name):
     assert growing_broadcasts(all_jobs()[name](spark, odd_dir)) == []
+
+
+def test_edges_are_counted_without_broadcasting_their_partners(spark, growing_broadcasts):
+    schema = "edition_id bigint, isic string, cnae string, last_edit_id bigint"
+    edges = [(1, "10", "10", None), (1, "15", "15", 7), (1, "15", "16", None), (2, "15", "15", 8)]
+    counts = count_edges_by_cardinality(frame(spark, schema, edges))
+    assert growing_broadcasts(counts) == []
+    assert_same_rows(counts, [(1, "1:1", 1, 0), (1, "1:n", 2, 1), (2, "1:1", 1, 1)])
