@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorlink.operators.joins import left_join
+from sectorlink.operators.joins import left_join, shuffled
 from sectorlink.workspace import materialize
 
 # The cells are written out after this many steps, which keeps plans short and factors in range.
@@ -35,8 +35,8 @@ def fit_margins(
     """
 
     def apply(rows: DataFrame, factors: DataFrame) -> DataFrame:
-        scaled = left_join(rows, factors).withColumn(out, F.col(out) * F.col("_factor"))
-        return scaled.drop("_factor")
+        joined = left_join(rows, shuffled(factors))
+        return joined.withColumn(out, F.col(out) * F.col("_factor")).drop("_factor")
 
     cells = cells.withColumn(out, F.lit(1.0))
     for steps in batched([*margins] * sweeps, _STEPS_PER_PLAN):

@@ -14,7 +14,7 @@ from sectorlink.operators.cardinality import with_cardinality
 from sectorlink.operators.fitting import Margin, fit_margins
 from sectorlink.operators.groups import top_per_key
 from sectorlink.operators.hierarchy import prefix_join
-from sectorlink.operators.joins import equi_join, lookup
+from sectorlink.operators.joins import equi_join, lookup, shuffled
 from sectorlink.plans.employment import sum_register
 from sectorlink.plans.register import UNIT_YEAR, classify_records, label_records
 from sectorlink.plans.rule_data import CLASS_WIDTH, DIVISION_WIDTH, MAIN_ALIAS_RULES
@@ -212,7 +212,7 @@ def allocate_exports(
 ) -> DataFrame:
     """Fit class-level edges to payroll on the national side and to exports on the other."""
     exports = (
-        equi_join(sum_exports(lines, *PRODUCT), industries, PRODUCT, nulls_match=False)
+        equi_join(sum_exports(lines, *PRODUCT), shuffled(industries), PRODUCT, nulls_match=False)
         .groupBy(*ISIC_CODE)
         .agg(F.sum("value_cents").alias("exports"))
         .where("exports > 0")
@@ -223,7 +223,7 @@ def allocate_exports(
         .select(*CODE, "payroll_cents")
     )
     edges = distinct_edges(bridge).select(*EDGE)
-    cells = equi_join(equi_join(edges, payroll, CODE), exports, ISIC_CODE)
+    cells = equi_join(equi_join(edges, shuffled(payroll), CODE), shuffled(exports), ISIC_CODE)
     margins = Margin("cnae", "payroll_cents"), Margin("isic", "exports")
     fitted = fit_margins(cells, EDITION, margins, sweeps, "export_cents")
     return fitted.select(*EDGE, "export_cents")
