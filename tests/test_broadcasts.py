@@ -45,6 +45,7 @@ def growing_broadcasts(configure, monkeypatch):
         "employment_by_isic",
         "learn_bridge_links",
         "balance_bridge_flows",
+        "intensity_edges",
     ],
 )
 def test_no_table_of_codes_is_broadcast(spark, odd_dir, growing_broadcasts, name):
