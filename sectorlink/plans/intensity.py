@@ -9,7 +9,7 @@ from sectorlink.functions.aggregates import sole_value
 from sectorlink.functions.logic import case_when
 from sectorlink.operators.cardinality import flag_unambiguous, one_to_one_edges, with_cardinality
 from sectorlink.operators.hierarchy import inherit_nearest
-from sectorlink.operators.joins import left_join, left_join_to_many, lookup
+from sectorlink.operators.joins import left_join, left_join_to_many, lookup, shuffled
 from sectorlink.operators.ordering import number_rows
 from sectorlink.operators.rules import (
     Lookup,
@@ -91,8 +91,8 @@ def _fallback(
     groups: DataFrame, by_group: DataFrame, by_division: DataFrame, exceptions: Sequence[Rule]
 ) -> DataFrame:
     steps = (
-        Lookup(by_group, {"edition_id": "edition_id", GROUP: "cnae"}, "ocde_class"),
-        Lookup(by_division, {"edition_id": "edition_id", DIVISION: "cnae"}, "ocde_class"),
+        Lookup(shuffled(by_group), {"edition_id": "edition_id", GROUP: "cnae"}, "ocde_class"),
+        Lookup(shuffled(by_division), {"edition_id": "edition_id", DIVISION: "cnae"}, "ocde_class"),
         exceptions,
     )
     return classify_with_fallback(groups, dict(zip(DECIDERS, steps, strict=True)), "ocde_class")
@@ -125,7 +125,8 @@ def classify_by_edges(
     evidence = _fallback(groups, edges, typical, exceptions)
     if not aliases:
         return evidence
-    return left_join(evidence, label_by_rules(groups, aliases).select(*EDITION_GROUP, *aliases))
+    names = label_by_rules(groups, aliases).select(*EDITION_GROUP, *aliases)
+    return left_join(evidence, shuffled(names))
 
 
 def classify_groups_strictly(
