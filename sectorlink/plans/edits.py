@@ -15,7 +15,7 @@ from sectorlink.operators.columns import stack
 from sectorlink.operators.groups import latest_per_key
 from sectorlink.operators.hierarchy import expand_code_ancestors
 from sectorlink.operators.history import version_history
-from sectorlink.operators.joins import equi_join, left_join
+from sectorlink.operators.joins import equi_join, left_join, shuffled
 from sectorlink.plans.intensity import EDITION_GROUP
 from sectorlink.plans.release import EVIDENCE, SheetSource, build_evidence
 from sectorlink.plans.rule_data import GROUP, INTERNATIONAL_LEVELS
@@ -125,7 +125,7 @@ def edges_at(history: DataFrame, instant: Column) -> DataFrame:
 
 def apply_to_rows(bridge: DataFrame, decided: DataFrame) -> DataFrame:
     """Replace all bridge rows of each decided edge by one row for a put, and by none otherwise."""
-    untouched = equi_join(bridge, decided.select(*EDITED_EDGE), EDITED_EDGE, "anti")
+    untouched = equi_join(bridge, shuffled(decided.select(*EDITED_EDGE)), EDITED_EDGE, "anti")
     return stack([untouched, decided.where("present").drop("present", *EDIT_ORDER)])
 
 
@@ -137,7 +137,7 @@ def bridge_as_of(bridge: DataFrame, edits: DataFrame, instant: datetime) -> Data
     made = valid_edits(edits.where(F.col("edited_at") <= instant))
     decided = latest_per_key(made, EDITED_EDGE, EDIT_ORDER)
     titles = bridge.groupBy(*ISIC_CODE).agg(F.min_by("isic_descr", "row_no").alias("isic_descr"))
-    described = left_join(decided, titles, ISIC_CODE)
+    described = left_join(decided, shuffled(titles), ISIC_CODE)
     return apply_to_rows(bridge, expand_code_ancestors(described, "isic", INTERNATIONAL_LEVELS))
 
 

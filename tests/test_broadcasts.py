@@ -45,6 +45,7 @@ def growing_broadcasts(configure, monkeypatch):
         "employment_by_isic",
         "learn_bridge_links",
         "balance_bridge_flows",
+        "crosswalk_as_of",
         "intensity_edges",
         "intensity_by_group",
     ],
