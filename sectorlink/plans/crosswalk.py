@@ -15,7 +15,7 @@ from sectorlink.operators.cardinality import with_cardinality
 from sectorlink.operators.columns import columns_with_prefix, stack
 from sectorlink.operators.groups import with_group_totals
 from sectorlink.operators.hierarchy import expand_code_ancestors, inherit_nearest, prefix_join
-from sectorlink.operators.joins import assemble_crosswalk, equi_join, left_join, lookup
+from sectorlink.operators.joins import assemble_crosswalk, equi_join, left_join, lookup, shuffled
 from sectorlink.plans.rule_data import DIVISION_WIDTH, GROUP, LISTED_LEVELS, SUBCLASS_WIDTH
 from sectorlink.plans.sheets import (
     CODE,
@@ -145,7 +145,7 @@ def reverse_links(taxonomy: DataFrame, mappings: Mappings) -> DataFrame:
 
     return (
         _value_lists(mappings)
-        .join(listed_codes(taxonomy), CODE)
+        .join(shuffled(listed_codes(taxonomy)), CODE)
         .withColumn("isic", F.explode(INTERNATIONAL.values))
         .groupBy(*ISIC_CODE)
         .agg(

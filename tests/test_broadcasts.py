@@ -48,6 +48,7 @@ def growing_broadcasts(configure, monkeypatch):
         "crosswalk_as_of",
         "intensity_edges",
         "intensity_by_group",
+        "reverse_crosswalk",
     ],
 )
 def test_no_table_of_codes_is_broadcast(spark, odd_dir, growing_broadcasts, name):
