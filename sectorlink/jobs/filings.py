@@ -8,7 +8,7 @@ from sectorlink.functions.logic import in_set
 from sectorlink.functions.text import clean_cell, sentence_case, slugify, strip_accents
 from sectorlink.jobs.dataset import Dataset, output_folder, publish
 from sectorlink.operators import hierarchy
-from sectorlink.operators.joins import left_join
+from sectorlink.operators.joins import left_join, shuffled
 from sectorlink.operators.rules import RuleLists
 from sectorlink.plans import register
 from sectorlink.plans.crosswalk import harmonize
@@ -56,7 +56,7 @@ def recode_to_latest_edition(
     """Publish the register in each publisher's latest numbering, for unbroken time series."""
     data = Dataset(spark, data_dir)
     latest = latest_codes(data.filed_codes, data.sheet("long"), data.table("editions"))
-    recoded = left_join(data.register.select(*UNIT_YEAR, *CODE), latest, CODE)
+    recoded = left_join(data.register.select(*UNIT_YEAR, *CODE), shuffled(latest), CODE)
     return publish(recoded, output_dir, "recoded_register")
 
 

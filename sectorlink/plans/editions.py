@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorlink.functions.aggregates import sole_value
@@ -10,7 +10,7 @@ from sectorlink.functions.logic import case_when
 from sectorlink.operators.columns import stack
 from sectorlink.operators.graphs import find_roots
 from sectorlink.operators.hierarchy import inherit_nearest
-from sectorlink.operators.joins import equi_join, left_join, salted_join
+from sectorlink.operators.joins import equi_join, left_join, salted_join, shuffled
 from sectorlink.plans.sheets import CODE, EDITION, listed_codes
 from sectorlink.workspace import materialize
 
@@ -97,30 +97,52 @@ def next_codes(codes: DataFrame, listed: DataFrame, steps: DataFrame) -> DataFra
     leaving = equi_join(codes, steps, EDITION)
     offered = listed.select(F.col("edition_id").alias("successor_id"), "cnae", "cnae_descr")
     upcoming = equi_join(offered, steps, ["successor_id"])
-    added = equi_join(upcoming, listed.select(*CODE), CODE, "anti")
+    added = equi_join(upcoming, shuffled(listed.select(*CODE)), CODE, "anti")
     wording = [*EDITION, "cnae_descr", F.length("cnae").alias("width")]
     renumbered = added.dropna().groupBy(*wording).agg(sole_value("cnae").alias("new_number"))
     known = offered.withColumn("is_listed", F.lit(True))
     nearest = inherit_nearest(leaving, known, "cnae", ["successor_id"], {"is_listed": "prefix"})
-    described = left_join(nearest, listed, CODE).withColumn("width", F.length("cnae"))
+    described = left_join(nearest, shuffled(listed), CODE).withColumn("width", F.length("cnae"))
     kept = F.when(F.col("prefix") == F.col("cnae"), F.col("cnae"))
     next_cnae = F.coalesce(kept, "new_number", "prefix").alias("next_cnae")
-    return left_join(described, renumbered).select(*CODE, "successor_id", next_cnae)
+    return left_join(described, shuffled(renumbered)).select(*CODE, "successor_id", next_cnae)
+
+
+def _recodings(codes: DataFrame, listed: DataFrame, steps: DataFrame) -> DataFrame:
+    """Give each given or listed code that its successor lacks the ``next`` edition and code."""
+    leaving = equi_join(stack([codes, listed.select(*CODE)]).dropna(), steps, EDITION)
+    in_successor = {"successor_id": "edition_id", "cnae": "cnae"}
+    dropped = equi_join(leaving, shuffled(listed.select(*CODE)), in_successor, "anti")
+    moves = next_codes(dropped.select(*CODE).distinct(), listed, steps)
+    onward = F.struct(F.col("successor_id").alias("edition_id"), F.col("next_cnae").alias("cnae"))
+    return moves.select(*CODE, onward.alias("next"))
 
 
 def latest_codes(codes: DataFrame, taxonomy: DataFrame, editions: DataFrame) -> DataFrame:
     """Carry ``codes`` in ``n_steps`` to their ``latest_edition_id`` and ``latest_cnae``.
 
-    After one step a code is listed or null. So these and the given codes are all the stations that
-    any walk can pass, and the walks are followed together, in logarithmically many passes.
+    An edition has one predecessor and one successor at most, so editions form chains, which are
+    followed once for all their codes. A code stays as it is until a successor lacks it. So its walk
+    jumps from one such recoding to the next, in logarithmically many passes for all walks together.
     """
     steps = materialize(successors(editions))
     revised = stack([steps.select(*EDITION), steps.select("successor_id").toDF(*EDITION)])
+    chains = find_roots(left_join(revised.distinct(), steps), "edition_id", "successor_id")
+    chains = materialize(chains.withColumnRenamed("root", "latest_edition_id"))
     listed = materialize(listed_codes(equi_join(taxonomy, revised, EDITION, "semi")))
-    stations = materialize(stack([codes.select(*CODE), listed.select(*CODE), revised]).distinct())
-    onward = F.struct(F.col("successor_id").alias("edition_id"), F.col("next_cnae").alias("cnae"))
-    walks = left_join(stations, next_codes(stations, listed, steps), CODE).select(
-        F.struct(*CODE).alias("code"), F.when(F.isnotnull("successor_id"), onward).alias("next")
-    )
-    ends = find_roots(materialize(walks), "code", "next").select("code.*", "root.*", "n_steps")
-    return ends.toDF(*CODE, "latest_edition_id", "latest_cnae", "n_steps")
+    given = materialize(codes.select(*CODE).distinct())
+    recodings = materialize(_recodings(given, listed, steps))
+
+    def in_chain(rows: DataFrame) -> DataFrame:
+        placed = left_join(rows, chains, EDITION).fillna(0, "n_steps")
+        return placed.withColumn("latest_edition_id", F.coalesce("latest_edition_id", "edition_id"))
+
+    stops = stack([given, recodings, recodings.select("next.*")])
+    stations = in_chain(stops.groupBy(*CODE).agg(F.max("next").alias("next")))
+    # The window holds one row per edition of a chain at most.
+    from_latest = Window.partitionBy("latest_edition_id", "cnae").orderBy("n_steps")
+    nearest = F.last("next", ignorenulls=True).over(from_latest)
+    walks = materialize(stations.select(F.struct(*CODE).alias("code"), nearest.alias("next")))
+    latest_cnae = F.col("root.cnae").alias("latest_cnae")
+    ends = in_chain(find_roots(walks, "code", "next").select("code.*", latest_cnae))
+    return ends.select(*CODE, "latest_edition_id", "latest_cnae", "n_steps")

@@ -46,6 +46,7 @@ def growing_broadcasts(configure, monkeypatch):
         "learn_bridge_links",
         "balance_bridge_flows",
         "crosswalk_as_of",
+        "recode_to_latest_edition",
         "intensity_edges",
         "intensity_by_group",
         "reverse_crosswalk",
