@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorlink.filesystem import SharedPath
+from sectorlink.functions.aggregates import total
 from sectorlink.functions.logic import any_of
 from sectorlink.operators.columns import stack
 from sectorlink.operators.joins import equi_join, keep_matching, left_join
@@ -18,8 +19,8 @@ from sectorlink.plans.release import LONG, OUTPUTS, WIDE, build_outputs
 from sectorlink.plans.republication import PublishedEditions
 from sectorlink.plans.sheets import CLEANERS, EDITION, SHEET_ROW
 from sectorlink.plans.uploads import ARRIVAL_ORDER, OK, Delivery, named_data_rows, read_named_files
-from sectorlink.sources.files import column_number, under_header, with_header
-from sectorlink.sources.store import KeyedTable, StoredTable
+from sectorlink.sources.files import column_number, under_header
+from sectorlink.sources.store import ROW_SPAN, KeyedTable, StoredTable
 from sectorlink.sources.workbooks import (
     as_sheets,
     is_published,
@@ -159,7 +160,7 @@ def refresh_workbooks(
     left undone is found by the next. A folder without a complete set of workbooks gets them all.
     """
     spark = published.table.spark
-    ledger = KeyedTable(spark, f"{folder}/written_editions", EDITION)
+    ledger = KeyedTable(spark, f"{folder}/written_editions", EDITION, ROW_SPAN)
     amends = ledger.exists() and is_published(spark, f"{folder}/workbooks")
     versions = published.versions(republished_only=amends)
     if amends:
@@ -177,19 +178,29 @@ def count_written_rows(
 ) -> DataFrame:
     """Count the non-blank rows of each edition's outputs, and those with a class, as written.
 
-    Given some ``editions``, only their workbooks are decoded.
+    Given some ``editions``, only their workbooks are decoded. The filled cells of every column are
+    counted as they are read, so no row has to be shuffled to meet its header.
     """
     name = F.regexp_extract("file", r"/(\w+)", 1)
     files = _read_outputs(spark, folder, OUTPUTS).withColumn("output_name", name)
     if editions is not None:
         files = keep_matching(editions)(files)
-    header, is_data = F.col("header"), F.col("previous_row_no") > 0
-    rating = F.try_element_at("cells", column_number(header, F.map_values(header), "ocde_class"))
-    is_classified = is_data & rating.isNotNull() & (F.col("output_name") != WIDE)
+    cells, is_data = F.col("cells"), F.col("previous_row_no") > 0
+    may_name_class = ~is_data & (F.col("output_name") != WIDE)
+    class_no = F.when(may_name_class, column_number(cells, F.map_values(cells), "ocde_class"))
+    col_no, n_filled = F.col("col_no"), F.col("n_filled")
     return (
-        with_header(workbook_rows(files), "file")
+        workbook_rows(files)
+        .withColumn("class_no", class_no)
+        # Column 0 stands for the row itself.
+        .withColumn("col_no", F.explode_outer(F.array_prepend(F.map_keys(cells), 0)))
+        .groupBy(*EDITION, "output_name", "file", "col_no")
+        .agg(F.count_if(is_data).alias("n_filled"), F.max("class_no").alias("class_no"))
         .groupBy(*EDITION, "output_name")
-        .agg(F.count_if(is_data).alias("n_rows"), F.count_if(is_classified).alias("n_classified"))
+        .agg(
+            total(F.when(col_no == 0, n_filled)).alias("n_rows"),
+            total(F.when(col_no == F.col("class_no"), n_filled)).alias("n_classified"),
+        )
     )
 
 
