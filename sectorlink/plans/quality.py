@@ -12,7 +12,7 @@ from sectorlink.functions.text import words
 from sectorlink.operators.columns import stack
 from sectorlink.operators.graphs import connected_blocks
 from sectorlink.operators.hierarchy import inherit_nearest
-from sectorlink.operators.joins import equi_join, left_join
+from sectorlink.operators.joins import equi_join, left_join, shuffled
 from sectorlink.operators.similarity import best_matches
 from sectorlink.plans.employment import sum_register
 from sectorlink.plans.intensity import DECIDERS, EDITION_GROUP
@@ -158,4 +158,5 @@ def find_rule_conflicts(evidence: DataFrame, register: DataFrame) -> DataFrame:
     at_stake = sum_register(register, *EDITION, ancestor("cnae", GROUP_WIDTH).alias(GROUP)).select(
         *EDITION_GROUP, F.col("n_establishments").alias("n_filings"), "employees"
     )
-    return conflicts.join(at_stake, EDITION_GROUP, "left").fillna(0, ["n_filings", "employees"])
+    weighed = conflicts.join(shuffled(at_stake), EDITION_GROUP, "left")
+    return weighed.fillna(0, ["n_filings", "employees"])

@@ -48,6 +48,7 @@ def growing_broadcasts(configure, monkeypatch):
         "crosswalk_as_of",
         "recode_to_latest_edition",
         "intensity_edges",
+        "rule_conflicts",
         "intensity_by_group",
         "reverse_crosswalk",
     ],
