@@ -49,6 +49,7 @@ def growing_broadcasts(configure, monkeypatch):
         "recode_to_latest_edition",
         "intensity_edges",
         "rule_conflicts",
+        "approx_wage_quantiles",
         "intensity_by_group",
         "reverse_crosswalk",
     ],
