@@ -50,6 +50,7 @@ def growing_broadcasts(configure, monkeypatch):
         "intensity_edges",
         "rule_conflicts",
         "approx_wage_quantiles",
+        "classify_filings",
         "intensity_by_group",
         "reverse_crosswalk",
     ],
