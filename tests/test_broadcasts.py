@@ -51,6 +51,7 @@ def growing_broadcasts(configure, monkeypatch):
         "rule_conflicts",
         "approx_wage_quantiles",
         "classify_filings",
+        "crosswalk_wide_classified",
         "intensity_by_group",
         "reverse_crosswalk",
     ],
