@@ -52,6 +52,7 @@ def growing_broadcasts(configure, monkeypatch):
         "approx_wage_quantiles",
         "classify_filings",
         "crosswalk_wide_classified",
+        "employment_by_intensity",
         "intensity_by_group",
         "reverse_crosswalk",
     ],
