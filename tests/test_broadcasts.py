@@ -53,6 +53,7 @@ def growing_broadcasts(configure, monkeypatch):
         "classify_filings",
         "crosswalk_wide_classified",
         "employment_by_intensity",
+        "intensity_transitions",
         "intensity_by_group",
         "reverse_crosswalk",
     ],
