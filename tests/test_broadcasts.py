@@ -54,6 +54,7 @@ def growing_broadcasts(configure, monkeypatch):
         "crosswalk_wide_classified",
         "employment_by_intensity",
         "intensity_transitions",
+        "product_vs_exporter_intensity",
         "intensity_by_group",
         "reverse_crosswalk",
     ],
