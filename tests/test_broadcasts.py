@@ -55,6 +55,7 @@ def growing_broadcasts(configure, monkeypatch):
         "employment_by_intensity",
         "intensity_transitions",
         "product_vs_exporter_intensity",
+        "publish_protected_employment",
         "intensity_by_group",
         "reverse_crosswalk",
     ],
