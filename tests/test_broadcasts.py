@@ -56,6 +56,7 @@ def growing_broadcasts(configure, monkeypatch):
         "intensity_transitions",
         "product_vs_exporter_intensity",
         "publish_protected_employment",
+        "sink_workbooks",
         "intensity_by_group",
         "reverse_crosswalk",
     ],
