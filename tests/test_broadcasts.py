@@ -57,6 +57,7 @@ def growing_broadcasts(configure, monkeypatch):
         "product_vs_exporter_intensity",
         "publish_protected_employment",
         "sink_workbooks",
+        "intensity_by_group_strict",
         "intensity_by_group",
         "reverse_crosswalk",
     ],
