@@ -84,7 +84,8 @@ def successors(editions: DataFrame) -> DataFrame:
         "publisher",
     )
     keys = {"edition_id": "predecessor_id", "publisher": "publisher"}
-    later = equi_join(editions, revisions, keys, condition=F.expr("revised_on > released_on"))
+    is_later = F.expr("revised_on > released_on")
+    later = equi_join(editions, shuffled(revisions), keys, condition=is_later)
     return later.groupBy(*EDITION).agg(F.max("successor_id").alias("successor_id"))
 
 
