@@ -199,12 +199,15 @@ def product_industries(products: DataFrame) -> DataFrame:
 def classify_products(industries: DataFrame, classes: DataFrame) -> DataFrame:
     """Give each product the class of the nearest rated ancestor of its international class.
 
-    A code rated with several classes gives none, and a shorter code is then not tried.
+    A code rated with several classes gives none, and a shorter code is then not tried. Each
+    international class is rated once, so the products are never multiplied by their prefixes.
     """
     ratings = (
         classes.dropna(subset=["isic", "ocde_class"])
         .groupBy(*ISIC_CODE)
         .agg(F.struct(sole_value("ocde_class").alias("ocde_class")).alias("rating"))
     )
-    rated = inherit_nearest(industries, ratings, "isic", EDITION, {"rating": "rated_isic"})
-    return rated.select(*industries.columns, "rated_isic", "rating.ocde_class")
+    codes = industries.select(*ISIC_CODE).distinct()
+    nearest = inherit_nearest(codes, ratings, "isic", EDITION, {"rating": "rated_isic"})
+    rated = nearest.select(*ISIC_CODE, "rated_isic", "rating.ocde_class")
+    return lookup(industries, shuffled(rated), ISIC_CODE)

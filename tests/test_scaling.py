@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sectorlink import workspace
 from sectorlink.jobs import all_jobs
+from sectorlink.operators import hierarchy
 from sectorlink.operators.groups import add_group_counts, join_totals, with_group_totals
 from sectorlink.operators.joins import (
     PUSHED_VALUES,
@@ -19,6 +20,7 @@ from sectorlink.operators.joins import (
     salted_join,
 )
 from sectorlink.plans.employment import mission_probes
+from sectorlink.plans.intensity import classify_products
 from tests.support import assert_same_rows, frame, run_sql
 
 NO_BROADCAST = {
@@ -154,6 +156,32 @@ def test_missions_are_probed_once_per_distinct_code_and_length(spark):
     assert_same_rows(mission_probes(codes, entries).select("prefix"), [("101",), ("10112",)])
 
 
+def test_ratings_are_probed_once_per_class_however_many_products_share_it(spark, monkeypatch):
+    probes, explode = [], hierarchy.explode_prefixes
+
+    def record(*args):
+        probes.append(explode(*args))
+        return probes[-1]
+
+    monkeypatch.setattr(hierarchy, "explode_prefixes", record)
+    ratings = [(1, "30", "Média"), (1, "303", "Alta"), (1, "301", "Alta"), (1, "301", "Média")]
+    expected = {
+        (1, "3030"): ("303", "Alta"),
+        (1, "3020"): ("30", "Média"),
+        (1, "3011"): ("301", None),
+        (1, None): (None, None),
+        (2, "3030"): (None, None),
+    }
+    products = [(*code, f"{number:08}") for number, code in enumerate([*expected] * 40)]
+    classified = classify_products(
+        frame(spark, "edition_id bigint, isic string, ncm string", products),
+        frame(spark, "edition_id bigint, isic string, ocde_class string", ratings),
+    )
+    assert_same_rows(classified, [(*row, *expected[row[:2]]) for row in products])
+    # Four prefixes of each of the four classes, and one row for the missing class.
+    assert [table.count() for table in probes] == [17]
+
+
 @pytest.mark.parametrize("name", ["crosswalk_long", "classify_filings", "load_trade_lines"])
 def test_generated_code_gives_the_same_results(name, spark, odd_dir, configure):
     configure({"spark.sql.codegen.wholeStage": True, "spark.sql.codegen.factoryMode": "FALLBACK"})
