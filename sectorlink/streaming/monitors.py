Keep the table of stream_delivery_status in few files

Symptom: stream_delivery_status took 1581 CPU seconds per input GB, more than half of them to write and read back a table of one row per edition.
Evidence: Buckets of eight editions put nearly every status row in a file of its own; reading 2,867 stored rows took 1,129 scan tasks and 1,833 listing tasks.
Fix: Bucket the status table like the other tables with one row per key, so a task writes one file per batch. Tables that are already stored keep their layout.
Effect: at 1 GB of input CPU 1456 -> 1131 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.51 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4553 -> 1962 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.01 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1978 -> 885 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.51 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -118,7 +118,7 @@ def update_bridge_counts(
 
 def update_delivery_status(spark: SparkSession, inbox: Inbox, folder: str) -> DataFrame:
     """Keep each edition's delivery status as input files arrive and are validated."""
-    table = KeyedTable(spark, f"{folder}/status", EDITION)
+    table = KeyedTable(spark, f"{folder}/status", EDITION, ROW_SPAN)
 
     def upsert(changed: DataFrame, _: int) -> None:
         table.upsert(changed)

@@ -13,7 +13,7 @@ from sectorlink.plans.workbook_release import delivery_status
 from sectorlink.sources.store import KeyedTable
 from sectorlink.streaming import monitors
 from sectorlink.streaming.arrivals import Inbox, catch_up
-from tests.support import arrow_table, assert_same_rows, rows, run_sql
+from tests.support import arrow_table, assert_same_rows, at, rows, run_sql, workbook
 from tests.test_reruns import line
 
 
@@ -68,6 +68,29 @@ def test_no_file_is_counted_twice(spark, odd_dir, run_with_a_crash):
     assert_same_rows(run_with_a_crash(monitors.update_delivery_status, "uploads"), at_once)
 
 
+def test_each_task_stores_the_statuses_of_its_editions_in_one_file(spark, tmp_path):
+    # The files are made up for the test: sound, damaged, empty, missing and delivered twice.
+    sound, received = workbook([["isic", "ocde_class"]]), at("2020-01-01")
+    uploads = [(number, number, "classes", "c.xlsx", received, sound) for number in range(100)]
+    uploads += [
+        uploads[0],
+        (100, 100, "classes", "c.xlsx", received, sound[:-30]),
+        (101, 100, "long", "l.xlsx", received, b""),
+        (102, None, "wide", "w.xlsx", None, None),
+    ]
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("uploads", uploads), tmp_path / "inbox" / "all.parquet")
+    inbox = Inbox(tmp_path / "inbox", "uploads")
+    status = monitors.update_delivery_status(spark, inbox, tmp_path / "output")
+
+    others = ["accounts", "bridge", "long", "wide"]
+    every_kind = sorted([*others, "classes"])
+    expected = [(number, 1, 0, others, None) for number in range(100)]
+    expected += [(100, 2, 2, every_kind, None), (None, 1, 1, every_kind, None)]
+    assert_same_rows(status, expected)
+    assert len(status.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_folder_is_read_in_place_and_copies_count_once(spark, tmp_path, monkeypatch):
     table, output = tmp_path / "trade_lines.parquet", tmp_path / "output"
     table.mkdir()
