Shuffle codes instead of prefixes in crosswalk_inherited

Symptom: crosswalk_inherited wrote and read 413 MB of shuffle for 9 MB of input.
Evidence: 1.3 million codes were unfolded into 7.2 million prefixes before the join's shuffle (127 MB), and the matches were shuffled again to regroup them by code (150 MB).
Fix: Partition the distinct codes and their mappings by edition and first digit, which a code shares with its ancestors, then unfold, join and regroup in place. The number of partitions follows the row count, and a branch too large for one task keeps the former plan. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1175 -> 1065 s, shuffle 4.61 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.28 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 445 -> 138 MB; at 6 GB of input CPU 4538 -> 4151 s, shuffle 29.45 -> 9.85 GB, spill 0.30 -> 0.15 GB, read 0.96 -> 1.73 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 541 -> 541 MB; with hot keys, at 1 GB of input CPU 1196 -> 1089 s, shuffle 4.63 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.29 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 445 -> 138 MB.

@@ -9,9 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorlink.functions.aggregates import total
 from sectorlink.functions.codes import ancestor, at_level, prefix_lengths
 from sectorlink.functions.text import trim_whitespace
-from sectorlink.operators.joins import equi_join, lookup, shuffled
+from sectorlink.operators.columns import stack
+from sectorlink.operators.joins import TASK_ROWS, equi_join, lookup, shuffled
+from sectorlink.workspace import materialize_together
 
 
 def tag_code_level(df: DataFrame, code: str, levels: Mapping[str, int]) -> DataFrame:
@@ -66,14 +69,27 @@ def inherit_nearest(
     code: str,
     scope: Sequence[str],
     origins: Mapping[str, str],
+    by_branch: bool = False,
 ) -> DataFrame:
     """Give each record the values of its nearest ancestor that has them, itself included.
 
     ``records`` has no repeated rows, and ``entries`` has one row per scope and code. Each key of
     ``origins`` is a column of ``entries``, inherited on its own from the longest prefix where it is
     not null; the value names a new column for that prefix. Both are null without such an ancestor.
+
+    A code shares its scope and first character, its *branch*, with all its ancestors. With
+    ``by_branch`` both tables are stored, counted and shuffled by branch, so that the far more
+    numerous prefixes and matches need no shuffle. If one branch alone is too large for a task, they
+    are shuffled after all, which spreads it.
     """
+    keys = columns = records.columns
     offers = entries.select(*scope, code, *origins)
+    if by_branch:
+        records, offers = materialize_together(records, offers)
+        branch = F.concat_ws(" ", *scope, F.substring(code, 1, 1))
+        if n_parts := _partitions_needed([records, offers], branch):
+            records, offers = (_partition(table, branch, n_parts) for table in (records, offers))
+            scope, keys = [*scope, "_part"], [*columns, _part_key()]
     matches = prefix_join(records, offers, code, scope, keep_all=True)
     # Among the prefixes of one code, the greatest is the longest.
     nearest = [
@@ -82,8 +98,31 @@ def inherit_nearest(
     ]
     names = [name for value, origin in origins.items() for name in (origin, value)]
     return (
-        matches.groupBy(*records.columns)
+        matches.groupBy(*keys)
         .agg(*nearest)
-        .select(*records.columns, *(f"{value}.*" for value in origins))
-        .toDF(*records.columns, *names)
+        .select(*columns, *(f"{value}.*" for value in origins))
+        .toDF(*columns, *names)
     )
+
+
+def _partitions_needed(tables: Sequence[DataFrame], branch: Column) -> int | None:
+    """Count one partition per ``TASK_ROWS`` rows, or give ``None`` if a single branch has more."""
+    sizes = stack(table.select(branch.alias("key")) for table in tables).groupBy("key").count()
+    n_rows, n_large = sizes.select(total("count"), F.count_if(F.col("count") > TASK_ROWS)).first()
+    n_cores = sizes.sparkSession.sparkContext.defaultParallelism
+    return None if n_large else max(n_rows // TASK_ROWS + 1, n_cores)
+
+
+def _partition(table: DataFrame, branch: Column, n_parts: int) -> DataFrame:
+    """Deal whole branches over partitions, with the number of each in ``_part``.
+
+    Rows stay there through a join or grouping that has the number among its keys. After a plain
+    ``repartition`` by only some of its keys, a join would shuffle them again.
+    """
+    numbered = table.withColumn("_part", F.pmod(F.hash(branch), F.lit(n_parts)))
+    return numbered.repartitionById(n_parts, _part_key())
+
+
+def _part_key() -> Column:
+    """Spell ``_part`` as Spark spells a null-safe join key, so that it knows the two as one."""
+    return F.coalesce("_part", F.lit(0))

@@ -123,8 +123,8 @@ def _inherited_columns(mappings: Mappings) -> list[Column]:
 def inherit_mappings(codes: DataFrame, mappings: Mappings) -> DataFrame:
     """Give each distinct code, per target, its own values or those of its nearest ancestor."""
     origins = {target.values: target.origin for target in mappings}
-    distinct = codes.select(*CODE).distinct()
-    inherited = inherit_nearest(distinct, _value_lists(mappings), "cnae", EDITION, origins)
+    distinct, lists = codes.select(*CODE).distinct(), _value_lists(mappings)
+    inherited = inherit_nearest(distinct, lists, "cnae", EDITION, origins, by_branch=True)
     return inherited.select(*CODE, *_inherited_columns(mappings))
 
 
