Shuffle only the bridge data that crosswalk_as_of needs

Symptom: crosswalk_as_of wrote and read 393 MB of shuffle for 12 MB of input.
Evidence: All 628,353 international codes were shuffled again to describe 19,573 edited edges (37 MB), the bridge carried a national description that is never used (25 MB), and two joins carried ancestors that follow from the code (21 MB).
Fix: Keep only the descriptions that puts ask for and attach them once, drop the unused columns before the bridge is stored, and derive the ancestors after the joins. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 995 -> 1009 s, shuffle 3.50 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.34 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 308 -> 292 MB; at 6 GB of input CPU 4148 -> 3211 s, shuffle 24.96 -> 19.89 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.18 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1094 -> 874 s, shuffle 3.56 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.34 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 308 -> 292 MB.

@@ -9,6 +9,7 @@ from sectorlink.jobs.dataset import Dataset, output_folder, publish
 from sectorlink.plans import editions, edits
 from sectorlink.plans.crosswalk import distinct_links
 from sectorlink.plans.release import build_crosswalk, with_stored_mappings
+from sectorlink.plans.rule_data import NATIONAL_LEVELS
 from sectorlink.workspace import materialize
 
 
@@ -54,7 +55,7 @@ def crosswalk_as_of(
     """
     data, given = Dataset(spark, data_dir), datetime.fromisoformat(instant)
     moment = given.replace(tzinfo=given.tzinfo or UTC)
-    published = materialize(data.sheet("bridge"))
+    published = materialize(data.sheet("bridge").drop("cnae_descr", *NATIONAL_LEVELS))
     bridge = edits.bridge_as_of(published, data.table("bridge_edits"), moment)
 
     def sheet(kind: str) -> DataFrame:

@@ -133,12 +133,29 @@ def bridge_as_of(bridge: DataFrame, edits: DataFrame, instant: datetime) -> Data
     """Give the bridge rows as the edits made up to ``instant`` leave them, whenever those arrived.
 
     A row from a put takes the description that its international code first has in the edition.
+    The ancestors of that code are derived last, for all rows, so that they are never shuffled.
     """
     made = valid_edits(edits.where(F.col("edited_at") <= instant))
     decided = latest_per_key(made, EDITED_EDGE, EDIT_ORDER)
-    titles = bridge.groupBy(*ISIC_CODE).agg(F.min_by("isic_descr", "row_no").alias("isic_descr"))
-    described = left_join(decided, shuffled(titles), ISIC_CODE)
-    return apply_to_rows(bridge, expand_code_ancestors(described, "isic", INTERNATIONAL_LEVELS))
+    titles = _first_descriptions(bridge, made.where("present"))
+    described = materialize(left_join(decided, shuffled(titles), ISIC_CODE))
+    return expand_code_ancestors(apply_to_rows(bridge, described), "isic", INTERNATIONAL_LEVELS)
+
+
+def _first_descriptions(bridge: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Give each international code of ``wanted`` the description of its first bridge row, if any.
+
+    The other codes are dropped within the aggregation, since a join would shuffle them once more.
+    """
+    marks = wanted.select(*ISIC_CODE, F.lit(True).alias("is_wanted"))
+    first = F.min_by("isic_descr", "row_no").alias("isic_descr")
+    return (
+        stack([bridge.select(*ISIC_CODE, "row_no", "isic_descr"), marks])
+        .groupBy(*ISIC_CODE)
+        .agg(first, F.bool_or("is_wanted").alias("is_wanted"))
+        .where("is_wanted")
+        .drop("is_wanted")
+    )
 
 
 class StoredEvidence:

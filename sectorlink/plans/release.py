@@ -6,11 +6,12 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorlink.operators.columns import stack
+from sectorlink.operators.columns import relocate, stack
+from sectorlink.operators.hierarchy import expand_code_ancestors
 from sectorlink.operators.rules import RuleLists
 from sectorlink.plans.crosswalk import crosswalk_mappings, link_codes
 from sectorlink.plans.intensity import classify_by_edges, manufacturing_groups, rated_edges
-from sectorlink.plans.rule_data import ALIAS_RULES, NATIONAL_LEVELS
+from sectorlink.plans.rule_data import ALIAS_RULES, INTERNATIONAL_LEVELS, NATIONAL_LEVELS
 from sectorlink.plans.sheets import EDGE, EDITION
 from sectorlink.sources.store import StoredTable
 from sectorlink.workspace import materialize, materialize_together
@@ -45,10 +46,13 @@ def build_crosswalk(sheet: SheetSource, evidence: DataFrame | None = None) -> Da
     """Build the long crosswalk of every edition. ``row_no`` is the code's place in the taxonomy.
 
     The keys of each mapping are counted before the join, so pass ``with_stored_mappings``.
+    The ancestors of the international code are derived after it, so that they are not shuffled.
     """
     evidence = materialize(build_evidence(sheet)) if evidence is None else evidence
-    mappings = crosswalk_mappings(sheet("accounts"), sheet("bridge"), evidence)
-    return link_codes(sheet("long"), mappings)
+    bridge = sheet("bridge").drop(*INTERNATIONAL_LEVELS)
+    links = link_codes(sheet("long"), crosswalk_mappings(sheet("accounts"), bridge, evidence))
+    expanded = expand_code_ancestors(links, "isic", INTERNATIONAL_LEVELS)
+    return relocate(expanded, list(INTERNATIONAL_LEVELS), before="isic_descr")
 
 
 def build_outputs(sheet: SheetSource, split_hot_keys: bool = True) -> dict[str, DataFrame]:
